@@ -12,7 +12,7 @@ def clip(value: Column, low: float = MIN_STARS, high: float = MAX_STARS) -> Colu
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
-def log_scale(value: Column) -> Column:
+def log_scale(value: Column | str) -> Column:
     """``ln(1 + value)``, or 0 where that is undefined."""
     return F.coalesce(F.log1p(value), F.lit(0.0))
 

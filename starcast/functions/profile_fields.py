@@ -28,7 +28,7 @@ def small_count(text: Column) -> Column:
 
 def offers_parking(text: Column, kind: str) -> Column:
     """1 if text such as ``{'garage': False, 'street': True}`` is complete and sets ``kind`` to ``True``."""
-    entry = rf"""[{{,]\s*(['"]){kind}\1\s*:\s*True\s*[,}}]"""
+    entry = rf"""(['"]){kind}\1\s*:\s*True\s*[,}}]"""
     return flag(text.startswith("{") & text.endswith("}") & text.rlike(entry))
 
 

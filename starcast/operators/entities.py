@@ -1,5 +1,6 @@
 """Feature tables of users and businesses, one row per id, each from the id's latest record."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -42,8 +43,9 @@ YES_NO_ATTRIBUTES = {
 CATEGORY_SUBSTRINGS = {"has_food_category": "Food", "has_restaurant_category": "Restaurants"}
 
 
-def or_default(name: str, value: Column) -> Column:
-    return F.coalesce(value, F.lit(FEATURE_DEFAULTS.get(name, 0)))
+def with_defaults(rows: DataFrame, features: Iterable[str]) -> DataFrame:
+    """Replace the nulls in the named feature columns."""
+    return rows.fillna({name: FEATURE_DEFAULTS.get(name, 0) for name in features})
 
 
 def most_frequent(values: DataFrame, n: int) -> DataFrame:
@@ -94,11 +96,11 @@ def user_features(profiles: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFram
         "user_review_count": F.col("review_count"),
         "user_avg_stars": F.col("average_stars"),
         **{f"user_{name}": F.col(name) for name in ("fans", "useful", "funny", "cool")},
-        "user_compliments": sum(F.coalesce(name, F.lit(0)) for name in COMPLIMENTS),
+        "user_compliments": F.expr(" + ".join(f"coalesce({name}, 0)" for name in COMPLIMENTS)),
         "user_tenure": fields.tenure(F.col("member_since"), as_of_year),
         "user_is_elite": fields.is_elite(F.col("elite")),
     }
-    return _from_latest_record(profiles, "user_id", _with_defaults(features))
+    return with_defaults(_from_latest_record(profiles, "user_id", features), features)
 
 
 def business_features(businesses: DataFrame, vocabulary: Vocabulary | None = None) -> DataFrame:
@@ -120,7 +122,7 @@ def business_features(businesses: DataFrame, vocabulary: Vocabulary | None = Non
         **{name: flag(F.col("categories").contains(text)) for name, text in CATEGORY_SUBSTRINGS.items()},
     }
     flags = vocabulary.flags() if vocabulary else {}
-    return _from_latest_record(businesses, "business_id", _with_defaults(features) | flags)
+    return with_defaults(_from_latest_record(businesses, "business_id", features | flags), features)
 
 
 def vocabulary_flags(businesses: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -141,11 +143,7 @@ def activity_features(checkins: DataFrame, photos: DataFrame) -> DataFrame:
     return checkin_totals(checkins).join(photo_counts(photos), "business_id", "full")
 
 
-def _with_defaults(features: dict[str, Column]) -> dict[str, Column]:
-    return {name: or_default(name, value) for name, value in features.items()}
-
-
 def _from_latest_record(records: DataFrame, key: str, features: dict[str, Column]) -> DataFrame:
     """Features are computed first, so that numbers are shuffled instead of maps and text."""
-    computed = records.select(key, "line_no", *[value.alias(name) for name, value in features.items()])
+    computed = records.select(key, "line_no", *features.values()).toDF(key, "line_no", *features)
     return latest_per_key(computed, [key]).drop("line_no")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.numeric import log_scale
 from starcast.operators import entities
-from starcast.operators.entities import AS_OF_YEAR, Vocabulary, or_default
+from starcast.operators.entities import AS_OF_YEAR, Vocabulary, with_defaults
 from starcast.operators.joins import lookup
 from starcast.sources.schemas import PAIR
 from starcast.sources.scratch import materialize
@@ -128,18 +128,15 @@ class FeatureStore:
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the named feature columns to each row. Ids without a record get defaults; no feature is null."""
-        scalars = {name: or_default(name, F.col(name)).cast("double") for name in SCALAR_FEATURES}
-        flags = {
-            name: F.coalesce(name, F.array_repeat(F.lit(0), len(entries)))
-            for name, entries in (("category_flags", self.vocabulary.categories), ("city_flags", self.vocabulary.cities))
-        }
-        products = {name: scalars[left] * scalars[right] for name, (left, right) in PRODUCT_FEATURES.items()}
-        features = [
-            (log_scale(value) if name in LOG_SCALED else value).alias(name)
-            for name, value in (scalars | flags | products).items()
-        ]
         joined = lookup(lookup(rows, self.users, "user_id"), self.businesses, "business_id")
-        return joined.select(*rows.columns, *features)
+        raw = with_defaults(joined, SCALAR_FEATURES).selectExpr(
+            *rows.columns,
+            *[f"double({name}) AS {name}" for name in SCALAR_FEATURES],
+            f"coalesce(category_flags, array_repeat(0, {len(self.vocabulary.categories)})) AS category_flags",
+            f"coalesce(city_flags, array_repeat(0, {len(self.vocabulary.cities)})) AS city_flags",
+            *[f"double({left}) * {right} AS {name}" for name, (left, right) in PRODUCT_FEATURES.items()],
+        )
+        return raw.withColumns({name: log_scale(name) for name in LOG_SCALED})
 
     def attach_array(self, rows: DataFrame) -> DataFrame:
         """Add the features to each row as one array, ``features``."""

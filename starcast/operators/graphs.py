@@ -74,7 +74,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def similarity_clusters(matrix: RatingMatrix, min_common: int = 5, min_similarity: float = 0.8) -> DataFrame:
     """Every business with its cluster under chains of strong similarity, named after its least member."""
     strong = (F.col("n_common") >= min_common) & (settled("similarity") >= min_similarity)
-    links = similarities(matrix.current).where(strong & (F.col("business_a") != F.col("business_b")))
+    links = similarities(matrix).where(strong & (F.col("business_a") != F.col("business_b")))
     links = materialize(links.select(*BUSINESS_PAIR))
     degrees = links.select(F.explode(F.array(*BUSINESS_PAIR)).alias("business_id")).groupBy("business_id").count()
 

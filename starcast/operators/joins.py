@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +10,19 @@ from pyspark.sql import functions as F
 from starcast.sources.scratch import materialize
 
 TILE_SIDE = 1024
-MATCHES_PER_TASK = (100_000, 20_000_000)
+JOINED_ROWS_PER_TASK = (100_000, 20_000_000)
 MAX_TASKS = 1_000_000
 
 
+class JoinSize(NamedTuple):
+    """The rows that a join reads and emits, and the matches of its largest key. Upper bounds will do."""
+
+    rows: float
+    largest_key: float
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, where a key may be hot, to a ``table`` with one row or a few per key.
+    """Join ``rows``, where a key may be hot, to a ``table`` with a bounded number of rows per key.
 
     Spark broadcasts the table if its size allows. Beyond that, adaptive execution splits the partitions of
     hot keys, but only in a join that reads both sides straight from a shuffle and whose partitioning nothing
@@ -22,8 +30,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     the join the second. Making the key's hash part of the join key restores both.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
-    joined = rows.select("*", key_hash).join(table.select("*", key_hash), ["_key_hash", *keys], how)
+    key_hash = f"xxhash64({', '.join(keys)}) AS _key_hash"
+    joined = rows.selectExpr("*", key_hash).join(table.selectExpr("*", key_hash), ["_key_hash", *keys], how)
     return joined.drop("_key_hash")
 
 
@@ -40,28 +48,35 @@ def task_count(spark: SparkSession, work: float, per_task: tuple[int, int]) -> i
     return min(MAX_TASKS, max(1, worthwhile, math.ceil(work / most)))
 
 
-def tile(left: DataFrame, right: DataFrame, on: str, side: int = TILE_SIDE) -> tuple[DataFrame, DataFrame]:
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has cores, ahead of work that multiplies its rows."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+
+
+def tile(
+    left: DataFrame, right: DataFrame, on: str, side: int = TILE_SIDE, size: JoinSize | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Partition both inputs by ``(on, "_tile")`` so that each matching couple of rows meets in exactly one tile.
 
     A key with more than ``side``² matches is cut into a grid: each left row goes to one row of the grid, each
-    right row to one column. The number of tasks follows the number of matches, which adaptive execution
-    cannot see. Both inputs are read more than once, and their rows should be distinct.
+    right row to one column. The number of tasks follows the join's output, which adaptive execution cannot
+    see; it is measured unless ``size`` tells it. Both inputs are read more than once, and their rows should be
+    distinct.
     """
-    marked = left.select(on, F.lit(True).alias("is_left")).union(right.select(on, F.lit(False)))
-    sizes = marked.groupBy(on).agg(F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right"))
-    matches = F.col("n_left").cast("double") * F.col("n_right")
-    total, largest = sizes.agg(F.sum(matches), F.max(matches)).first()
-
-    if largest and largest > side * side:
-        grids = materialize(
-            sizes.where(matches > side * side).select(
-                on, F.ceil(F.col("n_left") / side).alias("_rows"), F.ceil(F.col("n_right") / side).alias("_columns")
-            )
-        )
+    marked = left.selectExpr(on, "1 AS n_left", "0 AS n_right").union(right.selectExpr(on, "0", "1"))
+    keys = marked.groupBy(on).agg(*[F.sum(name).alias(name) for name in ("n_left", "n_right")])
+    n_left, n_right = F.col("n_left"), F.col("n_right")
+    matches = n_left.cast("double") * n_right
+    size = size or JoinSize(*(figure or 0 for figure in keys.agg(F.sum(matches + n_left + n_right), F.max(matches)).first()))
+
+    if size.largest_key > side * side:
+        grid = F.ceil(n_left / side).alias("_rows"), F.ceil(n_right / side).alias("_columns")
+        grids = materialize(keys.where(matches > side * side).select(on, *grid))
         left, right = _spread(left, grids, on, "_row", "_column"), _spread(right, grids, on, "_column", "_row")
     else:
         left, right = (rows.withColumn("_tile", F.xxhash64(on)) for rows in (left, right))
-    tasks = task_count(left.sparkSession, total or 0, MATCHES_PER_TASK)
+    tasks = task_count(left.sparkSession, size.rows, JOINED_ROWS_PER_TASK)
     return left.repartition(tasks, on, "_tile"), right.repartition(tasks, on, "_tile")
 
 
@@ -76,7 +91,10 @@ def _spread(rows: DataFrame, grids: DataFrame, on: str, own_axis: str, other_axi
     )
 
 
-def tiled_join(left: DataFrame, right: DataFrame, on: str, side: int = TILE_SIDE) -> DataFrame:
-    """An inner join for keys that repeat on both sides, with a bounded number of matches per tile."""
-    left, right = tile(left, right, on, side)
-    return left.join(right.hint("merge"), [on, "_tile"]).drop("_tile")
+def tiled_join(left: DataFrame, right: DataFrame, on: str, side: int = TILE_SIDE, size: JoinSize | None = None) -> DataFrame:
+    """An inner join for keys that repeat on both sides, with a bounded number of matches per tile.
+
+    Columns that both inputs have are told apart as ``left.name`` and ``right.name``.
+    """
+    left, right = tile(left, right, on, side, size)
+    return left.alias("left").join(right.alias("right").hint("merge"), [on, "_tile"]).drop("_tile")

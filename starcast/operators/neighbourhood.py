@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 
 from starcast.functions.numeric import clip
 from starcast.functions.scoring import FULL_CONFIDENCE_RATERS, adjusted_mean, cold_start_score, confidence
-from starcast.operators.joins import having_key, lookup, tiled_join
-from starcast.operators.ratings import RatingMatrix, long_histories
+from starcast.operators.joins import TILE_SIDE, having_key, lookup, tiled_join
+from starcast.operators.ratings import RatingMatrix
 from starcast.operators.similarity import neighbour_weights, similarities
 from starcast.sources.filesystem import read_text, write_text
 from starcast.sources.schemas import PAIR
 from starcast.sources.scratch import materialize
 
 _TABLES = ("ratings", "users", "businesses", "links")
+_FIGURES = ("global_mean", "max_history", "history_limit")
 
 
 def strategy() -> Column:
@@ -52,31 +53,36 @@ def weighted_deviation(weight: Column) -> Column:
 
 @dataclass(frozen=True)
 class NeighbourhoodModel:
+    """The current ratings, each side's statistics, and the weighted ``links`` between similar businesses."""
+
     ratings: DataFrame
     users: DataFrame
     businesses: DataFrame
     links: DataFrame
     global_mean: float
+    max_history: int
+    history_limit: int
 
     @classmethod
     def fit(cls, matrix: RatingMatrix, for_pairs: DataFrame | None = None) -> "NeighbourhoodModel":
-        """Link similar businesses. With ``for_pairs``, the model is cheaper but serves only those pairs."""
-        means = matrix.businesses.select(
-            F.col("business_id").alias("neighbour_id"), F.col("business_mean").alias("neighbour_mean")
-        )
-        weights = neighbour_weights(similarities(matrix.current, for_pairs)).drop("similarity")
+        """Link similar businesses. With ``for_pairs``, the model may be cheaper but serves only those pairs."""
+        means = matrix.businesses.selectExpr("business_id AS neighbour_id", "business_mean AS neighbour_mean")
+        weights = neighbour_weights(similarities(matrix, for_pairs)).drop("similarity")
         return cls(
             ratings=matrix.current.select(*PAIR, "stars"),
-            users=matrix.users.drop("n_ratings"),
-            businesses=matrix.businesses.drop("n_ratings"),
+            users=matrix.users,
+            businesses=matrix.businesses,
             links=materialize(lookup(weights, means, "neighbour_id")),
             global_mean=matrix.global_mean,
+            max_history=matrix.totals.max_history,
+            history_limit=matrix.history_limit,
         )
 
     def save(self, path: str) -> None:
         for name in _TABLES:
             getattr(self, name).write.parquet(f"{path}/{name}")
-        write_text(self.links.sparkSession, f"{path}/model.json", json.dumps({"global_mean": self.global_mean}))
+        figures = {name: getattr(self, name) for name in _FIGURES}
+        write_text(self.links.sparkSession, f"{path}/model.json", json.dumps(figures))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "NeighbourhoodModel":
@@ -93,7 +99,7 @@ class NeighbourhoodModel:
             links=having_key(self.links, pairs, "business_id"),
         )
 
-    def neighbours(self, pairs: DataFrame, long_history: int | None = None) -> DataFrame:
+    def neighbours(self, pairs: DataFrame) -> DataFrame:
         """For each distinct pair, the businesses its user rated that are linked to its business.
 
         That is the intersection of two lists, the user's history and the business's links. Where histories
@@ -103,20 +109,21 @@ class NeighbourhoodModel:
         rated = self.ratings.withColumnRenamed("business_id", "neighbour_id")
 
         def by_history(some: DataFrame) -> DataFrame:
-            return lookup(tiled_join(some, rated, "user_id"), self.links, ["business_id", "neighbour_id"], "inner")
+            all_short = self.max_history <= TILE_SIDE
+            met = lookup(some, rated, "user_id", "inner") if all_short else tiled_join(some, rated, "user_id")
+            return lookup(met, self.links, ["business_id", "neighbour_id"], "inner")
 
         def by_links(some: DataFrame) -> DataFrame:
             return lookup(tiled_join(some, self.links, "business_id"), rated, ["user_id", "neighbour_id"], "inner")
 
-        active_users = long_histories(self.ratings, long_history)
-        if active_users is None:
+        if self.max_history <= self.history_limit:
             found = by_history(pairs)
         else:
             degrees = self.links.groupBy("business_id").agg(F.count("*").alias("n_links"))
-            sized = materialize(lookup(lookup(pairs, degrees, "business_id", "inner"), active_users, "user_id"))
-            fewer_links = F.col("history").isNotNull() & (F.col("n_links") < F.col("history"))
-            found = by_history(sized.where(~fewer_links).select(*PAIR)).unionByName(
-                by_links(sized.where(fewer_links).select(*PAIR))
+            sized = lookup(lookup(pairs, degrees, "business_id", "inner"), self.users, "user_id", "inner")
+            routed = materialize(sized.selectExpr(*PAIR, "n_links < history AS fewer_links"))
+            found = by_history(routed.where("NOT fewer_links").select(*PAIR)).unionByName(
+                by_links(routed.where("fewer_links").select(*PAIR))
             )
         deviation = F.col("stars") - F.col("neighbour_mean")
         return found.select(*PAIR, "neighbour_id", "n_common", "weight", deviation.alias("deviation"))

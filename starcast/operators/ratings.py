@@ -15,7 +15,7 @@ from starcast.functions.scoring import DEFAULT_GLOBAL_MEAN
 from starcast.sources.schemas import PAIR
 from starcast.sources.scratch import materialize
 
-LONG_HISTORY_RANGE = (64, 4096)
+HISTORY_LIMIT_RANGE = (64, 4096)
 PAIRS_PER_RATING = 8
 
 
@@ -29,20 +29,66 @@ def current_ratings(log: DataFrame, order: str = "line_no", *further_keys: str)
     )
 
 
+def global_mean(log: DataFrame) -> Column:
+    """The mean stars of the whole log, as a subquery for use in an expression."""
+    return log.agg(F.coalesce(F.avg("stars"), F.lit(DEFAULT_GLOBAL_MEAN))).scalar()
+
+
 def mean_of_log() -> Column:
     """Aggregate over rows with ``stars_sum`` and ``n_ratings``: the mean of the log rows behind them."""
     return F.coalesce(F.sum("stars_sum") / F.sum("n_ratings"), F.lit(DEFAULT_GLOBAL_MEAN))
 
 
+def user_stats(current: DataFrame) -> DataFrame:
+    """Per user: the log rows, the ``history`` of distinct businesses, and the mean current rating."""
+    return current.groupBy("user_id").agg(
+        F.sum("n_ratings").alias("n_ratings"), F.count("*").alias("history"), F.avg("stars").alias("user_mean")
+    )
+
+
+def business_stats(current: DataFrame) -> DataFrame:
+    """Per business: the log rows, the ``support`` of distinct raters, and the mean over the log rows."""
+    return current.groupBy("business_id").agg(
+        F.sum("n_ratings").alias("n_ratings"), F.count("*").alias("support"), mean_of_log().alias("business_mean")
+    )
+
+
+def _log_sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("n_ratings", "stars_sum")]
+
+
+def matrix_summary(log: DataFrame) -> DataFrame:
+    """One row on the size, sparsity and skew of the matrix, and the co-rating work it implies."""
+    users_and_businesses = current_ratings(log).groupingSets([[key] for key in PAIR], *PAIR)
+    is_user = F.col("business_id").isNull()
+    history, support = F.when(is_user, F.col("n")), F.when(~is_user, F.col("n"))
+    totals = users_and_businesses.agg(F.count("*").alias("n"), *_log_sums()).agg(
+        F.sum(F.when(is_user, F.col("n_ratings"))).alias("n_ratings"),
+        F.sum(history).alias("n_pairs"),
+        F.count(history).alias("n_users"),
+        F.count(support).alias("n_businesses"),
+        mean_of_log().alias("global_mean"),
+        F.try_divide(F.sum(history), F.count(history).cast("double") * F.count(support)).alias("density"),
+        F.max(history).alias("max_history"),
+        F.max(support).alias("max_support"),
+        F.sum(F.shiftright(history * (history - 1), 1)).alias("n_co_ratings"),
+    )
+    return totals.fillna(0, [name for name in totals.columns if name != "density"])
+
+
 @dataclass(frozen=True)
 class RatingMatrix:
-    """``current`` is a stored result of ``current_ratings``; everything else is derived from it."""
+    """A stored result of ``current_ratings``, for work that reads it many times.
+
+    ``long_history`` overrides ``history_limit``. It changes how results are computed, never the results.
+    """
 
     current: DataFrame
+    long_history: int | None = None
 
     @classmethod
-    def from_log(cls, log: DataFrame) -> "RatingMatrix":
-        return cls(materialize(current_ratings(log)))
+    def from_log(cls, log: DataFrame, long_history: int | None = None) -> "RatingMatrix":
+        return cls(materialize(current_ratings(log).drop("line_no")), long_history)
 
     @classmethod
     def from_logs(cls, *logs: DataFrame) -> "RatingMatrix":
@@ -53,52 +99,37 @@ class RatingMatrix:
         )
         return cls.from_log(reduce(DataFrame.union, ordered))
 
+    @classmethod
+    def from_current(cls, ratings: DataFrame, long_history: int | None = None) -> "RatingMatrix":
+        """From a stored table that has one rating per pair already."""
+        return cls(ratings.withColumns({"n_ratings": F.lit(1), "stars_sum": F.col("stars")}), long_history)
+
     @cached_property
     def users(self) -> DataFrame:
-        return self.current.groupBy("user_id").agg(
-            F.sum("n_ratings").alias("n_ratings"), F.count("*").alias("history"), F.avg("stars").alias("user_mean")
-        )
+        return user_stats(self.current).drop("n_ratings")
 
     @cached_property
     def businesses(self) -> DataFrame:
-        return self.current.groupBy("business_id").agg(
-            F.sum("n_ratings").alias("n_ratings"), F.count("*").alias("support"), mean_of_log().alias("business_mean")
-        )
+        return business_stats(self.current).drop("n_ratings")
 
     @cached_property
-    def global_mean(self) -> float:
-        return self.current.agg(mean_of_log()).first()[0]
-
-    def summary(self) -> DataFrame:
-        """One row on the size, sparsity and skew of the matrix, and the co-rating work it implies."""
-        history = F.col("history")
-        counts = self.users.select("n_ratings", "history").unionByName(
-            self.businesses.select("support"), allowMissingColumns=True
-        )
-        totals = counts.agg(
-            F.sum("n_ratings").alias("n_ratings"),
-            F.sum(history).alias("n_pairs"),
-            F.count(history).alias("n_users"),
-            F.count("support").alias("n_businesses"),
-            F.lit(self.global_mean).alias("global_mean"),
-            F.try_divide(F.sum(history), F.count(history).cast("double") * F.count("support")).alias("density"),
-            F.max(history).alias("max_history"),
-            F.max("support").alias("max_support"),
-            F.sum(F.shiftright(history * (history - 1), 1)).alias("n_co_ratings"),
+    def totals(self) -> Row:
+        """The global mean and the figures that joins by user are planned from, taken in one pass."""
+        per_user = self.current.groupBy("user_id").agg(F.count("*").alias("history"), *_log_sums())
+        sizes = per_user.agg(
+            mean_of_log().alias("global_mean"),
+            F.sum("history").alias("n_pairs"),
+            F.max("history").alias("max_history"),
+            F.sum(F.pow("history", 2)).alias("squared_histories"),
         )
-        return totals.fillna(0, [name for name in totals.columns if name != "density"])
-
+        return sizes.fillna(0).first()
 
-def long_histories(ratings: DataFrame, limit: int | None = None) -> DataFrame | None:
-    """``user_id`` and ``history`` of the users who rated too much to pair it all up; None if there are none.
+    @property
+    def global_mean(self) -> float:
+        return self.totals.global_mean
 
-    By default that is a user who alone would yield several times more pairs than the table has rows.
-    """
-    histories = ratings.groupBy("user_id").agg(F.count("*").alias("history"))
-    sizes: Row = histories.agg(F.sum("history").alias("total"), F.max("history").alias("longest")).first()
-    if not sizes.total:
-        return None
-    if limit is None:
-        least, most = LONG_HISTORY_RANGE
-        limit = max(least, min(most, math.isqrt(PAIRS_PER_RATING * sizes.total)))
-    return materialize(histories.where(F.col("history") > limit)) if sizes.longest > limit else None
+    @property
+    def history_limit(self) -> int:
+        """The longest history worth pairing up. A longer one alone yields several times the matrix's rows."""
+        least, most = HISTORY_LIMIT_RANGE
+        return self.long_history or max(least, min(most, math.isqrt(PAIRS_PER_RATING * self.totals.n_pairs)))

@@ -12,52 +12,49 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.scoring import pearson, significance_weight
-from starcast.operators.joins import having_key, lookup, tiled_join
-from starcast.operators.ordering import overlay, top_per_group
-from starcast.operators.ratings import long_histories
+from starcast.operators.joins import JoinSize, having_key, lookup, tiled_join
+from starcast.operators.ordering import top_per_group
+from starcast.operators.ratings import RatingMatrix
 from starcast.sources.schemas import PAIR
 from starcast.sources.scratch import materialize
 
 BUSINESS_PAIR = ("business_a", "business_b")
-SIMILARITY_COLUMNS = (*BUSINESS_PAIR, "n_common", "similarity")
 MIN_COMMON_RATERS = 2
 
+# More pairs than this share of the matrix reach most businesses, so narrowing the work to them does not pay.
+FEW_PAIRS_SHARE = 0.02
+
 _PEARSON_SUMS = ("n_common", "sum_x", "sum_y", "sum_xx", "sum_yy", "sum_xy")
 _SUMS = (*_PEARSON_SUMS, "n_changed")
 
 
-def similarities(ratings: DataFrame, around: DataFrame | None = None, long_history: int | None = None) -> DataFrame:
+def similarities(matrix: RatingMatrix, around: DataFrame | None = None) -> DataFrame:
     """The similarity of every two businesses with at least two common raters, ``business_a <= business_b``.
 
-    ``ratings`` holds one row per pair. If ``around`` gives (user, business) pairs, only similarities between
-    one of its businesses and a business that one of its users rated are computed, still over all raters.
+    If ``around`` gives a few (user, business) pairs, only similarities between one of its businesses and a
+    business that one of its users rated are computed, still over all raters.
     """
-    ratings = _unchanged(ratings)
-    ratings = _all_businesses(ratings) if around is None else _businesses_around(ratings, around)
-    sums = _co_rating_sums(ratings, long_history)
+    sums = _co_rating_sums(matrix, around, F.lit(False))
     return _correlate(sums.where(F.col("n_common") >= MIN_COMMON_RATERS))
 
 
-def touched_similarities(ratings: DataFrame, changes: DataFrame, long_history: int | None = None) -> DataFrame:
-    """The rows of the similarity table that new or changed ratings take part in, with their new values.
+def touched_similarities(matrix: RatingMatrix, changed: Column) -> DataFrame:
+    """The rows of the similarity table that the matrix's ``changed`` ratings take part in.
 
     They are computed afresh rather than patched. Patching would need stored sums for every pair with a single
     common rater, which outnumber the table's rows many times over.
     """
-    current = overlay(_unchanged(ratings), changes.select(*PAIR, "stars", F.lit(True).alias("changed")), PAIR)
-    sums = _co_rating_sums(_businesses_around(current, changes), long_history)
+    sums = _co_rating_sums(matrix, matrix.current.where(changed), changed)
     return _correlate(sums.where((F.col("n_common") >= MIN_COMMON_RATERS) & (F.col("n_changed") > 0)))
 
 
-def needed_similarities(ratings: DataFrame, pairs: DataFrame, long_history: int | None = None) -> DataFrame:
+def needed_similarities(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
     """The similarity of each pair's business to each business its user rated, however few raters they share."""
-    ratings = _unchanged(ratings)
-    pairs = materialize(having_key(pairs.select(*PAIR).distinct(), ratings, "business_id"))
-    met = tiled_join(pairs, ratings.select("user_id", F.col("business_id").alias("rated_id")), "user_id")
-    needed = met.select(
-        F.least("business_id", "rated_id").alias("business_a"), F.greatest("business_id", "rated_id").alias("business_b")
-    ).distinct()
-    return _correlate(_co_rating_sums(_businesses_around(ratings, pairs), long_history, needed))
+    rated = matrix.current.select(*PAIR)
+    known = materialize(having_key(pairs.select(*PAIR).distinct(), rated, "business_id"))
+    ends = "left.business_id", "right.business_id"
+    needed = tiled_join(known, rated, "user_id").select(F.least(*ends), F.greatest(*ends)).toDF(*BUSINESS_PAIR)
+    return _correlate(_co_rating_sums(matrix, known, F.lit(False), needed.distinct()))
 
 
 def most_recent(ratings: DataFrame, per_user: int, order: str = "line_no") -> DataFrame:
@@ -68,9 +65,7 @@ def most_recent(ratings: DataFrame, per_user: int, order: str = "line_no") -> Da
 def neighbour_weights(similarity_table: DataFrame) -> DataFrame:
     """The positive similarities as weighted links from ``business_id`` to ``neighbour_id``, in both directions."""
     a, b = (F.col(name) for name in BUSINESS_PAIR)
-    ends = similarity_table.where(F.col("similarity") > 0).withColumn(
-        "business_id", F.explode(F.array_distinct(F.array(a, b)))
-    )
+    ends = similarity_table.where("similarity > 0").withColumn("business_id", F.explode(F.array_distinct(F.array(a, b))))
     return ends.select(
         "business_id",
         F.when(F.col("business_id") == a, b).otherwise(a).alias("neighbour_id"),
@@ -80,18 +75,32 @@ def neighbour_weights(similarity_table: DataFrame) -> DataFrame:
     )
 
 
-def _unchanged(ratings: DataFrame) -> DataFrame:
-    return ratings.select(*PAIR, "stars", F.lit(False).alias("changed"))
-
-
-def _all_businesses(ratings: DataFrame) -> DataFrame:
-    return ratings.withColumns({"is_target": F.lit(True), "is_partner": F.lit(True)})
+def _co_rating_sums(
+    matrix: RatingMatrix, around: DataFrame | None, changed: Column, needed: DataFrame | None = None
+) -> DataFrame:
+    """Sums over common raters: for the ``needed`` pairs, or else at least for those with two common raters."""
+    totals = matrix.totals
+    ratings = matrix.current.select(*PAIR, "stars", changed.alias("changed"))
+    if around is not None and around.count() < FEW_PAIRS_SHARE * totals.n_pairs:
+        ratings, size = _businesses_around(ratings, around), None
+    else:
+        ratings = ratings.selectExpr("*", "true AS is_target", "true AS is_partner")
+        size = JoinSize(totals.squared_histories, totals.max_history**2)
+    if totals.max_history <= matrix.history_limit:
+        return _sum_by_pair(ratings, needed, size)
+
+    active_users = matrix.users.select("user_id", "history").where(F.col("history") > matrix.history_limit)
+    active = materialize(lookup(ratings, active_users, "user_id", "inner"))
+    most_active = F.max(F.struct("history", "user_id", "stars", "changed"))
+    anchors = materialize(active.groupBy("business_id").agg(most_active.alias("anchor")))
+    others = materialize(lookup(ratings, anchors.select("anchor.user_id", "business_id"), PAIR, "left_anti"))
+    return _add_anchors(_sum_by_pair(others, needed), anchors, active)
 
 
 def _businesses_around(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
     """All ratings of the pairs' businesses (targets) and of the businesses their users rated (partners)."""
-    targets = pairs.select("business_id", F.lit(True).alias("target"))
-    partners = having_key(ratings, pairs, "user_id").select("business_id", F.lit(False))
+    targets = pairs.selectExpr("business_id", "true AS target")
+    partners = having_key(ratings, pairs, "user_id").selectExpr("business_id", "false")
     roles = (
         targets.union(partners)
         .groupBy("business_id")
@@ -100,46 +109,23 @@ def _businesses_around(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
     return materialize(lookup(ratings, roles, "business_id", "inner"))
 
 
-def _co_rating_sums(ratings: DataFrame, long_history: int | None, needed: DataFrame | None = None) -> DataFrame:
-    """Sums over common raters: for the ``needed`` pairs, or else at least for those with two common raters."""
-    active_users = long_histories(ratings, long_history)
-    if active_users is None:
-        return _sum_by_pair(ratings, needed)
-
-    active = materialize(lookup(ratings, active_users, "user_id", "inner"))
-    most_active = F.max(F.struct("history", "user_id", "stars", "changed"))
-    anchors = materialize(active.groupBy("business_id").agg(most_active.alias("anchor")))
-    others = materialize(lookup(ratings, anchors.select("anchor.user_id", "business_id"), PAIR, "left_anti"))
-    return _add_anchors(_sum_by_pair(others, needed), anchors, active)
-
-
 def _terms(x: Column, y: Column, changed: Column) -> dict[str, Column]:
     """What one common rater adds to each of a pair's sums."""
     return dict(zip(_SUMS, (F.lit(1), x, y, x * x, y * y, x * y, changed.cast("int")), strict=True))
 
 
-def _sum_by_pair(ratings: DataFrame, needed: DataFrame | None) -> DataFrame:
-    targets = ratings.where("is_target").select(*PAIR, "stars", "changed", "is_partner")
-    partners = (
-        ratings.where("is_partner")
-        .select(*PAIR, "stars", "changed", "is_target")
-        .toDF("user_id", "partner_id", "partner_stars", "partner_changed", "is_target")
-    )
-    in_order = F.col("business_id") <= F.col("partner_id")
-    also_met_reversed = F.col("is_partner") & F.col("is_target")
-
-    def ordered(first: str, second: str) -> Column:
-        return F.when(in_order, F.col(first)).otherwise(F.col(second))
-
+def _sum_by_pair(ratings: DataFrame, needed: DataFrame | None, size: JoinSize | None = None) -> DataFrame:
+    """Two businesses that are both target and partner meet twice per rater, and count only when in order."""
     co_ratings = (
-        tiled_join(targets, partners, "user_id")
-        .where(in_order | ~also_met_reversed)
-        .select(
-            ordered("business_id", "partner_id").alias("business_a"),
-            ordered("partner_id", "business_id").alias("business_b"),
-            ordered("stars", "partner_stars").alias("x"),
-            ordered("partner_stars", "stars").alias("y"),
-            (F.col("changed") | F.col("partner_changed")).alias("changed"),
+        tiled_join(ratings.where("is_target"), ratings.where("is_partner"), "user_id", size=size)
+        .selectExpr("*", "left.business_id <= right.business_id AS in_order")
+        .where("in_order OR NOT (left.is_partner AND right.is_target)")
+        .selectExpr(
+            "if(in_order, left.business_id, right.business_id) AS business_a",
+            "if(in_order, right.business_id, left.business_id) AS business_b",
+            "if(in_order, left.stars, right.stars) AS x",
+            "if(in_order, right.stars, left.stars) AS y",
+            "left.changed OR right.changed AS changed",
         )
     )
     terms = _terms(F.col("x"), F.col("y"), F.col("changed"))

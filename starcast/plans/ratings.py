@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from starcast.functions.scoring import cold_start_score, confidence
 from starcast.operators import audits, graphs, segments
-from starcast.operators.ratings import RatingMatrix, current_ratings
+from starcast.operators.ratings import (
+    RatingMatrix,
+    business_stats,
+    current_ratings,
+    global_mean,
+    matrix_summary,
+    user_stats,
+)
 from starcast.sources.tables import Tables
 
 
@@ -20,25 +27,26 @@ def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_matrix_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, sparsity and skew of the rating matrix, to judge the cost of a run before starting it."""
-    return rating_matrix(spark, data_dir).summary()
+    return matrix_summary(Tables(spark, data_dir).read("ratings"))
 
 
 def business_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business's baseline, how far its adjustments are trusted, and its score for an unseen user."""
-    matrix = rating_matrix(spark, data_dir)
-    return matrix.businesses.withColumnRenamed("business_mean", "mean_stars").withColumns(
+    log = Tables(spark, data_dir).read("ratings")
+    businesses = business_stats(current_ratings(log)).withColumnRenamed("business_mean", "mean_stars")
+    return businesses.withColumns(
         {
             "confidence": confidence(F.col("support")),
-            "new_user_score": cold_start_score(F.col("mean_stars"), matrix.global_mean),
+            "new_user_score": cold_start_score(F.col("mean_stars"), global_mean(log)),
         }
     )
 
 
 def user_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's history size, mean current rating, and score for an unseen business."""
-    matrix = rating_matrix(spark, data_dir)
-    users = matrix.users.withColumnsRenamed({"history": "n_businesses", "user_mean": "mean_stars"})
-    return users.withColumn("new_business_score", cold_start_score(F.col("mean_stars"), matrix.global_mean))
+    log = Tables(spark, data_dir).read("ratings")
+    users = user_stats(current_ratings(log)).withColumnsRenamed({"history": "n_businesses", "user_mean": "mean_stars"})
+    return users.withColumn("new_business_score", cold_start_score(F.col("mean_stars"), global_mean(log)))
 
 
 def dense_rating_core(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.jobs.rating_store import RatingStore
 from starcast.operators import audiences, graphs, recommend
-from starcast.operators.ratings import current_ratings
+from starcast.operators.ratings import RatingMatrix, current_ratings
 from starcast.operators.similarity import most_recent, needed_similarities, similarities
 from starcast.plans.ratings import LATEST_RATINGS_SQL, rating_matrix
+from starcast.sources.schemas import PAIR
 from starcast.sources.scratch import materialize, scratch_path
 from starcast.sources.tables import Tables
 
@@ -20,13 +21,14 @@ def business_similarity(spark: SparkSession, data_dir: str, store: str | None =
 
 def candidate_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the similarities that scoring the test pairs looks up, those without common raters included."""
-    return needed_similarities(rating_matrix(spark, data_dir).current, Tables(spark, data_dir).read("test_pairs"))
+    return needed_similarities(rating_matrix(spark, data_dir), Tables(spark, data_dir).read("test_pairs"))
 
 
 def capped_history_similarity(spark: SparkSession, data_dir: str, per_user: int = 50) -> DataFrame:
     """Similarities from each user's most recent businesses, so that very active users weigh no more than others."""
     ratings = current_ratings(Tables(spark, data_dir).read("ratings"))
-    return similarities(materialize(most_recent(ratings, per_user)))
+    recent = most_recent(ratings, per_user).select(*PAIR, "stars")
+    return similarities(RatingMatrix.from_current(materialize(recent)))
 
 
 def similar_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
