@@ -1 +1 @@
-"""Column expressions. All are built from Spark functions and run in the JVM."""
+"""Column expressions built from Spark functions, and helpers for the few steps that run in NumPy."""

@@ -12,14 +12,9 @@ def clip(value: Column, low: float = MIN_STARS, high: float = MAX_STARS) -> Colu
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
-def log_scale(value: Column | str) -> Column:
-    """``ln(1 + value)``, or 0 where that is undefined."""
-    return F.coalesce(F.log1p(value), F.lit(0.0))
-
-
 def settled(value: Column | str) -> Column:
     """``value`` at nine decimals, so that ranks and buckets do not depend on the order of summation."""
-    return F.round(value, 9)
+    return F.rint((F.col(value) if isinstance(value, str) else value) * 1e9) / 1e9
 
 
 def rmse(error: Column) -> Column:

@@ -23,7 +23,11 @@ FILES_PER_COMMIT = 200
 
 
 def score_delivery(
-    log: DataFrame, rating_lines: DataFrame, pair_lines: DataFrame, output: str, files_per_commit: int = FILES_PER_COMMIT
+    log: DataFrame,
+    rating_lines: DataFrame,
+    pair_lines: DataFrame,
+    output: str,
+    files_per_commit: int = FILES_PER_COMMIT,
 ) -> DataFrame:
     """Train on ``log`` followed by the delivered ratings, and return the rows of all finished outputs."""
     _quarantine(rating_lines, pair_lines, CommitLog(log.sparkSession, f"{output}/quarantine"))
@@ -35,7 +39,7 @@ def score_delivery(
 
     pairs = materialize(parse_pairs(pair_lines).select("line_no", "file_name", *PAIR))
     model = NeighbourhoodModel.fit(RatingMatrix.from_logs(log, parse_ratings(rating_lines)), pairs)
-    scores = materialize(model.predict(pairs))
+    scores = materialize(model.predict(pairs).sortWithinPartitions("file_name"))
 
     counts = scores.groupBy("file_name").agg(F.count("*").alias("n_pairs"))
     files = materialize(pair_lines.select("file_name").distinct().join(counts, "file_name", "left").fillna(0))
@@ -45,7 +49,7 @@ def score_delivery(
         with finished.commit("files") as commit:
             write_predictions(scores.where(in_batch), f"{commit.path}/predictions", "file_name")
             for name in (file.file_name for file in batch if not file.n_pairs):
-                write_predictions(scores.limit(0), f"{commit.path}/predictions/file_name={quote(name, safe='')}")
+                write_predictions(scores.limit(0), f"{commit.path}/predictions/file_name={quote(name, safe=' ')}")
             commit.write("scores", scores.where(in_batch))
             commit.write("files", files.where(in_batch))
         pending = files.where(F.col("file_name") > batch[-1].file_name)

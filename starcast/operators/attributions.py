@@ -18,9 +18,8 @@ from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.operators.boosting import BoostedModel, apply_trees
+from starcast.operators.boosting import BoostedModel, apply_trees, tree_nodes
 from starcast.operators.joins import task_count
-from starcast.sources.scratch import scratch_path
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -71,33 +70,31 @@ def _paths(nodes: dict[int, Row], node_id: int, conditions: dict) -> Iterator[tu
     """The value of each leaf below a node, with one merged condition per feature on the way to it."""
     node = nodes[node_id]
     if node.leftChild < 0:
-        yield node.prediction, conditions
+        yield node.tree_weight * node.prediction, conditions
         return
     feature, (threshold,) = node.split.featureIndex, node.split.leftCategoriesOrThreshold
     low, high, share = conditions.get(feature, _UNCONDITIONAL)
-    for child, bounds in ((node.leftChild, (low, min(high, threshold))), (node.rightChild, (max(low, threshold), high))):
+    children = {node.leftChild: (low, min(high, threshold)), node.rightChild: (max(low, threshold), high)}
+    for child, bounds in children.items():
         child_share = nodes[child].impurityStats[0] / node.impurityStats[0]
         yield from _paths(nodes, child, conditions | {feature: (*bounds, share * child_share)})
 
 
 def leaves_of(spark: SparkSession, trees: GBTRegressionModel) -> list[Leaves]:
-    """The ensemble's trees. Only MLlib's saved form shows their nodes, whose number the settings bound."""
-    path = scratch_path(spark, "trees")
-    trees.save(path)
-    weights = trees.treeWeights
-    nodes: list[dict[int, Row]] = [{} for _ in weights]
-    for tree_id, node in spark.read.parquet(f"{path}/data").collect():
-        nodes[tree_id][node.id] = node
+    """The ensemble's trees. Their size is bounded by the settings, whatever the data."""
+    nodes: list[dict[int, Row]] = [{} for _ in range(trees.getNumTrees)]
+    for node in tree_nodes(spark, trees).collect():
+        nodes[node.tree_no][node.id] = node
 
     ensemble = []
-    for tree, weight in zip(nodes, weights, strict=True):
+    for tree in nodes:
         values, conditions = zip(*_paths(tree, 0, {}), strict=True)
         grid = np.tile((0, *_UNCONDITIONAL), (len(values), max(1, *map(len, conditions)), 1))
         for leaf, path_conditions in enumerate(conditions):
             for slot, (feature, condition) in enumerate(path_conditions.items()):
                 grid[leaf, slot] = (feature, *condition)
         feature, low, high, share = np.moveaxis(grid, 2, 0)
-        ensemble.append(Leaves(weight * np.array(values), feature.astype(int), low, high, share))
+        ensemble.append(Leaves(np.array(values), feature.astype(int), low, high, share))
     return ensemble
 
 
@@ -129,6 +126,8 @@ def attribute(model: BoostedModel, rows: DataFrame) -> DataFrame:
 def by_feature(attributed: DataFrame, names: list[str]) -> DataFrame:
     """The result of ``attribute`` with one row per input row and feature."""
     entries = F.arrays_zip(
-        F.lit(names).alias("feature"), F.col("features").alias("feature_value"), F.col("contributions").alias("contribution")
+        F.lit(names).alias("feature"),
+        F.col("features").alias("feature_value"),
+        F.col("contributions").alias("contribution"),
     )
     return attributed.select("*", F.inline(entries)).drop("features", "contributions")

@@ -5,7 +5,7 @@ user near the front of both, so only the fronts are paired up. That leaves out t
 cause nearly all co-rated pairs. No qualifying pair is missed, and all values are exact.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.operators.joins import lookup, tiled_join
@@ -41,7 +41,7 @@ def similar_audiences(log: DataFrame, threshold: float = 0.3) -> DataFrame:
     front = links.where(in_front).select(*PAIR, "size", "cutoff", "n_back")
     a, b = (front.toDF("user_id", f"business_{x}", f"size_{x}", f"cutoff_{x}", f"n_back_{x}") for x in "ab")
 
-    def jaccard(n_common):
+    def jaccard(n_common: Column) -> Column:
         return n_common / (F.col("size_a") + F.col("size_b") - n_common)
 
     # Common raters not met in the fronts all lie in the back of the audience whose front ends first.
@@ -51,7 +51,8 @@ def similar_audiences(log: DataFrame, threshold: float = 0.3) -> DataFrame:
     candidates = materialize(
         tiled_join(a, b, "user_id")
         .where((F.col("business_a") < F.col("business_b")) & (jaccard(smaller_size) >= threshold))
-        .groupBy(*BUSINESS_PAIR, "size_a", "size_b", a_ends_first.alias("a_ends_first"), n_unchecked.alias("n_unchecked"))
+        .withColumns({"a_ends_first": a_ends_first, "n_unchecked": n_unchecked})
+        .groupBy(*BUSINESS_PAIR, "size_a", "size_b", "a_ends_first", "n_unchecked")
         .agg(F.count("*").alias("n_front"))
         .where(jaccard(F.least(F.col("n_front") + F.col("n_unchecked"), smaller_size)) >= threshold)
     )

@@ -5,7 +5,7 @@ from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.operators.joins import lookup
@@ -39,7 +39,7 @@ def coverage(inputs: Inputs) -> DataFrame:
     pairs = lookup(pairs, _presence(inputs, "user_id", of_user), "user_id")
     pairs = lookup(pairs, _presence(inputs, "business_id", of_business), "business_id")
 
-    def describe(name: str):
+    def describe(name: str) -> Column:
         rows = F.col(name)
         counts = {
             "n_rows": rows,
@@ -62,7 +62,7 @@ def metadata_line_fates(lines: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"), F.min("line_no").alias("first"), F.max("line_no").alias("last"))
     )
 
-    def fate(status, n_lines, first_line_no):
+    def fate(status: Column, n_lines: Column, first_line_no: str) -> Column:
         return F.struct(status.alias("status"), n_lines.alias("n_lines"), F.col(first_line_no).alias("first_line_no"))
 
     n = F.col("n")

@@ -3,7 +3,9 @@
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from typing import Self
 
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +16,10 @@ from starcast.operators.features import FeatureStore, labelled
 from starcast.operators.joins import having_key, task_count
 from starcast.sources.filesystem import read_text, write_text
 from starcast.sources.schemas import PAIR
-from starcast.sources.scratch import ensure_checkpoint_dir, materialize
+from starcast.sources.scratch import checkpoint, materialize, scratch_path
 from starcast.sources.tables import Inputs
 
-EXAMPLES_PER_TASK = (10_000, 1_000_000)
+EXAMPLES_PER_TASK = (20_000, 1_000_000)
 
 
 @dataclass(frozen=True)
@@ -52,43 +54,47 @@ SMALL_MODEL = TreeSettings(n_trees=20)
 
 @dataclass(frozen=True)
 class Examples:
-    """Stored rows of ``features``, ``label`` and ``weight``; ``n_rows`` counts the rows that they stand for."""
+    """Checkpointed rows of a ``features`` vector, ``label`` and ``weight``, which stand for ``n_rows`` rows."""
 
     rows: DataFrame
     n_rows: int
-    n_distinct: int
 
     @classmethod
-    def build(cls, store: FeatureStore, rated: DataFrame) -> "Examples":
-        """Copies of a rated pair become one weighted example: the loss is the same, and no pair is hot."""
-        counted = labelled(rated).groupBy(*PAIR, "label").agg(F.count("*").alias("weight"))
-        rows = materialize(store.attach_array(counted))
-        n_rows, n_distinct = rows.agg(F.sum("weight"), F.count("*")).first()
-        return cls(rows, n_rows or 0, n_distinct)
-
-    def with_features(self, positions: Sequence[int]) -> "Examples":
-        chosen = F.transform(F.lit(list(positions)), lambda position: F.get("features", position))
-        return replace(self, rows=self.rows.withColumn("features", chosen))
+    def build(cls, store: FeatureStore, rated: DataFrame) -> Self:
+        """Copies of a rated pair become one weighted example: the loss is the same, and no pair is hot.
+
+        Partitions and row order are fixed by content, so the seed draws the same rows in every run. The
+        checkpoint keeps the joins out of the thousands of small jobs that a fit consists of.
+        """
+        counted = materialize(labelled(rated).groupBy(*PAIR, "label").agg(F.count("*").alias("weight")))
+        n_rows, n_examples = counted.agg(F.sum("weight"), F.count("*")).first()
+        tasks = task_count(rated.sparkSession, n_examples, EXAMPLES_PER_TASK)
+        ordered = store.attach_array(counted).repartition(tasks, *PAIR).sortWithinPartitions(*PAIR, "label")
+        rows = ordered.select(array_to_vector("features").alias("features"), "label", "weight")
+        return cls(checkpoint(rows), n_rows or 0)
+
+    def with_features(self, positions: Sequence[int]) -> Self:
+        slicer = VectorSlicer(inputCol="all_features", outputCol="features", indices=list(positions))
+        return replace(self, rows=slicer.transform(self.rows.withColumnRenamed("features", "all_features")))
 
     def fit(self, settings: TreeSettings) -> GBTRegressionModel:
-        """Partitions and row order are fixed by content, so the seed draws the same rows after any retry."""
         if not self.n_rows:
             raise ValueError("There are no rows with stars to train on.")
-        spark = self.rows.sparkSession
-        ensure_checkpoint_dir(spark)
-        tasks = task_count(spark, self.n_distinct, EXAMPLES_PER_TASK)
-        ordered = self.rows.repartition(tasks, *PAIR).sortWithinPartitions(*PAIR, "label")
-        return settings.estimator().fit(_as_vectors(ordered))
+        return settings.estimator().fit(self.rows)
 
     def rmse_by_tree(self, trees: GBTRegressionModel) -> list[float | None]:
         """The RMSE of the first tree, the first two and so on, in one pass."""
         if not self.n_rows:
             return [None] * trees.getNumTrees
-        return [mse**0.5 for mse in trees.evaluateEachIteration(_as_vectors(self.rows), "squared")]
+        return [mse**0.5 for mse in trees.evaluateEachIteration(self.rows, "squared")]
 
 
-def _as_vectors(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("features", array_to_vector("features"))
+def tree_nodes(spark: SparkSession, trees: GBTRegressionModel) -> DataFrame:
+    """The nodes of all trees, with their ``tree_no`` and ``tree_weight``. Only MLlib's saved form shows them."""
+    path = scratch_path(spark, "trees")
+    trees.save(path)
+    weights = spark.read.parquet(f"{path}/treesMetadata").toDF("tree_no", "metadata", "tree_weight").drop("metadata")
+    return spark.read.parquet(f"{path}/data").selectExpr("treeID AS tree_no", "nodeData.*").join(weights, "tree_no")
 
 
 def apply_trees(trees: GBTRegressionModel, rows: DataFrame, name: str) -> DataFrame:
@@ -103,12 +109,12 @@ class BoostedModel:
     store: FeatureStore
 
     @classmethod
-    def fit(cls, inputs: Inputs, settings: TreeSettings = FULL_MODEL, as_of_year: int = AS_OF_YEAR) -> "BoostedModel":
+    def fit(cls, inputs: Inputs, settings: TreeSettings = FULL_MODEL, as_of_year: int = AS_OF_YEAR) -> Self:
         """Learn the stars of the reviews from the features of their pairs."""
         store = FeatureStore.build(inputs, as_of_year=as_of_year).materialized()
         return cls(Examples.build(store, inputs.read("reviews")).fit(settings), store)
 
-    def narrowed_to(self, pairs: DataFrame) -> "BoostedModel":
+    def narrowed_to(self, pairs: DataFrame) -> Self:
         """With only the feature rows that a small batch needs, so that the rest is scanned but not shuffled."""
         users = having_key(self.store.users, pairs, "user_id")
         businesses = having_key(self.store.businesses, pairs, "business_id")
@@ -134,7 +140,7 @@ class BoostedModel:
         self.store.businesses.write.parquet(f"{path}/businesses")
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, metadata: Inputs | None = None) -> "BoostedModel":
+    def load(cls, spark: SparkSession, path: str, metadata: Inputs | None = None) -> Self:
         """Features come from ``metadata`` under the saved definition, or else from the saved feature tables."""
         definition = json.loads(read_text(spark, f"{path}/features.json"))
         vocabulary, as_of_year = Vocabulary(**definition["vocabulary"]), definition["as_of_year"]

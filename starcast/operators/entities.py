@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,7 +59,8 @@ def most_frequent(values: DataFrame, n: int) -> DataFrame:
 
 def top_categories(businesses: DataFrame, n: int = N_CATEGORIES) -> DataFrame:
     """Every entry of every record counts, also in records that were replaced later."""
-    return most_frequent(businesses.select(F.explode(fields.category_entries(F.col("categories"))).alias("category")), n)
+    entries = fields.category_entries(F.col("categories"))
+    return most_frequent(businesses.select(F.explode(entries).alias("category")), n)
 
 
 def top_cities(businesses: DataFrame, n: int = N_CITIES) -> DataFrame:
@@ -73,9 +75,10 @@ class Vocabulary:
     cities: list[str]
 
     @classmethod
-    def learn(cls, businesses: DataFrame, n_categories: int = N_CATEGORIES, n_cities: int = N_CITIES) -> "Vocabulary":
+    def learn(cls, businesses: DataFrame, n_categories: int = N_CATEGORIES, n_cities: int = N_CITIES) -> Self:
         categories, cities = top_categories(businesses, n_categories), top_cities(businesses, n_cities)
-        entries = sorted(categories.unionByName(cities, allowMissingColumns=True).collect(), key=lambda row: row.rank_no)
+        both = categories.unionByName(cities, allowMissingColumns=True)
+        entries = sorted(both.collect(), key=lambda row: row.rank_no)
         return cls(
             [row.category for row in entries if row.category is not None],
             [row.city for row in entries if row.city is not None],

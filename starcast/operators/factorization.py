@@ -1,6 +1,7 @@
 """Models that learn numbers per user and business: plain offsets, and vectors by alternating least squares."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 
 from starcast.functions.numeric import clip
 from starcast.operators import neighbourhood
+from starcast.operators.graphs import degrees
 from starcast.operators.joins import lookup, task_count
-from starcast.operators.ordering import top_per_group, with_position
+from starcast.operators.ordering import running_totals, top_per_group
 from starcast.operators.ratings import RatingMatrix
 from starcast.operators.recommend import LIST_LENGTH, most_popular
 from starcast.operators.vector_search import SEED, VectorIndex, dot, with_unit_length
@@ -17,6 +19,7 @@ from starcast.sources.schemas import PAIR
 from starcast.sources.scratch import materialize
 
 PAIRS_PER_BLOCK = (50_000, 10_000_000)
+PAIRS_PER_SHARD = 1_000_000
 SWEEPS_PER_CHECKPOINT = 3
 EMBEDDING_LENGTH = 16
 
@@ -30,7 +33,7 @@ class BiasModel:
     global_mean: float
 
     @classmethod
-    def fit(cls, matrix: RatingMatrix, sweeps: int = 10, damping: float = 5) -> "BiasModel":
+    def fit(cls, matrix: RatingMatrix, sweeps: int = 10, damping: float = 5) -> Self:
         """Each sweep refits all business offsets, then all user offsets, as residual means damped towards 0.
 
         A few sweeps at a time form one plan, in which Spark reuses the two shuffles of the ratings.
@@ -50,13 +53,14 @@ class BiasModel:
             businesses = offsets("business_id", offsets("user_id", businesses))
             if remaining % SWEEPS_PER_CHECKPOINT == 0:
                 businesses = materialize(businesses)
-        users = offsets("user_id", businesses)
-        return cls(users.toDF("user_id", "user_bias"), businesses.toDF("business_id", "business_bias"), matrix.global_mean)
+        users = offsets("user_id", businesses).toDF("user_id", "user_bias")
+        return cls(users, businesses.toDF("business_id", "business_bias"), matrix.global_mean)
 
     def with_offsets(self, rows: DataFrame) -> DataFrame:
         """Add ``user_bias`` and ``business_bias``, 0 for unseen ids."""
         joined = lookup(lookup(rows, self.users, "user_id"), self.businesses, "business_id")
-        return joined.select(*rows.columns, *[F.coalesce(x, F.lit(0.0)).alias(x) for x in ("user_bias", "business_bias")])
+        offsets = ["user_bias", "business_bias"]
+        return joined.select(*rows.columns, *offsets).fillna(0.0, offsets)
 
     def baseline(self) -> Column:
         return self.global_mean + F.col("user_bias") + F.col("business_bias")
@@ -65,6 +69,19 @@ class BiasModel:
         return self.with_offsets(rows).withColumn("prediction", clip(self.baseline()))
 
 
+def _number_shards(pairs: DataFrame, pairs_per_shard: int) -> dict[str, DataFrame]:
+    """For users and for businesses: each id's ``n_shards``, which take the numbers up to its ``last_no``.
+
+    ALS wants 32-bit ids and refuses any that do not fit. Hashes of that length would collide.
+    """
+    sized = degrees(pairs, "n").withColumn("n_shards", F.ceil(F.col("n") / pairs_per_shard))
+    ids = materialize(running_totals(sized, ["entity_id"], {"last_no": F.col("n_shards")}, ["entity_kind"]))
+    return {
+        f"{kind}_id": ids.where(ids.entity_kind == kind).selectExpr(f"entity_id AS {kind}_id", "n_shards", "last_no")
+        for kind in ("user", "business")
+    }
+
+
 @dataclass(frozen=True)
 class Factors:
     """A stored ``vector`` per user and per business."""
@@ -73,27 +90,38 @@ class Factors:
     businesses: DataFrame
 
     @classmethod
-    def fit(cls, observed: DataFrame, **settings: object) -> "Factors":
-        """Factorize one ``value`` per pair with MLlib's ALS, which takes the ``settings``."""
+    def fit(cls, observed: DataFrame, pairs_per_shard: int = PAIRS_PER_SHARD, **settings: object) -> Self:
+        """Factorize one ``value`` per pair with MLlib's ALS, which takes the ``settings``.
+
+        ALS holds all pairs of an id in one task. An id with more than ``pairs_per_shard`` therefore enters as
+        several shards with a random part of its pairs each. Their vectors estimate the same stars, and are
+        averaged; with implicit feedback each accounts for its part of the visits, and they are added.
+        """
         observed = materialize(observed)
         n_pairs = observed.count()
         if not n_pairs:
             return cls(*(observed.select(key, F.lit(None).cast("array<float>").alias("vector")) for key in PAIR))
 
-        # ALS wants 32-bit ids, and refuses any that do not fit. Hashes would collide, so ids are numbered.
-        users, businesses = (materialize(with_position(observed.select(key).distinct(), [key], "id")) for key in PAIR)
-        numbered = lookup(observed, users.toDF("user_id", "user"), "user_id")
-        numbered = lookup(numbered, businesses.toDF("business_id", "item"), "business_id")
+        shards = _number_shards(observed, pairs_per_shard)
+        numbered = observed
+        for key, ids in shards.items():
+            shard_no = F.col("last_no") - F.pmod(F.xxhash64(F.lit(key), *PAIR), F.col("n_shards"))
+            numbered = lookup(numbered, ids, key).withColumn(f"{key}_no", shard_no).drop("last_no", "n_shards")
+
         blocks = task_count(observed.sparkSession, n_pairs, PAIRS_PER_BLOCK)
-        model = ALS(ratingCol="value", numUserBlocks=blocks, numItemBlocks=blocks, seed=SEED, **settings).fit(numbered)
+        als = ALS(userCol="user_id_no", itemCol="business_id_no", ratingCol="value", seed=SEED, **settings)
+        model = als.setNumBlocks(blocks).fit(numbered)
+        combine = F.sum if als.getImplicitPrefs() else F.avg
+        vector = F.array(*[combine(F.col("features")[i]) for i in range(als.getRank())]).cast("array<float>")
 
-        def named(ids: DataFrame, factors: DataFrame) -> DataFrame:
-            return materialize(ids.join(factors, "id").drop("id").withColumnRenamed("features", "vector"))
+        def vectors(key: str, factors: DataFrame) -> DataFrame:
+            ids = shards[key].selectExpr(key, "explode(sequence(last_no - n_shards + 1, last_no)) AS id")
+            return materialize(ids.join(factors, "id").groupBy(key).agg(vector.alias("vector")))
 
-        return cls(named(users, model.userFactors), named(businesses, model.itemFactors))
+        return cls(vectors("user_id", model.userFactors), vectors("business_id", model.itemFactors))
 
     @classmethod
-    def fit_preferences(cls, observed: DataFrame) -> "Factors":
+    def fit_preferences(cls, observed: DataFrame) -> Self:
         """Learn who goes where; ``value`` is how sure a pair is (Hu, Koren and Volinsky, 2008)."""
         return cls.fit(observed, implicitPrefs=True, rank=EMBEDDING_LENGTH, alpha=5.0, regParam=0.1, maxIter=10)
 
@@ -104,7 +132,9 @@ class Factors:
         return joined.select(*rows.columns, dot("_user", "_business").alias(name))
 
 
-def predict_with_factors(matrix: RatingMatrix, rows: DataFrame, rank: int = 8, regularization: float = 0.3) -> DataFrame:
+def predict_with_factors(
+    matrix: RatingMatrix, rows: DataFrame, rank: int = 8, regularization: float = 0.3
+) -> DataFrame:
     """Offsets plus vectors fitted to what the offsets leave. Unseen ids get the neighbourhood fallbacks."""
     biases = BiasModel.fit(matrix, sweeps=3)
     residual = F.col("stars") - biases.baseline()
@@ -112,8 +142,7 @@ def predict_with_factors(matrix: RatingMatrix, rows: DataFrame, rank: int = 8, r
     factors = Factors.fit(residuals, rank=rank, regParam=regularization, maxIter=10)
 
     scored = factors.with_affinity(biases.with_offsets(rows), "affinity")
-    scored = lookup(scored, matrix.users.drop("n_ratings"), "user_id")
-    scored = lookup(scored, matrix.businesses.drop("n_ratings"), "business_id")
+    scored = lookup(lookup(scored, matrix.users, "user_id"), matrix.businesses, "business_id")
     affinity = F.col("affinity")
     fallback = neighbourhood.prediction(matrix.global_mean, adjustment=F.lit(0.0))
     return scored.select(

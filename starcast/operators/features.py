@@ -1,13 +1,13 @@
 """The feature vector of a (user, business) pair: 65 numbers when the vocabularies are full."""
 
 from dataclasses import dataclass, replace
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.numeric import log_scale
 from starcast.operators import entities
-from starcast.operators.entities import AS_OF_YEAR, Vocabulary, with_defaults
+from starcast.operators.entities import AS_OF_YEAR, FEATURE_DEFAULTS, Vocabulary
 from starcast.operators.joins import lookup
 from starcast.sources.schemas import PAIR
 from starcast.sources.scratch import materialize
@@ -88,10 +88,11 @@ def feature_group(name: str) -> str:
     return next((group for group, prefixes in _GROUP_PREFIXES.items() if name.startswith(prefixes)), "attributes")
 
 
-def feature_array() -> Column:
-    """The columns that ``FeatureStore.attach`` adds, as one array in the order of ``FeatureStore.names``."""
-    flags = F.concat("category_flags", "city_flags").cast("array<double>")
-    return F.concat(F.array(*SCALAR_FEATURES), flags, F.array(*PRODUCT_FEATURES))
+def feature_sql(name: str) -> str:
+    """The final value of a scalar or product feature, as SQL over the columns of the feature tables."""
+    factors = PRODUCT_FEATURES.get(name, [name])
+    value = " * ".join(f"double(coalesce({factor}, {FEATURE_DEFAULTS.get(factor, 0)}))" for factor in factors)
+    return f"coalesce(log1p({value}), 0)" if name in LOG_SCALED else value
 
 
 def labelled(rows: DataFrame, *keep: str) -> DataFrame:
@@ -109,7 +110,7 @@ class FeatureStore:
     as_of_year: int
 
     @classmethod
-    def build(cls, inputs: Inputs, vocabulary: Vocabulary | None = None, as_of_year: int = AS_OF_YEAR) -> "FeatureStore":
+    def build(cls, inputs: Inputs, vocabulary: Vocabulary | None = None, as_of_year: int = AS_OF_YEAR) -> Self:
         """Everything known of a business is gathered first, so that pairs are joined by business only once."""
         records = inputs.read("businesses")
         vocabulary = vocabulary or Vocabulary.learn(records)
@@ -117,7 +118,7 @@ class FeatureStore:
         businesses = entities.business_features(records, vocabulary).join(activity, "business_id", "full")
         return cls(entities.user_features(inputs.read("user_profiles"), as_of_year), businesses, vocabulary, as_of_year)
 
-    def materialized(self) -> "FeatureStore":
+    def materialized(self) -> Self:
         return replace(self, users=materialize(self.users), businesses=materialize(self.businesses))
 
     @property
@@ -128,16 +129,27 @@ class FeatureStore:
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the named feature columns to each row. Ids without a record get defaults; no feature is null."""
-        joined = lookup(lookup(rows, self.users, "user_id"), self.businesses, "business_id")
-        raw = with_defaults(joined, SCALAR_FEATURES).selectExpr(
+        return self._with_records(rows).selectExpr(
             *rows.columns,
-            *[f"double({name}) AS {name}" for name in SCALAR_FEATURES],
-            f"coalesce(category_flags, array_repeat(0, {len(self.vocabulary.categories)})) AS category_flags",
-            f"coalesce(city_flags, array_repeat(0, {len(self.vocabulary.cities)})) AS city_flags",
-            *[f"double({left}) * {right} AS {name}" for name, (left, right) in PRODUCT_FEATURES.items()],
+            *[f"{feature_sql(name)} AS {name}" for name in SCALAR_FEATURES],
+            *[f"{flags} AS {name}" for name, flags in self._flag_lists().items()],
+            *[f"{feature_sql(name)} AS {name}" for name in PRODUCT_FEATURES],
         )
-        return raw.withColumns({name: log_scale(name) for name in LOG_SCALED})
 
     def attach_array(self, rows: DataFrame) -> DataFrame:
-        """Add the features to each row as one array, ``features``."""
-        return self.attach(rows).select(*rows.columns, feature_array().alias("features"))
+        """Add the features to each row as one array, ``features``, in the order of ``names``.
+
+        The array is not built from the columns of ``attach``: a later filter on a score would then depend on
+        dozens of aliases, and the optimizer's inference of constraints is exponential in their number.
+        """
+        scalars, products = (", ".join(map(feature_sql, names)) for names in (SCALAR_FEATURES, PRODUCT_FEATURES))
+        features = f"concat(array({scalars}), {', '.join(self._flag_lists().values())}, array({products}))"
+        return self._with_records(rows).select(*rows.columns, F.expr(features).alias("features"))
+
+    def _with_records(self, rows: DataFrame) -> DataFrame:
+        """The narrower table comes first, since its columns travel through the second join."""
+        return lookup(lookup(rows, self.users, "user_id"), self.businesses, "business_id")
+
+    def _flag_lists(self) -> dict[str, str]:
+        entries = {"category_flags": self.vocabulary.categories, "city_flags": self.vocabulary.cities}
+        return {name: f"coalesce({name}, array_repeat(0, {len(words)}))" for name, words in entries.items()}

@@ -11,7 +11,8 @@ from starcast.sources.schemas import PAIR
 from starcast.sources.scratch import generations, materialize
 
 
-def _degrees(links: DataFrame, name: str) -> DataFrame:
+def degrees(links: DataFrame, name: str) -> DataFrame:
+    """The number of pairs of every user and business, by ``entity_kind`` and ``entity_id``."""
     ends = F.create_map(F.lit("user"), F.col("user_id"), F.lit("business"), F.col("business_id"))
     entities = links.select(F.explode(ends).alias("entity_kind", "entity_id"))
     return entities.groupBy("entity_kind", "entity_id").agg(F.count("*").alias(name))
@@ -35,7 +36,7 @@ def dense_core(log: DataFrame, min_links: int = 5) -> DataFrame:
         before, remaining = remaining, core.count()
         if remaining in (0, before):
             break
-    return _degrees(core, "core_links").join(_degrees(all_links, "all_links"), ["entity_kind", "entity_id"])
+    return degrees(core, "core_links").join(degrees(all_links, "all_links"), ["entity_kind", "entity_id"])
 
 
 def _rewire_to_least(neighbours: DataFrame) -> DataFrame:
@@ -76,11 +77,11 @@ def similarity_clusters(matrix: RatingMatrix, min_common: int = 5, min_similarit
     strong = (F.col("n_common") >= min_common) & (settled("similarity") >= min_similarity)
     links = similarities(matrix).where(strong & (F.col("business_a") != F.col("business_b")))
     links = materialize(links.select(*BUSINESS_PAIR))
-    degrees = links.select(F.explode(F.array(*BUSINESS_PAIR)).alias("business_id")).groupBy("business_id").count()
+    n_links = links.select(F.explode(F.array(*BUSINESS_PAIR)).alias("business_id")).groupBy("business_id").count()
 
     members = materialize(
         matrix.businesses.join(connected_components(links).toDF("business_id", "root"), "business_id", "left")
-        .join(degrees, "business_id", "left")
+        .join(n_links, "business_id", "left")
         .select(
             "business_id",
             F.coalesce("root", "business_id").alias("cluster_id"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starcast.sources.scratch import materialize
 
 TILE_SIDE = 1024
-JOINED_ROWS_PER_TASK = (100_000, 20_000_000)
+JOINED_ROWS_PER_TASK = (100_000, 4_000_000)
 MAX_TASKS = 1_000_000
 
 
@@ -48,12 +48,6 @@ def task_count(spark: SparkSession, work: float, per_task: tuple[int, int]) -> i
     return min(MAX_TASKS, max(1, worthwhile, math.ceil(work / most)))
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores, ahead of work that multiplies its rows."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
-
-
 def tile(
     left: DataFrame, right: DataFrame, on: str, side: int = TILE_SIDE, size: JoinSize | None = None
 ) -> tuple[DataFrame, DataFrame]:
@@ -68,7 +62,8 @@ def tile(
     keys = marked.groupBy(on).agg(*[F.sum(name).alias(name) for name in ("n_left", "n_right")])
     n_left, n_right = F.col("n_left"), F.col("n_right")
     matches = n_left.cast("double") * n_right
-    size = size or JoinSize(*(figure or 0 for figure in keys.agg(F.sum(matches + n_left + n_right), F.max(matches)).first()))
+    if size is None:
+        size = JoinSize(*keys.agg(F.sum(matches + n_left + n_right), F.max(matches)).fillna(0).first())
 
     if size.largest_key > side * side:
         grid = F.ceil(n_left / side).alias("_rows"), F.ceil(n_right / side).alias("_columns")
@@ -91,10 +86,17 @@ def _spread(rows: DataFrame, grids: DataFrame, on: str, own_axis: str, other_axi
     )
 
 
-def tiled_join(left: DataFrame, right: DataFrame, on: str, side: int = TILE_SIDE, size: JoinSize | None = None) -> DataFrame:
+def tiled_join(
+    left: DataFrame, right: DataFrame, on: str, side: int = TILE_SIDE, size: JoinSize | None = None
+) -> DataFrame:
     """An inner join for keys that repeat on both sides, with a bounded number of matches per tile.
 
     Columns that both inputs have are told apart as ``left.name`` and ``right.name``.
     """
     left, right = tile(left, right, on, side, size)
     return left.alias("left").join(right.alias("right").hint("merge"), [on, "_tile"]).drop("_tile")
+
+
+def fan_out(rows: DataFrame, lists: DataFrame, on: str, longest: int) -> DataFrame:
+    """Join each row to all rows of its key in ``lists``, which has up to ``longest`` per key."""
+    return lookup(rows, lists, on, "inner") if longest <= TILE_SIDE else tiled_join(rows, lists, on)

@@ -6,13 +6,14 @@ the user rated similar businesses. Pairs with an unseen user or business fall ba
 
 import json
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.numeric import clip
 from starcast.functions.scoring import FULL_CONFIDENCE_RATERS, adjusted_mean, cold_start_score, confidence
-from starcast.operators.joins import TILE_SIDE, having_key, lookup, tiled_join
+from starcast.operators.joins import fan_out, having_key, lookup, tiled_join
 from starcast.operators.ratings import RatingMatrix
 from starcast.operators.similarity import neighbour_weights, similarities
 from starcast.sources.filesystem import read_text, write_text
@@ -64,7 +65,7 @@ class NeighbourhoodModel:
     history_limit: int
 
     @classmethod
-    def fit(cls, matrix: RatingMatrix, for_pairs: DataFrame | None = None) -> "NeighbourhoodModel":
+    def fit(cls, matrix: RatingMatrix, for_pairs: DataFrame | None = None) -> Self:
         """Link similar businesses. With ``for_pairs``, the model may be cheaper but serves only those pairs."""
         means = matrix.businesses.selectExpr("business_id AS neighbour_id", "business_mean AS neighbour_mean")
         weights = neighbour_weights(similarities(matrix, for_pairs)).drop("similarity")
@@ -85,11 +86,11 @@ class NeighbourhoodModel:
         write_text(self.links.sparkSession, f"{path}/model.json", json.dumps(figures))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "NeighbourhoodModel":
+    def load(cls, spark: SparkSession, path: str) -> Self:
         tables = {name: spark.read.parquet(f"{path}/{name}") for name in _TABLES}
         return cls(**tables, **json.loads(read_text(spark, f"{path}/model.json")))
 
-    def narrowed_to(self, pairs: DataFrame) -> "NeighbourhoodModel":
+    def narrowed_to(self, pairs: DataFrame) -> Self:
         """The part of a stored model that a small batch needs, so that the rest is scanned but not shuffled."""
         return replace(
             self,
@@ -109,8 +110,7 @@ class NeighbourhoodModel:
         rated = self.ratings.withColumnRenamed("business_id", "neighbour_id")
 
         def by_history(some: DataFrame) -> DataFrame:
-            all_short = self.max_history <= TILE_SIDE
-            met = lookup(some, rated, "user_id", "inner") if all_short else tiled_join(some, rated, "user_id")
+            met = fan_out(some, rated, "user_id", self.max_history)
             return lookup(met, self.links, ["business_id", "neighbour_id"], "inner")
 
         def by_links(some: DataFrame) -> DataFrame:

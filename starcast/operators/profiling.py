@@ -1,22 +1,26 @@
 """Statistics of the model's features. Inputs hold them as the array ``features``, in the order of ``names``."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 from itertools import combinations
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation, Summarizer
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.functions.matrices import as_arrays, as_matrix
 from starcast.functions.numeric import settled
-from starcast.operators.evaluation import QUANTILE_ACCURACY
 from starcast.operators.ordering import running_totals
 from starcast.sources.scratch import materialize
+from starcast.sources.tables import small_table
 
+MERGING_TASKS = 64
 
-def _values(rows: DataFrame, *keep: Column | str) -> DataFrame:
-    """One row per value, so that the features' aggregates are merged side by side."""
-    return rows.select(*keep, F.posexplode("features").alias("feature_no", "value"))
+# A spread this far below a feature's magnitude is the rounding noise of a constant.
+_CONSTANT_SPREAD = 1e-12
 
 
 def _name(names: Sequence[str]) -> Column:
@@ -24,76 +28,128 @@ def _name(names: Sequence[str]) -> Column:
 
 
 def profile(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Each feature's range, moments and correlation with ``label``."""
-    value = F.col("value")
-    spread, label_spread = (F.when(F.min(x) < F.max(x), F.stddev_pop(x)).otherwise(0.0) for x in ("value", "label"))
-    statistics = (
-        _values(rows, "label")
-        .groupBy("feature_no")
+    """Each feature's range, moments and correlation with ``label``, from one pass over whole vectors.
+
+    The covariance follows from how far a feature's mean moves when rows are weighted by their label, which
+    therefore must be positive, as stars are.
+    """
+    vector, label = F.col("vector"), F.col("label")
+    metrics = ("numNonZeros", "mean", "variance", "min", "max")
+    # A constant key makes an empty input give no row.
+    totals = (
+        rows.select(label, array_to_vector("features").alias("vector"))
+        .groupBy(F.lit("all"))
         .agg(
             F.count("*").alias("n_rows"),
-            F.count_if(value == 0).alias("n_zero"),
-            F.avg(value).alias("mean_value"),
-            spread.alias("std_value"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
-            F.try_divide(F.covar_pop(value, "label"), spread * label_spread).alias("label_correlation"),
+            F.try_divide(F.avg(label), F.stddev_pop(label)).alias("label_scale"),
+            Summarizer.metrics(*metrics).summary(vector).alias("summary"),
+            Summarizer.mean(vector, label).alias("tilted_mean"),
         )
+        .select("*", "summary.*")
     )
-    return statistics.select(_name(names), "*")
+    per_feature = F.arrays_zip(*[vector_to_array(name).alias(name) for name in (*metrics, "tilted_mean")])
+    statistics = totals.select("n_rows", "label_scale", F.posexplode(per_feature).alias("feature_no", "of"))
 
-
-def quantiles(rows: DataFrame, names: Sequence[str], percents: Sequence[int] = (1, 25, 50, 75, 99)) -> DataFrame:
-    """Each feature's quantiles, from mergeable summaries."""
-    estimates = F.percentile_approx("value", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
-    summaries = _values(rows).groupBy("feature_no").agg(F.count("*").alias("n_rows"), estimates.alias("estimates"))
-    return summaries.select(
+    n_rows, of = F.col("n_rows"), F.col("of")
+    spread = F.when(of["min"] < of["max"], F.sqrt(of["variance"] * (n_rows - 1) / n_rows)).otherwise(0.0)
+    return statistics.select(
         _name(names),
-        "n_rows",
-        *[F.col("estimates")[position].alias(f"p{percent:02d}") for position, percent in enumerate(percents)],
+        "feature_no",
+        n_rows,
+        (n_rows - of["numNonZeros"].cast("bigint")).alias("n_zero"),
+        of["mean"].alias("mean_value"),
+        spread.alias("std_value"),
+        of["min"].alias("min_value"),
+        of["max"].alias("max_value"),
+        F.try_divide(F.col("label_scale") * (of["tilted_mean"] - of["mean"]), spread).alias("label_correlation"),
     )
 
 
+def _triangular_factor(rows: DataFrame, width: int) -> np.ndarray:
+    """R of the QR decomposition of the matrix in the array column ``row``.
+
+    R has the cross products of the rows it stands for, so each task reduces its rows to R, and those are
+    reduced in the same way. At most ``MERGING_TASKS`` of them are collected.
+    """
+
+    def stack(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        factor = np.zeros((width, width))
+        for batch in batches:
+            factor = np.linalg.qr(np.vstack([factor, as_matrix(batch["row"])]), mode="r")
+        return factor
+
+    def reduced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"row": as_arrays(stack(batches))})
+
+    tasks = min(MERGING_TASKS, rows.sparkSession.sparkContext.defaultParallelism // MERGING_TASKS + 1)
+    schema = "row array<double>"
+    return stack(rows.mapInArrow(reduced, schema).repartition(tasks).mapInArrow(reduced, schema).toArrow().to_batches())
+
+
 def correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The Pearson correlation of every two features; null where one is constant."""
-    vectors = materialize(rows.select("features")).select(array_to_vector("features").alias("features"))
-    varies, matrix = [False] * len(names), None
-    if not vectors.isEmpty():
-        least, greatest = vectors.select(Summarizer.metrics("min", "max").summary(F.col("features"))).first()[0]
-        varies = least.toArray() < greatest.toArray()
-    if any(varies):
-        matrix = Correlation.corr(vectors, "features").first()[0].toArray()
-    cells = [
-        (names[a], names[b], float(matrix[a, b]) if varies[a] and varies[b] else None)
-        for a, b in combinations(range(len(names)), 2)
-    ]
-    return rows.sparkSession.createDataFrame(cells, "feature_a string, feature_b string, correlation double")
+    """The Pearson correlation of every two features, from one pass; null where one is constant.
+
+    Decomposing a leading column of ones along with the features centres them without cancellation.
+    """
+    with_ones = rows.select(F.concat(F.array(F.lit(1.0)), "features").alias("row"))
+    factor = _triangular_factor(with_ones, 1 + len(names))[:, 1:]
+    products = factor[1:].T @ factor[1:]
+    spread = np.sqrt(products.diagonal())
+    varies = spread > _CONSTANT_SPREAD * np.linalg.norm(factor, axis=0)
+
+    def correlation(a: int, b: int) -> float | None:
+        return np.clip(products[a, b] / (spread[a] * spread[b]), -1, 1) if varies[a] and varies[b] else None
+
+    cells = [(names[a], names[b], correlation(a, b)) for a, b in combinations(range(len(names)), 2)]
+    return small_table(rows.sparkSession, cells, "feature_a string, feature_b string, correlation double")
+
+
+def _value_counts(sides: Mapping[str, DataFrame]) -> tuple[DataFrame, dict[str, int]]:
+    """How often each feature takes each value on each side, and the number of rows of each side.
+
+    Most features have a handful of values, so little is left to shuffle after the count within each task.
+    """
+    values = reduce(
+        DataFrame.union,
+        (
+            rows.select(F.lit(side_no).alias("side_no"), F.posexplode("features").alias("feature_no", "value"))
+            for side_no, rows in enumerate(sides.values())
+        ),
+    )
+    per_side = [F.count_if(F.col("side_no") == side_no).alias(side) for side_no, side in enumerate(sides)]
+    counts = materialize(values.groupBy("feature_no", "value").agg(*per_side))
+    sizes = counts.where(F.col("feature_no") == 0).agg(*[F.sum(side).alias(side) for side in sides])
+    return counts, sizes.fillna(0).first().asDict()
+
+
+def quantiles(rows: DataFrame, names: Sequence[str], percents: Sequence[int] = (1, 25, 50, 75, 99)) -> DataFrame:
+    """Each feature's quantiles. Counting values costs less than feeding each to a sketch, and has no error."""
+    counts, sizes = _value_counts({"n": rows})
+    cumulated = running_totals(counts, ["value"], {"so_far": F.col("n")}, ["feature_no"])
+
+    def quantile(percent: int) -> Column:
+        return F.min(F.when(100 * F.col("so_far") >= percent * sizes["n"], F.col("value"))).alias(f"p{percent:02d}")
+
+    summaries = cumulated.groupBy("feature_no").agg(F.sum("n").alias("n_rows"), *map(quantile, percents))
+    return summaries.select(_name(names), *summaries.columns[1:])
 
 
 def drift(training: DataFrame, scoring: DataFrame, names: Sequence[str]) -> DataFrame:
     """Each feature's mean on both sides, and the exact Kolmogorov-Smirnov distance between them."""
-    values = _values(training, F.lit(True).alias("in_training")).union(_values(scoring, F.lit(False)))
-    counts = materialize(
-        values.groupBy("feature_no", "value").agg(
-            F.count_if("in_training").alias("train"), F.count_if(~F.col("in_training")).alias("scoring")
-        )
-    )
-    sides = ("train", "scoring")
-    sizes = counts.where(F.col("feature_no") == 0).agg(*[F.sum(side).alias(side) for side in sides]).first()
-
+    counts, sizes = _value_counts({"train": training, "scoring": scoring})
     steps = counts.groupBy("feature_no", settled("value").alias("step")).agg(
-        *[F.sum(side).alias(side) for side in sides],
-        *[F.sum(F.col(side) * F.col("value")).alias(f"{side}_sum") for side in sides],
+        *[F.sum(side).alias(side) for side in sizes],
+        *[F.sum(F.col(side) * F.col("value")).alias(f"{side}_sum") for side in sizes],
     )
-    cumulated = running_totals(steps, ["step"], {f"{side}_so_far": F.col(side) for side in sides}, ["feature_no"])
+    cumulated = running_totals(steps, ["step"], {f"{side}_so_far": F.col(side) for side in sizes}, ["feature_no"])
 
     def per_row(total: Column, side: str) -> Column:
-        return F.try_divide(total, F.lit(sizes[side] or 0))
+        return F.try_divide(total, F.lit(sizes[side]))
 
-    train_share, scoring_share = (per_row(F.col(f"{side}_so_far"), side) for side in sides)
+    train_share, scoring_share = (per_row(F.col(f"{side}_so_far"), side) for side in sizes)
     statistics = cumulated.groupBy("feature_no").agg(
-        *[per_row(F.sum(f"{side}_sum"), side).alias(f"{side}_mean") for side in sides],
+        *[per_row(F.sum(f"{side}_sum"), side).alias(f"{side}_mean") for side in sizes],
         F.max(F.abs(train_share - scoring_share)).alias("max_gap"),
     )
-    features = training.sparkSession.range(len(names)).select(F.col("id").cast("int").alias("feature_no"))
-    return features.join(statistics, "feature_no", "left").select(_name(names), *statistics.columns[1:])
+    features = small_table(training.sparkSession, list(enumerate(names)), "feature_no int, feature string")
+    return features.join(statistics, "feature_no", "left").drop("feature_no")

@@ -7,6 +7,7 @@ that were replaced later. A user's mean, history and a business's support cover
 import math
 from dataclasses import dataclass
 from functools import cached_property, reduce
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -87,11 +88,11 @@ class RatingMatrix:
     long_history: int | None = None
 
     @classmethod
-    def from_log(cls, log: DataFrame, long_history: int | None = None) -> "RatingMatrix":
+    def from_log(cls, log: DataFrame, long_history: int | None = None) -> Self:
         return cls(materialize(current_ratings(log).drop("line_no")), long_history)
 
     @classmethod
-    def from_logs(cls, *logs: DataFrame) -> "RatingMatrix":
+    def from_logs(cls, *logs: DataFrame) -> Self:
         """From logs with unrelated line numbers, each wholly later than the one before."""
         ordered = (
             log.select(*PAIR, "stars", F.struct(F.lit(position).alias("log"), "line_no").alias("line_no"))
@@ -100,7 +101,7 @@ class RatingMatrix:
         return cls.from_log(reduce(DataFrame.union, ordered))
 
     @classmethod
-    def from_current(cls, ratings: DataFrame, long_history: int | None = None) -> "RatingMatrix":
+    def from_current(cls, ratings: DataFrame, long_history: int | None = None) -> Self:
         """From a stored table that has one rating per pair already."""
         return cls(ratings.withColumns({"n_ratings": F.lit(1), "stars_sum": F.col("stars")}), long_history)
 

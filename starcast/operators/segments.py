@@ -54,8 +54,9 @@ def raters_by_segment(log: DataFrame, businesses: DataFrame) -> DataFrame:
     sketches = log.groupBy("business_id").agg(
         F.count("*").alias("n_ratings"), F.hll_sketch_agg("user_id", SKETCH_BITS).alias("raters")
     )
+    n_raters = F.hll_sketch_estimate(F.hll_union_agg("raters"))
     return (
         per_segment(sketches, businesses)
         .groupBy("dimension", "segment")
-        .agg(F.sum("n_ratings").alias("n_ratings"), F.hll_sketch_estimate(F.hll_union_agg("raters")).alias("approx_raters"))
+        .agg(F.sum("n_ratings").alias("n_ratings"), n_raters.alias("approx_raters"))
     )

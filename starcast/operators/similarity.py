@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.scoring import pearson, significance_weight
-from starcast.operators.joins import JoinSize, having_key, lookup, tiled_join
-from starcast.operators.ordering import top_per_group
+from starcast.operators.joins import JoinSize, fan_out, having_key, lookup, tiled_join
+from starcast.operators.ordering import overlay, top_per_group
 from starcast.operators.ratings import RatingMatrix
 from starcast.sources.schemas import PAIR
 from starcast.sources.scratch import materialize
@@ -27,6 +27,10 @@ FEW_PAIRS_SHARE = 0.02
 _PEARSON_SUMS = ("n_common", "sum_x", "sum_y", "sum_xx", "sum_yy", "sum_xy")
 _SUMS = (*_PEARSON_SUMS, "n_changed")
 
+# Marks that the ratings of a matrix may carry, with their value where they do not. Only a target and a partner
+# are paired up, and a pair counts the common raters with a changed rating.
+_MARKS = {"is_target": True, "is_partner": True, "changed": False}
+
 
 def similarities(matrix: RatingMatrix, around: DataFrame | None = None) -> DataFrame:
     """The similarity of every two businesses with at least two common raters, ``business_a <= business_b``.
@@ -34,27 +38,29 @@ def similarities(matrix: RatingMatrix, around: DataFrame | None = None) -> DataF
     If ``around`` gives a few (user, business) pairs, only similarities between one of its businesses and a
     business that one of its users rated are computed, still over all raters.
     """
-    sums = _co_rating_sums(matrix, around, F.lit(False))
+    sums = _co_rating_sums(matrix if around is None else _narrowed_if_few(matrix, around))
     return _correlate(sums.where(F.col("n_common") >= MIN_COMMON_RATERS))
 
 
-def touched_similarities(matrix: RatingMatrix, changed: Column) -> DataFrame:
-    """The rows of the similarity table that the matrix's ``changed`` ratings take part in.
+def touched_similarities(stored: DataFrame, changes: DataFrame, long_history: int | None = None) -> DataFrame:
+    """The rows of the similarity table that ``changes`` to the ``stored`` ratings take part in, as they become.
 
     They are computed afresh rather than patched. Patching would need stored sums for every pair with a single
     common rater, which outnumber the table's rows many times over.
     """
-    sums = _co_rating_sums(matrix, matrix.current.where(changed), changed)
+    old = stored.selectExpr(*PAIR, "stars", "false AS changed")
+    merged = overlay(old, changes.selectExpr(*PAIR, "stars", "true AS changed"), PAIR)
+    sums = _co_rating_sums(RatingMatrix.from_current(_businesses_around(merged, changes), long_history))
     return _correlate(sums.where((F.col("n_common") >= MIN_COMMON_RATERS) & (F.col("n_changed") > 0)))
 
 
 def needed_similarities(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
     """The similarity of each pair's business to each business its user rated, however few raters they share."""
-    rated = matrix.current.select(*PAIR)
-    known = materialize(having_key(pairs.select(*PAIR).distinct(), rated, "business_id"))
-    ends = "left.business_id", "right.business_id"
-    needed = tiled_join(known, rated, "user_id").select(F.least(*ends), F.greatest(*ends)).toDF(*BUSINESS_PAIR)
-    return _correlate(_co_rating_sums(matrix, known, F.lit(False), needed.distinct()))
+    known = having_key(pairs.select(*PAIR).distinct(), matrix.current, "business_id")
+    rated = matrix.current.selectExpr("user_id", "business_id AS neighbour_id")
+    ends = "business_id", "neighbour_id"
+    needed = fan_out(known, rated, "user_id", matrix.totals.max_history).select(F.least(*ends), F.greatest(*ends))
+    return _correlate(_co_rating_sums(_narrowed_if_few(matrix, pairs), needed.toDF(*BUSINESS_PAIR).distinct()))
 
 
 def most_recent(ratings: DataFrame, per_user: int, order: str = "line_no") -> DataFrame:
@@ -65,8 +71,8 @@ def most_recent(ratings: DataFrame, per_user: int, order: str = "line_no") -> Da
 def neighbour_weights(similarity_table: DataFrame) -> DataFrame:
     """The positive similarities as weighted links from ``business_id`` to ``neighbour_id``, in both directions."""
     a, b = (F.col(name) for name in BUSINESS_PAIR)
-    ends = similarity_table.where("similarity > 0").withColumn("business_id", F.explode(F.array_distinct(F.array(a, b))))
-    return ends.select(
+    positive = similarity_table.where(F.col("similarity") > 0)
+    return positive.withColumn("business_id", F.explode(F.when(a == b, F.array(a)).otherwise(F.array(a, b)))).select(
         "business_id",
         F.when(F.col("business_id") == a, b).otherwise(a).alias("neighbour_id"),
         "n_common",
@@ -75,19 +81,19 @@ def neighbour_weights(similarity_table: DataFrame) -> DataFrame:
     )
 
 
-def _co_rating_sums(
-    matrix: RatingMatrix, around: DataFrame | None, changed: Column, needed: DataFrame | None = None
-) -> DataFrame:
+def _narrowed_if_few(matrix: RatingMatrix, pairs: DataFrame) -> RatingMatrix:
+    if pairs.count() >= FEW_PAIRS_SHARE * matrix.totals.n_pairs:
+        return matrix
+    return RatingMatrix(_businesses_around(matrix.current, pairs), matrix.long_history)
+
+
+def _co_rating_sums(matrix: RatingMatrix, needed: DataFrame | None = None) -> DataFrame:
     """Sums over common raters: for the ``needed`` pairs, or else at least for those with two common raters."""
+    marks = [name if name in matrix.current.columns else F.lit(value).alias(name) for name, value in _MARKS.items()]
+    ratings = matrix.current.select(*PAIR, "stars", *marks)
     totals = matrix.totals
-    ratings = matrix.current.select(*PAIR, "stars", changed.alias("changed"))
-    if around is not None and around.count() < FEW_PAIRS_SHARE * totals.n_pairs:
-        ratings, size = _businesses_around(ratings, around), None
-    else:
-        ratings = ratings.selectExpr("*", "true AS is_target", "true AS is_partner")
-        size = JoinSize(totals.squared_histories, totals.max_history**2)
     if totals.max_history <= matrix.history_limit:
-        return _sum_by_pair(ratings, needed, size)
+        return _sum_by_pair(ratings, needed, JoinSize(totals.squared_histories, totals.max_history**2))
 
     active_users = matrix.users.select("user_id", "history").where(F.col("history") > matrix.history_limit)
     active = materialize(lookup(ratings, active_users, "user_id", "inner"))

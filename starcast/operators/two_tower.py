@@ -7,8 +7,9 @@ descends on its own partition of the ratings, and Spark averages the resulting w
 """
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -16,17 +17,16 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.numeric import log_scale
+from starcast.functions.matrices import as_arrays, as_matrix
 from starcast.functions.profile_fields import city_name
-from starcast.operators.entities import or_default
-from starcast.operators.features import LOG_SCALED, SCALAR_FEATURES, FeatureStore
+from starcast.operators.features import SCALAR_FEATURES, FeatureStore, feature_group, feature_sql
 from starcast.operators.joins import lookup, task_count
 from starcast.operators.ordering import latest_per_key
 from starcast.operators.ratings import RatingMatrix
 from starcast.operators.recommend import LIST_LENGTH
-from starcast.operators.vector_search import SEED, VectorIndex, as_arrays, as_matrix
+from starcast.operators.vector_search import SEED, VectorIndex
 from starcast.sources.schemas import PAIR
-from starcast.sources.scratch import materialize
+from starcast.sources.scratch import checkpoint, materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -37,6 +37,12 @@ BATCH_ROWS = 256
 STEP_SIZE = 0.01
 EXAMPLES_PER_TASK = (20_000, 500_000)
 
+_USER_FEATURES = [name for name in SCALAR_FEATURES if feature_group(name) == "user"]
+_BUSINESS_FEATURES = [name for name in SCALAR_FEATURES if name not in _USER_FEATURES]
+
+# Trees do not mind the long tail of this count, but a network does.
+_RESCALED = {"biz_review_count": "log1p(greatest(biz_review_count, 0))"}
+
 
 @dataclass(frozen=True)
 class Encoder:
@@ -45,7 +51,7 @@ class Encoder:
     weights: np.ndarray
 
     @classmethod
-    def random(cls, n_inputs: int, generator: np.random.Generator) -> "Encoder":
+    def random(cls, n_inputs: int, generator: np.random.Generator) -> Self:
         return cls(generator.normal(0, 0.1, HIDDEN_UNITS * (n_inputs + VECTOR_LENGTH)).astype(np.float32))
 
     def _layers(self) -> list[np.ndarray]:
@@ -58,7 +64,8 @@ class Encoder:
     def gradient(self, inputs: np.ndarray, output_gradient: np.ndarray) -> np.ndarray:
         first, second = self._layers()
         hidden = np.tanh(inputs @ first)
-        return np.concatenate([inputs.T @ (output_gradient @ second * (1 - hidden**2)), output_gradient.T @ hidden]).ravel()
+        hidden_gradient = output_gradient @ second * (1 - hidden**2)
+        return np.concatenate([inputs.T @ hidden_gradient, output_gradient.T @ hidden]).ravel()
 
     def column(self, inputs: Column | str) -> Column:
         @F.arrow_udf("array<float>")
@@ -77,7 +84,7 @@ class Towers:
     def weights(self) -> np.ndarray:
         return np.concatenate([self.user.weights, self.business.weights])
 
-    def with_weights(self, weights: np.ndarray) -> "Towers":
+    def with_weights(self, weights: np.ndarray) -> Self:
         user, business = np.split(weights, [len(self.user.weights)])
         return replace(self, user=Encoder(user), business=Encoder(business))
 
@@ -87,11 +94,13 @@ class Towers:
         logits = user_vectors @ business_vectors.T - log_support
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
         errors = (odds / odds.sum(axis=1, keepdims=True) - np.eye(len(users), dtype=odds.dtype)) / len(users)
-        return np.concatenate(
-            [self.user.gradient(users, errors @ business_vectors), self.business.gradient(businesses, errors.T @ user_vectors)]
-        )
+        of_user = self.user.gradient(users, errors @ business_vectors)
+        of_business = self.business.gradient(businesses, errors.T @ user_vectors)
+        return np.concatenate([of_user, of_business])
+
+    def after_epoch(self, examples: DataFrame, step_size: float) -> Self:
+        """One pass over the examples. Only the weights, whose number is fixed, are collected."""
 
-    def after_epoch(self, examples: DataFrame, step_size: float) -> "Towers":
         def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             towers, steps, mean, square = self, 0, 0.0, 0.0
             for batch in batches:
@@ -112,21 +121,21 @@ class Towers:
             .agg(F.sum(F.col("steps") * F.col("weight")) / F.sum("steps"))
             .collect()
         )
-        return self.with_weights(np.array([weight for _, weight in sorted(averaged)], np.float32)) if averaged else self
+        weights = np.array([weight for _, weight in sorted(averaged)], np.float32)
+        return self.with_weights(weights) if averaged else self
 
 
-def _standardized(rows: DataFrame) -> Column:
-    """The scalar features found in ``rows`` as an array, each with mean 0 and deviation 1 over ``rows``."""
-    names = [name for name in SCALAR_FEATURES if name in rows.columns]
-    counts = LOG_SCALED | {"biz_review_count"}
-    values = [or_default(name, F.col(name)).cast("double") for name in names]
-    raw = F.array(*[log_scale(value) if name in counts else value for name, value in zip(names, values, strict=True)])
+def _standardized(rows: DataFrame, names: list[str]) -> Column:
+    """The named scalar features as an array, each with mean 0 and deviation 1 over ``rows``."""
+    raw = F.array(*[F.expr(_RESCALED.get(name) or feature_sql(name)) for name in names])
     moments = sorted(rows.select(F.posexplode(raw)).groupBy("pos").agg(F.avg("col"), F.stddev_pop("col")).collect())
-    means, deviations = F.lit([mean for _, mean, _ in moments]), F.lit([max(spread, 1e-6) for _, _, spread in moments])
+    means = F.lit([mean for _, mean, _ in moments]).cast("array<double>")
+    deviations = F.lit([max(deviation, 1e-6) for _, _, deviation in moments]).cast("array<double>")
     return F.transform(raw, lambda value, position: (value - means[position]) / deviations[position])
 
 
 def _floats(*parts: Column) -> Column:
+    """The arrays as one encoder input, with a constant for the hidden layer's offsets."""
     return F.concat(*[part.cast("array<float>") for part in (*parts, F.array(F.lit(1)))])
 
 
@@ -138,7 +147,8 @@ def _business_inputs(matrix: RatingMatrix, store: FeatureStore, records: DataFra
     city_hash = F.xxhash64(city_name(F.col("city")))
     city_code = F.transform(F.lit(list(range(CITY_CODE_BITS))), lambda bit: 2 * F.getbit(city_hash, bit) - 1)
     categories = F.coalesce("category_flags", F.array_repeat(F.lit(0), len(store.vocabulary.categories)))
-    return materialize(rows.select("business_id", "support", _floats(_standardized(rows), categories, city_code).alias("input")))
+    inputs = _floats(_standardized(rows, _BUSINESS_FEATURES), categories, city_code)
+    return materialize(rows.select("business_id", "support", inputs.alias("input")))
 
 
 def _user_states(visits: DataFrame, store: FeatureStore, width: int) -> DataFrame:
@@ -149,7 +159,7 @@ def _user_states(visits: DataFrame, store: FeatureStore, width: int) -> DataFram
     rows = materialize(store.users.join(histories, "user_id", "full"))
     return rows.select(
         "user_id",
-        _standardized(rows).alias("profile"),
+        _standardized(rows, _USER_FEATURES).alias("profile"),
         F.coalesce("history", F.lit(0)).alias("history"),
         F.coalesce("visited", F.array_repeat(F.lit(0.0), width)).alias("visited"),
     )
@@ -160,10 +170,10 @@ def _user_input(visited: Column, history: Column) -> Column:
     return _floats(F.col("profile"), mean, F.array(F.log1p(history)))
 
 
-def _train(visits: DataFrame, users: DataFrame, widths: Sequence[int], n_visits: int, epochs: int) -> Towers:
+def _train(towers: Towers, visits: DataFrame, users: DataFrame, n_visits: int, epochs: int) -> Towers:
     # The business to be told apart is taken out of the user's history, or it would give itself away.
     others = F.zip_with("visited", "input", lambda total, own: total - own)
-    examples = (
+    examples = checkpoint(
         lookup(visits, users, "user_id")
         .select(
             F.xxhash64(*PAIR).alias("lot"),
@@ -173,34 +183,39 @@ def _train(visits: DataFrame, users: DataFrame, widths: Sequence[int], n_visits:
         )
         .repartition(task_count(visits.sparkSession, n_visits, EXAMPLES_PER_TASK), "lot")
         .sortWithinPartitions("lot")
-        .checkpoint()
     )
-    generator = np.random.default_rng(SEED)
-    towers = Towers(*(Encoder.random(width, generator) for width in widths))
     for epoch in range(epochs):
         towers = towers.after_epoch(examples, STEP_SIZE * (1 - epoch / epochs))
     return towers
 
 
 def retrieve(
-    matrix: RatingMatrix, store: FeatureStore, records: DataFrame, k: int = LIST_LENGTH, epochs: int = 6, n_probes: int = 8
+    matrix: RatingMatrix,
+    store: FeatureStore,
+    records: DataFrame,
+    k: int = LIST_LENGTH,
+    epochs: int = 6,
+    n_probes: int = 8,
 ) -> DataFrame:
     """Up to ``k`` businesses that the user has not rated, for every user with a rating or a profile.
 
     ``new_business`` marks those that nobody has rated. ``records`` are the business records, for their cities.
     """
+    business_width = len(_BUSINESS_FEATURES) + len(store.vocabulary.categories) + CITY_CODE_BITS + 1
+    user_width = len(_USER_FEATURES) + business_width + 2
+    generator = np.random.default_rng(SEED)
+    untrained = Towers(Encoder.random(user_width, generator), Encoder.random(business_width, generator))
+
     businesses = _business_inputs(matrix, store, records)
-    (business_width,) = businesses.select(F.size("input")).first()
     rated = matrix.current.select(*PAIR)
     visits = lookup(rated, businesses, "business_id")
     users = _user_states(visits, store, business_width)
-    user_input = _user_input(F.col("visited"), F.col("history"))
-    (user_width,) = users.select(F.size(user_input)).first()
-    towers = _train(visits, users, (user_width, business_width), rated.count(), epochs)
-
-    index = VectorIndex.build(materialize(businesses.select("business_id", towers.business.column("input").alias("vector"))))
-    queries = users.select(F.col("user_id").alias("query_id"), towers.user.column(user_input).alias("vector"))
-    found = index.search(queries, rated.toDF("query_id", "business_id"), k, n_probes)
-    return lookup(found, businesses.select("business_id", "support"), "business_id").select(
-        F.col("query_id").alias("user_id"), "rank_no", "business_id", "score", F.col("support").isNull().alias("new_business")
+    towers = _train(untrained, visits, users, rated.count(), epochs)
+
+    vectors = materialize(businesses.select("business_id", towers.business.column("input").alias("vector")))
+    user_vector = towers.user.column(_user_input(F.col("visited"), F.col("history")))
+    queries = users.select(F.col("user_id").alias("query_id"), user_vector.alias("vector"))
+    found = VectorIndex.build(vectors).search(queries, rated.toDF("query_id", "business_id"), k, n_probes)
+    return lookup(found, businesses.select("business_id", "support"), "business_id").selectExpr(
+        "query_id AS user_id", "rank_no", "business_id", "score", "support IS NULL AS new_business"
     )

@@ -7,6 +7,7 @@ product scores it exactly. Crowded or much-visited cells are tiled, so every tas
 import math
 import sys
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.functions.matrices import as_arrays, as_matrix
 from starcast.operators.joins import lookup, tile
 from starcast.operators.ordering import top_per_group
 from starcast.sources.scratch import materialize
@@ -28,16 +30,6 @@ BLOCK_ROWS = 2048
 SEED = 42
 
 
-def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long arrays as a matrix with one row each."""
-    whole = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    return whole.flatten().to_numpy().reshape(len(whole), -1)
-
-
-def as_arrays(matrix: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
-
-
 def dot(a: Column | str, b: Column | str) -> Column:
     products = F.zip_with(a, b, lambda x, y: x.cast("double") * y)
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
@@ -94,17 +86,20 @@ class VectorIndex:
     centres: np.ndarray
 
     @classmethod
-    def build(cls, vectors: DataFrame) -> "VectorIndex":
+    def build(cls, vectors: DataFrame) -> Self:
         """Index every row of ``business_id`` and ``vector``. Only the placing of the centres uses a sample."""
         n_vectors = vectors.count()
+        if not n_vectors:
+            return cls(vectors.withColumn("cell", F.lit(0)), np.empty(0, np.int32), np.empty((0, 0)))
         n_cells = max(2, min(MAX_CELLS, math.isqrt(n_vectors)))
         training = vectors.sample(min(1.0, TRAINING_VECTORS_PER_CELL * n_cells / n_vectors), SEED)
         clustering = KMeans(k=n_cells, initMode="random", maxIter=5, seed=SEED)
-        centres = np.array(clustering.fit(training.select(array_to_vector("vector").alias("features"))).clusterCenters())
+        fitted = clustering.fit(training.select(array_to_vector("vector").alias("features")))
+        centres = np.array(fitted.clusterCenters())
 
         nearest = _best_cells(np.arange(len(centres), dtype=np.int32), centres, -0.5 * (centres**2).sum(axis=1), 1)
         businesses = materialize(vectors.select("business_id", "vector", nearest.alias("cell")))
-        occupied = np.array(sorted(row.cell for row in businesses.select("cell").distinct().collect()), dtype=np.int32)
+        occupied = np.array(sorted(row.cell for row in businesses.select("cell").distinct().collect()), np.int32)
         return cls(businesses, occupied, centres[occupied])
 
     def search(self, queries: DataFrame, excluded: DataFrame, k: int, n_probes: int) -> DataFrame:
@@ -113,13 +108,15 @@ class VectorIndex:
         ``queries`` has ``query_id`` and ``vector``; ``excluded`` has distinct rows of ``query_id`` and
         ``business_id``. A query asks each cell for as many more businesses as it excludes there.
         """
+        queries = queries if len(self.cells) else queries.limit(0)
         placed = lookup(excluded, self.businesses.select("business_id", "cell"), "business_id", "inner")
         probes = materialize(
             queries.select("query_id", "vector", _best_cells(self.cells, self.centres, 0.0, n_probes).alias("cell"))
             .join(placed.groupBy("query_id", "cell").count(), ["query_id", "cell"], "left")
             .select("cell", "query_id", "vector", (k + F.coalesce("count", F.lit(0))).alias("wanted"))
         )
-        probes, businesses = (side.groupBy("cell", "_tile") for side in tile(probes, self.businesses, "cell", BLOCK_ROWS))
-        found = probes.cogroup(businesses).applyInArrow(_search_tile, "query_id string, business_id string, score double")
+        probes, businesses = tile(probes, self.businesses, "cell", BLOCK_ROWS)
+        tiles = probes.groupBy("cell", "_tile").cogroup(businesses.groupBy("cell", "_tile"))
+        found = tiles.applyInArrow(_search_tile, "query_id string, business_id string, score double")
         allowed = found.join(excluded, ["query_id", "business_id"], "left_anti")
         return top_per_group(allowed, ["query_id"], [F.desc("score"), "business_id"], k)

@@ -33,8 +33,8 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feature, how far the pairs being scored are from the reviews that the model was trained on."""
     tables = Tables(spark, data_dir)
     store = FeatureStore.build(tables).materialized()
-    training, scoring = store.attach_array(labelled(tables.read("reviews"))), store.attach_array(tables.read("test_pairs"))
-    return profiling.drift(training, scoring, store.names)
+    training = store.attach_array(labelled(tables.read("reviews")))
+    return profiling.drift(training, store.attach_array(tables.read("test_pairs")), store.names)
 
 
 def input_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:

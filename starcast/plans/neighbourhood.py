@@ -35,7 +35,7 @@ def cf_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cf_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error in each of five folds of the ratings: an estimate that needs no validation file."""
-    return cf_studies.cross_validate(rating_matrix(spark, data_dir))
+    return cf_studies.cross_validate(Tables(spark, data_dir).read("ratings"))
 
 
 def cf_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,8 @@ FROM ({CF_PREDICT_SQL}) p JOIN test_pairs t USING (line_no) WHERE t.stars IS NOT
 
 CF_PARAMETER_SWEEP_SQL = f"""
 WITH ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY user_id, business_id ORDER BY round(weight, 9) DESC, neighbour_id) AS place
+    SELECT *,
+           row_number() OVER (PARTITION BY user_id, business_id ORDER BY round(weight, 9) DESC, neighbour_id) AS place
     FROM ({CF_EXPLANATIONS_SQL})
 ),
 adjustments AS (

@@ -2,8 +2,6 @@
 
 from pyspark.sql import SparkSession
 
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def build_session(app_name: str = "starcast", master: str | None = None, **settings: object) -> SparkSession:
     """Get or create a session. Cluster sizing and ``spark.checkpoint.dir`` are left to ``spark-submit``."""
@@ -13,7 +11,8 @@ def build_session(app_name: str = "starcast", master: str | None = None, **setti
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.streaming.stateStore.providerClass", _STATE_ON_DISK)
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=settings)
     )
     return (builder.master(master) if master else builder).getOrCreate()

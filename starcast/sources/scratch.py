@@ -75,6 +75,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession, "table"))
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for rows whose partitions and order must stay as they are."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def generations(first: DataFrame, step: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
     """Yield ``first``, ``step(first)`` and so on, each materialized. Asking for the next discards the last."""
     spark = first.sparkSession

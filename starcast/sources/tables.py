@@ -1,9 +1,12 @@
 """Inputs that are already typed: a folder with one ``<name>.parquet`` file or folder per table."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from starcast.sources.schemas import TABLES, ddl
 
@@ -36,3 +39,9 @@ class Tables:
             .option("maxFilesPerTrigger", files_per_batch)
             .parquet(f"{self.folder}/{{{name}.parquet}}")
         )
+
+
+def small_table(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
+    """The rows of a report as a table. Passed through Arrow, they need no Python worker to be read."""
+    schema = StructType.fromDDL(columns)
+    return spark.createDataFrame(pa.table(list(zip(*rows, strict=True)), schema.names), schema)

@@ -16,7 +16,11 @@ def route_metadata(lines: DataFrame, path: str) -> StreamJob:
         identify_metadata(lines)
         .where(F.col("entity_id").isNotNull())
         .groupBy("feed", "entity_id")
-        .agg(F.count("*").alias("n_lines"), F.max("line_no").alias("line_no"), F.max_by("raw_line", "line_no").alias("raw_line"))
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.max("line_no").alias("line_no"),
+            F.max_by("raw_line", "line_no").alias("raw_line"),
+        )
     )
     stores = {feed: KeyedTable(lines.sparkSession, f"{path}/{feed}", ["entity_id"]) for feed in FEEDS}
 

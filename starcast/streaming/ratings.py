@@ -27,7 +27,9 @@ def upsert_ratings(lines: DataFrame, path: str) -> StreamJob:
         if table.exists:
             rows = rows.unionByName(having_key(table.read(), rows, PAIR))
         merged = rows.groupBy(*PAIR).agg(
-            F.max_by("stars", "line_no").alias("stars"), F.max("line_no").alias("line_no"), F.sum("n_lines").alias("n_lines")
+            F.max_by("stars", "line_no").alias("stars"),
+            F.max("line_no").alias("line_no"),
+            F.sum("n_lines").alias("n_lines"),
         )
         table.upsert(merged, label)
 
@@ -41,7 +43,11 @@ def track_business_stats(ratings: DataFrame, path: str) -> StreamJob:
         ratings.select("business_id", "stars")
         .unionByName(raters, allowMissingColumns=True)
         .groupBy("business_id")
-        .agg(F.count("stars").alias("n_ratings"), F.count("user_id").alias("support"), F.avg("stars").alias("mean_stars"))
+        .agg(
+            F.count("stars").alias("n_ratings"),
+            F.count("user_id").alias("support"),
+            F.avg("stars").alias("mean_stars"),
+        )
         .withColumn("confidence", confidence(F.col("support")))
     )
     table = KeyedTable(ratings.sparkSession, f"{path}/business_stats", ["business_id"])

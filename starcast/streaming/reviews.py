@@ -28,9 +28,8 @@ def track_review_months(reviews: DataFrame, path: str) -> StreamJob:
 def monitor_errors(lines: DataFrame, model: NeighbourhoodModel, path: str) -> StreamJob:
     """Keep the model's error per day of review, from raw review lines. Unusable lines are skipped."""
     usable = check_review_lines(lines).where("is_good").dropna(subset=["stars", "reviewed_at"])
-    reviews = usable.select(
-        F.unhex(F.sha2("raw_line", 256)).alias("digest"), *PAIR, "stars", F.col("reviewed_at").cast("date").alias("review_day")
-    )
+    digest, review_day = F.unhex(F.sha2("raw_line", 256)), F.col("reviewed_at").cast("date")
+    reviews = usable.select(digest.alias("digest"), *PAIR, "stars", review_day.alias("review_day"))
     days = KeyedTable(lines.sparkSession, f"{path}/daily_errors", ["review_day"])
     error = F.col("prediction") - F.col("stars")
     terms = {

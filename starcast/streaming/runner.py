@@ -10,10 +10,18 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from starcast.sources.scratch import scratch_path, scratch_scope
 
+# State grows with the data, so unless the session says otherwise it is kept on disk and only changes are uploaded.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -26,16 +34,25 @@ class StreamJob:
 
     def drain(self) -> DataFrame:
         """Process all that has arrived since the last run, stop, and return the result."""
-        self._writer().trigger(availableNow=True).start().awaitTermination()
+        self._start(availableNow=True).awaitTermination()
         return self.result()
 
     def start(self, interval: str) -> StreamingQuery:
         """Keep processing, with one batch per ``interval`` such as ``"5 minutes"``."""
-        return self._writer().trigger(processingTime=interval).start()
+        return self._start(processingTime=interval)
 
-    def _writer(self) -> DataStreamWriter:
+    def _start(self, **trigger: object) -> StreamingQuery:
+        """A query copies the session's settings as it starts, so the session can be left as it was."""
+        conf = self.rows.sparkSession.conf
+        unset = [key for key in STATE_SETTINGS if conf.get(key, None) is None]
         writer = self.rows.writeStream.outputMode("update").option("checkpointLocation", f"{self.path}/checkpoint")
-        return writer.foreachBatch(self._handle)
+        try:
+            for key in unset:
+                conf.set(key, STATE_SETTINGS[key])
+            return writer.foreachBatch(self._handle).trigger(**trigger).start()
+        finally:
+            for key in unset:
+                conf.unset(key)
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         # The batch is computed exactly once, even if it is then skipped, because that is what advances the

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.operators.blend import score_with_both
+from starcast.operators.blend import with_blend
 from starcast.operators.boosting import FULL_MODEL, BoostedModel, TreeSettings
 from starcast.operators.neighbourhood import NeighbourhoodModel
 from starcast.operators.ratings import RatingMatrix
@@ -30,12 +30,15 @@ def deployed_trees(spark: SparkSession, inputs: Inputs, path: str, settings: Tre
     return BoostedModel.load(spark, versions.latest.path)
 
 
-def score_requests(requests: DataFrame, neighbourhood: NeighbourhoodModel, boosted: BoostedModel, path: str) -> StreamJob:
+def score_requests(
+    requests: DataFrame, neighbourhood: NeighbourhoodModel, boosted: BoostedModel, path: str
+) -> StreamJob:
     """Append both scores and their blend for every request."""
     output = CommitLog(requests.sparkSession, f"{path}/predictions")
 
     def store_batch(batch: DataFrame, label: str) -> None:
         if not output.has(label):
-            output.append(label, rows=score_with_both(neighbourhood.narrowed_to(batch), boosted.narrowed_to(batch), batch))
+            cf_scored = neighbourhood.narrowed_to(batch).predict(batch, "cf_score")
+            output.append(label, rows=with_blend(cf_scored, boosted.narrowed_to(batch)))
 
     return StreamJob(requests.select("line_no", *PAIR), path, store_batch, lambda: output.read_all("rows"))
