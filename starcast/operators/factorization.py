@@ -3,25 +3,21 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.numeric import clip
 from starcast.operators import neighbourhood
-from starcast.operators.graphs import degrees
-from starcast.operators.joins import lookup, task_count
-from starcast.operators.ordering import running_totals, top_per_group
+from starcast.operators.als import Factors
+from starcast.operators.joins import lookup
+from starcast.operators.ordering import top_per_group
 from starcast.operators.ratings import RatingMatrix
 from starcast.operators.recommend import LIST_LENGTH, most_popular
-from starcast.operators.vector_search import SEED, VectorIndex, dot, with_unit_length
+from starcast.operators.vector_search import VectorIndex, with_unit_length
 from starcast.sources.schemas import PAIR
 from starcast.sources.scratch import materialize
 
-PAIRS_PER_BLOCK = (50_000, 10_000_000)
-PAIRS_PER_SHARD = 1_000_000
 SWEEPS_PER_CHECKPOINT = 3
-EMBEDDING_LENGTH = 16
 
 
 @dataclass(frozen=True)
@@ -69,69 +65,6 @@ class BiasModel:
         return self.with_offsets(rows).withColumn("prediction", clip(self.baseline()))
 
 
-def _number_shards(pairs: DataFrame, pairs_per_shard: int) -> dict[str, DataFrame]:
-    """For users and for businesses: each id's ``n_shards``, which take the numbers up to its ``last_no``.
-
-    ALS wants 32-bit ids and refuses any that do not fit. Hashes of that length would collide.
-    """
-    sized = degrees(pairs, "n").withColumn("n_shards", F.ceil(F.col("n") / pairs_per_shard))
-    ids = materialize(running_totals(sized, ["entity_id"], {"last_no": F.col("n_shards")}, ["entity_kind"]))
-    return {
-        f"{kind}_id": ids.where(ids.entity_kind == kind).selectExpr(f"entity_id AS {kind}_id", "n_shards", "last_no")
-        for kind in ("user", "business")
-    }
-
-
-@dataclass(frozen=True)
-class Factors:
-    """A stored ``vector`` per user and per business."""
-
-    users: DataFrame
-    businesses: DataFrame
-
-    @classmethod
-    def fit(cls, observed: DataFrame, pairs_per_shard: int = PAIRS_PER_SHARD, **settings: object) -> Self:
-        """Factorize one ``value`` per pair with MLlib's ALS, which takes the ``settings``.
-
-        ALS holds all pairs of an id in one task. An id with more than ``pairs_per_shard`` therefore enters as
-        several shards with a random part of its pairs each. Their vectors estimate the same stars, and are
-        averaged; with implicit feedback each accounts for its part of the visits, and they are added.
-        """
-        observed = materialize(observed)
-        n_pairs = observed.count()
-        if not n_pairs:
-            return cls(*(observed.select(key, F.lit(None).cast("array<float>").alias("vector")) for key in PAIR))
-
-        shards = _number_shards(observed, pairs_per_shard)
-        numbered = observed
-        for key, ids in shards.items():
-            shard_no = F.col("last_no") - F.pmod(F.xxhash64(F.lit(key), *PAIR), F.col("n_shards"))
-            numbered = lookup(numbered, ids, key).withColumn(f"{key}_no", shard_no).drop("last_no", "n_shards")
-
-        blocks = task_count(observed.sparkSession, n_pairs, PAIRS_PER_BLOCK)
-        als = ALS(userCol="user_id_no", itemCol="business_id_no", ratingCol="value", seed=SEED, **settings)
-        model = als.setNumBlocks(blocks).fit(numbered)
-        combine = F.sum if als.getImplicitPrefs() else F.avg
-        vector = F.array(*[combine(F.col("features")[i]) for i in range(als.getRank())]).cast("array<float>")
-
-        def vectors(key: str, factors: DataFrame) -> DataFrame:
-            ids = shards[key].selectExpr(key, "explode(sequence(last_no - n_shards + 1, last_no)) AS id")
-            return materialize(ids.join(factors, "id").groupBy(key).agg(vector.alias("vector")))
-
-        return cls(vectors("user_id", model.userFactors), vectors("business_id", model.itemFactors))
-
-    @classmethod
-    def fit_preferences(cls, observed: DataFrame) -> Self:
-        """Learn who goes where; ``value`` is how sure a pair is (Hu, Koren and Volinsky, 2008)."""
-        return cls.fit(observed, implicitPrefs=True, rank=EMBEDDING_LENGTH, alpha=5.0, regParam=0.1, maxIter=10)
-
-    def with_affinity(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the dot product of the pair's vectors, null if either is unseen."""
-        joined = lookup(rows, self.users.toDF("user_id", "_user"), "user_id")
-        joined = lookup(joined, self.businesses.toDF("business_id", "_business"), "business_id")
-        return joined.select(*rows.columns, dot("_user", "_business").alias(name))
-
-
 def predict_with_factors(
     matrix: RatingMatrix, rows: DataFrame, rank: int = 8, regularization: float = 0.3
 ) -> DataFrame:

@@ -2,17 +2,22 @@
 
 from pyspark.sql import SparkSession
 
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": False,
+    "spark.sql.session.timeZone": "UTC",
+    # Joins count on adaptive execution to split the partitions of hot keys.
+    "spark.sql.adaptive.enabled": True,
+    "spark.sql.adaptive.skewJoin.enabled": True,
+    # A stream that refits its model would otherwise keep the checkpoints of every fit.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": True,
+    # A job is many short queries of recurring shapes in one session. These cut the fixed cost of each.
+    "spark.sql.codegen.cache.maxEntries": 2000,
+    "spark.sql.artifact.isolation.enabled": False,
+    "spark.python.sql.dataFrameDebugging.enabled": False,
+}
+
 
 def build_session(app_name: str = "starcast", master: str | None = None, **settings: object) -> SparkSession:
     """Get or create a session. Cluster sizing and ``spark.checkpoint.dir`` are left to ``spark-submit``."""
-    builder = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=settings)
-    )
+    builder = SparkSession.builder.appName(app_name).config(map=DEFAULT_SETTINGS | settings)
     return (builder.master(master) if master else builder).getOrCreate()

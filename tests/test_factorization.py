@@ -5,7 +5,8 @@ import numpy as np
 import pytest
 
 from starcast.operators import vector_search
-from starcast.operators.factorization import Factors, recommend_from_visits
+from starcast.operators.als import Factors
+from starcast.operators.factorization import recommend_from_visits
 from starcast.plans.factors import bias_baseline, business_embedding_neighbours, factor_model_predict
 from starcast.plans.neighbourhood import CF_PREDICT_SQL
 from starcast.plans.recommendations import implicit_recommend, two_tower_retrieval
