@@ -85,7 +85,7 @@ def predict_with_factors(
     )
 
 
-def embedding_neighbours(matrix: RatingMatrix, k: int = LIST_LENGTH, n_probes: int = 32) -> DataFrame:
+def embedding_neighbours(matrix: RatingMatrix, k: int = LIST_LENGTH, n_probes: int = 16) -> DataFrame:
     """Each business's learned ``embedding`` and the ``k`` others nearest to it by cosine, nearest first."""
     embeddings = Factors.fit_preferences(matrix.current.select(*PAIR, F.col("stars").alias("value"))).businesses
     directions = with_unit_length(embeddings)
@@ -106,6 +106,20 @@ def embedding_neighbours(matrix: RatingMatrix, k: int = LIST_LENGTH, n_probes: i
     )
 
 
+def _with_popularity(factors: Factors, visits: DataFrame) -> Factors:
+    """Extend the vectors so that each score gains the share of all users who visited the business.
+
+    A factorization spends a dimension of its own on a business that most users visit, and so learns that the
+    others never will. In truth it is the likeliest next visit for most of them.
+    """
+    shares = visits.groupBy("business_id").agg(F.try_divide(F.count("*"), F.lit(factors.users.count())).alias("share"))
+    businesses = factors.businesses.join(shares, "business_id")
+    return Factors(
+        factors.users.selectExpr("user_id", "array_append(vector, float(1)) AS vector"),
+        materialize(businesses.selectExpr("business_id", "array_append(vector, float(share)) AS vector")),
+    )
+
+
 def recommend_from_visits(reviews: DataFrame, k: int = LIST_LENGTH, n_probes: int = 8) -> DataFrame:
     """``k`` unvisited businesses per user, learned from who reviewed what, whatever the stars.
 
@@ -113,6 +127,7 @@ def recommend_from_visits(reviews: DataFrame, k: int = LIST_LENGTH, n_probes: in
     """
     visits = materialize(reviews.groupBy(*PAIR).agg(F.count_distinct("review_id").alias("n_visits")))
     factors = Factors.fit_preferences(visits.select(*PAIR, F.log2(F.col("n_visits") + 1).alias("value")))
+    factors = _with_popularity(factors, visits)
     found = VectorIndex.build(factors.businesses).search(
         factors.users.toDF("query_id", "vector"), visits.select(*PAIR).toDF("query_id", "business_id"), k, n_probes
     )

@@ -1,6 +1,8 @@
 """The feature vector of a (user, business) pair: 65 numbers when the vocabularies are full."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
+from itertools import groupby
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -88,6 +90,11 @@ def feature_group(name: str) -> str:
     return next((group for group, prefixes in _GROUP_PREFIXES.items() if name.startswith(prefixes)), "attributes")
 
 
+def feature_side(name: str) -> str:
+    """Whether a scalar feature describes the ``user`` or the ``business``."""
+    return "user" if feature_group(name) == "user" else "business"
+
+
 def feature_sql(name: str) -> str:
     """The final value of a scalar or product feature, as SQL over the columns of the feature tables."""
     factors = PRODUCT_FEATURES.get(name, [name])
@@ -129,7 +136,7 @@ class FeatureStore:
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the named feature columns to each row. Ids without a record get defaults; no feature is null."""
-        return self._with_records(rows).selectExpr(
+        return _join_both(rows, self.users, self.businesses).selectExpr(
             *rows.columns,
             *[f"{feature_sql(name)} AS {name}" for name in SCALAR_FEATURES],
             *[f"{flags} AS {name}" for name, flags in self._flag_lists().items()],
@@ -139,17 +146,28 @@ class FeatureStore:
     def attach_array(self, rows: DataFrame) -> DataFrame:
         """Add the features to each row as one array, ``features``, in the order of ``names``.
 
-        The array is not built from the columns of ``attach``: a later filter on a score would then depend on
-        dozens of aliases, and the optimizer's inference of constraints is exponential in their number.
+        Each run of features from the same table is packed once per id, which leaves little to do per pair.
+        Packing the columns of ``attach`` instead would also make a filter on a score depend on dozens of
+        aliases, and the optimizer's inference of constraints is exponential in their number.
         """
-        scalars, products = (", ".join(map(feature_sql, names)) for names in (SCALAR_FEATURES, PRODUCT_FEATURES))
-        features = f"concat(array({scalars}), {', '.join(self._flag_lists().values())}, array({products}))"
-        return self._with_records(rows).select(*rows.columns, F.expr(features).alias("features"))
-
-    def _with_records(self, rows: DataFrame) -> DataFrame:
-        """The narrower table comes first, since its columns travel through the second join."""
-        return lookup(lookup(rows, self.users, "user_id"), self.businesses, "business_id")
+        tables, parts = {"user": self.users, "business": self.businesses}, []
+        for number, (side, run) in enumerate(groupby(SCALAR_FEATURES, feature_side)):
+            values, defaults = zip(*[(feature_sql(name), FEATURE_DEFAULTS.get(name, 0)) for name in run], strict=True)
+            tables[side] = tables[side].selectExpr("*", f"{_array_sql(values)} AS _run_{number}")
+            parts.append(f"coalesce(_run_{number}, {_array_sql(defaults)})")
+        parts += [*self._flag_lists().values(), _array_sql(map(feature_sql, PRODUCT_FEATURES))]
+        features = F.expr(f"concat({', '.join(parts)})")
+        return _join_both(rows, tables["user"], tables["business"]).select(*rows.columns, features.alias("features"))
 
     def _flag_lists(self) -> dict[str, str]:
         entries = {"category_flags": self.vocabulary.categories, "city_flags": self.vocabulary.cities}
         return {name: f"coalesce({name}, array_repeat(0, {len(words)}))" for name, words in entries.items()}
+
+
+def _array_sql(elements: Iterable[object]) -> str:
+    return f"array({', '.join(map(str, elements))})"
+
+
+def _join_both(rows: DataFrame, users: DataFrame, businesses: DataFrame) -> DataFrame:
+    """The narrower table comes first, since its columns travel through the second join."""
+    return lookup(lookup(rows, users, "user_id"), businesses, "business_id")

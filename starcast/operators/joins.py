@@ -15,10 +15,10 @@ MAX_TASKS = 1_000_000
 
 
 class JoinSize(NamedTuple):
-    """The rows that a join reads and emits, and the matches of its largest key. Upper bounds will do."""
+    """The rows that a join reads and emits, and the most rows a key has on one side. Upper bounds will do."""
 
     rows: float
-    largest_key: float
+    longest_side: int
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -49,29 +49,35 @@ def task_count(spark: SparkSession, work: float, per_task: tuple[int, int]) -> i
 
 
 def tile(
-    left: DataFrame, right: DataFrame, on: str, side: int = TILE_SIDE, size: JoinSize | None = None
+    left: DataFrame,
+    right: DataFrame,
+    on: str,
+    side: int = TILE_SIDE,
+    size: JoinSize | None = None,
+    per_task: tuple[int, int] = JOINED_ROWS_PER_TASK,
 ) -> tuple[DataFrame, DataFrame]:
     """Partition both inputs by ``(on, "_tile")`` so that each matching couple of rows meets in exactly one tile.
 
-    A key with more than ``side``² matches is cut into a grid: each left row goes to one row of the grid, each
-    right row to one column. The number of tasks follows the join's output, which adaptive execution cannot
-    see; it is measured unless ``size`` tells it. Both inputs are read more than once, and their rows should be
-    distinct.
+    A key with more than ``side`` rows on either side is cut into a grid: each left row goes to one row of the
+    grid, each right row to one column. The number of tasks follows the join's output, which adaptive execution
+    cannot see; it is measured unless ``size`` tells it. Both inputs are read more than once, and their rows
+    should be distinct.
     """
     marked = left.selectExpr(on, "1 AS n_left", "0 AS n_right").union(right.selectExpr(on, "0", "1"))
     keys = marked.groupBy(on).agg(*[F.sum(name).alias(name) for name in ("n_left", "n_right")])
     n_left, n_right = F.col("n_left"), F.col("n_right")
-    matches = n_left.cast("double") * n_right
+    longer_side = F.greatest(n_left, n_right)
     if size is None:
-        size = JoinSize(*keys.agg(F.sum(matches + n_left + n_right), F.max(matches)).fillna(0).first())
+        n_rows = F.sum(n_left.cast("double") * n_right + n_left + n_right)
+        size = JoinSize(*keys.agg(n_rows, F.max(longer_side)).fillna(0).first())
 
-    if size.largest_key > side * side:
-        grid = F.ceil(n_left / side).alias("_rows"), F.ceil(n_right / side).alias("_columns")
-        grids = materialize(keys.where(matches > side * side).select(on, *grid))
+    if size.longest_side > side:
+        grid = F.ceil(F.greatest(n_left / side, F.lit(1))), F.ceil(F.greatest(n_right / side, F.lit(1)))
+        grids = materialize(keys.where(longer_side > side).select(on, *grid).toDF(on, "_rows", "_columns"))
         left, right = _spread(left, grids, on, "_row", "_column"), _spread(right, grids, on, "_column", "_row")
     else:
         left, right = (rows.withColumn("_tile", F.xxhash64(on)) for rows in (left, right))
-    tasks = task_count(left.sparkSession, size.rows, JOINED_ROWS_PER_TASK)
+    tasks = task_count(left.sparkSession, size.rows, per_task)
     return left.repartition(tasks, on, "_tile"), right.repartition(tasks, on, "_tile")
 
 

@@ -11,6 +11,7 @@ the pairs found, by lookup. The result is exact, and the most active user is nev
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.functions.once import computed_once
 from starcast.functions.scoring import pearson, significance_weight
 from starcast.operators.joins import JoinSize, fan_out, having_key, lookup, tiled_join
 from starcast.operators.ordering import overlay, top_per_group
@@ -93,7 +94,7 @@ def _co_rating_sums(matrix: RatingMatrix, needed: DataFrame | None = None) -> Da
     ratings = matrix.current.select(*PAIR, "stars", *marks)
     totals = matrix.totals
     if totals.max_history <= matrix.history_limit:
-        return _sum_by_pair(ratings, needed, JoinSize(totals.squared_histories, totals.max_history**2))
+        return _sum_by_pair(ratings, needed, JoinSize(totals.squared_histories, totals.max_history))
 
     active_users = matrix.users.select("user_id", "history").where(F.col("history") > matrix.history_limit)
     active = materialize(lookup(ratings, active_users, "user_id", "inner"))
@@ -146,23 +147,21 @@ def _add_anchors(sums: DataFrame, anchors: DataFrame, active: DataFrame) -> Data
     """
     for side in "ab":
         sums = lookup(sums, anchors.toDF(f"business_{side}", f"anchor_{side}"), f"business_{side}")
-    from_a = F.col("anchor_a") <= F.col("anchor_b")
-    probes = sums.withColumns(
-        {
-            "user_id": F.when(from_a, F.col("anchor_a.user_id")).when(~from_a, F.col("anchor_b.user_id")),
-            "business_id": F.when(from_a, F.col("business_b")).otherwise(F.col("business_a")),
-        }
-    )
-    stars = F.col("stars")
-    terms = _terms(
-        F.when(from_a, F.col("anchor_a.stars")).otherwise(stars),
-        F.when(from_a, stars).otherwise(F.col("anchor_b.stars")),
-        F.when(from_a, F.col("anchor_a.changed")).otherwise(F.col("anchor_b.changed")) | F.col("changed"),
-    )
-    return lookup(probes, active.select(*PAIR, "stars", "changed"), PAIR).select(
+    from_a = F.col("from_a")
+    probes = sums.withColumn("from_a", F.col("anchor_a") <= F.col("anchor_b")).select(
         *BUSINESS_PAIR,
-        *[(F.col(name) + F.when(stars.isNotNull(), term).otherwise(0)).alias(name) for name, term in terms.items()],
+        *_SUMS,
+        from_a,
+        F.when(from_a, F.col("anchor_a")).when(~from_a, F.col("anchor_b")).alias("anchor"),
+        F.when(from_a, F.col("business_b")).otherwise(F.col("business_a")).alias("business_id"),
     )
+    found = lookup(probes.select("*", "anchor.user_id"), active.select(*PAIR, "stars", "changed"), PAIR)
+
+    anchored, other = F.col("anchor.stars"), F.col("stars")
+    x, y = F.when(from_a, anchored).otherwise(other), F.when(from_a, other).otherwise(anchored)
+    terms = _terms(x, y, F.col("anchor.changed") | F.col("changed"))
+    totals = {name: F.col(name) + F.when(other.isNotNull(), term).otherwise(0) for name, term in terms.items()}
+    return found.select(*BUSINESS_PAIR, computed_once(totals))
 
 
 def _correlate(sums: DataFrame) -> DataFrame:

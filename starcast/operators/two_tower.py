@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.matrices import as_arrays, as_matrix
 from starcast.functions.profile_fields import city_name
-from starcast.operators.features import SCALAR_FEATURES, FeatureStore, feature_group, feature_sql
+from starcast.operators.features import SCALAR_FEATURES, FeatureStore, feature_side, feature_sql
 from starcast.operators.joins import lookup, task_count
 from starcast.operators.ordering import latest_per_key
 from starcast.operators.ratings import RatingMatrix
@@ -37,8 +37,8 @@ BATCH_ROWS = 256
 STEP_SIZE = 0.01
 EXAMPLES_PER_TASK = (20_000, 500_000)
 
-_USER_FEATURES = [name for name in SCALAR_FEATURES if feature_group(name) == "user"]
-_BUSINESS_FEATURES = [name for name in SCALAR_FEATURES if name not in _USER_FEATURES]
+_USER_FEATURES = [name for name in SCALAR_FEATURES if feature_side(name) == "user"]
+_BUSINESS_FEATURES = [name for name in SCALAR_FEATURES if feature_side(name) == "business"]
 
 # Trees do not mind the long tail of this count, but a network does.
 _RESCALED = {"biz_review_count": "log1p(greatest(biz_review_count, 0))"}

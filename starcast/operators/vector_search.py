@@ -1,7 +1,8 @@
 """Finding the businesses whose vectors have the greatest dot product with a query vector.
 
 Businesses are grouped into k-means cells, and each query visits only its most promising cells, where a matrix
-product scores it exactly. Crowded or much-visited cells are tiled, so every task holds a bounded block.
+product scores it exactly. The longest vectors can win far from their cell's centre, so they form a cell of their
+own that every query visits. Crowded or much-visited cells are tiled, so every task holds a bounded block.
 """
 
 import math
@@ -19,14 +20,17 @@ from pyspark.sql import functions as F
 
 from starcast.functions.matrices import as_arrays, as_matrix
 from starcast.operators.joins import lookup, tile
-from starcast.operators.ordering import top_per_group
+from starcast.operators.ordering import overlay, top_per_group
 from starcast.sources.scratch import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_CELLS = 16_384
+MIN_MEAN_CELL_ROWS = 1024
 TRAINING_VECTORS_PER_CELL = 100
+SHARED_CELL = -1
 BLOCK_ROWS = 2048
+SCORES_PER_TASK = (2_000_000, 500_000_000)
 SEED = 42
 
 
@@ -46,7 +50,7 @@ def _best_columns(scores: np.ndarray, k: int) -> np.ndarray:
     return np.argpartition(-scores, k - 1, axis=1)[:, :k]
 
 
-def _best_cells(cells: np.ndarray, centres: np.ndarray, offsets: np.ndarray | float, n: int) -> Column:
+def _best_cells(cells: np.ndarray, centres: np.ndarray, offsets: np.ndarray, n: int) -> Column:
     """One row for each of the ``n`` cells with the greatest ``vector · centre + offset``."""
 
     @F.arrow_udf("array<int>")
@@ -77,6 +81,16 @@ def _search_tile(queries: pa.Table, businesses: pa.Table) -> pa.Table:
     )
 
 
+def _place_centres(vectors: DataFrame, n_vectors: int) -> np.ndarray:
+    """Up to √n centres. Cells are kept large: visiting one costs as much as scoring thousands of vectors."""
+    n_cells = min(MAX_CELLS, math.isqrt(n_vectors), n_vectors // MIN_MEAN_CELL_ROWS)
+    if n_cells < 2:
+        return np.array([vectors.first().vector])
+    training = vectors.sample(min(1.0, TRAINING_VECTORS_PER_CELL * n_cells / n_vectors), SEED)
+    clustering = KMeans(k=n_cells, initMode="random", maxIter=5, seed=SEED)
+    return np.array(clustering.fit(training.select(array_to_vector("vector").alias("features"))).clusterCenters())
+
+
 @dataclass(frozen=True)
 class VectorIndex:
     """Businesses with their ``vector`` and ``cell``, and the centres of the at most ``MAX_CELLS`` occupied cells."""
@@ -91,31 +105,29 @@ class VectorIndex:
         n_vectors = vectors.count()
         if not n_vectors:
             return cls(vectors.withColumn("cell", F.lit(0)), np.empty(0, np.int32), np.empty((0, 0)))
-        n_cells = max(2, min(MAX_CELLS, math.isqrt(n_vectors)))
-        training = vectors.sample(min(1.0, TRAINING_VECTORS_PER_CELL * n_cells / n_vectors), SEED)
-        clustering = KMeans(k=n_cells, initMode="random", maxIter=5, seed=SEED)
-        fitted = clustering.fit(training.select(array_to_vector("vector").alias("features")))
-        centres = np.array(fitted.clusterCenters())
-
+        centres = _place_centres(vectors, n_vectors)
         nearest = _best_cells(np.arange(len(centres), dtype=np.int32), centres, -0.5 * (centres**2).sum(axis=1), 1)
-        businesses = materialize(vectors.select("business_id", "vector", nearest.alias("cell")))
+        placed = vectors.select("business_id", "vector", nearest.alias("cell"))
+        longest = vectors.orderBy(dot("vector", "vector").desc(), "business_id").limit(MIN_MEAN_CELL_ROWS)
+        businesses = materialize(overlay(placed, longest.withColumn("cell", F.lit(SHARED_CELL)), ["business_id"]))
         occupied = np.array(sorted(row.cell for row in businesses.select("cell").distinct().collect()), np.int32)
         return cls(businesses, occupied, centres[occupied])
 
     def search(self, queries: DataFrame, excluded: DataFrame, k: int, n_probes: int) -> DataFrame:
-        """The ``k`` best businesses in each query's ``n_probes`` best cells, with ``score`` and ``rank_no``.
+        """The ``k`` best businesses in the shared cell and ``n_probes`` others, with ``score`` and ``rank_no``.
 
         ``queries`` has ``query_id`` and ``vector``; ``excluded`` has distinct rows of ``query_id`` and
         ``business_id``. A query asks each cell for as many more businesses as it excludes there.
         """
         queries = queries if len(self.cells) else queries.limit(0)
         placed = lookup(excluded, self.businesses.select("business_id", "cell"), "business_id", "inner")
+        visited = _best_cells(self.cells, self.centres, np.where(self.cells == SHARED_CELL, np.inf, 0), n_probes + 1)
         probes = materialize(
-            queries.select("query_id", "vector", _best_cells(self.cells, self.centres, 0.0, n_probes).alias("cell"))
+            queries.select("query_id", "vector", visited.alias("cell"))
             .join(placed.groupBy("query_id", "cell").count(), ["query_id", "cell"], "left")
             .select("cell", "query_id", "vector", (k + F.coalesce("count", F.lit(0))).alias("wanted"))
         )
-        probes, businesses = tile(probes, self.businesses, "cell", BLOCK_ROWS)
+        probes, businesses = tile(probes, self.businesses, "cell", BLOCK_ROWS, per_task=SCORES_PER_TASK)
         tiles = probes.groupBy("cell", "_tile").cogroup(businesses.groupBy("cell", "_tile"))
         found = tiles.applyInArrow(_search_tile, "query_id string, business_id string, score double")
         allowed = found.join(excluded, ["query_id", "business_id"], "left_anti")

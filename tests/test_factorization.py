@@ -14,6 +14,12 @@ from tests.brute_force import Ratings, within_stars
 from tests.support import assert_same_rows, records, rms, run_sql, table, triples
 
 
+@pytest.fixture
+def small_cells(monkeypatch):
+    """Give a small catalogue as many cells as it takes for a search to skip some."""
+    monkeypatch.setattr(vector_search, "MIN_MEAN_CELL_ROWS", 1)
+
+
 def grouped(couples):
     groups = defaultdict(list)
     for key, value in couples:
@@ -78,7 +84,7 @@ def test_a_business_split_into_shards_still_gets_one_fitting_vector(spark, impli
     assert fmean(row.affinity for row in fitted) == pytest.approx(1, abs=0.2)
 
 
-def test_searching_all_cells_is_exact_also_in_tiles(spark, monkeypatch):
+def test_searching_all_cells_is_exact_also_in_tiles(spark, small_cells, monkeypatch):
     monkeypatch.setattr(vector_search, "BLOCK_ROWS", 8)
     chance = np.random.default_rng(0)
     businesses, queries = chance.normal(size=(100, 4)), chance.normal(size=(20, 4))
@@ -96,7 +102,7 @@ def test_searching_all_cells_is_exact_also_in_tiles(spark, monkeypatch):
     assert_same_rows(found, expected)
 
 
-def test_embedding_neighbours_are_nearly_all_the_true_nearest(spark, learnable_dir):
+def test_embedding_neighbours_are_nearly_all_the_true_nearest(spark, learnable_dir, small_cells):
     rows = business_embedding_neighbours(spark, learnable_dir).collect()
     supports = Counter(business for _, business in {row[:2] for row in triples(learnable_dir, "ratings")})
     assert {row.business_id: row.support for row in rows} == supports
@@ -114,14 +120,17 @@ def test_embedding_neighbours_are_nearly_all_the_true_nearest(spark, learnable_d
     assert fmean(near_enough) > 0.95
 
 
-def test_visits_predict_further_visits_better_than_popularity(spark, learnable_dir):
+def test_visits_predict_further_visits_better_than_popularity(spark, learnable_dir, small_cells):
     seen = grouped(row[:2] for row in triples(learnable_dir, "reviews"))
     lists = checked_lists(implicit_recommend(spark, learnable_dir).collect(), seen)
     assert {user: len(chosen) for user, chosen in lists.items()} == dict.fromkeys(seen, 10)
     assert_beats_popularity(lists, seen, learnable_dir)
 
+    ((favourite, _),) = Counter(business for visits in seen.values() for business in visits).most_common(1)
+    assert fmean(favourite in lists[user] for user in seen if favourite not in seen[user]) > 0.9
+
 
-def test_lists_are_filled_up_when_the_probed_cells_hold_too_few(spark):
+def test_lists_are_filled_up_when_the_probed_cells_hold_too_few(spark, small_cells):
     seen = {f"u{n}": [f"b{b}" for b in range(n)] for n in range(1, 17)}
     visits = [(user + business, user, business) for user in seen for business in seen[user]]
     reviews = table(spark, "review_id string, user_id string, business_id string", visits * 2)
