@@ -131,6 +131,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. Wrong arguments end in a usage error before Spark is started."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.handler is _query and args.store and not takes_store(named_queries()[args.name]):

@@ -17,4 +17,5 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def as_arrays(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as a column of arrays."""
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())

@@ -12,6 +12,7 @@ _DATE_AND_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def strip(text: Column) -> Column:
+    """``text`` without spaces, tabs and carriage returns at its ends."""
     return F.btrim(text, F.lit(PADDING))
 
 
@@ -20,10 +21,12 @@ def is_blank(text: Column) -> Column:
 
 
 def non_empty(text: Column) -> Column:
+    """``text``, or null if it is empty."""
     return F.when(text != "", text)
 
 
 def finite(number: Column) -> Column:
+    """``number``, or null if it is infinite or NaN."""
     return F.when(F.abs(number) < float("inf"), number)
 
 

@@ -20,6 +20,8 @@ from starcast.sources.scratch import materialize
 
 
 class FeatureTables:
+    """User, business and activity features under one path. ``load_*`` fills a table once, ``merge_*`` updates it."""
+
     def __init__(self, spark: SparkSession, path: str, as_of_year: int = AS_OF_YEAR):
         self.spark = spark
         self.as_of_year = as_of_year

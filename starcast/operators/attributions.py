@@ -38,6 +38,7 @@ class Leaves:
     share: np.ndarray
 
     def expected_value(self) -> float:
+        """The tree's mean output over its training rows."""
         return float(self.value @ self.share.prod(axis=1))
 
     def pattern_table(self) -> np.ndarray:

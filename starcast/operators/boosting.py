@@ -74,6 +74,7 @@ class Examples:
         return cls(checkpoint(rows), n_rows or 0)
 
     def with_features(self, positions: Sequence[int]) -> Self:
+        """The same examples with only the features at ``positions``."""
         slicer = VectorSlicer(inputCol="all_features", outputCol="features", indices=list(positions))
         return replace(self, rows=slicer.transform(self.rows.withColumnRenamed("features", "all_features")))
 
@@ -105,6 +106,8 @@ def apply_trees(trees: GBTRegressionModel, rows: DataFrame, name: str) -> DataFr
 
 @dataclass(frozen=True)
 class BoostedModel:
+    """Trees, together with the feature store that turns a (user, business) pair into their input."""
+
     trees: GBTRegressionModel
     store: FeatureStore
 
@@ -135,6 +138,7 @@ class BoostedModel:
         write_text(self.store.users.sparkSession, f"{path}/features.json", json.dumps(definition, indent=2))
 
     def save_with_feature_tables(self, path: str) -> None:
+        """Like ``save``, but the copy can score without any metadata, and always alike."""
         self.save(path)
         self.store.users.write.parquet(f"{path}/users")
         self.store.businesses.write.parquet(f"{path}/businesses")

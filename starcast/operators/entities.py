@@ -64,6 +64,7 @@ def top_categories(businesses: DataFrame, n: int = N_CATEGORIES) -> DataFrame:
 
 
 def top_cities(businesses: DataFrame, n: int = N_CITIES) -> DataFrame:
+    """Every record counts, and one without a city counts for the empty name."""
     return most_frequent(businesses.select(fields.city_name(F.col("city")).alias("city")), n)
 
 
@@ -76,6 +77,7 @@ class Vocabulary:
 
     @classmethod
     def learn(cls, businesses: DataFrame, n_categories: int = N_CATEGORIES, n_cities: int = N_CITIES) -> Self:
+        """The most frequent categories and cities of the business records, most frequent first."""
         categories, cities = top_categories(businesses, n_categories), top_cities(businesses, n_cities)
         both = categories.unionByName(cities, allowMissingColumns=True)
         entries = sorted(both.collect(), key=lambda row: row.rank_no)
@@ -95,6 +97,7 @@ class Vocabulary:
 
 
 def user_features(profiles: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
+    """Nine features per user. Tenure is counted up to ``as_of_year``, so results do not depend on the clock."""
     features = {
         "user_review_count": F.col("review_count"),
         "user_avg_stars": F.col("average_stars"),
@@ -129,6 +132,7 @@ def business_features(businesses: DataFrame, vocabulary: Vocabulary | None = Non
 
 
 def vocabulary_flags(businesses: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Per business, a 0 or 1 for each category and each city of the vocabulary."""
     return _from_latest_record(businesses, "business_id", vocabulary.flags())
 
 
@@ -138,6 +142,7 @@ def checkin_totals(checkins: DataFrame) -> DataFrame:
 
 
 def photo_counts(photos: DataFrame) -> DataFrame:
+    """Every photo record counts, also a repeated one."""
     return photos.groupBy("business_id").agg(F.count("*").alias("photo_count"))
 
 

@@ -59,9 +59,11 @@ class BiasModel:
         return joined.select(*rows.columns, *offsets).fillna(0.0, offsets)
 
     def baseline(self) -> Column:
+        """The unclipped score of a row of ``with_offsets``."""
         return self.global_mean + F.col("user_bias") + F.col("business_bias")
 
     def predict(self, rows: DataFrame) -> DataFrame:
+        """Add both offsets and the clipped ``prediction`` to each row."""
         return self.with_offsets(rows).withColumn("prediction", clip(self.baseline()))
 
 

@@ -14,6 +14,7 @@ from starcast.operators.joins import lookup
 from starcast.sources.schemas import PAIR
 from starcast.sources.scratch import materialize
 from starcast.sources.tables import Inputs
+from starcast.threads import side_by_side
 
 # The model's inputs in order: these scalars, then the category and city flags, then the products.
 SCALAR_FEATURES = (
@@ -87,6 +88,7 @@ FEATURE_GROUPS = (*_GROUP_PREFIXES, "attributes")
 
 
 def feature_group(name: str) -> str:
+    """Which of ``FEATURE_GROUPS`` a feature belongs to."""
     return next((group for group, prefixes in _GROUP_PREFIXES.items() if name.startswith(prefixes)), "attributes")
 
 
@@ -126,10 +128,14 @@ class FeatureStore:
         return cls(entities.user_features(inputs.read("user_profiles"), as_of_year), businesses, vocabulary, as_of_year)
 
     def materialized(self) -> Self:
-        return replace(self, users=materialize(self.users), businesses=materialize(self.businesses))
+        """With both tables computed now, for a store that is joined more than once."""
+        spark = self.users.sparkSession
+        users, businesses = side_by_side(spark, lambda: materialize(self.users), lambda: materialize(self.businesses))
+        return replace(self, users=users, businesses=businesses)
 
     @property
     def names(self) -> list[str]:
+        """The features in the model's order, with one name per flag."""
         categories = [f"cat_{category}" for category in self.vocabulary.categories]
         cities = [f"city_{city}" for city in self.vocabulary.cities]
         return [*SCALAR_FEATURES, *categories, *cities, *PRODUCT_FEATURES]

@@ -80,6 +80,7 @@ class NeighbourhoodModel:
         )
 
     def save(self, path: str) -> None:
+        """Write the model to a new folder, from which ``load`` reads it."""
         for name in _TABLES:
             getattr(self, name).write.parquet(f"{path}/{name}")
         figures = {name: getattr(self, name) for name in _FIGURES}

@@ -89,6 +89,7 @@ class RatingMatrix:
 
     @classmethod
     def from_log(cls, log: DataFrame, long_history: int | None = None) -> Self:
+        """From rows of ``line_no``, ``user_id``, ``business_id`` and ``stars``, in which pairs may repeat."""
         return cls(materialize(current_ratings(log).drop("line_no")), long_history)
 
     @classmethod
@@ -107,10 +108,12 @@ class RatingMatrix:
 
     @cached_property
     def users(self) -> DataFrame:
+        """``history`` and ``user_mean`` per user."""
         return user_stats(self.current).drop("n_ratings")
 
     @cached_property
     def businesses(self) -> DataFrame:
+        """``support`` and ``business_mean`` per business."""
         return business_stats(self.current).drop("n_ratings")
 
     @cached_property

@@ -62,12 +62,15 @@ class Encoder:
         return np.tanh(inputs @ first) @ second.T
 
     def gradient(self, inputs: np.ndarray, output_gradient: np.ndarray) -> np.ndarray:
+        """The loss's gradient in the weights, given that in the encoded ``inputs``."""
         first, second = self._layers()
         hidden = np.tanh(inputs @ first)
         hidden_gradient = output_gradient @ second * (1 - hidden**2)
         return np.concatenate([inputs.T @ hidden_gradient, output_gradient.T @ hidden]).ravel()
 
     def column(self, inputs: Column | str) -> Column:
+        """The vector for a column of input arrays."""
+
         @F.arrow_udf("array<float>")
         def encode(rows: pa.Array) -> pa.Array:
             return as_arrays(self.encode(as_matrix(rows)))
@@ -77,6 +80,8 @@ class Encoder:
 
 @dataclass(frozen=True)
 class Towers:
+    """Both encoders, which are trained together as one flat vector of weights."""
+
     user: Encoder
     business: Encoder
 

@@ -35,6 +35,7 @@ SEED = 42
 
 
 def dot(a: Column | str, b: Column | str) -> Column:
+    """The dot product of two array columns."""
     products = F.zip_with(a, b, lambda x, y: x.cast("double") * y)
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 

@@ -16,7 +16,10 @@ from starcast.sources.tables import Tables
 
 
 def cf_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A predicted rating for every test row, and the ``strategy`` that produced it."""
+    """A predicted rating for every test row, and the ``strategy`` that produced it.
+
+    ``jobs.predict.run_neighbourhood`` does the same from a training CSV and a test CSV.
+    """
     tables = Tables(spark, data_dir)
     return predict_ratings(tables.read("ratings"), tables.read("test_pairs").drop("stars"))
 

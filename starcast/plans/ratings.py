@@ -17,6 +17,7 @@ from starcast.sources.tables import Tables
 
 
 def rating_matrix(spark: SparkSession, data_dir: str) -> RatingMatrix:
+    """The current ratings of a table folder, from which most queries on ratings start."""
     return RatingMatrix.from_log(Tables(spark, data_dir).read("ratings"))
 
 

@@ -8,6 +8,8 @@ DEFAULT_SETTINGS = {
     # Joins count on adaptive execution to split the partitions of hot keys.
     "spark.sql.adaptive.enabled": True,
     "spark.sql.adaptive.skewJoin.enabled": True,
+    # Spares the sorting in joins whose smaller side has turned out to have small partitions.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A stream that refits its model would otherwise keep the checkpoints of every fit.
     "spark.cleaner.referenceTracking.cleanCheckpoints": True,
     # A job is many short queries of recurring shapes in one session. These cut the fixed cost of each.

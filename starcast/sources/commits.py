@@ -42,6 +42,7 @@ class Commit:
     label: str
 
     def write(self, name: str, rows: DataFrame) -> None:
+        """Add a table. Its schema is kept beside it, so that reading needs no job to infer it."""
         rows.write.parquet(f"{self.path}/{name}")
         write_text(self.spark, f"{self.path}/{name}/_schema.json", rows.schema.json())
 
@@ -86,6 +87,7 @@ class CommitLog:
         self.commits.append(commit)
 
     def append(self, label: str, **tables: DataFrame) -> None:
+        """Commit the ``tables`` together, each under its name."""
         with self.commit(label) as commit:
             for name, rows in tables.items():
                 commit.write(name, rows)
@@ -113,6 +115,7 @@ class KeyedTable:
         return bool(self.log.commits)
 
     def has(self, label: str) -> bool:
+        """Whether the upsert with this label has been applied."""
         return self.log.has(f"full.{label}") or self.log.has(f"delta.{label}")
 
     def _live_commits(self) -> list[Commit]:
@@ -121,6 +124,7 @@ class KeyedTable:
         return [commit for commit in self.log.commits if commit.number >= first]
 
     def read(self) -> DataFrame:
+        """The table as it is now. Later upserts do not change what the result holds."""
         full, *deltas = self._live_commits()
         if not deltas:
             return full.read("rows")

@@ -26,6 +26,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
     storage, location = resolve(spark, path)
     stream = storage.open(location)
     try:

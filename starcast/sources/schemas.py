@@ -69,4 +69,5 @@ TABLES = {
 
 
 def ddl(fields: Fields) -> str:
+    """The fields as a schema string."""
     return ", ".join(f"`{name}` {kind}" for name, kind in fields.items())

@@ -21,6 +21,8 @@ class Inputs(Protocol):
 
 @dataclass(frozen=True)
 class Tables:
+    """The input tables of a folder, at rest or as streams."""
+
     spark: SparkSession
     folder: str
 

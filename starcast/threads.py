@@ -1,7 +1,8 @@
 """Submitting independent Spark work at the same time."""
 
+import uuid
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
@@ -11,11 +12,24 @@ MAX_CONCURRENT = 4
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
-    """Run the ``steps`` in threads and return their results in order.
+    """Run the ``steps`` in threads and return their results in order. The first failure cancels the others.
 
     Fitting trees waits for the cluster after every tree level, so other work fills the gaps almost for free.
     Each thread keeps the caller's job group, scheduler pool and scratch scope.
     """
+    tag = f"starcast-{uuid.uuid4().hex}"
+
+    def run(step: Callable[[], object]) -> object:
+        spark.sparkContext.addJobTag(tag)
+        return step()
+
     with ThreadPoolExecutor(MAX_CONCURRENT) as pool:
-        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
-        return [future.result() for future in running]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(run), step) for step in steps]
+        try:
+            for future in wait(futures, return_when=FIRST_EXCEPTION).done:
+                future.result()
+        finally:
+            while running := [future for future in futures if not (future.done() or future.cancel())]:
+                spark.sparkContext.cancelJobsWithTag(tag)
+                wait(running, timeout=0.1)
+    return [future.result() for future in futures]

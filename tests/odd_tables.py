@@ -130,8 +130,8 @@ def odd_rows() -> dict[str, list[dict]]:
             *["ann,flat,1,extra", "ann,flat,3.5", "bob,flat,4"],
         ),
         "pair_lines": [
-            *_file("odd=pairs.csv", " ann,flat \r", "ann, flat,9.0", "ann,flat,2,x", "ann,flat,2.0", "\tuser_id,b", "x"),
-            *_file("only header.csv", "user_id,business_id"),
+            *_file("odd=pairs.csv", " ann,flat \r", "ann, flat,9.0", "ann,flat,2,x", "ann,flat,2.0", "x"),
+            *_file("only header.csv", "user_id,business_id", "\tuser_id,b"),
         ],
         "review_lines": [
             *_file("blank.json", "", " \r"),
@@ -145,9 +145,13 @@ def odd_rows() -> dict[str, list[dict]]:
             *_feed("user", '{"user_id": "x"} {}', '{"user_id": "x"},{"user_id": "y"}', '{"user_id": 5}', "{}"),
             *_feed("user", '{"user_id": "ann", "fans": 1}', ' {"fans": "12", "user_id": "\\u0061nn", "cool": 2.0}\r'),
             *_feed("user", '{"user_id": "new", "average_stars": "n/a", "useful": [1], "funny": 99999999999999999999}'),
-            *_feed("business", '{"business_id": "flat", "attributes": {"HasTV": true, "WiFi": null, "BikeParking": "True"}}'),
+            *_feed(
+                "business",
+                '{"business_id": "flat", "attributes": {"HasTV": true, "WiFi": null, "BikeParking": "True"}}',
+            ),
             *_feed("business", '{"business_id": "new", "attributes": "None", "stars": "4.5", "is_open": true}'),
-            *_feed("checkin", '{"business_id": "nowhere"}', '{"business_id": "new", "time_counts": {"a": 2, "b": null}}'),
+            *_feed("checkin", '{"business_id": "nowhere"}'),
+            *_feed("checkin", '{"business_id": "new", "time_counts": {"a": 2, "b": null}}'),
             *_feed("photo", *['{"business_id": "mixed"}'] * 50, '{"business_id": ""}'),
         ],
     }

@@ -42,7 +42,8 @@ def write_raw_files(data_dir: str, folder: Path) -> Path:
     """Lay stored tables out as a data folder, with the test pairs in ``validation.csv``."""
     for name, file_name in (FILE_NAMES | {"ratings": "train.csv", "test_pairs": "validation.csv"}).items():
         if file_name.endswith(".csv"):
-            lines = ["user_id,business_id,stars", *(f"{u},{b},{stars or ''}" for u, b, stars in triples(data_dir, name))]
+            lines = ["user_id,business_id,stars"]
+            lines += [f"{user},{business},{stars or ''}" for user, business, stars in triples(data_dir, name)]
         else:
             lines = [json.dumps(row, default=str) for row in records(data_dir, name)]
         (folder / file_name).write_text("\n".join(lines) + "\n")

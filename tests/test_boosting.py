@@ -97,7 +97,8 @@ def test_grid_search_marks_the_least_validation_error(training, validation, labe
 
 
 def test_ablation_leaves_out_each_group_once(few_trees, training, validation, store):
-    report = {row.left_out: row for row in tree_studies.group_ablation(training, validation, store.names, FEW_TREES).collect()}
+    ablation = tree_studies.group_ablation(training, validation, store.names, FEW_TREES)
+    report = {row.left_out: row for row in ablation.collect()}
     sizes = {"none": 0, "user": 9, "business": 6, "activity": 2, "encoding": 25, "cross": 5, "attributes": 18}
     assert {group: 65 - row.n_features for group, row in report.items()} == sizes
     assert report["none"].rmse == pytest.approx(validation.rmse_by_tree(few_trees.trees)[-1])
@@ -167,6 +168,7 @@ def test_reranking_scores_every_candidate(spark, model, learnable_dir):
     businesses = sorted({row["business_id"] for row in records(learnable_dir, "businesses")})[:30]
     rows = [(user, rank, business, 5 - rank / 10) for rank, business in enumerate(businesses, 1)]
     retrieved = table(spark, "user_id string, rank_no int, business_id string, score double", rows)
-    scored = [(b, rank, cf, trees, 0.1 * cf + 0.9 * trees) for _, rank, b, cf, trees in model.predict(retrieved).collect()]
+    predicted = model.predict(retrieved).collect()
+    scored = [(business, rank, cf, trees, 0.1 * cf + 0.9 * trees) for _, rank, business, cf, trees in predicted]
     best = sorted(scored, key=lambda row: -row[-1])[:10]
     assert_same_rows(recommend.rerank(retrieved, model), [(user, rank, *row) for rank, row in enumerate(best, 1)])

@@ -69,7 +69,8 @@ def test_the_whole_run_writes_the_blend_in_line_order_and_reports_on_it(
     (report_file,) = tmp_path.glob("*/report/*.json")
     report = [json.loads(line) for line in report_file.read_text().splitlines()]
     assert [row["bucket"] for row in report] == ["(0,1]", "(1,2]", "(2,3]", "(3,4]", "(4,5]"]
-    assert report[0]["rmse"] == pytest.approx(rms(x - truth.get(pair, 3.5) for pair, x in zip(pairs, blend, strict=True)))
+    errors = [score - truth.get(pair, 3.5) for pair, score in zip(pairs, blend, strict=True)]
+    assert report[0]["rmse"] == pytest.approx(rms(errors))
     assert report[0]["duration_seconds"] > 0
     assert str(report[0]["rmse"]) in capsys.readouterr().out
 
@@ -85,10 +86,18 @@ def test_a_saved_model_scores_without_reviews(spark, folder, pairs, tree_scores,
     run("train", folder, tmp_path / "model", "--trees", 2)
     for name in ("user.json", "business.json", "checkin.json", "photo.json"):
         (tmp_path / name).write_text((folder / name).read_text().replace('"average_stars"', '"mean"'))
-    run("score", tmp_path / "model", tmp_path, folder / "validation.csv", tmp_path / "out", "--field", "average_stars", "mean")
+    renamed = ["--field", "average_stars", "mean"]
+    run("score", tmp_path / "model", tmp_path, folder / "validation.csv", tmp_path / "out", *renamed)
     assert written(spark, tmp_path / "out") == (pairs, pytest.approx(tree_scores))
 
 
+def test_scoring_delivered_files(spark, folder, pairs, tmp_path, capsys):
+    (tmp_path / "new.csv").write_text("ann,flat,2\n")
+    run("score-delivery", folder / "train.csv", tmp_path / "new.csv", folder / "validation.csv", tmp_path / "out")
+    assert capsys.readouterr().out.startswith(f"{len(pairs)} predictions")
+    assert list(tmp_path.glob("out/scored/*/predictions/file_name=validation.csv/*.csv"))
+
+
 def test_ingesting_raw_files(folder, odd_dir, tmp_path, capsys):
     run("ingest", "rating", folder / "train.csv", tmp_path)
     assert f"|ok|{len(triples(odd_dir, 'ratings'))}|" in capsys.readouterr().out.replace(" ", "")

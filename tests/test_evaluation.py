@@ -44,7 +44,8 @@ def test_error_buckets_are_open_below_and_closed_above(spark):
     errors = [0, 0.5, 1, -1.000001, 5, 5.1]
     rows = [("ann", "bar", 2 + error) for error in errors] + [("ann", "no-truth", 3.0)]
     validation = numbered(spark, "test_pairs", [("ann", "bar", 5), ("ann", "bar", 2), ("ann", "bar", None)])
-    report = evaluation.error_report(table(spark, "user_id string, business_id string, prediction double", rows), validation)
+    scored = table(spark, "user_id string, business_id string, prediction double", rows)
+    report = evaluation.error_report(scored, validation)
     counts = {"(0,1]": 3, "(1,2]": 1, "(2,3]": 0, "(3,4]": 0, "(4,5]": 1}
     assert_same_rows(report, [(bucket, n, 7, 1, 2, rms([*errors, 0.5])) for bucket, n in counts.items()])
 
@@ -119,7 +120,8 @@ def test_intervals_agree_with_a_plain_bootstrap_over_users(scored, scores):
     users = terms.groupby("user_id")[["n", "cf", "mean"]].sum().to_numpy()
     draws = np.random.default_rng(1).multinomial(len(users), [1 / len(users)] * len(users), 2000)
     n, cf, mean = (np.vstack([np.ones(len(users)), draws]) @ users).T
-    metrics = {"cf_rmse": np.sqrt(cf / n), "global_rmse": np.sqrt(mean / n), "gain": np.sqrt(mean / n) - np.sqrt(cf / n)}
+    metrics = {"cf_rmse": np.sqrt(cf / n), "global_rmse": np.sqrt(mean / n)}
+    metrics["gain"] = metrics["global_rmse"] - metrics["cf_rmse"]
     for row in evaluation.rmse_intervals(scored, 3.2).collect():
         estimate, *replicates = metrics.pop(row.metric)
         low, high = np.percentile(replicates, [2.5, 97.5])

@@ -71,14 +71,17 @@ def test_factors_beat_business_means_and_share_the_fallbacks(spark, learnable_di
     means = {b: fmean(stars) for b, stars in grouped(row[1:] for row in triples(learnable_dir, "ratings")).items()}
     known = [(row, truth[row.line_no]) for row in scored if row.strategy == "factors" and truth[row.line_no]]
     assert len(scored) == len(truth)
-    assert rms(row.prediction - stars for row, stars in known) < rms(means[row.business_id] - stars for row, stars in known)
+    baseline = rms(means[row.business_id] - stars for row, stars in known)
+    assert rms(row.prediction - stars for row, stars in known) < baseline
 
 
 @pytest.mark.parametrize("implicit", [False, True])
 def test_a_business_split_into_shards_still_gets_one_fitting_vector(spark, implicit):
     pairs = [(f"u{n}", business, 1.0) for n in range(120) for business in ("hot", f"b{n % 6}")]
     observed = table(spark, "user_id string, business_id string, value double", pairs)
-    factors = Factors.fit(observed, pairs_per_shard=40, rank=8, regParam=0.001, alpha=0.1, maxIter=5, implicitPrefs=implicit)
+    factors = Factors.fit(
+        observed, pairs_per_shard=40, rank=8, regParam=0.001, alpha=0.1, maxIter=5, implicitPrefs=implicit
+    )
     assert factors.businesses.count() == 7
     fitted = factors.with_affinity(observed.where("business_id = 'hot'"), "affinity").collect()
     assert fmean(row.affinity for row in fitted) == pytest.approx(1, abs=0.2)
@@ -92,13 +95,15 @@ def test_searching_all_cells_is_exact_also_in_tiles(spark, small_cells, monkeypa
     order = np.argsort(-scores, axis=1)
 
     def vectors(key, matrix):
-        return table(spark, f"{key} string, vector array<double>", [(str(n), list(row)) for n, row in enumerate(matrix)])
+        rows = [(str(n), list(row)) for n, row in enumerate(matrix)]
+        return table(spark, f"{key} string, vector array<double>", rows)
 
     # Query q excludes its q best businesses.
-    excluded = [(str(q), str(b)) for q in range(20) for b in order[q, :q]]
+    best = [(str(q), str(b)) for q in range(20) for b in order[q, :q]]
+    excluded = table(spark, "query_id string, business_id string", best)
     index = vector_search.VectorIndex.build(vectors("business_id", businesses))
-    found = index.search(vectors("query_id", queries), table(spark, "query_id string, business_id string", excluded), 3, 10)
-    expected = [(str(q), str(b), scores[q, b], rank) for q in range(20) for rank, b in enumerate(order[q, q : q + 3], 1)]
+    found = index.search(vectors("query_id", queries), excluded, k=3, n_probes=10)
+    expected = [(str(q), str(b), scores[q, b], n) for q in range(20) for n, b in enumerate(order[q, q : q + 3], 1)]
     assert_same_rows(found, expected)
 
 
