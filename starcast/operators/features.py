@@ -165,6 +165,13 @@ class FeatureStore:
         features = F.expr(f"concat({', '.join(parts)})")
         return _join_both(rows, tables["user"], tables["business"]).select(*rows.columns, features.alias("features"))
 
+    def with_record_flags(self, rows: DataFrame) -> DataFrame:
+        """Add ``has_user_record`` and ``has_business_record``: false where the id has no profile, and gets defaults."""
+        users = self.users.selectExpr("user_id", "true AS has_user_record")
+        businesses = self.businesses.selectExpr("business_id", "biz_stars IS NOT NULL AS has_business_record")
+        flags = ["has_user_record", "has_business_record"]
+        return _join_both(rows, users, businesses).select(*rows.columns, *flags).fillna(False, flags)
+
     def _flag_lists(self) -> dict[str, str]:
         entries = {"category_flags": self.vocabulary.categories, "city_flags": self.vocabulary.cities}
         return {name: f"coalesce({name}, array_repeat(0, {len(words)}))" for name, words in entries.items()}

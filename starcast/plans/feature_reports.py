@@ -71,6 +71,19 @@ SELECT feature, feature_no, count(*) AS n_rows, count(*) FILTER (x = 0) AS n_zer
 FROM ({TRAINING_VALUES_SQL}) GROUP BY feature, feature_no
 """
 
+FEATURE_CORRELATIONS_SQL = f"""
+WITH cells AS MATERIALIZED ({TRAINING_VALUES_SQL})
+SELECT a.feature AS feature_a, b.feature AS feature_b,
+       CASE WHEN min(a.x) < max(a.x) AND min(b.x) < max(b.x) THEN corr(a.x, b.x) END AS correlation
+FROM cells a JOIN cells b ON a.row_no = b.row_no AND a.feature_no < b.feature_no GROUP BY a.feature, b.feature
+"""
+
+FEATURE_QUANTILES_SQL = f"""
+SELECT feature, count(*) AS n_rows, quantile_disc(x, 0.01) AS p01, quantile_disc(x, 0.25) AS p25,
+       quantile_disc(x, 0.5) AS p50, quantile_disc(x, 0.75) AS p75, quantile_disc(x, 0.99) AS p99
+FROM ({TRAINING_VALUES_SQL}) GROUP BY feature
+"""
+
 FEATURE_DRIFT_SQL = f"""
 WITH sides AS (
     SELECT feature, x, 1 AS train FROM ({TRAINING_VALUES_SQL})

@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starcast.operators.ordering import latest_per_key, overlay
-from starcast.sources.filesystem import folders_containing, read_text, write_text
+from starcast.sources.filesystem import folder_size, folders_containing, read_text, write_text
 
 MARKER = "_COMMITTED"
 INITIAL_LOAD = "initial"
-MAX_DELTAS = 32
+MAX_DELTAS = 16
+REWRITE_SHARE = 0.25
 
 
 def fingerprint(rows: DataFrame) -> str:
@@ -52,6 +53,9 @@ class Commit:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(self.schema(name)).parquet(f"{self.path}/{name}")
 
+    def n_bytes(self) -> int:
+        return folder_size(self.spark, self.path)
+
 
 class CommitLog:
     """The finished commits under a path, oldest first, as of the time of opening plus those made through it."""
@@ -101,8 +105,9 @@ class CommitLog:
 class KeyedTable:
     """A stored table with one row per key.
 
-    An upsert writes only the changed rows, and reading lays them over the last full copy. After
-    ``max_deltas`` upserts, the next one writes a full copy again.
+    An upsert writes only the changed rows, as a *delta*, and reading lays the deltas over the last *full* copy.
+    Beyond ``max_deltas`` they are *merged* into one. A new full copy is written only once they have grown to a
+    good share of the last, so that small batches never cause a large table to be rewritten.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_deltas: int = MAX_DELTAS):
@@ -116,31 +121,44 @@ class KeyedTable:
 
     def has(self, label: str) -> bool:
         """Whether the upsert with this label has been applied."""
-        return self.log.has(f"full.{label}") or self.log.has(f"delta.{label}")
-
-    def _live_commits(self) -> list[Commit]:
-        """The last full copy and the deltas after it."""
-        first = max((c.number for c in self.log.commits if c.label.startswith("full.")), default=self.log.latest.number)
-        return [commit for commit in self.log.commits if commit.number >= first]
+        return any(self.log.has(f"{kind}.{label}") for kind in ("full", "merged", "delta"))
 
     def read(self) -> DataFrame:
         """The table as it is now. Later upserts do not change what the result holds."""
         full, *deltas = self._live_commits()
-        if not deltas:
-            return full.read("rows")
-        numbered = (delta.read("rows").withColumn("_commit", F.lit(delta.number)) for delta in deltas)
-        changes = reduce(DataFrame.unionByName, numbered)
-        if len(deltas) > 1:
-            changes = latest_per_key(changes, self.keys, order="_commit")
-        return overlay(full.read("rows"), changes.drop("_commit"), self.keys)
+        return overlay(full.read("rows"), self._changes(deltas), self.keys) if deltas else full.read("rows")
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Insert or replace ``rows``, which have one row per key. A label that was applied before is skipped."""
-        if self.has(label):
-            return
+        if not self.has(label):
+            kind, content = self._next_commit(rows)
+            self.log.append(f"{kind}.{label}", rows=content)
+
+    def _next_commit(self, rows: DataFrame) -> tuple[str, DataFrame]:
         if not self.exists:
-            self.log.append(f"full.{label}", rows=rows)
-        elif len(self._live_commits()) > self.max_deltas:
-            self.log.append(f"full.{label}", rows=overlay(self.read(), rows, self.keys))
-        else:
-            self.log.append(f"delta.{label}", rows=rows)
+            return "full", rows
+        full, *deltas = self._live_commits()
+        if len(deltas) < self.max_deltas:
+            return "delta", rows
+        if sum(delta.n_bytes() for delta in deltas) < REWRITE_SHARE * full.n_bytes():
+            return "merged", overlay(self._changes(deltas), rows, self.keys)
+        return "full", overlay(self.read(), rows, self.keys)
+
+    def _live_commits(self) -> list[Commit]:
+        """The last full copy, and the deltas since that have not been merged."""
+        if not self.exists:
+            raise FileNotFoundError(f"There is no table at {self.log.path}.")
+        live = []
+        for commit in self.log.commits:
+            if commit.label.startswith("full."):
+                live = []
+            elif commit.label.startswith("merged."):
+                live = live[:1]
+            live.append(commit)
+        return live
+
+    def _changes(self, deltas: Sequence[Commit]) -> DataFrame:
+        if len(deltas) == 1:
+            return deltas[0].read("rows")
+        numbered = (delta.read("rows").withColumn("_commit", F.lit(delta.number)) for delta in deltas)
+        return latest_per_key(reduce(DataFrame.unionByName, numbered), self.keys, order="_commit").drop("_commit")

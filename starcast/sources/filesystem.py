@@ -15,6 +15,12 @@ def folders_containing(spark: SparkSession, parent: str, file_name: str) -> list
     return [match.getPath().getParent().getName() for match in storage.globStatus(pattern) or []]
 
 
+def folder_size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under a folder."""
+    storage, location = resolve(spark, path)
+    return storage.getContentSummary(location).getLength()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file. Fails if it exists."""
     storage, location = resolve(spark, path)
