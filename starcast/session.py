@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+JOB_SETTINGS = {
     "spark.ui.enabled": False,
     "spark.sql.session.timeZone": "UTC",
     # Joins count on adaptive execution to split the partitions of hot keys.
@@ -21,5 +21,5 @@ DEFAULT_SETTINGS = {
 
 def build_session(app_name: str = "starcast", master: str | None = None, **settings: object) -> SparkSession:
     """Get or create a session. Cluster sizing and ``spark.checkpoint.dir`` are left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config(map=DEFAULT_SETTINGS | settings)
+    builder = SparkSession.builder.appName(app_name).config(map=JOB_SETTINGS | settings)
     return (builder.master(master) if master else builder).getOrCreate()

@@ -7,7 +7,13 @@ from starcast.session import build_session
 from tests import odd_tables
 
 # Tests run many tiny jobs, for which a quick start of compiled code matters more than its peak speed.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:ParallelGCThreads=2"
+JVM_OPTIONS = [
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:MetaspaceSize=512m",
+    "-XX:+UseParallelGC",
+    "-XX:ParallelGCThreads=2",
+]
 
 
 @pytest.fixture(scope="session")
@@ -17,7 +23,10 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": JVM_OPTIONS,
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
+        "spark.buffer.pageSize": "1m",
+        "spark.broadcast.blockSize": "128k",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": False,
     }
     session = build_session("starcast-tests", "local[2]", **settings)
