@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.sources.scratch import materialize
@@ -12,6 +12,7 @@ from starcast.sources.scratch import materialize
 TILE_SIDE = 1024
 JOINED_ROWS_PER_TASK = (100_000, 4_000_000)
 MAX_TASKS = 1_000_000
+SALTS = 4096
 
 
 class JoinSize(NamedTuple):
@@ -35,6 +36,19 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return joined.drop("_key_hash")
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], salt_by: Sequence[Column | str], how: str = "left"
+) -> DataFrame:
+    """Like ``lookup``, but splits hot keys itself, by a hash of the ``salt_by`` columns. Reads ``rows`` twice.
+
+    The table's rows are copied only to the salts that their key really has, so a rare key costs one copy.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*salt_by), F.lit(SALTS)))
+    copies = salted.select(*keys, "_salt").distinct().join(table, keys)
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def having_key(rows: DataFrame, others: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The ``rows`` whose key occurs in ``others``."""
     keys = [on] if isinstance(on, str) else list(on)
