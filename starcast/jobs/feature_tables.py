@@ -12,23 +12,27 @@ from pyspark.sql import functions as F
 from starcast.operators import entities
 from starcast.operators.entities import AS_OF_YEAR, Vocabulary
 from starcast.operators.features import FeatureStore
-from starcast.operators.joins import having_key
-from starcast.sources.commits import INITIAL_LOAD, CommitLog, KeyedTable, fingerprint
+from starcast.sources.commits import CommitLog, KeyedTable, fingerprint
 from starcast.sources.filesystem import read_text, write_text
 from starcast.sources.json_lines import parse_metadata
 from starcast.sources.scratch import materialize
 
 
 class FeatureTables:
-    """User, business and activity features under one path. ``load_*`` fills a table once, ``merge_*`` updates it."""
+    """User, business and activity features under one path.
+
+    ``load_*`` starts a table from records, unless it started from the same ones before. ``merge_*`` updates it. The
+    ``as_of_year`` of the first load is stored and holds from then on.
+    """
 
     def __init__(self, spark: SparkSession, path: str, as_of_year: int = AS_OF_YEAR):
         self.spark = spark
-        self.as_of_year = as_of_year
         self.users = KeyedTable(spark, f"{path}/user_features", ["user_id"])
         self.businesses = KeyedTable(spark, f"{path}/business_features", ["business_id"])
         self.activity = KeyedTable(spark, f"{path}/activity_features", ["business_id"])
         self._vocabulary = CommitLog(spark, f"{path}/vocabulary")
+        self._years = CommitLog(spark, f"{path}/as_of_year")
+        self.as_of_year = int(self._years.latest.label) if self._years.commits else as_of_year
 
     @property
     def vocabulary(self) -> Vocabulary:
@@ -40,17 +44,21 @@ class FeatureTables:
         return FeatureStore(self.users.read(), businesses, self.vocabulary, self.as_of_year)
 
     def load_users(self, profiles: DataFrame) -> None:
-        self.users.upsert(entities.user_features(profiles, self.as_of_year), INITIAL_LOAD)
+        if not self._years.commits:
+            self._years.append(str(self.as_of_year))
+        self.users.load(entities.user_features(profiles, self.as_of_year), fingerprint(profiles))
 
     def load_businesses(self, records: DataFrame) -> None:
-        """The vocabulary is learned here and never again, so that flag positions stay where models expect them."""
-        if not self._vocabulary.commits:
-            with self._vocabulary.commit(INITIAL_LOAD) as commit:
+        """The vocabulary is learned here and in no merge, so that flag positions stay where models expect them."""
+        label = fingerprint(records)
+        if not self.businesses.has(label):
+            with self._vocabulary.commit(label) as commit:
                 write_text(self.spark, f"{commit.path}/vocabulary.json", json.dumps(asdict(Vocabulary.learn(records))))
-        self.businesses.upsert(entities.business_features(records, self.vocabulary), INITIAL_LOAD)
+            self.businesses.load(entities.business_features(records, self.vocabulary), label)
 
     def load_activity(self, checkins: DataFrame, photos: DataFrame) -> None:
-        self.activity.upsert(entities.activity_features(checkins, photos).fillna(0), INITIAL_LOAD)
+        label = f"{fingerprint(checkins)}-{fingerprint(photos)}"
+        self.activity.load(entities.activity_features(checkins, photos).fillna(0), label)
 
     def merge_users(self, lines: DataFrame, label: str | None = None) -> DataFrame:
         """A delivered record replaces the stored one whole. Returns the table with each row's ``outcome``."""
@@ -67,7 +75,7 @@ class FeatureTables:
         delivered = materialize(
             entities.activity_features(parse_metadata(checkin_lines, "checkin"), parse_metadata(photo_lines, "photo"))
         )
-        stored = having_key(self.activity.read(), delivered, "business_id").toDF("business_id", "checkins", "photos")
+        stored = self.activity.rows_of(delivered).toDF("business_id", "checkins", "photos")
         changes = delivered.join(stored, "business_id", "left").select(
             "business_id",
             F.coalesce("checkin_count", "checkins", F.lit(0)).alias("checkin_count"),

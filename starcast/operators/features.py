@@ -145,7 +145,7 @@ class FeatureStore:
         return _join_both(rows, self.users, self.businesses).selectExpr(
             *rows.columns,
             *[f"{feature_sql(name)} AS {name}" for name in SCALAR_FEATURES],
-            *[f"{flags} AS {name}" for name, flags in self._flag_lists().items()],
+            *[f"{flags} AS {name}" for name, flags in self.flag_lists().items()],
             *[f"{feature_sql(name)} AS {name}" for name in PRODUCT_FEATURES],
         )
 
@@ -161,7 +161,7 @@ class FeatureStore:
             values, defaults = zip(*[(feature_sql(name), FEATURE_DEFAULTS.get(name, 0)) for name in run], strict=True)
             tables[side] = tables[side].selectExpr("*", f"{_array_sql(values)} AS _run_{number}")
             parts.append(f"coalesce(_run_{number}, {_array_sql(defaults)})")
-        parts += [*self._flag_lists().values(), _array_sql(map(feature_sql, PRODUCT_FEATURES))]
+        parts += [*self.flag_lists().values(), _array_sql(map(feature_sql, PRODUCT_FEATURES))]
         features = F.expr(f"concat({', '.join(parts)})")
         return _join_both(rows, tables["user"], tables["business"]).select(*rows.columns, features.alias("features"))
 
@@ -172,7 +172,8 @@ class FeatureStore:
         flags = ["has_user_record", "has_business_record"]
         return _join_both(rows, users, businesses).select(*rows.columns, *flags).fillna(False, flags)
 
-    def _flag_lists(self) -> dict[str, str]:
+    def flag_lists(self) -> dict[str, str]:
+        """SQL for each list of flags, at full length also for a business without a record."""
         entries = {"category_flags": self.vocabulary.categories, "city_flags": self.vocabulary.cities}
         return {name: f"coalesce({name}, array_repeat(0, {len(words)}))" for name, words in entries.items()}
 

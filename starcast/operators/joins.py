@@ -12,6 +12,7 @@ from starcast.sources.scratch import materialize
 TILE_SIDE = 1024
 JOINED_ROWS_PER_TASK = (100_000, 4_000_000)
 MAX_TASKS = 1_000_000
+NOMINAL_CORES = 256
 SALTS = 4096
 
 
@@ -57,9 +58,13 @@ def having_key(rows: DataFrame, others: DataFrame, on: str | Sequence[str]) -> D
 
 def task_count(spark: SparkSession, work: float, per_task: tuple[int, int]) -> int:
     """Tasks for ``work`` units: enough to use the cluster, with a load between the two ``per_task`` bounds."""
+    return fixed_task_count(work, per_task, spark.sparkContext.defaultParallelism)
+
+
+def fixed_task_count(work: float, per_task: tuple[int, int], cores: int = NOMINAL_CORES) -> int:
+    """Like ``task_count``, but the same on any cluster, for seeded work whose result depends on its partitions."""
     least, most = per_task
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(work / least))
-    return min(MAX_TASKS, max(1, worthwhile, math.ceil(work / most)))
+    return min(MAX_TASKS, max(1, min(cores, math.ceil(work / least)), math.ceil(work / most)))
 
 
 def tile(

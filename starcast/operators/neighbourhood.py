@@ -5,7 +5,8 @@ the user rated similar businesses. Pairs with an unseen user or business fall ba
 """
 
 import json
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,11 +17,13 @@ from starcast.functions.scoring import FULL_CONFIDENCE_RATERS, adjusted_mean, co
 from starcast.operators.joins import fan_out, having_key, lookup, tiled_join
 from starcast.operators.ratings import RatingMatrix
 from starcast.operators.similarity import neighbour_weights, similarities
+from starcast.sources.buckets import BucketedTable
 from starcast.sources.filesystem import read_text, write_text
 from starcast.sources.schemas import PAIR
 from starcast.sources.scratch import materialize
 
-_TABLES = ("ratings", "users", "businesses", "links")
+# The tables of a model, each with the id by which a pair finds its rows.
+_TABLES = {"ratings": "user_id", "users": "user_id", "businesses": "business_id", "links": "business_id"}
 _FIGURES = ("global_mean", "max_history", "history_limit")
 
 
@@ -63,10 +66,11 @@ class NeighbourhoodModel:
     global_mean: float
     max_history: int
     history_limit: int
+    saved: Mapping[str, BucketedTable] = field(default_factory=dict)
 
     @classmethod
     def fit(cls, matrix: RatingMatrix, for_pairs: DataFrame | None = None) -> Self:
-        """Link similar businesses. With ``for_pairs``, the model may be cheaper but serves only those pairs."""
+        """Link similar businesses. With ``for_pairs``, only the links that these pairs need are worked out."""
         means = matrix.businesses.selectExpr("business_id AS neighbour_id", "business_mean AS neighbour_mean")
         weights = neighbour_weights(similarities(matrix, for_pairs)).drop("similarity")
         return cls(
@@ -81,25 +85,21 @@ class NeighbourhoodModel:
 
     def save(self, path: str) -> None:
         """Write the model to a new folder, from which ``load`` reads it."""
-        for name in _TABLES:
-            getattr(self, name).write.parquet(f"{path}/{name}")
+        for name, key in _TABLES.items():
+            BucketedTable.write(getattr(self, name), f"{path}/{name}", key)
         figures = {name: getattr(self, name) for name in _FIGURES}
         write_text(self.links.sparkSession, f"{path}/model.json", json.dumps(figures))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        tables = {name: spark.read.parquet(f"{path}/{name}") for name in _TABLES}
-        return cls(**tables, **json.loads(read_text(spark, f"{path}/model.json")))
+        saved = {name: BucketedTable.open(spark, f"{path}/{name}") for name in _TABLES}
+        tables = {name: table.read() for name, table in saved.items()}
+        return cls(**tables, **json.loads(read_text(spark, f"{path}/model.json")), saved=saved)
 
     def narrowed_to(self, pairs: DataFrame) -> Self:
-        """The part of a stored model that a small batch needs, so that the rest is scanned but not shuffled."""
-        return replace(
-            self,
-            ratings=materialize(having_key(self.ratings, pairs, "user_id")),
-            users=having_key(self.users, pairs, "user_id"),
-            businesses=having_key(self.businesses, pairs, "business_id"),
-            links=having_key(self.links, pairs, "business_id"),
-        )
+        """The part of a loaded model that a batch needs, read from the batch's buckets only."""
+        parts = {name: having_key(self.saved[name].read(near=pairs), pairs, key) for name, key in _TABLES.items()}
+        return replace(self, **parts | {"ratings": materialize(parts["ratings"])})
 
     def neighbours(self, pairs: DataFrame) -> DataFrame:
         """For each distinct pair, the businesses its user rated that are linked to its business.

@@ -18,18 +18,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starcast.operators.joins import having_key
 from starcast.operators.ordering import latest_per_key, overlay
+from starcast.sources.buckets import BucketedTable
 from starcast.sources.filesystem import folder_size, folders_containing, read_text, write_text
 
 MARKER = "_COMMITTED"
-INITIAL_LOAD = "initial"
 MAX_DELTAS = 16
 REWRITE_SHARE = 0.25
 
 
 def fingerprint(rows: DataFrame) -> str:
     """A label that is the same for the same rows, in any order."""
-    n_rows, hash_sum = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
+    values = [F.map_entries(name) if kind.startswith("map") else name for name, kind in rows.dtypes]
+    n_rows, hash_sum = rows.agg(F.count("*"), F.sum(F.xxhash64(*values).cast("decimal(38,0)"))).first()
     return f"{n_rows}-{int(hash_sum or 0) % 2**64:016x}"
 
 
@@ -96,18 +98,24 @@ class CommitLog:
             for name, rows in tables.items():
                 commit.write(name, rows)
 
-    def read_all(self, name: str, after: int = 0) -> DataFrame:
-        """The table ``name`` of all commits together, or of those numbered above ``after``."""
-        paths = [f"{commit.path}/{name}" for commit in self.commits if commit.number > after]
+    def read_all(self, name: str) -> DataFrame:
+        """The table ``name`` of all commits together."""
+        paths = [f"{commit.path}/{name}" for commit in self.commits]
         return self.spark.read.schema(self.latest.schema(name)).parquet(*paths)
 
+    def read_numbered(self, name: str) -> DataFrame:
+        """Like ``read_all``, with each row's ``commit_no``."""
+        folder = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-3))
+        return self.read_all(name).withColumn("commit_no", F.substring_index(folder, "-", 1).cast("int"))
+
 
 class KeyedTable:
-    """A stored table with one row per key.
+    """A stored table with one row per key, in buckets by its first key column.
 
-    An upsert writes only the changed rows, as a *delta*, and reading lays the deltas over the last *full* copy.
-    Beyond ``max_deltas`` they are *merged* into one. A new full copy is written only once they have grown to a
-    good share of the last, so that small batches never cause a large table to be rewritten.
+    The table starts, and may start over, with a *load*. An upsert writes only the changed rows, as a *delta*, and
+    reading lays the deltas over the last complete copy. Beyond ``max_deltas`` they are *merged* into one. A new
+    *full* copy is written only once they have grown to a good share of the last, so that small batches never cause
+    a large table to be rewritten.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_deltas: int = MAX_DELTAS):
@@ -120,45 +128,69 @@ class KeyedTable:
         return bool(self.log.commits)
 
     def has(self, label: str) -> bool:
-        """Whether the upsert with this label has been applied."""
-        return any(self.log.has(f"{kind}.{label}") for kind in ("full", "merged", "delta"))
+        """Whether the last load, or an upsert since, has this label."""
+        for commit in reversed(self.log.commits):
+            kind, own_label = commit.label.split(".", 1)
+            if own_label == label or kind == "load":
+                return own_label == label
+        return False
 
     def read(self) -> DataFrame:
         """The table as it is now. Later upserts do not change what the result holds."""
-        full, *deltas = self._live_commits()
-        return overlay(full.read("rows"), self._changes(deltas), self.keys) if deltas else full.read("rows")
+        return self._current(near=None)
 
-    def upsert(self, rows: DataFrame, label: str) -> None:
-        """Insert or replace ``rows``, which have one row per key. A label that was applied before is skipped."""
+    def rows_of(self, batch: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+        """The rows that agree with one of ``batch`` in the key, or in its leading ``keys``. Reads only their buckets."""
+        return having_key(self._current(batch), batch, keys or self.keys)
+
+    def load(self, rows: DataFrame, label: str) -> None:
+        """Start over from ``rows``, unless the table started from this label already."""
         if not self.has(label):
-            kind, content = self._next_commit(rows)
-            self.log.append(f"{kind}.{label}", rows=content)
+            self._write("load", label, rows)
 
-    def _next_commit(self, rows: DataFrame) -> tuple[str, DataFrame]:
+    def upsert(self, rows: DataFrame, label: str) -> None:
+        """Insert or replace ``rows``, which have one row per key. A label that was applied before is skipped."""
+        if self.has(label):
+            return
         if not self.exists:
-            return "full", rows
-        full, *deltas = self._live_commits()
+            self._write("full", label, rows)
+            return
+        complete, *deltas = self._live_commits()
         if len(deltas) < self.max_deltas:
-            return "delta", rows
-        if sum(delta.n_bytes() for delta in deltas) < REWRITE_SHARE * full.n_bytes():
-            return "merged", overlay(self._changes(deltas), rows, self.keys)
-        return "full", overlay(self.read(), rows, self.keys)
+            self._write("delta", label, rows)
+        elif sum(delta.n_bytes() for delta in deltas) < REWRITE_SHARE * complete.n_bytes():
+            self._write("merged", label, overlay(self._changes(deltas, None), rows, self.keys))
+        else:
+            self._write("full", label, overlay(self.read(), rows, self.keys))
+
+    def _write(self, kind: str, label: str, rows: DataFrame) -> None:
+        with self.log.commit(f"{kind}.{label}") as commit:
+            BucketedTable.write(rows, f"{commit.path}/rows", self.keys[0])
 
     def _live_commits(self) -> list[Commit]:
-        """The last full copy, and the deltas since that have not been merged."""
+        """The last complete copy, and the deltas since that have not been merged."""
         if not self.exists:
             raise FileNotFoundError(f"There is no table at {self.log.path}.")
         live = []
         for commit in self.log.commits:
-            if commit.label.startswith("full."):
+            if commit.label.startswith(("load.", "full.")):
                 live = []
             elif commit.label.startswith("merged."):
                 live = live[:1]
             live.append(commit)
         return live
 
-    def _changes(self, deltas: Sequence[Commit]) -> DataFrame:
+    def _current(self, near: DataFrame | None) -> DataFrame:
+        complete, *deltas = self._live_commits()
+        rows = _rows(complete, near)
+        return overlay(rows, self._changes(deltas, near), self.keys) if deltas else rows
+
+    def _changes(self, deltas: Sequence[Commit], near: DataFrame | None) -> DataFrame:
         if len(deltas) == 1:
-            return deltas[0].read("rows")
-        numbered = (delta.read("rows").withColumn("_commit", F.lit(delta.number)) for delta in deltas)
+            return _rows(deltas[0], near)
+        numbered = (_rows(delta, near).withColumn("_commit", F.lit(delta.number)) for delta in deltas)
         return latest_per_key(reduce(DataFrame.unionByName, numbered), self.keys, order="_commit").drop("_commit")
+
+
+def _rows(commit: Commit, near: DataFrame | None) -> DataFrame:
+    return BucketedTable.open(commit.spark, f"{commit.path}/rows").read(near)

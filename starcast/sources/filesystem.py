@@ -15,6 +15,20 @@ def folders_containing(spark: SparkSession, parent: str, file_name: str) -> list
     return [match.getPath().getParent().getName() for match in storage.globStatus(pattern) or []]
 
 
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The last part of every path that matches a glob pattern, in order."""
+    storage, location = resolve(spark, pattern)
+    return sorted(match.getPath().getName() for match in storage.globStatus(location) or [])
+
+
+def move_into(spark: SparkSession, path: str, folder: str) -> None:
+    """Move a file or folder into ``folder`` on the same storage, under the same name."""
+    (storage, source), (_, parent) = resolve(spark, path), resolve(spark, folder)
+    storage.mkdirs(parent)
+    if not storage.rename(source, resolve(spark, f"{folder}/{source.getName()}")[1]):
+        raise OSError(f"Could not move {path} into {folder}.")
+
+
 def folder_size(spark: SparkSession, path: str) -> int:
     """The bytes of all files under a folder."""
     storage, location = resolve(spark, path)

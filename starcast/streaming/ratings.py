@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from starcast.functions.scoring import confidence
 from starcast.jobs.rating_store import RatingStore
-from starcast.operators.joins import having_key
 from starcast.sources.commits import CommitLog, KeyedTable
 from starcast.sources.csv_lines import accepted, check_rating_lines, rejected
 from starcast.sources.schemas import PAIR
@@ -25,7 +24,7 @@ def upsert_ratings(lines: DataFrame, path: str) -> StreamJob:
             quarantine.append(label, lines=rejected(checked))
         rows = accepted(checked).select(*PAIR, "stars", "line_no", F.lit(1).alias("n_lines"))
         if table.exists:
-            rows = rows.unionByName(having_key(table.read(), rows, PAIR))
+            rows = rows.unionByName(table.rows_of(rows))
         merged = rows.groupBy(*PAIR).agg(
             F.max_by("stars", "line_no").alias("stars"),
             F.max("line_no").alias("line_no"),
@@ -55,6 +54,6 @@ def track_business_stats(ratings: DataFrame, path: str) -> StreamJob:
 
 
 def track_similarities(ratings: DataFrame, path: str) -> StreamJob:
-    """Keep the similarity table current. Each batch recomputes and writes only the rows it affects."""
+    """Keep the similarity table current. Each batch patches and writes only the rows it touches."""
     store = RatingStore(ratings.sparkSession, path)
-    return StreamJob(ratings, path, store.merge_log, store.similarities.read)
+    return StreamJob(ratings, path, store.merge_log, store.similarities)

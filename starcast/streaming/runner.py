@@ -5,10 +5,9 @@ batch under its label, and stores skip a label they have seen, so every row take
 checkpoint lies beside the stores, since batch labels mean nothing without it.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -65,13 +64,5 @@ class StreamJob:
 
 
 def first_arrivals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key's first row, however much later a copy comes. The state therefore never expires.
-
-    Spark's stateful operator would shuffle all copies of a row to one task, so they are thinned out first.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(list(keys))
+    """Each key's first row, however much later a copy comes. The state therefore never expires."""
+    return rows.dropDuplicates(list(keys))
