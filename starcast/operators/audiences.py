@@ -1,15 +1,15 @@
 """Businesses rated by largely the same users, found by prefix filtering (Bayardo et al., 2007).
 
 Order each audience from its least to its most active user. Two audiences that are similar enough must share a
-user near the front of both, so only the fronts are paired up. That leaves out the most active users, who
-cause nearly all co-rated pairs. No qualifying pair is missed, and all values are exact.
+user near the front of both, so only the fronts are paired up, and only within a band of sizes. The smaller audience
+needs the shorter front (Xiao et al., 2008). That leaves out the most active users, who cause nearly all co-rated
+pairs. No qualifying pair is missed, and all values are exact.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.operators.joins import lookup, tiled_join
-from starcast.operators.similarity import BUSINESS_PAIR
 from starcast.sources.schemas import PAIR
 from starcast.sources.scratch import materialize
 
@@ -17,62 +17,75 @@ _SLACK = 1e-9
 
 
 def _split_audiences(log: DataFrame, threshold: float) -> DataFrame:
-    """Each link with its audience's ``size``, the ``cutoff`` history that ends its front, and ``n_back`` beyond it."""
+    """Each link with its audience's ``size``, and the front that the audience has as the ``small`` and as the ``large``
+    one of a pair: the ``cutoff`` history that ends it, and the ``n_back`` users beyond it.
+    """
     links = materialize(log.select(*PAIR).distinct())
     links = lookup(links, links.groupBy("user_id").agg(F.count("*").alias("history")), "user_id")
 
+    def front(least_overlap: float) -> Column:
+        is_enough = F.col("n_back") < least_overlap * F.col("size") * (1 - _SLACK)
+        return F.min(F.when(is_enough, F.struct(F.col("history").alias("cutoff"), "n_back")))
+
     # Windows run over distinct history lengths, of which n links have fewer than sqrt(2n).
     levels = links.groupBy("business_id", "history").agg(F.count("*").alias("n"))
     audience = Window.partitionBy("business_id")
     size = F.sum("n").over(audience)
     cuts = (
         levels.withColumns({"size": size, "n_back": size - F.sum("n").over(audience.orderBy("history"))})
-        .where(F.col("n_back") < threshold * F.col("size") * (1 - _SLACK))
         .groupBy("business_id", "size")
-        .agg(F.min("history").alias("cutoff"), F.max("n_back").alias("n_back"))
+        .agg(front(2 * threshold / (1 + threshold)).alias("small"), front(threshold).alias("large"))
     )
     return materialize(lookup(links, cuts, "business_id"))
 
 
+def _jaccard(n_common: Column) -> Column:
+    return n_common / (F.col("small_size") + F.col("large_size") - n_common)
+
+
+def _meetings(links: DataFrame, threshold: float) -> DataFrame:
+    """A row for each user in the fronts of two audiences whose sizes are near enough."""
+
+    def band(size: Column) -> Column:
+        return F.floor(F.log2(F.greatest(size, F.lit(1))))
+
+    def fronts(role: str, bands: Column) -> DataFrame:
+        members = links.where(F.col("history") <= F.col(f"{role}.cutoff")).withColumn("band", F.explode(bands))
+        names = [f"{role}_{name}" for name in ("id", "size", "cutoff", "n_back")]
+        return members.select(F.struct("user_id", "band"), "business_id", "size", f"{role}.*").toDF("venue", *names)
+
+    size = F.col("size")
+    reach = F.sequence(band(size * threshold * (1 - _SLACK)), band(size))
+    return tiled_join(fronts("small", F.array(band(size))), fronts("large", reach), "venue").drop("venue")
+
+
 def similar_audiences(log: DataFrame, threshold: float = 0.3) -> DataFrame:
     """All pairs of businesses whose sets of raters have a Jaccard similarity of at least ``threshold``."""
     links = _split_audiences(log, threshold)
-    in_front = F.col("history") <= F.col("cutoff")
-    front = links.where(in_front).select(*PAIR, "size", "cutoff", "n_back")
-    a, b = (front.toDF("user_id", f"business_{x}", f"size_{x}", f"cutoff_{x}", f"n_back_{x}") for x in "ab")
-
-    def jaccard(n_common: Column) -> Column:
-        return n_common / (F.col("size_a") + F.col("size_b") - n_common)
+    met = _meetings(links, threshold).where("(small_size, small_id) < (large_size, large_id)")
 
     # Common raters not met in the fronts all lie in the back of the audience whose front ends first.
-    a_ends_first = F.col("cutoff_a") <= F.col("cutoff_b")
-    smaller_size = F.least("size_a", "size_b")
-    n_unchecked = F.when(a_ends_first, F.col("n_back_a")).otherwise(F.col("n_back_b"))
+    def of_first_to_end(name: str, first: str = "small", last: str = "large") -> Column:
+        return F.expr(f"if(small_cutoff <= large_cutoff, {first}_{name}, {last}_{name})")
+
+    most_in_common = F.least(F.col("n_front") + of_first_to_end("n_back"), "small_size")
     candidates = materialize(
-        tiled_join(a, b, "user_id")
-        .where((F.col("business_a") < F.col("business_b")) & (jaccard(smaller_size) >= threshold))
-        .withColumns({"a_ends_first": a_ends_first, "n_unchecked": n_unchecked})
-        .groupBy(*BUSINESS_PAIR, "size_a", "size_b", "a_ends_first", "n_unchecked")
+        met.where(_jaccard(F.col("small_size")) >= threshold)
+        .groupBy(*met.columns)
         .agg(F.count("*").alias("n_front"))
-        .where(jaccard(F.least(F.col("n_front") + F.col("n_unchecked"), smaller_size)) >= threshold)
+        .where(_jaccard(most_in_common) >= threshold)
+        .withColumns({"walked_id": of_first_to_end("id"), "business_id": of_first_to_end("id", "large", "small")})
     )
 
-    checks = candidates.where(F.col("n_unchecked") > 0).select(
-        F.when(F.col("a_ends_first"), F.col("business_a")).otherwise(F.col("business_b")).alias("walked_id"),
-        F.when(F.col("a_ends_first"), F.col("business_b")).otherwise(F.col("business_a")).alias("business_id"),
-    )
-    back = links.where(~in_front).select("user_id", F.col("business_id").alias("walked_id"))
-    found = (
-        lookup(tiled_join(checks, back, "walked_id"), links.select(*PAIR), PAIR, "left_semi")
-        .groupBy(
-            F.least("walked_id", "business_id").alias("business_a"),
-            F.greatest("walked_id", "business_id").alias("business_b"),
-        )
-        .agg(F.count("*").alias("n_back"))
-    )
+    ends = ["walked_id", "business_id"]
+    checks = candidates.where(of_first_to_end("n_back") > 0).select(*ends, of_first_to_end("cutoff").alias("cutoff"))
+    back = links.where("history > small.cutoff").selectExpr("user_id", "history", "business_id AS walked_id")
+    unmet = tiled_join(checks, back, "walked_id").where("history > cutoff")
+    found = lookup(unmet, links.select(*PAIR), PAIR, "left_semi").groupBy(*ends).agg(F.count("*").alias("n_back"))
     n_common = F.col("n_front") + F.coalesce("n_back", F.lit(0))
     return (
-        candidates.join(found, list(BUSINESS_PAIR), "left")
-        .select(*BUSINESS_PAIR, n_common.alias("n_common"), jaccard(n_common).alias("jaccard"))
+        candidates.join(found, ends, "left")
+        .select(F.least(*ends), F.greatest(*ends), n_common, _jaccard(n_common))
+        .toDF("business_a", "business_b", "n_common", "jaccard")
         .where(F.col("jaccard") >= threshold)
     )

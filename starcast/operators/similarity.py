@@ -1,11 +1,14 @@
-"""Pearson similarity between businesses over their common raters.
+"""Pearson similarity between businesses over their common raters, from six sums per pair of businesses.
 
 Ratings meet by user, so a business that everybody rated is no hot key: its pairs are summed before the
-shuffle. The danger is a user who rated nearly everything, whose pairs are quadratic in number and almost all
-worthless, since a correlation needs two raters. So each business sets aside one rating, its *anchor*: that of
-its most active rater, if that user's history is long. Of any two common raters of two businesses, the less
-active is the anchor of neither, so every pair that matters is still found. The anchor's share is then added to
-the pairs found, by lookup. The result is exact, and the most active user is never paired up at all.
+shuffle. The danger is a user who rated nearly everything, whose pairs are quadratic in number.
+
+For the whole table, almost all of those pairs are worthless, since a correlation needs two raters. So each business
+sets aside one rating, its *anchor*: that of its most active rater, if that user's history is long. Of any two common
+raters of two businesses, the less active is the anchor of neither, so every pair that matters is still found. The
+anchor's share is then added by lookup. The result is exact, and the most active user is never paired up at all.
+
+Where only some pairs are needed, no long history is paired up. Each needed pair looks for such raters itself.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 from starcast.functions.once import computed_once
 from starcast.functions.scoring import pearson, significance_weight
 from starcast.operators.joins import JoinSize, fan_out, having_key, lookup, tiled_join
-from starcast.operators.ordering import overlay, top_per_group
+from starcast.operators.ordering import top_per_group
 from starcast.operators.ratings import RatingMatrix
 from starcast.sources.schemas import PAIR
 from starcast.sources.scratch import materialize
@@ -22,46 +25,93 @@ from starcast.sources.scratch import materialize
 BUSINESS_PAIR = ("business_a", "business_b")
 MIN_COMMON_RATERS = 2
 
-# More pairs than this share of the matrix reach most businesses, so narrowing the work to them does not pay.
-FEW_PAIRS_SHARE = 0.02
+_SUMS = ("n_common", "sum_x", "sum_y", "sum_xx", "sum_yy", "sum_xy")
 
-_PEARSON_SUMS = ("n_common", "sum_x", "sum_y", "sum_xx", "sum_yy", "sum_xy")
-_SUMS = (*_PEARSON_SUMS, "n_changed")
 
-# Marks that the ratings of a matrix may carry, with their value where they do not. Only a target and a partner
-# are paired up, and a pair counts the common raters with a changed rating.
-_MARKS = {"is_target": True, "is_partner": True, "changed": False}
+def correlate(sums: DataFrame) -> DataFrame:
+    """Each pair's ``n_common`` and ``similarity``."""
+    return sums.select(*BUSINESS_PAIR, "n_common", pearson(*map(F.col, _SUMS)).alias("similarity"))
 
 
-def similarities(matrix: RatingMatrix, around: DataFrame | None = None) -> DataFrame:
+def similarities(matrix: RatingMatrix, for_pairs: DataFrame | None = None) -> DataFrame:
     """The similarity of every two businesses with at least two common raters, ``business_a <= business_b``.
 
-    If ``around`` gives a few (user, business) pairs, only similarities between one of its businesses and a
-    business that one of its users rated are computed, still over all raters.
+    With ``for_pairs``, only those that scoring these (user, business) pairs looks up, still over all raters.
     """
-    sums = _co_rating_sums(matrix if around is None else _narrowed_if_few(matrix, around))
-    return _correlate(sums.where(F.col("n_common") >= MIN_COMMON_RATERS))
+    if for_pairs is None:
+        return correlate(table_sums(matrix))
+    sums = _sum_by_pair(_needed_co_ratings(matrix, _needed_pairs(matrix, for_pairs)))
+    return correlate(sums.where(F.col("n_common") >= MIN_COMMON_RATERS))
+
 
+def needed_similarities(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
+    """The similarity of each pair's business to each business its user rated, however few raters they share."""
+    needed = _needed_pairs(matrix, pairs)
+    return correlate(_sum_by_pair(_needed_co_ratings(matrix, needed).unionByName(needed, allowMissingColumns=True)))
 
-def touched_similarities(stored: DataFrame, changes: DataFrame, long_history: int | None = None) -> DataFrame:
-    """The rows of the similarity table that ``changes`` to the ``stored`` ratings take part in, as they become.
 
-    They are computed afresh rather than patched. Patching would need stored sums for every pair with a single
-    common rater, which outnumber the table's rows many times over.
+def table_sums(matrix: RatingMatrix) -> DataFrame:
+    """The sums of every two businesses with at least two common raters."""
+    ratings, totals = matrix.current.select(*PAIR, "stars"), matrix.totals
+    if totals.max_history <= matrix.history_limit:
+        sums = _sum_by_pair(_co_ratings(ratings, JoinSize(totals.squared_histories, totals.max_history)))
+    else:
+        active = materialize(lookup(ratings, _active_users(matrix), "user_id", "inner"))
+        most_active = F.max(F.struct("history", "user_id", "stars"))
+        anchors = materialize(active.groupBy("business_id").agg(most_active.alias("anchor")))
+        others = materialize(lookup(ratings, anchors.select("anchor.user_id", "business_id"), PAIR, "left_anti"))
+        sums = _add_anchors(_sum_by_pair(_co_ratings(others)), anchors, active)
+    return sums.where(F.col("n_common") >= MIN_COMMON_RATERS)
+
+
+def common_ratings(ratings: DataFrame, business_pairs: DataFrame) -> DataFrame:
+    """A row with the stars ``x`` and ``y`` for each common rater of each of the distinct ``business_pairs``.
+
+    A pair walks the raters of its less rated business and probes the other, so a hot business is walked only by
+    pairs with an even hotter one, and no user's ratings are paired up.
     """
-    old = stored.selectExpr(*PAIR, "stars", "false AS changed")
-    merged = overlay(old, changes.selectExpr(*PAIR, "stars", "true AS changed"), PAIR)
-    sums = _co_rating_sums(RatingMatrix.from_current(_businesses_around(merged, changes), long_history))
-    return _correlate(sums.where((F.col("n_common") >= MIN_COMMON_RATERS) & (F.col("n_changed") > 0)))
+    supports = ratings.groupBy("business_id").count()
+    sized = business_pairs.select(*BUSINESS_PAIR)
+    for side in "ab":
+        sized = lookup(sized, supports.toDF(f"business_{side}", f"n_{side}"), f"business_{side}", "inner")
+    walks = sized.selectExpr(
+        *BUSINESS_PAIR,
+        "if(n_a <= n_b, business_a, business_b) AS walked_id",
+        "if(n_a <= n_b, business_b, business_a) AS business_id",
+    )
+    raters = ratings.selectExpr("business_id AS walked_id", "user_id", "stars AS walked_stars")
+    met = lookup(tiled_join(materialize(walks), raters, "walked_id"), ratings.select(*PAIR, "stars"), PAIR, "inner")
+    return met.selectExpr(
+        *BUSINESS_PAIR,
+        "if(walked_id = business_a, walked_stars, stars) AS x",
+        "if(walked_id = business_a, stars, walked_stars) AS y",
+    )
 
 
-def needed_similarities(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
-    """The similarity of each pair's business to each business its user rated, however few raters they share."""
-    known = having_key(pairs.select(*PAIR).distinct(), matrix.current, "business_id")
-    rated = matrix.current.selectExpr("user_id", "business_id AS neighbour_id")
-    ends = "business_id", "neighbour_id"
-    needed = fan_out(known, rated, "user_id", matrix.totals.max_history).select(F.least(*ends), F.greatest(*ends))
-    return _correlate(_co_rating_sums(_narrowed_if_few(matrix, pairs), needed.toDF(*BUSINESS_PAIR).distinct()))
+def sum_changes(histories: DataFrame, changes: DataFrame) -> DataFrame:
+    """What new or altered ratings add to the sums of each pair they touch, given their users' stored ``histories``."""
+    own = histories.selectExpr(*PAIR, "stars AS before").join(changes.select(*PAIR, "stars"), list(PAIR), "full")
+    own = materialize(own.selectExpr(*PAIR, "before", "nvl(stars, before) AS after", "stars IS NOT NULL AS changed"))
+    rating = F.struct("business_id", "before", "after", "changed")
+    changed = own.where("changed").select("user_id", rating.alias("first"))
+    met = tiled_join(changed, own.select("user_id", rating.alias("second")), "user_id")
+    # Two changed ratings meet twice, and count only when in order.
+    ends = met.where("first <= second OR NOT second.changed")
+    ends = ends.selectExpr("least(first, second) AS a", "greatest(first, second) AS b")
+    old, new = (_terms(F.col(f"a.{state}"), F.col(f"b.{state}")) for state in ("before", "after"))
+    keys = F.col("a.business_id").alias("business_a"), F.col("b.business_id").alias("business_b")
+    return ends.groupBy(*keys).agg(*[F.sum(new[name] - old[name]).alias(name) for name in _SUMS])
+
+
+def patched_sums(changes: DataFrame, stored_sums: DataFrame, stored_ratings: DataFrame) -> DataFrame:
+    """The rows of ``table_sums`` that the result of ``sum_changes`` touches, as they become.
+
+    A pair that is not in the stored table had at most one common rater, who is looked up in the stored ratings.
+    """
+    unlisted = changes.join(stored_sums, list(BUSINESS_PAIR), "left_anti")
+    parts = changes.unionByName(stored_sums).unionByName(_sum_by_pair(common_ratings(stored_ratings, unlisted)))
+    sums = parts.groupBy(*BUSINESS_PAIR).agg(*[F.sum(name).alias(name) for name in _SUMS])
+    return sums.where(F.col("n_common") >= MIN_COMMON_RATERS)
 
 
 def most_recent(ratings: DataFrame, per_user: int, order: str = "line_no") -> DataFrame:
@@ -82,62 +132,49 @@ def neighbour_weights(similarity_table: DataFrame) -> DataFrame:
     )
 
 
-def _narrowed_if_few(matrix: RatingMatrix, pairs: DataFrame) -> RatingMatrix:
-    if pairs.count() >= FEW_PAIRS_SHARE * matrix.totals.n_pairs:
-        return matrix
-    return RatingMatrix(_businesses_around(matrix.current, pairs), matrix.long_history)
+def _active_users(matrix: RatingMatrix) -> DataFrame:
+    return matrix.users.select("user_id", "history").where(F.col("history") > matrix.history_limit)
+
+
+def _needed_pairs(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
+    known = having_key(pairs.select(*PAIR).distinct(), matrix.current, "business_id")
+    rated = matrix.current.selectExpr("user_id", "business_id AS neighbour_id")
+    ends = "business_id", "neighbour_id"
+    needed = fan_out(known, rated, "user_id", matrix.totals.max_history).select(F.least(*ends), F.greatest(*ends))
+    return materialize(needed.toDF(*BUSINESS_PAIR).distinct())
+
+
+def _needed_co_ratings(matrix: RatingMatrix, needed: DataFrame) -> DataFrame:
+    """Like ``common_ratings``. Short histories are cheaper to pair up and filter, at a bounded cost per rating."""
+    involved = needed.select(F.explode(F.array(*BUSINESS_PAIR)).alias("business_id"))
+    ratings, totals = matrix.current.select(*PAIR, "stars"), matrix.totals
+    longest = min(totals.max_history, matrix.history_limit)
+    size = JoinSize(min(totals.squared_histories, totals.n_pairs * longest), longest)
 
+    def paired(short: DataFrame) -> DataFrame:
+        return lookup(_co_ratings(having_key(short, involved, "business_id"), size), needed, BUSINESS_PAIR, "left_semi")
 
-def _co_rating_sums(matrix: RatingMatrix, needed: DataFrame | None = None) -> DataFrame:
-    """Sums over common raters: for the ``needed`` pairs, or else at least for those with two common raters."""
-    marks = [name if name in matrix.current.columns else F.lit(value).alias(name) for name, value in _MARKS.items()]
-    ratings = matrix.current.select(*PAIR, "stars", *marks)
-    totals = matrix.totals
     if totals.max_history <= matrix.history_limit:
-        return _sum_by_pair(ratings, needed, JoinSize(totals.squared_histories, totals.max_history))
-
-    active_users = matrix.users.select("user_id", "history").where(F.col("history") > matrix.history_limit)
-    active = materialize(lookup(ratings, active_users, "user_id", "inner"))
-    most_active = F.max(F.struct("history", "user_id", "stars", "changed"))
-    anchors = materialize(active.groupBy("business_id").agg(most_active.alias("anchor")))
-    others = materialize(lookup(ratings, anchors.select("anchor.user_id", "business_id"), PAIR, "left_anti"))
-    return _add_anchors(_sum_by_pair(others, needed), anchors, active)
-
-
-def _businesses_around(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
-    """All ratings of the pairs' businesses (targets) and of the businesses their users rated (partners)."""
-    targets = pairs.selectExpr("business_id", "true AS target")
-    partners = having_key(ratings, pairs, "user_id").selectExpr("business_id", "false")
-    roles = (
-        targets.union(partners)
-        .groupBy("business_id")
-        .agg(F.bool_or("target").alias("is_target"), F.bool_or(~F.col("target")).alias("is_partner"))
-    )
-    return materialize(lookup(ratings, roles, "business_id", "inner"))
-
-
-def _terms(x: Column, y: Column, changed: Column) -> dict[str, Column]:
-    """What one common rater adds to each of a pair's sums."""
-    return dict(zip(_SUMS, (F.lit(1), x, y, x * x, y * y, x * y, changed.cast("int")), strict=True))
-
-
-def _sum_by_pair(ratings: DataFrame, needed: DataFrame | None, size: JoinSize | None = None) -> DataFrame:
-    """Two businesses that are both target and partner meet twice per rater, and count only when in order."""
-    co_ratings = (
-        tiled_join(ratings.where("is_target"), ratings.where("is_partner"), "user_id", size=size)
-        .selectExpr("*", "left.business_id <= right.business_id AS in_order")
-        .where("in_order OR NOT (left.is_partner AND right.is_target)")
-        .selectExpr(
-            "if(in_order, left.business_id, right.business_id) AS business_a",
-            "if(in_order, right.business_id, left.business_id) AS business_b",
-            "if(in_order, left.stars, right.stars) AS x",
-            "if(in_order, right.stars, left.stars) AS y",
-            "left.changed OR right.changed AS changed",
-        )
-    )
-    terms = _terms(F.col("x"), F.col("y"), F.col("changed"))
-    sums = co_ratings.groupBy(*BUSINESS_PAIR).agg(*[F.sum(term).alias(name) for name, term in terms.items()])
-    return sums if needed is None else needed.join(sums, list(BUSINESS_PAIR), "left").fillna(0, list(_SUMS))
+        return paired(ratings)
+    marked = materialize(lookup(ratings, _active_users(matrix), "user_id"))
+    of_active = common_ratings(marked.where("history IS NOT NULL"), needed)
+    return paired(marked.where("history IS NULL").drop("history")).unionByName(of_active)
+
+
+def _co_ratings(ratings: DataFrame, size: JoinSize | None = None) -> DataFrame:
+    a, b = (ratings.selectExpr("user_id", f"business_id AS business_{end}", f"stars AS {x}") for end, x in ("ax", "by"))
+    return tiled_join(a, b, "user_id", size=size).where("business_a <= business_b").select(*BUSINESS_PAIR, "x", "y")
+
+
+def _terms(x: Column, y: Column) -> dict[str, Column]:
+    """What a rater adds to each of a pair's sums: nothing unless both stars are there."""
+    terms = zip(_SUMS, (1, x, y, x * x, y * y, x * y), strict=True)
+    return {name: F.when(x.isNotNull() & y.isNotNull(), term).otherwise(0) for name, term in terms}
+
+
+def _sum_by_pair(co_ratings: DataFrame) -> DataFrame:
+    terms = _terms(F.col("x"), F.col("y"))
+    return co_ratings.groupBy(*BUSINESS_PAIR).agg(*[F.sum(term).alias(name) for name, term in terms.items()])
 
 
 def _add_anchors(sums: DataFrame, anchors: DataFrame, active: DataFrame) -> DataFrame:
@@ -155,14 +192,8 @@ def _add_anchors(sums: DataFrame, anchors: DataFrame, active: DataFrame) -> Data
         F.when(from_a, F.col("anchor_a")).when(~from_a, F.col("anchor_b")).alias("anchor"),
         F.when(from_a, F.col("business_b")).otherwise(F.col("business_a")).alias("business_id"),
     )
-    found = lookup(probes.select("*", "anchor.user_id"), active.select(*PAIR, "stars", "changed"), PAIR)
+    found = lookup(probes.select("*", "anchor.user_id"), active.select(*PAIR, "stars"), PAIR)
 
     anchored, other = F.col("anchor.stars"), F.col("stars")
-    x, y = F.when(from_a, anchored).otherwise(other), F.when(from_a, other).otherwise(anchored)
-    terms = _terms(x, y, F.col("anchor.changed") | F.col("changed"))
-    totals = {name: F.col(name) + F.when(other.isNotNull(), term).otherwise(0) for name, term in terms.items()}
-    return found.select(*BUSINESS_PAIR, computed_once(totals))
-
-
-def _correlate(sums: DataFrame) -> DataFrame:
-    return sums.select(*BUSINESS_PAIR, "n_common", pearson(*map(F.col, _PEARSON_SUMS)).alias("similarity"))
+    terms = _terms(F.when(from_a, anchored).otherwise(other), F.when(from_a, other).otherwise(anchored))
+    return found.select(*BUSINESS_PAIR, computed_once({name: F.col(name) + term for name, term in terms.items()}))

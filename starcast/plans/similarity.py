@@ -16,7 +16,7 @@ def business_similarity(spark: SparkSession, data_dir: str, store: str | None =
     """Store and return the Pearson similarity of every two businesses with at least two common raters."""
     rating_store = RatingStore(spark, store or scratch_path(spark, "store"))
     rating_store.load(Tables(spark, data_dir).read("ratings"))
-    return rating_store.similarities.read()
+    return rating_store.similarities()
 
 
 def candidate_similarity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@ from collections import Counter
 
 import pytest
 
-from starcast.operators import graphs, similarity
+from starcast.jobs.rating_store import RatingStore
+from starcast.operators import audiences, graphs, similarity
 from starcast.operators.ratings import RatingMatrix
 from starcast.plans.ratings import dense_rating_core, rating_matrix
 from tests.brute_force import Ratings, random_log
@@ -13,6 +14,13 @@ def matrix_of(spark, log, long_history=None):
     return RatingMatrix.from_log(numbered(spark, "ratings", log), long_history)
 
 
+def watch_joins(monkeypatch, module):
+    """A list that gets the result of every join in ``module`` that can emit more rows than it reads."""
+    joined, join = [], module.tiled_join
+    monkeypatch.setattr(module, "tiled_join", lambda *args, **kw: joined.append(join(*args, **kw)) or joined[-1])
+    return joined
+
+
 def test_similarities_by_hand(spark):
     stars = {"rising": [1, 2, 3], "shifted": [3, 4, 5], "falling": [5, 3, 1], "flat": [3.3] * 3, "once": [4]}
     log = [(f"u{n}", business, value) for business, values in stars.items() for n, value in enumerate(values)]
@@ -30,8 +38,7 @@ def test_similarities_do_not_depend_on_whose_history_counts_as_long(spark, long_
 
 
 def test_the_most_active_user_is_never_paired_up(spark, monkeypatch):
-    paired, join = [], similarity.tiled_join
-    monkeypatch.setattr(similarity, "tiled_join", lambda *args, **kw: paired.append(join(*args, **kw)) or paired[-1])
+    paired = watch_joins(monkeypatch, similarity)
     log = [("omnivore", f"b{n}", 1 + n % 5) for n in range(500)] + [("other", "b0", 2), ("other", "b1", 5)]
     found = similarity.similarities(matrix_of(spark, log))
     assert_same_rows(found, [("b0", "b0", 2, 1.0), ("b0", "b1", 2, 1.0), ("b1", "b1", 2, 1.0)])
@@ -48,14 +55,41 @@ def test_needed_similarities_include_those_without_common_raters(spark, n_pairs)
     assert_same_rows(found, [(a, b, *ratings.similarity(a, b)) for a, b in needed])
 
 
-def test_touched_similarities_are_those_a_change_takes_part_in(spark):
-    stored = Ratings(random_log(4, n_businesses=40)).current
-    changes = {next(iter(stored)): 1.5, ("u3", "b0"): 4.5, ("newcomer", "b1"): 2.0, ("newcomer", "b2"): 5.0}
-    old, new, merged = ([(*pair, stars) for pair, stars in x.items()] for x in (stored, changes, stored | changes))
-    after = Ratings(merged)
-    touched = {(min(b, o), max(b, o)) for user, b in changes for o in after.history(user)}
-    found = similarity.touched_similarities(numbered(spark, "ratings", old), numbered(spark, "ratings", new), 3)
-    assert_same_rows(found, [row for row in after.similarity_table() if row[:2] in touched])
+def test_two_users_who_rated_everything_cost_only_the_needed_pairs(spark, monkeypatch):
+    joined = watch_joins(monkeypatch, similarity)
+    heavy = [(user, f"b{n}", 1 + n * step % 5) for user, step in (("ann", 1), ("bob", 2)) for n in range(1000)]
+    light = [(f"u{n}", f"b{n}", 3) for n in range(200)]
+    pairs = numbered(spark, "test_pairs", [(f"u{n}", f"b{n + 1}", None) for n in range(200)])
+    assert similarity.similarities(matrix_of(spark, heavy + light), pairs).where("n_common = 2").count() == 200
+    assert sum(rows.count() for rows in joined) == len(light) + 2 * 200
+
+
+def test_a_delivery_patches_the_rows_it_touches_and_equals_a_rebuild(spark, tmp_path):
+    log = random_log(4, n_businesses=40)
+    changes = [(*log[0][:2], 1.5), ("u3", "b0", 4.5), ("u3", "b1", 3.3), ("newcomer", "b1", 2), ("newcomer", "b2", 5)]
+    store, after = RatingStore(spark, str(tmp_path)), Ratings(log + changes)
+    store.load(numbered(spark, "ratings", log))
+    merged = store.merge_delivery(numbered(spark, "rating_lines", [("a", ",".join(map(str, row))) for row in changes]))
+    touched = {(min(b, o), max(b, o)) for user, b, _ in changes for o in after.history(user)}
+    assert_same_rows(merged.similarities, [(*row, row[:2] in touched) for row in after.similarity_table()])
+
+
+def test_one_new_rating_meets_only_the_history_of_its_user(spark, tmp_path, monkeypatch):
+    log = [(f"u{n}", business, 1 + n % 5) for n in range(300) for business in ("hot", f"b{n % 3}")] + [("v", "rare", 2)]
+    store = RatingStore(spark, str(tmp_path))
+    store.load(numbered(spark, "ratings", [*log, ("v", "b0", 4)]))
+    joined = watch_joins(monkeypatch, similarity)
+    store.merge_delivery(numbered(spark, "rating_lines", [("a", "v,hot,5")]))
+    # Three pairs are touched, and only the one that is not in the table looks for its earlier raters.
+    assert [rows.count() for rows in joined] == [3, 1]
+
+
+@pytest.mark.parametrize("n_businesses", [200, 400])
+def test_one_user_who_rated_everything_adds_no_candidate_audiences(spark, monkeypatch, n_businesses):
+    joined = watch_joins(monkeypatch, audiences)
+    log = [(user, f"b{n}", 3) for n in range(n_businesses) for user in ("omnivore", f"u{n}", f"v{n}")]
+    assert audiences.similar_audiences(numbered(spark, "ratings", log)).isEmpty()
+    assert sum(rows.count() for rows in joined) == 2 * n_businesses
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
