@@ -1,22 +1,22 @@
 """Scoring delivered pair files by collaborative filtering, with one output per file.
 
-Files are finished a batch at a time. Each batch is a commit with the CSV outputs under
-``predictions/file_name=<name>``, the scored rows in ``scores`` and the names in ``files``. After a stop, the
-next run keeps those and scores only the other files.
+Files are finished a batch at a time. Each batch is a commit under ``scored``, with the CSV outputs under
+``predictions/file_id=<id>``, the scored rows in ``scores``, and each id's ``file_name`` in ``files``. After a stop,
+the next run keeps those and scores only the other files. A known name with new content is another file.
 """
 
-from urllib.parse import quote
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.joins import lookup
+from starcast.jobs.ingest import quarantine_once
+from starcast.operators.joins import salted_lookup
 from starcast.operators.neighbourhood import NeighbourhoodModel
 from starcast.operators.ratings import RatingMatrix
-from starcast.sources.commits import CommitLog, fingerprint
+from starcast.sources.commits import CommitLog
 from starcast.sources.csv_lines import check_pair_lines, check_rating_lines, parse_pairs, parse_ratings, rejected
+from starcast.sources.deliveries import identify_files, new_files
 from starcast.sources.schemas import PAIR
-from starcast.sources.scratch import materialize
+from starcast.sources.scratch import materialize, scratch_scope
 from starcast.sources.sinks import write_predictions
 
 FILES_PER_COMMIT = 200
@@ -29,35 +29,33 @@ def score_delivery(
     output: str,
     files_per_commit: int = FILES_PER_COMMIT,
 ) -> DataFrame:
-    """Train on ``log`` followed by the delivered ratings, and return the rows of all finished outputs."""
-    _quarantine(rating_lines, pair_lines, CommitLog(log.sparkSession, f"{output}/quarantine"))
-    finished = CommitLog(log.sparkSession, f"{output}/scored")
-    if finished.commits:
-        pair_lines = lookup(pair_lines, finished.read_all("files"), "file_name", "left_anti")
-        if pair_lines.isEmpty():
-            return finished.read_all("scores")
-
-    pairs = materialize(parse_pairs(pair_lines).select("line_no", "file_name", *PAIR))
-    model = NeighbourhoodModel.fit(RatingMatrix.from_logs(log, parse_ratings(rating_lines)), pairs)
-    scores = materialize(model.predict(pairs).sortWithinPartitions("file_name"))
-
-    counts = scores.groupBy("file_name").agg(F.count("*").alias("n_pairs"))
-    files = materialize(pair_lines.select("file_name").distinct().join(counts, "file_name", "left").fillna(0))
-    pending = files
-    while batch := pending.orderBy("file_name").take(files_per_commit):
-        in_batch = F.col("file_name").between(batch[0].file_name, batch[-1].file_name)
+    """Train on ``log`` followed by the delivered ratings, and return the written rows of the given pair files."""
+    spark = log.sparkSession
+    bad_lines = rejected(check_rating_lines(rating_lines)).unionByName(rejected(check_pair_lines(pair_lines)))
+    quarantine_once(bad_lines, f"{output}/quarantine")
+
+    finished, given = CommitLog(spark, f"{output}/scored"), materialize(identify_files(pair_lines))
+    with scratch_scope(spark):
+        files = new_files(given, finished)
+        if not (finished.commits and files.isEmpty()):
+            pairs = salted_lookup(parse_pairs(pair_lines), files, "file_name", ["line_no"], "inner")
+            pairs = materialize(pairs.select("file_id", "line_no", "file_name", *PAIR))
+            model = NeighbourhoodModel.fit(RatingMatrix.from_logs(log, parse_ratings(rating_lines)), pairs)
+            _finish(files, materialize(model.predict(pairs).sortWithinPartitions("file_id")), finished, files_per_commit)
+    return salted_lookup(finished.read_all("scores"), given, "file_id", ["line_no"], "left_semi").drop("file_id")
+
+
+def _finish(files: DataFrame, scores: DataFrame, finished: CommitLog, files_per_commit: int) -> None:
+    counts = scores.groupBy("file_id").agg(F.count("*").alias("n_pairs"))
+    pending = files = materialize(files.join(counts, "file_id", "left").fillna(0))
+    while batch := pending.orderBy("file_id").take(files_per_commit):
+        in_batch = F.col("file_id").between(batch[0].file_id, batch[-1].file_id)
         with finished.commit("files") as commit:
-            write_predictions(scores.where(in_batch), f"{commit.path}/predictions", "file_name")
-            for name in (file.file_name for file in batch if not file.n_pairs):
-                write_predictions(scores.limit(0), f"{commit.path}/predictions/file_name={quote(name, safe=' ')}")
+            write_predictions(scores.where(in_batch), f"{commit.path}/predictions", "file_id")
+            for file_id in (file.file_id for file in batch if not file.n_pairs):
+                write_predictions(scores.limit(0), f"{commit.path}/predictions/file_id={file_id}")
             commit.write("scores", scores.where(in_batch))
             commit.write("files", files.where(in_batch))
-        pending = files.where(F.col("file_name") > batch[-1].file_name)
-    return finished.read_all("scores") if finished.commits else scores
-
-
-def _quarantine(rating_lines: DataFrame, pair_lines: DataFrame, quarantine: CommitLog) -> None:
-    lines = rejected(check_rating_lines(rating_lines)).unionByName(rejected(check_pair_lines(pair_lines)))
-    label = fingerprint(lines)
-    if not quarantine.has(label):
-        quarantine.append(label, lines=lines)
+        pending = files.where(F.col("file_id") > batch[-1].file_id)
+    if not finished.commits:
+        finished.append("files", scores=scores, files=files)

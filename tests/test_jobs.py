@@ -6,7 +6,9 @@ from starcast.jobs import ingest
 from starcast.jobs.feature_tables import FeatureTables
 from starcast.jobs.rating_store import RatingStore
 from starcast.jobs.score_delivery import score_delivery
-from starcast.sources.commits import Commit, CommitLog
+from starcast.sources import commits
+from starcast.sources.commits import CommitLog
+from starcast.sources.lines import read_lines
 from tests.brute_force import Ratings, random_log
 from tests.support import assert_same_rows, numbered, table
 
@@ -16,16 +18,16 @@ def raw(spark, *lines):
 
 
 def stop_when(monkeypatch, condition):
-    """Make the job stop just after it has written a table to a commit that meets the ``condition``."""
-    write = Commit.write
+    """Make the job stop just before it would finish a commit whose folder meets the ``condition``."""
+    write_text = commits.write_text
 
-    def write_and_stop(commit, name, rows):
-        write(commit, name, rows)
-        if condition(commit):
+    def write_or_stop(spark, path, text):
+        if path.endswith(commits.MARKER) and condition(path):
             monkeypatch.undo()
             raise InterruptedError
+        write_text(spark, path, text)
 
-    monkeypatch.setattr(Commit, "write", write_and_stop)
+    monkeypatch.setattr(commits, "write_text", write_or_stop)
     return pytest.raises(InterruptedError)
 
 
@@ -46,6 +48,54 @@ def test_a_failed_review_file_stores_nothing_and_can_be_sent_again(spark, tmp_pa
         assert sorted(row.line_no for row in CommitLog(spark, str(tmp_path)).read_all("reviews").collect()) == loaded
 
 
+def deliveries(spark, folder, line_of):
+    """One name in two folders, then one path with new content, then the same again without the other file."""
+    for name, stars in (("first", 1), ("second", 2)):
+        (folder / name).mkdir(parents=True)
+        (folder / name / "delivery").write_text(line_of(stars))
+    yield read_lines(spark, f"{folder}/*/delivery")
+    (folder / "second" / "delivery").write_text(line_of(3))
+    yield read_lines(spark, f"{folder}/*/delivery")
+    yield read_lines(spark, f"{folder}/second/delivery")
+
+
+def review_line(stars):
+    return f'{{"user_id": "u", "business_id": "b", "stars": {stars}}}'
+
+
+@pytest.mark.parametrize(
+    ("job", "name", "line_of"),
+    [(ingest.ingest_ratings, "ratings", "u,b,{}".format), (ingest.ingest_reviews, "reviews", review_line)],
+)
+def test_a_file_is_known_by_its_path_and_its_content(spark, tmp_path, job, name, line_of):
+    for lines, stars in zip(deliveries(spark, tmp_path / "in", line_of), ([1, 2], [1, 2, 3], [1, 2, 3]), strict=True):
+        job(lines, str(tmp_path / "store"))
+        assert sorted(row.stars for row in CommitLog(spark, str(tmp_path / "store")).read_all(name).collect()) == stars
+
+
+def test_a_pair_file_is_known_by_its_path_and_its_content(spark, tmp_path):
+    log, no_lines = numbered(spark, "ratings", [("u", "b1", 4)]), numbered(spark, "rating_lines", [])
+    expected = ["b1", "b2"], ["b1", "b3"], ["b3"]
+    for lines, businesses in zip(deliveries(spark, tmp_path / "in", "u,b{}".format), expected, strict=True):
+        scored = score_delivery(log, no_lines, lines, str(tmp_path / "out")).collect()
+        assert sorted(row.business_id for row in scored) == businesses
+    assert len(list(tmp_path.glob("out/scored/*/predictions/file_id=*"))) == 3
+
+
+def test_the_same_lines_in_another_order_are_another_file(spark, tmp_path):
+    for lines in (["u,b,1", "u,b,2"], ["u,b,2", "u,b,1"]):
+        ingest.ingest_ratings(numbered(spark, "rating_lines", [("a.csv", line) for line in lines]), str(tmp_path))
+    stored = CommitLog(spark, str(tmp_path)).read_numbered("ratings").sort("commit_no", "line_no")
+    assert [row.stars for row in stored.collect()] == [1, 2, 2, 1]
+
+
+def test_a_store_that_was_loaded_from_other_ratings_starts_over(spark, tmp_path):
+    for seed in (1, 2, 1):
+        store = RatingStore(spark, str(tmp_path))
+        store.load(numbered(spark, "ratings", random_log(seed)))
+        assert_same_rows(store.similarities(), Ratings(random_log(seed)).similarity_table())
+
+
 def test_a_metadata_delivery_is_stored_once(spark, tmp_path):
     lines = raw(spark, '{"business_id": "b", "attributes": {"WiFi": "free"}}', "{")
     for _ in range(2):
@@ -60,7 +110,7 @@ def test_delivered_photos_count_once_through_a_stop_and_a_repeat(spark, tmp_path
 
     checkins = numbered(spark, "checkins", [("b", {"Fri-19": 7}), ("c", {"Fri-19": 1})])
     FeatureTables(spark, str(tmp_path)).load_activity(checkins, table(spark, "business_id string", [("b",)]))
-    with stop_when(monkeypatch, lambda commit: True):
+    with stop_when(monkeypatch, lambda folder: True):
         merge()
     assert_same_rows(FeatureTables(spark, str(tmp_path)).activity.read(), [("b", 7, 1), ("c", 1, 0)])
     for _ in range(2):
@@ -83,7 +133,7 @@ def test_a_merge_stopped_between_its_two_tables_is_completed_by_the_rerun(spark,
     log, delivered = random_log(8), random_log(9)[:12]
     lines = numbered(spark, "rating_lines", [("new.csv", ",".join(map(str, row))) for row in delivered])
     RatingStore(spark, str(tmp_path)).load(numbered(spark, "ratings", log))
-    with stop_when(monkeypatch, lambda commit: "/ratings/" in commit.path):
+    with stop_when(monkeypatch, lambda folder: "/ratings/" in folder):
         RatingStore(spark, str(tmp_path)).merge_delivery(lines)
 
     expected = Ratings(log + delivered)
@@ -103,7 +153,7 @@ def test_scoring_a_delivery_resumes_with_the_unfinished_files(spark, tmp_path, m
     def run():
         return score_delivery(numbered(spark, "ratings", log), rating_lines, pair_lines, str(tmp_path), 1)
 
-    with stop_when(monkeypatch, lambda commit: commit.number == 2):
+    with stop_when(monkeypatch, lambda folder: "/000002-" in folder):
         run()
     ratings = Ratings([*log, ("u1", "b1", 1.0)])
     expected = [(1, "a.csv", "u1", "b2"), (2, "b.csv", "u2", "b1")]
@@ -111,12 +161,11 @@ def test_scoring_a_delivery_resumes_with_the_unfinished_files(spark, tmp_path, m
         assert_same_rows(run(), [(*row, *ratings.score(*row[2:])) for row in expected])
 
     finished = [marker.parent for marker in tmp_path.glob("scored/*/_COMMITTED")]
-    written = sorted((part.parent.name, part.read_text()) for path in finished for part in path.glob("*/*/part-*.csv"))
-    assert [(name, text.count("\n")) for name, text in written] == [
-        ("file_name=a.csv", 2),
-        ("file_name=b.csv", 2),
-        ("file_name=c d.csv", 1),
-    ]
+    files = CommitLog(spark, str(tmp_path / "scored")).read_all("files").collect()
+    names = {f"file_id={file.file_id}": file.file_name for file in files}
+    parts = [part for path in finished for part in path.glob("*/*/part-*.csv")]
+    written = sorted((names[part.parent.name], part.read_text()) for part in parts)
+    assert [(name, text.count("\n")) for name, text in written] == [("a.csv", 2), ("b.csv", 2), ("c d.csv", 1)]
     assert all(text.startswith("user_id,business_id,prediction\n") for _, text in written)
     quarantined = CommitLog(spark, str(tmp_path / "quarantine")).read_all("lines")
     assert_same_rows(quarantined.select("raw_line", "reason"), [("u1,,1", "bad_ids"), ("user_id", "header")])
