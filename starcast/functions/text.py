@@ -7,6 +7,7 @@ PADDING = " \t\r"
 
 _WHOLE_NUMBER = r"\A-?(0|[1-9][0-9]*)\z"
 _NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+_DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _ONE_TO_FIVE = r"\A0*([1-4](\.[0-9]+)?|5(\.0+)?)\z"
 _DATE_AND_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
@@ -40,6 +41,12 @@ def to_number(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER), finite(text.try_cast("double")))
 
 
+def to_decimal(text: Column) -> Column:
+    """A finite decimal number, padded or not. A plain cast would also take ``4d`` and hexadecimal."""
+    stripped = strip(text)
+    return F.when(stripped.rlike(_DECIMAL), finite(stripped.try_cast("double")))
+
+
 def to_stars(text: Column) -> Column:
     """A plain decimal from 1 to 5, padded or not."""
     stripped = strip(text)

@@ -11,7 +11,7 @@ from starcast.functions import profile_fields as fields
 from starcast.functions.numeric import flag
 from starcast.functions.scoring import NEUTRAL_STARS
 from starcast.operators.ordering import latest_per_key
-from starcast.sources.schemas import COMPLIMENTS
+from starcast.sources.schemas import ATTIRE_KEY, COMPLIMENTS, NOISE_KEY, PARKING_KEY, PRICE_KEY, YES_NO_ATTRIBUTES
 
 AS_OF_YEAR = 2025
 N_CATEGORIES = 15
@@ -26,21 +26,10 @@ FEATURE_DEFAULTS = {
     "noise_level": 1,
 }
 
-# The business attributes that become features, and the codes of their values.
+# The codes of attribute values, and the words that set a flag.
 NOISE_LEVELS = {"quiet": 0, "average": 1, "loud": 2, "very_loud": 3}
 ATTIRES = {"casual": 0, "dressy": 1, "formal": 2}
 PARKING_KINDS = ("garage", "street", "validated", "lot", "valet")
-YES_NO_ATTRIBUTES = {
-    "outdoor_seating": "OutdoorSeating",
-    "bike_parking": "BikeParking",
-    "good_for_kids": "GoodForKids",
-    "has_tv": "HasTV",
-    "delivery_available": "RestaurantsDelivery",
-    "good_for_groups": "RestaurantsGoodForGroups",
-    "accepts_reservations": "RestaurantsReservations",
-    "has_takeout": "RestaurantsTakeOut",
-    "accepts_credit_cards": "BusinessAcceptsCreditCards",
-}
 CATEGORY_SUBSTRINGS = {"has_food_category": "Food", "has_restaurant_category": "Restaurants"}
 
 
@@ -115,14 +104,14 @@ def business_features(businesses: DataFrame, vocabulary: Vocabulary | None = Non
     def attribute(key: str) -> Column:
         return F.try_element_at("attributes", F.lit(key))
 
-    parking = attribute("BusinessParking")
+    parking = attribute(PARKING_KEY)
     features = {
         "biz_stars": F.col("stars"),
         "biz_review_count": F.col("review_count"),
         **{name: F.col(name) for name in ("is_open", "latitude", "longitude")},
-        "price_range": fields.small_count(attribute("RestaurantsPriceRange2")),
-        "noise_level": fields.level(attribute("NoiseLevel"), NOISE_LEVELS),
-        "attire": fields.level(attribute("RestaurantsAttire"), ATTIRES),
+        "price_range": fields.small_count(attribute(PRICE_KEY)),
+        "noise_level": fields.level(attribute(NOISE_KEY), NOISE_LEVELS),
+        "attire": fields.level(attribute(ATTIRE_KEY), ATTIRES),
         **{name: fields.is_true(attribute(key)) for name, key in YES_NO_ATTRIBUTES.items()},
         **{f"has_parking_{kind}": fields.offers_parking(parking, kind) for kind in PARKING_KINDS},
         **{name: flag(F.col("categories").contains(text)) for name, text in CATEGORY_SUBSTRINGS.items()},

@@ -7,9 +7,10 @@ from starcast.jobs import ingest
 from starcast.operators.audits import metadata_line_fates
 from starcast.operators.evaluation import truth_table
 from starcast.sources.csv_lines import parse_pairs
+from starcast.sources.json_fields import audit_fields, warn_of_missing_fields
 from starcast.sources.json_lines import lines_of_feed
 from starcast.sources.schemas import COMPLIMENTS
-from starcast.sources.scratch import scratch_path
+from starcast.sources.scratch import materialize, scratch_path
 from starcast.sources.tables import Tables
 
 
@@ -53,6 +54,16 @@ def metadata_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return metadata_line_fates(Tables(spark, data_dir).read("metadata_lines"))
 
 
+def metadata_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields the raw metadata records carry and as what type, with a warning of model fields that none has.
+
+    ``DataFolder.field_audit`` does the same for a folder of raw files.
+    """
+    audit = materialize(audit_fields(Tables(spark, data_dir).read("metadata_lines")))
+    warn_of_missing_fields(audit)
+    return audit
+
+
 _PADDING_SQL = "' ' || chr(9) || chr(13)"
 
 _STARS_SQL = rf"""

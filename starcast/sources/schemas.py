@@ -20,6 +20,24 @@ COMPLIMENTS = (
     "compliment_photos",
 )
 
+# The keys of a business's attributes that become features.
+YES_NO_ATTRIBUTES = {
+    "outdoor_seating": "OutdoorSeating",
+    "bike_parking": "BikeParking",
+    "good_for_kids": "GoodForKids",
+    "has_tv": "HasTV",
+    "delivery_available": "RestaurantsDelivery",
+    "good_for_groups": "RestaurantsGoodForGroups",
+    "accepts_reservations": "RestaurantsReservations",
+    "has_takeout": "RestaurantsTakeOut",
+    "accepts_credit_cards": "BusinessAcceptsCreditCards",
+}
+PRICE_KEY = "RestaurantsPriceRange2"
+NOISE_KEY = "NoiseLevel"
+ATTIRE_KEY = "RestaurantsAttire"
+PARKING_KEY = "BusinessParking"
+ATTRIBUTE_KEYS = (*YES_NO_ATTRIBUTES.values(), PRICE_KEY, NOISE_KEY, ATTIRE_KEY, PARKING_KEY)
+
 RATING = {"user_id": "string", "business_id": "string", "stars": "double"}
 REVIEW = {"review_id": "string", **RATING, "reviewed_at": "timestamp_ntz", "review_text": "string"}
 USER = {
