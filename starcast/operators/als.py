@@ -2,7 +2,7 @@
 
 ALS holds all pairs of an id in one task. An id with very many therefore enters as several shards, each with a
 random part of its pairs. Afterwards its one vector is solved for over all its pairs, from sums that every task
-adds to.
+adds to, and then those of its partners, which had been fitted to the shards.
 """
 
 from dataclasses import dataclass
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.matrices import as_arrays, as_matrix
 from starcast.operators.graphs import degrees
-from starcast.operators.joins import having_key, lookup, task_count
+from starcast.operators.joins import fixed_task_count, having_key, lookup
 from starcast.operators.ordering import overlay, running_totals
 from starcast.operators.vector_search import SEED, dot
 from starcast.sources.schemas import PAIR
@@ -51,17 +51,21 @@ class Factors:
             numbered = lookup(numbered, ids, key).withColumn(f"{key}_no", shard_no).drop("last_no", "n_shards")
 
         als = ALS(userCol="user_id_no", itemCol="business_id_no", ratingCol="value", seed=SEED, **settings)
-        model = als.setNumBlocks(task_count(observed.sparkSession, n_pairs, PAIRS_PER_BLOCK)).fit(numbered)
+        model = als.setNumBlocks(fixed_task_count(n_pairs, PAIRS_PER_BLOCK)).fit(numbered)
         vectors = {
             key: materialize(shards[key].join(factors.toDF("last_no", "vector"), "last_no").select(key, "vector"))
             for key, factors in (("user_id", model.userFactors), ("business_id", model.itemFactors))
         }
 
+        def solve_again(key: str, partner_key: str, ids: DataFrame) -> None:
+            solved = _solve(having_key(observed, ids, key), key, vectors[partner_key], als)
+            vectors[key] = materialize(overlay(vectors[key], materialize(solved), [key]))
+
         for key, partner_key in (PAIR, PAIR[::-1]):
             sharded = shards[key].where(F.col("n_shards") > 1)
             if n_pairs > pairs_per_shard and not sharded.isEmpty():
-                solved = _solve(having_key(observed, sharded, key), key, vectors[partner_key], als)
-                vectors[key] = overlay(vectors[key], materialize(solved), [key])
+                solve_again(key, partner_key, sharded)
+                solve_again(partner_key, key, having_key(observed, sharded, key))
         return cls(vectors["user_id"], vectors["business_id"])
 
     @classmethod

@@ -10,9 +10,8 @@ from starcast.functions.numeric import clip
 from starcast.operators import neighbourhood
 from starcast.operators.als import Factors
 from starcast.operators.joins import lookup
-from starcast.operators.ordering import top_per_group
 from starcast.operators.ratings import RatingMatrix
-from starcast.operators.recommend import LIST_LENGTH, most_popular
+from starcast.operators.recommend import LIST_LENGTH
 from starcast.operators.vector_search import VectorIndex, with_unit_length
 from starcast.sources.schemas import PAIR
 from starcast.sources.scratch import materialize
@@ -87,12 +86,12 @@ def predict_with_factors(
     )
 
 
-def embedding_neighbours(matrix: RatingMatrix, k: int = LIST_LENGTH, n_probes: int = 16) -> DataFrame:
+def embedding_neighbours(matrix: RatingMatrix, k: int = LIST_LENGTH) -> DataFrame:
     """Each business's learned ``embedding`` and the ``k`` others nearest to it by cosine, nearest first."""
     embeddings = Factors.fit_preferences(matrix.current.select(*PAIR, F.col("stars").alias("value"))).businesses
     directions = with_unit_length(embeddings)
     itself = embeddings.select(F.col("business_id").alias("query_id"), "business_id")
-    nearest = VectorIndex.build(directions).search(directions.toDF("query_id", "vector"), itself, k, n_probes)
+    nearest = VectorIndex.build(directions).search(directions.toDF("query_id", "vector"), itself, k)
     lists = nearest.groupBy(F.col("query_id").alias("business_id")).agg(
         F.sort_array(F.collect_list(F.struct("rank_no", "business_id")))["business_id"].alias("neighbour_ids")
     )
@@ -122,22 +121,12 @@ def _with_popularity(factors: Factors, visits: DataFrame) -> Factors:
     )
 
 
-def recommend_from_visits(reviews: DataFrame, k: int = LIST_LENGTH, n_probes: int = 8) -> DataFrame:
-    """``k`` unvisited businesses per user, learned from who reviewed what, whatever the stars.
-
-    Where the probed cells hold too few, the most visited businesses that the user has not seen compete as well.
-    """
+def recommend_from_visits(reviews: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """``k`` unvisited businesses per user, learned from who reviewed what, whatever the stars."""
     visits = materialize(reviews.groupBy(*PAIR).agg(F.count_distinct("review_id").alias("n_visits")))
     factors = Factors.fit_preferences(visits.select(*PAIR, F.log2(F.col("n_visits") + 1).alias("value")))
     factors = _with_popularity(factors, visits)
     found = VectorIndex.build(factors.businesses).search(
-        factors.users.toDF("query_id", "vector"), visits.select(*PAIR).toDF("query_id", "business_id"), k, n_probes
+        factors.users.toDF("query_id", "vector"), visits.select(*PAIR).toDF("query_id", "business_id"), k
     )
-    lists = materialize(found.select(F.col("query_id").alias("user_id"), "rank_no", "business_id", "score"))
-
-    short = factors.users.join(lists.where(F.col("rank_no") == k), "user_id", "left_anti")
-    if short.isEmpty():
-        return lists
-    extra = most_popular(visits, k, short).select(*PAIR).join(lists, list(PAIR), "left_anti")
-    candidates = lists.drop("rank_no").unionByName(factors.with_affinity(extra, "score"))
-    return top_per_group(candidates, ["user_id"], [F.desc("score"), "business_id"], k).select(*lists.columns)
+    return found.select(F.col("query_id").alias("user_id"), "rank_no", "business_id", "score")

@@ -1,226 +1,160 @@
 """Retrieval with two encoders whose dot product says how likely a user is to visit a business.
 
-The business encoder sees metadata only, so it also places businesses that nobody has rated. The user encoder
-sees the profile and the mean input of the businesses rated. Both are trained with an in-batch softmax that is
-corrected for popularity (Yi et al., "Sampling-Bias-Corrected Neural Modeling", 2019). In each epoch every task
-descends on its own partition of the ratings, and Spark averages the resulting weights.
+The business encoder sees metadata only, so it also places businesses that nobody has rated. The user encoder sees
+the profile and the mean input of the businesses rated. Both are linear maps to the directions in which a visit's two
+sides agree most (canonical correlation analysis; Hotelling, 1936). Their dot product is then the least-squares
+estimate of how much likelier this user is to visit the business than the average one.
+
+Training is one pass in which Spark sums the inputs' products over all visits, so it does not depend on partitioning.
 """
 
 import sys
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from typing import Self
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.matrices import as_arrays, as_matrix
 from starcast.functions.profile_fields import city_name
+from starcast.operators.entities import top_cities
 from starcast.operators.features import SCALAR_FEATURES, FeatureStore, feature_side, feature_sql
 from starcast.operators.joins import lookup, task_count
 from starcast.operators.ordering import latest_per_key
 from starcast.operators.ratings import RatingMatrix
 from starcast.operators.recommend import LIST_LENGTH
-from starcast.operators.vector_search import SEED, VectorIndex
+from starcast.operators.vector_search import VectorIndex
 from starcast.sources.schemas import PAIR
-from starcast.sources.scratch import checkpoint, materialize
+from starcast.sources.scratch import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CITY_CODE_BITS = 24
-HIDDEN_UNITS = 64
-VECTOR_LENGTH = 32
-BATCH_ROWS = 256
-STEP_SIZE = 0.01
-EXAMPLES_PER_TASK = (20_000, 500_000)
+N_CITIES = 128
+VECTOR_LENGTH = 64
+# Keeps an input that few visits have from being trusted as much as a common one.
+PRIOR_VISITS = 10.0
+VISITS_PER_TASK = (20_000, 500_000)
 
 _USER_FEATURES = [name for name in SCALAR_FEATURES if feature_side(name) == "user"]
 _BUSINESS_FEATURES = [name for name in SCALAR_FEATURES if feature_side(name) == "business"]
 
-# Trees do not mind the long tail of this count, but a network does.
+# Trees do not mind the long tail of this count, but a linear map does.
 _RESCALED = {"biz_review_count": "log1p(greatest(biz_review_count, 0))"}
 
 
 @dataclass(frozen=True)
 class Encoder:
-    """A network with one hidden layer, on a flat slice of weights."""
+    """Maps an input to 1, which stands for the average visit, followed by ``(input - mean) @ weights``."""
 
+    mean: np.ndarray
     weights: np.ndarray
 
-    @classmethod
-    def random(cls, n_inputs: int, generator: np.random.Generator) -> Self:
-        return cls(generator.normal(0, 0.1, HIDDEN_UNITS * (n_inputs + VECTOR_LENGTH)).astype(np.float32))
-
-    def _layers(self) -> list[np.ndarray]:
-        return np.split(self.weights.reshape(-1, HIDDEN_UNITS), [-VECTOR_LENGTH])
-
-    def encode(self, inputs: np.ndarray) -> np.ndarray:
-        first, second = self._layers()
-        return np.tanh(inputs @ first) @ second.T
-
-    def gradient(self, inputs: np.ndarray, output_gradient: np.ndarray) -> np.ndarray:
-        """The loss's gradient in the weights, given that in the encoded ``inputs``."""
-        first, second = self._layers()
-        hidden = np.tanh(inputs @ first)
-        hidden_gradient = output_gradient @ second * (1 - hidden**2)
-        return np.concatenate([inputs.T @ hidden_gradient, output_gradient.T @ hidden]).ravel()
-
     def column(self, inputs: Column | str) -> Column:
         """The vector for a column of input arrays."""
 
         @F.arrow_udf("array<float>")
         def encode(rows: pa.Array) -> pa.Array:
-            return as_arrays(self.encode(as_matrix(rows)))
+            return as_arrays(np.insert((as_matrix(rows) - self.mean) @ self.weights, 0, 1, axis=1).astype(np.float32))
 
         return encode(inputs)
 
 
-@dataclass(frozen=True)
-class Towers:
-    """Both encoders, which are trained together as one flat vector of weights."""
-
-    user: Encoder
-    business: Encoder
-
-    @property
-    def weights(self) -> np.ndarray:
-        return np.concatenate([self.user.weights, self.business.weights])
-
-    def with_weights(self, weights: np.ndarray) -> Self:
-        user, business = np.split(weights, [len(self.user.weights)])
-        return replace(self, user=Encoder(user), business=Encoder(business))
-
-    def gradient(self, users: np.ndarray, businesses: np.ndarray, log_support: np.ndarray) -> np.ndarray:
-        """Of the mean loss of telling each user's own business from the others in the batch."""
-        user_vectors, business_vectors = self.user.encode(users), self.business.encode(businesses)
-        logits = user_vectors @ business_vectors.T - log_support
-        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-        errors = (odds / odds.sum(axis=1, keepdims=True) - np.eye(len(users), dtype=odds.dtype)) / len(users)
-        of_user = self.user.gradient(users, errors @ business_vectors)
-        of_business = self.business.gradient(businesses, errors.T @ user_vectors)
-        return np.concatenate([of_user, of_business])
-
-    def after_epoch(self, examples: DataFrame, step_size: float) -> Self:
-        """One pass over the examples. Only the weights, whose number is fixed, are collected."""
-
-        def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            towers, steps, mean, square = self, 0, 0.0, 0.0
-            for batch in batches:
-                columns = as_matrix(batch["user_input"]), as_matrix(batch["input"]), batch["log_support"].to_numpy()
-                for start in range(0, batch.num_rows, BATCH_ROWS):
-                    gradient = towers.gradient(*(column[start : start + BATCH_ROWS] for column in columns))
-                    # Adam, with its usual decay rates.
-                    steps, mean, square = steps + 1, 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
-                    move = mean / (1 - 0.9**steps) / (np.sqrt(square / (1 - 0.999**steps)) + 1e-8)
-                    towers = towers.with_weights(towers.weights - step_size * move)
-            if steps:
-                yield pa.record_batch({"steps": [steps], "weights": as_arrays(towers.weights[None, :])})
-
-        averaged = (
-            examples.mapInArrow(descend, "steps bigint, weights array<float>")
-            .select("steps", F.posexplode("weights").alias("position", "weight"))
-            .groupBy("position")
-            .agg(F.sum(F.col("steps") * F.col("weight")) / F.sum("steps"))
-            .collect()
-        )
-        weights = np.array([weight for _, weight in sorted(averaged)], np.float32)
-        return self.with_weights(weights) if averaged else self
+def _products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = as_matrix(batch["inputs"]).astype(float)
+        yield pa.record_batch({"position": np.arange(rows.shape[1] ** 2), "total": (rows.T @ rows).ravel()})
+
+
+def fit_encoders(visits: DataFrame, user_width: int, business_width: int) -> tuple[Encoder, Encoder]:
+    """From rows of ``user_input`` and the business's ``input``. Only one sum per pair of inputs is collected."""
+    inputs = visits.select(F.concat(F.array(F.lit(1).cast("float")), "user_input", "input").alias("inputs"))
+    totals = inputs.mapInArrow(_products, "position long, total double").groupBy("position").sum("total").toArrow()
+    sums = np.zeros((1 + user_width + business_width,) * 2)
+    sums.flat[totals[0].to_numpy()] = totals[1].to_numpy()
+
+    n_visits = max(sums[0, 0], 1)
+    mean = sums[0, 1:] / n_visits
+    covariance = (sums[1:, 1:] + PRIOR_VISITS * np.eye(len(mean))) / n_visits - np.outer(mean, mean)
+    user, business = slice(user_width), slice(user_width, None)
+    whiten_user, whiten_business = (np.linalg.inv(np.linalg.cholesky(covariance[s, s])).T for s in (user, business))
+    left, agreement, right = np.linalg.svd(whiten_user.T @ covariance[user, business] @ whiten_business, False)
+    return (
+        Encoder(mean[user], (whiten_user @ left * agreement)[:, :VECTOR_LENGTH]),
+        Encoder(mean[business], (whiten_business @ right.T)[:, :VECTOR_LENGTH]),
+    )
 
 
-def _standardized(rows: DataFrame, names: list[str]) -> Column:
-    """The named scalar features as an array, each with mean 0 and deviation 1 over ``rows``."""
-    raw = F.array(*[F.expr(_RESCALED.get(name) or feature_sql(name)) for name in names])
-    moments = sorted(rows.select(F.posexplode(raw)).groupBy("pos").agg(F.avg("col"), F.stddev_pop("col")).collect())
-    means = F.lit([mean for _, mean, _ in moments]).cast("array<double>")
-    deviations = F.lit([max(deviation, 1e-6) for _, _, deviation in moments]).cast("array<double>")
-    return F.transform(raw, lambda value, position: (value - means[position]) / deviations[position])
+def _floats(*parts: Column) -> Column:
+    return F.concat(*[part.cast("array<float>") for part in parts])
 
 
-def _floats(*parts: Column) -> Column:
-    """The arrays as one encoder input, with a constant for the hidden layer's offsets."""
-    return F.concat(*[part.cast("array<float>") for part in (*parts, F.array(F.lit(1)))])
+def _scalars(names: list[str]) -> Column:
+    return F.array(*[F.expr(_RESCALED.get(name) or feature_sql(name)) for name in names])
+
 
+def _business_inputs(matrix: RatingMatrix, store: FeatureStore, records: DataFrame, cities: list[str]) -> DataFrame:
+    """Every business with a record or a rating, and its ``visitors``.
 
-def _business_inputs(matrix: RatingMatrix, store: FeatureStore, records: DataFrame) -> DataFrame:
-    """Every business with a record or a rating. Hash bits give any number of cities a short code each."""
-    cities = latest_per_key(records.select("business_id", "line_no", "city"), ["business_id"])
-    known = cities.join(matrix.businesses, "business_id", "full")
-    rows = materialize(known.join(store.businesses, "business_id", "left"))
-    city_hash = F.xxhash64(city_name(F.col("city")))
-    city_code = F.transform(F.lit(list(range(CITY_CODE_BITS))), lambda bit: 2 * F.getbit(city_hash, bit) - 1)
-    categories = F.coalesce("category_flags", F.array_repeat(F.lit(0), len(store.vocabulary.categories)))
-    inputs = _floats(_standardized(rows, _BUSINESS_FEATURES), categories, city_code)
-    return materialize(rows.select("business_id", "support", inputs.alias("input")))
+    One that nobody has rated is credited with as many per review that its record states as the others have.
+    """
+    located = latest_per_key(records.select("business_id", "line_no", "city"), ["business_id"])
+    rows = located.join(matrix.businesses, "business_id", "full").join(store.businesses, "business_id", "left")
+    city_flags = F.transform(F.lit(cities).cast("array<string>"), lambda city: city == city_name(F.col("city")))
+    inputs = _floats(_scalars(_BUSINESS_FEATURES), F.expr(store.flag_lists()["category_flags"]), city_flags)
+    stated = F.greatest("biz_review_count", F.lit(1)).alias("stated")
+    rows = materialize(rows.select("business_id", "support", stated, inputs.alias("input")))
+    per_review = rows.dropna(subset=["support"]).agg(F.sum("support") / F.sum("stated")).first()[0] or 1.0
+    return rows.withColumn("visitors", F.coalesce("support", per_review * F.col("stated")))
 
 
 def _user_states(visits: DataFrame, store: FeatureStore, width: int) -> DataFrame:
     """Every user with a record or a rating: their ``profile``, and the count and sum of the inputs they rated."""
-    histories = visits.groupBy("user_id").agg(
-        F.count("*").alias("history"), F.array(*[F.sum(F.col("input")[i]) for i in range(width)]).alias("visited")
-    )
-    rows = materialize(store.users.join(histories, "user_id", "full"))
-    return rows.select(
-        "user_id",
-        _standardized(rows, _USER_FEATURES).alias("profile"),
-        F.coalesce("history", F.lit(0)).alias("history"),
-        F.coalesce("visited", F.array_repeat(F.lit(0.0), width)).alias("visited"),
+    visited = vector_to_array(Summarizer.sum(array_to_vector("input")))
+    histories = visits.groupBy("user_id").agg(F.count("*").alias("history"), visited.alias("visited"))
+    return materialize(
+        store.users.join(histories, "user_id", "full").select(
+            "user_id",
+            _scalars(_USER_FEATURES).alias("profile"),
+            F.coalesce("history", F.lit(0)).alias("history"),
+            F.coalesce("visited", F.array_repeat(F.lit(0.0), width)).alias("visited"),
+        )
     )
 
 
 def _user_input(visited: Column, history: Column) -> Column:
     mean = F.transform(visited, lambda total: total / F.greatest(history, F.lit(1)))
-    return _floats(F.col("profile"), mean, F.array(F.log1p(history)))
-
-
-def _train(towers: Towers, visits: DataFrame, users: DataFrame, n_visits: int, epochs: int) -> Towers:
-    # The business to be told apart is taken out of the user's history, or it would give itself away.
-    others = F.zip_with("visited", "input", lambda total, own: total - own)
-    examples = checkpoint(
-        lookup(visits, users, "user_id")
-        .select(
-            F.xxhash64(*PAIR).alias("lot"),
-            _user_input(others, F.col("history") - 1).alias("user_input"),
-            "input",
-            F.log("support").cast("float").alias("log_support"),
-        )
-        .repartition(task_count(visits.sparkSession, n_visits, EXAMPLES_PER_TASK), "lot")
-        .sortWithinPartitions("lot")
-    )
-    for epoch in range(epochs):
-        towers = towers.after_epoch(examples, STEP_SIZE * (1 - epoch / epochs))
-    return towers
+    return _floats(F.col("profile"), mean, F.array(F.log1p(history), F.signum(history)))
 
 
-def retrieve(
-    matrix: RatingMatrix,
-    store: FeatureStore,
-    records: DataFrame,
-    k: int = LIST_LENGTH,
-    epochs: int = 6,
-    n_probes: int = 8,
-) -> DataFrame:
-    """Up to ``k`` businesses that the user has not rated, for every user with a rating or a profile.
+def retrieve(matrix: RatingMatrix, store: FeatureStore, records: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """The ``k`` best businesses that the user has not rated, for every user with a rating or a profile.
 
     ``new_business`` marks those that nobody has rated. ``records`` are the business records, for their cities.
     """
-    business_width = len(_BUSINESS_FEATURES) + len(store.vocabulary.categories) + CITY_CODE_BITS + 1
-    user_width = len(_USER_FEATURES) + business_width + 2
-    generator = np.random.default_rng(SEED)
-    untrained = Towers(Encoder.random(user_width, generator), Encoder.random(business_width, generator))
-
-    businesses = _business_inputs(matrix, store, records)
-    rated = matrix.current.select(*PAIR)
-    visits = lookup(rated, businesses, "business_id")
+    cities = sorted(row.city for row in top_cities(records, N_CITIES).collect())
+    business_width = len(_BUSINESS_FEATURES) + len(store.vocabulary.categories) + len(cities)
+    businesses, rated = _business_inputs(matrix, store, records, cities), matrix.current.select(*PAIR)
+    dealt = rated.repartition(task_count(rated.sparkSession, rated.count(), VISITS_PER_TASK), *PAIR)
+    visits = lookup(dealt, businesses, "business_id")
     users = _user_states(visits, store, business_width)
-    towers = _train(untrained, visits, users, rated.count(), epochs)
 
-    vectors = materialize(businesses.select("business_id", towers.business.column("input").alias("vector")))
-    user_vector = towers.user.column(_user_input(F.col("visited"), F.col("history")))
+    # The visited business is taken out of the user's history, or it would give itself away.
+    others = _user_input(F.zip_with("visited", "input", lambda total, own: total - own), F.col("history") - 1)
+    examples = lookup(visits, users, "user_id").withColumn("user_input", others)
+    user_encoder, business_encoder = fit_encoders(examples, len(_USER_FEATURES) + business_width + 2, business_width)
+
+    # Times a business's visitors, the relative likelihood becomes an absolute one.
+    encoded = businesses.select("business_id", "visitors", business_encoder.column("input").alias("vector"))
+    weighted = F.transform("vector", lambda x: x * F.col("visitors"))
+    index = VectorIndex.build(materialize(encoded.select("business_id", weighted.alias("vector"))))
+    user_vector = user_encoder.column(_user_input(F.col("visited"), F.col("history")))
     queries = users.select(F.col("user_id").alias("query_id"), user_vector.alias("vector"))
-    found = VectorIndex.build(vectors).search(queries, rated.toDF("query_id", "business_id"), k, n_probes)
+    found = index.search(queries, rated.toDF("query_id", "business_id"), k)
     return lookup(found, businesses.select("business_id", "support"), "business_id").selectExpr(
         "query_id AS user_id", "rank_no", "business_id", "score", "support IS NULL AS new_business"
     )

@@ -1,8 +1,9 @@
-"""Finding the businesses whose vectors have the greatest dot product with a query vector.
+"""Finding the businesses whose vectors have the greatest dot product with a query vector, exactly.
 
-Businesses are grouped into k-means cells, and each query visits only its most promising cells, where a matrix
-product scores it exactly. The longest vectors can win far from their cell's centre, so they form a cell of their
-own that every query visits. Crowded or much-visited cells are tiled, so every task holds a bounded block.
+Businesses are grouped into k-means cells. A cell's centre, radius and longest vector bound what any of its members
+can score. Each query first visits its most promising cells, and then every other cell whose bound beats the k-th
+score it found there. How much that skips depends on how well the vectors cluster; the result does not. Crowded or
+much-visited cells are tiled, so every task holds a bounded block.
 """
 
 import math
@@ -18,18 +19,21 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.matrices import as_arrays, as_matrix
-from starcast.operators.joins import lookup, tile
-from starcast.operators.ordering import overlay, top_per_group
-from starcast.sources.scratch import materialize
+from starcast.functions.matrices import as_matrix
+from starcast.operators.joins import fixed_task_count, lookup, tile
+from starcast.operators.ordering import top_per_group
+from starcast.sources.scratch import checkpoint, materialize
+from starcast.sources.tables import small_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Bounds the table of cells that tasks are sent. Beyond it, cells grow and are tiled.
 MAX_CELLS = 16_384
 MIN_MEAN_CELL_ROWS = 1024
-TRAINING_VECTORS_PER_CELL = 100
-SHARED_CELL = -1
+FIRST_CELLS = 4
 BLOCK_ROWS = 2048
+QUERIES_PER_BLOCK = 256
+VECTORS_PER_TASK = (50_000, 2_000_000)
 SCORES_PER_TASK = (2_000_000, 500_000_000)
 SEED = 42
 
@@ -46,33 +50,54 @@ def with_unit_length(vectors: DataFrame) -> DataFrame:
     return vectors.withColumn("_length", F.sqrt(dot("vector", "vector"))).withColumn("vector", scaled).drop("_length")
 
 
-def _best_columns(scores: np.ndarray, k: int) -> np.ndarray:
-    k = min(k, scores.shape[1])
-    return np.argpartition(-scores, k - 1, axis=1)[:, :k]
-
-
-def _best_cells(cells: np.ndarray, centres: np.ndarray, offsets: np.ndarray, n: int) -> Column:
-    """One row for each of the ``n`` cells with the greatest ``vector · centre + offset``."""
-
-    @F.arrow_udf("array<int>")
-    def choose(vectors: pa.Array) -> pa.Array:
-        blocks = np.array_split(as_matrix(vectors), math.ceil(len(vectors) / BLOCK_ROWS))
-        return as_arrays(np.concatenate([cells[_best_columns(block @ centres.T + offsets, n)] for block in blocks]))
+@dataclass(frozen=True)
+class Cells:
+    """The occupied cells: their ``numbers``, ``centres``, ``radii`` and the ``lengths`` of their longest vectors."""
 
-    return F.explode(choose("vector"))
+    numbers: np.ndarray
+    centres: np.ndarray
+    radii: np.ndarray
+    lengths: np.ndarray
+
+    def to_visit(self, vectors: np.ndarray, floors: np.ndarray, first_round: bool) -> np.ndarray:
+        """Marks each query's most promising cells in the first round, and after it all that may beat its floor."""
+        promise, norms = vectors @ self.centres.T, np.linalg.norm(vectors, axis=1, keepdims=True)
+        if not first_round:
+            return np.minimum(promise + norms * self.radii, norms * self.lengths) > floors[:, None]
+        best = np.argpartition(-promise, min(FIRST_CELLS, len(self.numbers)) - 1, axis=1)[:, :FIRST_CELLS]
+        marks = np.zeros(promise.shape, bool)
+        np.put_along_axis(marks, best, True, axis=1)
+        return marks
+
+    def visits(self, first_round: bool) -> Column:
+        """The cells that a row of ``vector`` and ``floor`` is to visit."""
+
+        @F.arrow_udf("array<int>")
+        def choose(vectors: pa.Array, floors: pa.Array) -> pa.Array:
+            chosen = []
+            for start in range(0, len(vectors), QUERIES_PER_BLOCK):
+                block = slice(start, start + QUERIES_PER_BLOCK)
+                visited = self.to_visit(as_matrix(vectors[block]).astype(float), floors[block].to_numpy(), first_round)
+                chosen += [self.numbers[row] for row in visited]
+            return pa.array(chosen, pa.list_(pa.int32()))
+
+        return choose("vector", "floor")
 
 
 def _search_tile(queries: pa.Table, businesses: pa.Table) -> pa.Table:
-    """Each query's ``wanted`` best businesses of the tile."""
+    """Each query's ``wanted`` best businesses of the tile that reach its ``floor``. Ties go by id."""
     rows = columns = np.empty(0, dtype=np.int64)
-    scores = np.empty((0, 0))
+    scores, businesses = np.empty((0, 0)), businesses.sort_by("business_id")
     if queries.num_rows and businesses.num_rows:
         wanted = queries["wanted"].to_numpy()
-        scores = as_matrix(queries["vector"]).astype(float) @ as_matrix(businesses["vector"]).T
-        best = _best_columns(scores, wanted.max())
-        best = np.take_along_axis(best, np.argsort(-np.take_along_axis(scores, best, axis=1), axis=1), axis=1)
-        rows, places = np.nonzero(np.arange(best.shape[1]) < wanted[:, None])
-        columns = best[rows, places]
+        scores = as_matrix(queries["vector"]).astype(float) @ as_matrix(businesses["vector"]).astype(float).T
+        good = scores >= queries["floor"].to_numpy()[:, None]
+        if np.count_nonzero(good) > len(wanted) * wanted.max():
+            good &= scores >= np.partition(scores, -wanted.max(), axis=1)[:, [-wanted.max()]]
+        rows, columns = np.divmod(np.flatnonzero(good), businesses.num_rows)
+        columns = columns[np.lexsort((-scores[rows, columns], rows))]
+        within = np.arange(len(rows)) - np.searchsorted(rows, rows) < wanted[rows]
+        rows, columns = rows[within], columns[within]
     return pa.table(
         {
             "query_id": queries["query_id"].take(rows),
@@ -82,54 +107,65 @@ def _search_tile(queries: pa.Table, businesses: pa.Table) -> pa.Table:
     )
 
 
-def _place_centres(vectors: DataFrame, n_vectors: int) -> np.ndarray:
-    """Up to √n centres. Cells are kept large: visiting one costs as much as scoring thousands of vectors."""
+def _cluster(vectors: DataFrame, n_vectors: int) -> tuple[DataFrame, np.ndarray]:
+    """Every vector's ``cell``, and up to √n centres. Visiting a cell costs as much as scoring a thousand vectors."""
     n_cells = min(MAX_CELLS, math.isqrt(n_vectors), n_vectors // MIN_MEAN_CELL_ROWS)
     if n_cells < 2:
-        return np.array([vectors.first().vector])
-    training = vectors.sample(min(1.0, TRAINING_VECTORS_PER_CELL * n_cells / n_vectors), SEED)
-    clustering = KMeans(k=n_cells, initMode="random", maxIter=5, seed=SEED)
-    return np.array(clustering.fit(training.select(array_to_vector("vector").alias("features"))).clusterCenters())
+        return vectors.withColumn("cell", F.lit(0)), np.zeros((1, len(vectors.first().vector)))
+    dealt = vectors.repartition(fixed_task_count(n_vectors, VECTORS_PER_TASK), "business_id")
+    points = checkpoint(dealt.sortWithinPartitions("business_id").withColumn("features", array_to_vector("vector")))
+    model = KMeans(k=n_cells, initMode="random", maxIter=5, seed=SEED, predictionCol="cell").fit(points)
+    return model.transform(points).drop("features"), np.array(model.clusterCenters())
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Businesses with their ``vector`` and ``cell``, and the centres of the at most ``MAX_CELLS`` occupied cells."""
+    """Businesses with their ``vector`` and ``cell``, and the at most ``MAX_CELLS`` cells; None if there are none."""
 
     businesses: DataFrame
-    cells: np.ndarray
-    centres: np.ndarray
+    cells: Cells | None
 
     @classmethod
     def build(cls, vectors: DataFrame) -> Self:
-        """Index every row of ``business_id`` and ``vector``. Only the placing of the centres uses a sample."""
+        """Index all rows of ``business_id`` and ``vector``."""
         n_vectors = vectors.count()
         if not n_vectors:
-            return cls(vectors.withColumn("cell", F.lit(0)), np.empty(0, np.int32), np.empty((0, 0)))
-        centres = _place_centres(vectors, n_vectors)
-        nearest = _best_cells(np.arange(len(centres), dtype=np.int32), centres, -0.5 * (centres**2).sum(axis=1), 1)
-        placed = vectors.select("business_id", "vector", nearest.alias("cell"))
-        longest = vectors.orderBy(dot("vector", "vector").desc(), "business_id").limit(MIN_MEAN_CELL_ROWS)
-        businesses = materialize(overlay(placed, longest.withColumn("cell", F.lit(SHARED_CELL)), ["business_id"]))
-        occupied = np.array(sorted(row.cell for row in businesses.select("cell").distinct().collect()), np.int32)
-        return cls(businesses, occupied, centres[occupied])
-
-    def search(self, queries: DataFrame, excluded: DataFrame, k: int, n_probes: int) -> DataFrame:
-        """The ``k`` best businesses in the shared cell and ``n_probes`` others, with ``score`` and ``rank_no``.
+            return cls(vectors, None)
+        businesses, centres = _cluster(vectors.select("business_id", "vector"), n_vectors)
+        businesses = materialize(businesses)
+        placed = small_table(vectors.sparkSession, list(enumerate(centres.tolist())), "cell int, centre array<double>")
+        offset = F.zip_with("vector", "centre", lambda x, middle: x - middle)
+        extents = lookup(businesses, placed, "cell").groupBy("cell")
+        extents = extents.agg(F.sqrt(F.max(dot(offset, offset))), F.sqrt(F.max(dot("vector", "vector"))))
+        numbers, radii, lengths = map(np.array, zip(*sorted(extents.collect()), strict=True))
+        return cls(businesses, Cells(numbers, centres[numbers], radii, lengths))
+
+    def search(self, queries: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
+        """Each query's ``k`` best businesses, or all if there are fewer, with ``score`` and ``rank_no``.
 
         ``queries`` has ``query_id`` and ``vector``; ``excluded`` has distinct rows of ``query_id`` and
         ``business_id``. A query asks each cell for as many more businesses as it excludes there.
         """
-        queries = queries if len(self.cells) else queries.limit(0)
+        if self.cells is None:
+            return excluded.limit(0).selectExpr("query_id", "business_id", "0D AS score", "0 AS rank_no")
         placed = lookup(excluded, self.businesses.select("business_id", "cell"), "business_id", "inner")
-        visited = _best_cells(self.cells, self.centres, np.where(self.cells == SHARED_CELL, np.inf, 0), n_probes + 1)
-        probes = materialize(
-            queries.select("query_id", "vector", visited.alias("cell"))
-            .join(placed.groupBy("query_id", "cell").count(), ["query_id", "cell"], "left")
-            .select("cell", "query_id", "vector", (k + F.coalesce("count", F.lit(0))).alias("wanted"))
-        )
-        probes, businesses = tile(probes, self.businesses, "cell", BLOCK_ROWS, per_task=SCORES_PER_TASK)
-        tiles = probes.groupBy("cell", "_tile").cogroup(businesses.groupBy("cell", "_tile"))
-        found = tiles.applyInArrow(_search_tile, "query_id string, business_id string, score double")
-        allowed = found.join(excluded, ["query_id", "business_id"], "left_anti")
-        return top_per_group(allowed, ["query_id"], [F.desc("score"), "business_id"], k)
+        n_excluded = materialize(placed.groupBy("query_id", "cell").count())
+
+        def visit(visitors: DataFrame) -> DataFrame:
+            probes = visitors.withColumn("cell", F.explode("cells")).join(n_excluded, ["query_id", "cell"], "left")
+            probes = probes.select("cell", "query_id", "vector", "floor", (k + F.nvl("count", F.lit(0))).alias("wanted"))
+            probes, businesses = tile(materialize(probes), self.businesses, "cell", BLOCK_ROWS, per_task=SCORES_PER_TASK)
+            tiles = probes.groupBy("cell", "_tile").cogroup(businesses.groupBy("cell", "_tile"))
+            found = tiles.applyInArrow(_search_tile, "query_id string, business_id string, score double")
+            return found.join(excluded, ["query_id", "business_id"], "left_anti")
+
+        def best(found: DataFrame) -> DataFrame:
+            return top_per_group(found, ["query_id"], [F.desc("score"), "business_id"], k)
+
+        starting = queries.select("query_id", "vector", F.lit(-math.inf).alias("floor"))
+        starting = materialize(starting.withColumn("cells", self.cells.visits(first_round=True)))
+        first = materialize(best(visit(starting)))
+        again = starting.join(first.where(F.col("rank_no") == k), "query_id", "left")
+        again = again.withColumn("floor", F.coalesce("score", "floor"))
+        again = again.withColumn("cells", F.array_except(self.cells.visits(first_round=False), "cells"))
+        return best(first.drop("rank_no").unionByName(visit(again)))

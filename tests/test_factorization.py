@@ -7,6 +7,7 @@ import pytest
 from starcast.operators import vector_search
 from starcast.operators.als import Factors
 from starcast.operators.factorization import recommend_from_visits
+from starcast.operators.two_tower import fit_encoders
 from starcast.plans.factors import bias_baseline, business_embedding_neighbours, factor_model_predict
 from starcast.plans.neighbourhood import CF_PREDICT_SQL
 from starcast.plans.recommendations import implicit_recommend, two_tower_retrieval
@@ -76,19 +77,22 @@ def test_factors_beat_business_means_and_share_the_fallbacks(spark, learnable_di
 
 
 @pytest.mark.parametrize("implicit", [False, True])
-def test_a_business_split_into_shards_still_gets_one_fitting_vector(spark, implicit):
-    pairs = [(f"u{n}", business, 1.0) for n in range(120) for business in ("hot", f"b{n % 6}")]
+def test_a_business_split_into_shards_is_fitted_as_if_whole(spark, implicit):
+    pairs = [(f"u{n}", business, 1.0 + n % 3) for n in range(120) for business in ("hot", f"b{n % 6}")]
     observed = table(spark, "user_id string, business_id string, value double", pairs)
-    factors = Factors.fit(
-        observed, pairs_per_shard=40, rank=8, regParam=0.001, alpha=0.1, maxIter=5, implicitPrefs=implicit
-    )
-    assert factors.businesses.count() == 7
-    fitted = factors.with_affinity(observed.where("business_id = 'hot'"), "affinity").collect()
-    assert fmean(row.affinity for row in fitted) == pytest.approx(1, abs=0.2)
 
+    def affinities(pairs_per_shard):
+        settings = {"rank": 8, "regParam": 0.01, "alpha": 0.1, "maxIter": 5, "implicitPrefs": implicit}
+        fitted = Factors.fit(observed, pairs_per_shard, **settings).with_affinity(observed, "affinity")
+        return [row.affinity for row in sorted(fitted.collect())]
 
-def test_searching_all_cells_is_exact_also_in_tiles(spark, small_cells, monkeypatch):
-    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 8)
+    assert affinities(40) == pytest.approx(affinities(1000), abs=0.1)
+
+
+@pytest.mark.parametrize("first_cells", [1, 4])
+def test_search_is_exact_on_vectors_that_do_not_cluster(spark, small_cells, monkeypatch, first_cells):
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(vector_search, "FIRST_CELLS", first_cells)
     chance = np.random.default_rng(0)
     businesses, queries = chance.normal(size=(100, 4)), chance.normal(size=(20, 4))
     scores = queries @ businesses.T
@@ -102,12 +106,18 @@ def test_searching_all_cells_is_exact_also_in_tiles(spark, small_cells, monkeypa
     best = [(str(q), str(b)) for q in range(20) for b in order[q, :q]]
     excluded = table(spark, "query_id string, business_id string", best)
     index = vector_search.VectorIndex.build(vectors("business_id", businesses))
-    found = index.search(vectors("query_id", queries), excluded, k=3, n_probes=10)
+    found = index.search(vectors("query_id", queries), excluded, k=3)
     expected = [(str(q), str(b), scores[q, b], n) for q in range(20) for n, b in enumerate(order[q, q : q + 3], 1)]
     assert_same_rows(found, expected)
 
 
-def test_embedding_neighbours_are_nearly_all_the_true_nearest(spark, learnable_dir, small_cells):
+def test_a_cell_that_cannot_beat_the_floor_is_skipped():
+    cells = vector_search.Cells(np.arange(2), np.array([[1.0, 0], [0, 1.0]]), np.full(2, 0.1), np.full(2, 1.1))
+    visited = cells.to_visit(np.array([[1.0, 0]] * 2), np.array([0.5, 0.05]), first_round=False)
+    assert visited.tolist() == [[True, False], [True, True]]
+
+
+def test_embedding_neighbours_are_the_true_nearest(spark, learnable_dir, small_cells):
     rows = business_embedding_neighbours(spark, learnable_dir).collect()
     supports = Counter(business for _, business in {row[:2] for row in triples(learnable_dir, "ratings")})
     assert {row.business_id: row.support for row in rows} == supports
@@ -122,7 +132,7 @@ def test_embedding_neighbours_are_nearly_all_the_true_nearest(spark, learnable_d
         listed = cosines[[position[other] for other in row.neighbour_ids]]
         assert len(set(row.neighbour_ids) - {row.business_id}) == 10 and all(np.diff(listed) < 1e-12)
         near_enough.extend(listed > np.sort(np.delete(cosines, n))[-10] - 1e-6)
-    assert fmean(near_enough) > 0.95
+    assert all(near_enough)
 
 
 def test_visits_predict_further_visits_better_than_popularity(spark, learnable_dir, small_cells):
@@ -135,11 +145,12 @@ def test_visits_predict_further_visits_better_than_popularity(spark, learnable_d
     assert fmean(favourite in lists[user] for user in seen if favourite not in seen[user]) > 0.9
 
 
-def test_lists_are_filled_up_when_the_probed_cells_hold_too_few(spark, small_cells):
+def test_lists_are_full_also_when_the_first_cells_hold_too_few(spark, small_cells, monkeypatch):
+    monkeypatch.setattr(vector_search, "FIRST_CELLS", 1)
     seen = {f"u{n}": [f"b{b}" for b in range(n)] for n in range(1, 17)}
     visits = [(user + business, user, business) for user in seen for business in seen[user]]
     reviews = table(spark, "review_id string, user_id string, business_id string", visits * 2)
-    lists = checked_lists(recommend_from_visits(reviews, n_probes=1).collect(), seen)
+    lists = checked_lists(recommend_from_visits(reviews).collect(), seen)
     assert {user: len(chosen) for user, chosen in lists.items()} == {f"u{n}": min(10, 16 - n) for n in range(1, 16)}
 
 
@@ -149,12 +160,23 @@ def test_two_towers_beat_popularity_and_reach_unrated_businesses(spark, learnabl
     users = seen.keys() | {row["user_id"] for row in records(learnable_dir, "user_profiles")}
     result = two_tower_retrieval(spark, learnable_dir).collect()
     lists = checked_lists(result, seen)
-    assert lists.keys() == users
+    assert {user: len(chosen) for user, chosen in lists.items()} == dict.fromkeys(users, 10)
     assert_beats_popularity(lists, seen, learnable_dir)
     assert all(row.new_business == (row.business_id not in rated) for row in result)
     assert any(row.new_business for row in result)
 
 
+def test_the_encoders_are_the_same_on_any_number_of_partitions(spark):
+    chance = np.random.default_rng(0)
+    users = chance.normal(size=(300, 3))
+    businesses = users[:, :2] + chance.normal(size=(300, 2))
+    visits = table(spark, "user_input array<float>, input array<float>", zip(users, businesses, strict=True))
+    encoders = [fit_encoders(visits.repartition(n), 3, 2) for n in (1, 32)]
+    few, many = (user.weights @ business.weights.T for user, business in encoders)
+    assert few == pytest.approx(many, abs=1e-9)
+    assert few == pytest.approx(np.eye(3, 2) / 2, abs=0.15)
+
+
 @pytest.mark.parametrize("query", [business_embedding_neighbours, two_tower_retrieval])
 def test_vector_models_give_no_rows_for_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()
