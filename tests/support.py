@@ -31,7 +31,8 @@ def numbered(spark: SparkSession, name: str, rows: Iterable[tuple | dict]) -> Da
 
 def records(data_dir: str, name: str) -> list[dict]:
     """The rows of a stored input table, in line order if it has one."""
-    return sorted(pq.read_table(f"{data_dir}/{name}.parquet").to_pylist(), key=lambda row: row.get("line_no", 0))
+    rows = pq.read_table(f"{data_dir}/{name}.parquet").to_pylist(maps_as_pydicts="strict")
+    return sorted(rows, key=lambda row: row.get("line_no", 0))
 
 
 def triples(data_dir: str, name: str) -> list[tuple]:

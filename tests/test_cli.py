@@ -2,12 +2,11 @@
 
 import csv
 import json
-from pathlib import Path
 
 import pytest
 
 from starcast.cli import main
-from starcast.jobs.predict import latest_predictions
+from starcast.sources import sinks
 from tests.brute_force import Ratings
 from tests.support import rms, triples, write_raw_files
 
@@ -25,8 +24,8 @@ def run(*arguments):
     main([str(argument) for argument in arguments])
 
 
-def written(spark, output):
-    parts = sorted(Path(latest_predictions(spark, str(output))).glob("*.csv"))
+def written(output):
+    parts = sorted(output.glob("*.csv"))
     rows = [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
     return [(row["user_id"], row["business_id"]) for row in rows], [float(row["prediction"]) for row in rows]
 
@@ -45,7 +44,7 @@ def cf_scores(odd_dir, pairs):
 @pytest.fixture(scope="module")
 def tree_scores(spark, folder):
     run("trees", folder, folder / "validation.csv", folder / "trees", "--trees", 2)
-    return written(spark, folder / "trees")[1]
+    return written(folder / "trees")[1]
 
 
 @pytest.mark.parametrize(
@@ -63,10 +62,10 @@ def test_the_whole_run_writes_the_blend_in_line_order_and_reports_on_it(
 ):
     run("blend", folder, folder / "validation.csv", tmp_path, "--trees", 2)
     blend = [0.1 * cf + 0.9 * trees for cf, trees in zip(cf_scores, tree_scores, strict=True)]
-    assert written(spark, tmp_path) == (pairs, pytest.approx(blend))
+    assert written(tmp_path) == (pairs, pytest.approx(blend))
 
     truth = {(user, business): stars for user, business, stars in triples(odd_dir, "test_pairs") if stars}
-    (report_file,) = tmp_path.glob("*/report/*.json")
+    (report_file,) = tmp_path.glob("_report/*.json")
     report = [json.loads(line) for line in report_file.read_text().splitlines()]
     assert [row["bucket"] for row in report] == ["(0,1]", "(1,2]", "(2,3]", "(3,4]", "(4,5]"]
     errors = [score - truth.get(pair, 3.5) for pair, score in zip(pairs, blend, strict=True)]
@@ -75,11 +74,20 @@ def test_the_whole_run_writes_the_blend_in_line_order_and_reports_on_it(
     assert str(report[0]["rmse"]) in capsys.readouterr().out
 
 
-def test_a_rerun_replaces_the_output(spark, folder, pairs, cf_scores, tmp_path):
+def test_a_rerun_after_a_stop_replaces_the_output(spark, folder, pairs, cf_scores, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
     (tmp_path / "earlier.csv").write_text("nobody,nowhere\n")
-    for test_file in (tmp_path / "earlier.csv", folder / "validation.csv"):
-        run("neighbourhood", folder / "train.csv", test_file, tmp_path / "out")
-    assert written(spark, tmp_path / "out") == (pairs, pytest.approx(cf_scores))
+    run("neighbourhood", folder / "train.csv", tmp_path / "earlier.csv", tmp_path / "out")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(sinks, "move_into", stop)
+        run("neighbourhood", folder / "train.csv", folder / "validation.csv", tmp_path / "out")
+    assert spark.read.csv(str(tmp_path / "out"), header=True).count() == 1
+
+    run("neighbourhood", folder / "train.csv", folder / "validation.csv", tmp_path / "out")
+    assert written(tmp_path / "out") == (pairs, pytest.approx(cf_scores))
+    assert spark.read.csv(str(tmp_path / "out"), header=True).count() == len(pairs)
 
 
 def test_a_saved_model_scores_without_reviews(spark, folder, pairs, tree_scores, tmp_path):
@@ -88,14 +96,14 @@ def test_a_saved_model_scores_without_reviews(spark, folder, pairs, tree_scores,
         (tmp_path / name).write_text((folder / name).read_text().replace('"average_stars"', '"mean"'))
     renamed = ["--field", "average_stars", "mean"]
     run("score", tmp_path / "model", tmp_path, folder / "validation.csv", tmp_path / "out", *renamed)
-    assert written(spark, tmp_path / "out") == (pairs, pytest.approx(tree_scores))
+    assert written(tmp_path / "out") == (pairs, pytest.approx(tree_scores))
 
 
 def test_scoring_delivered_files(spark, folder, pairs, tmp_path, capsys):
     (tmp_path / "new.csv").write_text("ann,flat,2\n")
     run("score-delivery", folder / "train.csv", tmp_path / "new.csv", folder / "validation.csv", tmp_path / "out")
     assert capsys.readouterr().out.startswith(f"{len(pairs)} predictions")
-    assert list(tmp_path.glob("out/scored/*/predictions/file_name=validation.csv/*.csv"))
+    assert list(tmp_path.glob("out/scored/*/predictions/file_id=*/*.csv"))
 
 
 def test_ingesting_raw_files(folder, odd_dir, tmp_path, capsys):
@@ -106,3 +114,8 @@ def test_ingesting_raw_files(folder, odd_dir, tmp_path, capsys):
 def test_a_query_by_name(spark, odd_dir, tmp_path):
     run("query", "top_categories", odd_dir, tmp_path / "out")
     assert spark.read.parquet(str(tmp_path / "out")).count() == 15
+
+
+def test_showing_the_fields_of_a_folder(folder, capsys):
+    run("fields", folder)
+    assert "|user|false|member_since|true|" in capsys.readouterr().out.replace(" ", "")
