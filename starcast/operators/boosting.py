@@ -1,30 +1,36 @@
 """Gradient-boosted regression trees on the pair features, fitted by MLlib across the cluster."""
 
 import json
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import Self
 
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.operators.entities import AS_OF_YEAR, Vocabulary
 from starcast.operators.features import FeatureStore, labelled
-from starcast.operators.joins import having_key, task_count
+from starcast.operators.joins import fixed_task_count, having_key
+from starcast.sources.buckets import BucketedTable
 from starcast.sources.filesystem import read_text, write_text
 from starcast.sources.schemas import PAIR
 from starcast.sources.scratch import checkpoint, materialize, scratch_path
 from starcast.sources.tables import Inputs
 
 EXAMPLES_PER_TASK = (20_000, 1_000_000)
+_FEATURE_TABLES = {"users": "user_id", "businesses": "business_id"}
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """The model's hyperparameters. MLlib has no leaf penalties; ``min_leaf_examples`` serves their purpose."""
+    """The model's hyperparameters. MLlib has no leaf penalties; ``min_leaf_examples`` serves their purpose.
+
+    With ``held_out_percent``, that share of the pairs is not fitted, and the fit ends before the first tree that
+    does not lower their error.
+    """
 
     n_trees: int = 500
     max_depth: int = 6
@@ -33,6 +39,11 @@ class TreeSettings:
     feature_share: float = 0.6
     min_leaf_examples: int = 10
     seed: int = 42
+    held_out_percent: int = 0
+
+    def is_held_out(self) -> Column:
+        """Whether a row of ``Examples`` is kept out of the fit."""
+        return F.col("percentile") < self.held_out_percent
 
     def estimator(self) -> GBTRegressor:
         # MLlib fits each tree to twice the residual, so its step is half the share of the residual to correct.
@@ -50,11 +61,15 @@ class TreeSettings:
 
 FULL_MODEL = TreeSettings()
 SMALL_MODEL = TreeSettings(n_trees=20)
+EARLY_STOPPING = TreeSettings(held_out_percent=15)
 
 
 @dataclass(frozen=True)
 class Examples:
-    """Checkpointed rows of a ``features`` vector, ``label`` and ``weight``, which stand for ``n_rows`` rows."""
+    """Checkpointed rows of a ``features`` vector, ``label`` and ``weight``, which stand for ``n_rows`` rows.
+
+    A row's ``percentile``, from 0 to 99, is a hash of its pair.
+    """
 
     rows: DataFrame
     n_rows: int
@@ -63,25 +78,35 @@ class Examples:
     def build(cls, store: FeatureStore, rated: DataFrame) -> Self:
         """Copies of a rated pair become one weighted example: the loss is the same, and no pair is hot.
 
-        Partitions and row order are fixed by content, so the seed draws the same rows in every run. The
+        Partitions and row order are fixed by content, so the seed draws the same rows on any cluster. The
         checkpoint keeps the joins out of the thousands of small jobs that a fit consists of.
         """
         counted = materialize(labelled(rated).groupBy(*PAIR, "label").agg(F.count("*").alias("weight")))
         n_rows, n_examples = counted.agg(F.sum("weight"), F.count("*")).first()
-        tasks = task_count(rated.sparkSession, n_examples, EXAMPLES_PER_TASK)
+        tasks = fixed_task_count(n_examples, EXAMPLES_PER_TASK)
         ordered = store.attach_array(counted).repartition(tasks, *PAIR).sortWithinPartitions(*PAIR, "label")
-        rows = ordered.select(array_to_vector("features").alias("features"), "label", "weight")
+        percentile = F.pmod(F.xxhash64(*PAIR), F.lit(100)).alias("percentile")
+        rows = ordered.select(array_to_vector("features").alias("features"), "label", "weight", percentile)
         return cls(checkpoint(rows), n_rows or 0)
 
+    def held_out(self, settings: TreeSettings) -> Self:
+        """The examples that a fit with these settings only validates on."""
+        rows = self.rows.where(settings.is_held_out())
+        return replace(self, rows=rows, n_rows=rows.agg(F.sum("weight")).first()[0] or 0)
+
     def with_features(self, positions: Sequence[int]) -> Self:
         """The same examples with only the features at ``positions``."""
         slicer = VectorSlicer(inputCol="all_features", outputCol="features", indices=list(positions))
         return replace(self, rows=slicer.transform(self.rows.withColumnRenamed("features", "all_features")))
 
     def fit(self, settings: TreeSettings) -> GBTRegressionModel:
-        if not self.n_rows:
+        n_held_out = self.held_out(settings).n_rows if settings.held_out_percent else 0
+        if self.n_rows == n_held_out:
             raise ValueError("There are no rows with stars to train on.")
-        return settings.estimator().fit(self.rows)
+        if not n_held_out:
+            return settings.estimator().fit(self.rows)
+        stopping = settings.estimator().setParams(validationIndicatorCol="held_out", validationTol=0.0)
+        return stopping.fit(self.rows.withColumn("held_out", settings.is_held_out()))
 
     def rmse_by_tree(self, trees: GBTRegressionModel) -> list[float | None]:
         """The RMSE of the first tree, the first two and so on, in one pass."""
@@ -110,6 +135,7 @@ class BoostedModel:
 
     trees: GBTRegressionModel
     store: FeatureStore
+    saved: Mapping[str, BucketedTable] = field(default_factory=dict)
 
     @classmethod
     def fit(cls, inputs: Inputs, settings: TreeSettings = FULL_MODEL, as_of_year: int = AS_OF_YEAR) -> Self:
@@ -118,10 +144,9 @@ class BoostedModel:
         return cls(Examples.build(store, inputs.read("reviews")).fit(settings), store)
 
     def narrowed_to(self, pairs: DataFrame) -> Self:
-        """With only the feature rows that a small batch needs, so that the rest is scanned but not shuffled."""
-        users = having_key(self.store.users, pairs, "user_id")
-        businesses = having_key(self.store.businesses, pairs, "business_id")
-        return replace(self, store=replace(self.store, users=users, businesses=businesses))
+        """A model that was loaded with its feature tables, reading only the buckets and rows that a batch needs."""
+        parts = {name: having_key(self.saved[name].read(pairs), pairs, key) for name, key in _FEATURE_TABLES.items()}
+        return replace(self, store=replace(self.store, **parts))
 
     def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the predicted stars, not clipped, to each row."""
@@ -140,8 +165,8 @@ class BoostedModel:
     def save_with_feature_tables(self, path: str) -> None:
         """Like ``save``, but the copy can score without any metadata, and always alike."""
         self.save(path)
-        self.store.users.write.parquet(f"{path}/users")
-        self.store.businesses.write.parquet(f"{path}/businesses")
+        for name, key in _FEATURE_TABLES.items():
+            BucketedTable.write(getattr(self.store, name), f"{path}/{name}", key)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, metadata: Inputs | None = None) -> Self:
@@ -149,10 +174,10 @@ class BoostedModel:
         definition = json.loads(read_text(spark, f"{path}/features.json"))
         vocabulary, as_of_year = Vocabulary(**definition["vocabulary"]), definition["as_of_year"]
         if metadata is None:
-            users, businesses = (spark.read.parquet(f"{path}/{name}") for name in ("users", "businesses"))
-            store = FeatureStore(users, businesses, vocabulary, as_of_year)
+            saved = {name: BucketedTable.open(spark, f"{path}/{name}") for name in _FEATURE_TABLES}
+            store = FeatureStore(saved["users"].read(), saved["businesses"].read(), vocabulary, as_of_year)
         else:
-            store = FeatureStore.build(metadata, vocabulary, as_of_year)
+            saved, store = {}, FeatureStore.build(metadata, vocabulary, as_of_year)
         if store.names != definition["features"]:
             raise ValueError(f"The model in {path} was trained on other features than this version builds.")
-        return cls(GBTRegressionModel.load(f"{path}/trees"), store)
+        return cls(GBTRegressionModel.load(f"{path}/trees"), store, saved)

@@ -1,3 +1,4 @@
+import inspect
 import json
 import math
 from itertools import combinations
@@ -5,11 +6,22 @@ from statistics import fmean, pstdev
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.functions import array_to_vector
 
+from starcast.jobs.predict import run_blended
 from starcast.operators import attributions, recommend, tree_studies
-from starcast.operators.boosting import SMALL_MODEL, BoostedModel, Examples, TreeSettings, tree_nodes
+from starcast.operators.boosting import (
+    EARLY_STOPPING,
+    FULL_MODEL,
+    SMALL_MODEL,
+    BoostedModel,
+    Examples,
+    TreeSettings,
+    tree_nodes,
+)
 from starcast.operators.features import FeatureStore
+from starcast.plans import blending, boosting
 from starcast.sources.tables import Tables
 from tests.support import assert_same_rows, records, rms, table
 
@@ -61,6 +73,46 @@ def test_trees_beat_the_mean_on_held_out_pairs(model, tables, labels):
     assert error_of(model, tables.read("test_pairs")) < 0.97 * baseline
 
 
+def test_the_default_model_has_its_documented_settings():
+    fit = FULL_MODEL.estimator()
+    assert (fit.getMaxIter(), fit.getMaxDepth(), 2 * fit.getStepSize(), fit.getSeed()) == (500, 6, 0.1, 42)
+    assert (fit.getSubsamplingRate(), fit.getFeatureSubsetStrategy(), fit.getLossType()) == (0.9, "0.6", "squared")
+    for query in (
+        boosting.boosted_predict,
+        boosting.boosted_learning_curve,
+        blending.model_comparison,
+        blending.blend_weight_sweep,
+        blending.blended_cross_validation,
+        blending.retrain_and_promote,
+        run_blended,
+    ):
+        assert inspect.signature(query).parameters["settings"].default == FULL_MODEL
+
+
+def test_every_later_tree_lowers_the_training_error(model, training):
+    errors = training.rmse_by_tree(model.trees)
+    assert len(errors) == SMALL_MODEL.n_trees and all(np.diff(errors) < -1e-4)
+
+
+def test_examples_are_partitioned_alike_on_any_number_of_cores(store, tables, monkeypatch):
+    monkeypatch.setattr("starcast.operators.boosting.EXAMPLES_PER_TASK", (1000, 1_000_000))
+    layouts = []
+    for cores in (2, 4):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        examples = Examples.build(store, tables.read("reviews").repartition(cores))
+        layouts.append(examples.rows.selectExpr("spark_partition_id()", "percentile", "label").collect())
+    assert layouts[0] == layouts[1] and layouts[0][-1][0] > 4
+
+
+def test_early_stopping_keeps_the_trees_that_help_held_out_reviews(store, tables, labels):
+    rated = tables.rated_test_pairs()
+    rows = tree_studies.predict_with_early_stopping(store, tables.read("reviews"), rated, EARLY_STOPPING).collect()
+    ((n_trees, n_fitted, n_held_out, held_out_rmse),) = {row[-4:] for row in rows}
+    assert 1 < n_trees < 100 and n_fitted + n_held_out == len(labels) and 0.05 < n_held_out / len(labels) < 0.25
+    assert held_out_rmse < pstdev(labels)
+    assert rms(row.prediction - row.stars for row in rows) < 0.9 * rms(fmean(labels) - row.stars for row in rows)
+
+
 def test_every_row_is_scored_and_copies_score_alike(model, tables):
     pairs = tables.read("test_pairs")
     scored = model.predict(pairs).where("prediction BETWEEN -10 AND 10").collect()
