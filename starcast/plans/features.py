@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.operators import entities
 from starcast.operators.entities import AS_OF_YEAR, Vocabulary
 from starcast.operators.features import FeatureStore, labelled
+from starcast.operators.point_in_time import features_before_each_review
 from starcast.sources.tables import Tables
 
 
@@ -56,6 +57,11 @@ def scoring_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return FeatureStore.build(tables).attach(tables.read("test_pairs").withColumnRenamed("stars", "label"))
 
 
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each review's user and business counts and mean stars from strictly earlier reviews, so that no label leaks."""
+    return features_before_each_review(Tables(spark, data_dir).read("reviews"))
+
+
 USER_FEATURES_SQL = """
 SELECT user_id, coalesce(review_count, 0) AS user_review_count, coalesce(average_stars, 3.5) AS user_avg_stars,
        coalesce(fans, 0) AS user_fans, coalesce(useful, 0) AS user_useful,
@@ -170,3 +176,16 @@ SCORING_MATRIX_SQL = f"""
 WITH pairs AS (SELECT line_no, user_id, business_id, stars AS label FROM test_pairs)
 {PAIR_FEATURES_SQL}
 """
+
+POINT_IN_TIME_FEATURES_SQL = """
+SELECT *, user_avg_stars * biz_stars AS cross_stars, user_review_count * biz_review_count AS cross_review_counts
+FROM (
+    SELECT review_id, user_id, business_id, stars AS label,
+           count(*) OVER of_user AS user_review_count, coalesce(avg(stars) OVER of_user, 3.5) AS user_avg_stars,
+           count(*) OVER of_business AS biz_review_count, coalesce(avg(stars) OVER of_business, 3.5) AS biz_stars
+    FROM (SELECT DISTINCT review_id, user_id, business_id, stars, epoch_us(reviewed_at) AS moment FROM reviews)
+    WHERE stars IS NOT NULL AND moment IS NOT NULL
+    WINDOW of_user AS (PARTITION BY user_id ORDER BY moment RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+           of_business AS (PARTITION BY business_id ORDER BY moment RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+"""
