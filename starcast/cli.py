@@ -2,34 +2,43 @@
 
 import argparse
 from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starcast.functions.scoring import CF_SHARE
 from starcast.jobs import ingest, predict
+from starcast.jobs.promotion import Registry
 from starcast.jobs.score_delivery import score_delivery
+from starcast.operators import blend
 from starcast.operators.boosting import FULL_MODEL, BoostedModel, TreeSettings
 from starcast.operators.entities import AS_OF_YEAR
 from starcast.plans.catalogue import named_queries, takes_store
 from starcast.session import build_session
-from starcast.sources.data_folder import DataFolder, read_pairs, read_training_ratings
-from starcast.sources.json_lines import FEEDS
+from starcast.sources.data_folder import FILE_NAMES, DataFolder, read_pairs, read_training_ratings
+from starcast.sources.json_fields import warn_of_missing_fields
+from starcast.sources.json_lines import FEED_OF_TABLE, FEEDS
 from starcast.sources.lines import read_lines
+from starcast.sources.scratch import materialize, scratch_scope
 
 Handler = Callable[[SparkSession, argparse.Namespace], None]
 
 
 def _data_folder(spark: SparkSession, args: argparse.Namespace) -> DataFolder:
-    return DataFolder(spark, args.data_folder, dict(args.field))
+    return DataFolder(spark, args.data_folder, dict(args.field), args.ratings_file)
+
+
+def _settings(args: argparse.Namespace) -> TreeSettings:
+    return TreeSettings(n_trees=args.trees, held_out_percent=args.hold_out)
 
 
 def _blend(spark: SparkSession, args: argparse.Namespace) -> None:
     """The whole run: score the test file with both models, write the blend and report its errors."""
-    settings = TreeSettings(n_trees=args.trees)
     data = _data_folder(spark, args)
-    run = predict.run_blended(data, args.test_file, args.output, settings, args.alpha, args.as_of_year)
+    run = predict.run_blended(data, args.test_file, args.output, _settings(args), args.alpha, args.as_of_year)
     buckets = run.report.orderBy("bucket").collect()
-    print(f"predictions  {run.predictions_path}")
+    print(f"predictions  {args.output}")
     print(f"rmse         {buckets[0].rmse}")
     for row in buckets:
         print(f"error {row.bucket}  {row.n}")
@@ -38,18 +47,17 @@ def _blend(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _neighbourhood(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score a test CSV by collaborative filtering over a training CSV."""
-    print(predict.run_neighbourhood(spark, args.train_file, args.test_file, args.output))
+    predict.run_neighbourhood(spark, args.train_file, args.test_file, args.output)
 
 
 def _trees(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score a test CSV with boosted trees trained on a data folder."""
-    settings = TreeSettings(n_trees=args.trees)
-    print(predict.run_boosted(_data_folder(spark, args), args.test_file, args.output, settings, args.as_of_year))
+    predict.run_boosted(_data_folder(spark, args), args.test_file, args.output, _settings(args), args.as_of_year)
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train the trees and save them with their feature definitions."""
-    model = BoostedModel.fit(_data_folder(spark, args), TreeSettings(n_trees=args.trees), args.as_of_year)
+    model = BoostedModel.fit(_data_folder(spark, args), _settings(args), args.as_of_year)
     print(predict.publish_model(spark, model, args.model))
 
 
@@ -57,7 +65,6 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score a test CSV with the latest saved trees and the metadata of a data folder."""
     pairs = read_pairs(spark, args.test_file)
     predict.score_with_saved_model(args.model, _data_folder(spark, args), pairs, args.output)
-    print(predict.latest_predictions(spark, args.output))
 
 
 def _score_delivery(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -67,6 +74,34 @@ def _score_delivery(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{scores.count()} predictions under {args.output}")
 
 
+def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take in a delivery folder, retrain, serve the better blend, and score the pair files with it."""
+
+    def delivered(name: str) -> DataFrame:
+        return read_lines(spark, f"{args.delivery_folder}/{FILE_NAMES[name]}")
+
+    data, registry = _data_folder(spark, args), Registry(spark, args.store)
+    feeds = [delivered(name).withColumn("feed", F.lit(feed)) for name, feed in FEED_OF_TABLE.items()]
+    registry.delivered(data).take_in(delivered("ratings"), delivered("reviews"), reduce(DataFrame.union, feeds))
+    decision = registry.retrain(data, read_pairs(spark, args.test_file), _settings(args))
+    registry.score(read_lines(spark, args.pair_files), args.output)
+    print(f"serving the {decision.served} version; rmse was {decision.old_rmse}, and {decision.new_rmse} after training")
+
+
+def _cross_validate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Choose the blend's weight by five-fold cross-validation on a data folder."""
+    summary = blend.summarize_folds(blend.cross_validate(_data_folder(spark, args), _settings(args)))
+    print(f"best alpha   {summary.best_percent}%")
+    print(f"rmse         {summary.rmse}")
+
+
+def _fields(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show which fields the metadata files of a data folder carry, and warn of those the model misses."""
+    audit = materialize(DataFolder(spark, args.data_folder).field_audit())
+    audit.orderBy(F.desc("is_model_field"), "feed", "is_attribute", "field").show(200, truncate=False)
+    warn_of_missing_fields(audit)
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate raw files and add them to typed tables. Nothing is stored twice."""
     lines = read_lines(spark, args.files)
@@ -94,8 +129,12 @@ def _parser() -> argparse.ArgumentParser:
         metavar=("COLUMN", "JSON_FIELD"),
         help="read a metadata column from a JSON field of another name; may be repeated",
     )
+    fields.add_argument("--ratings-file", help="the ratings within the data folder; default: its one *train.csv")
     training = argparse.ArgumentParser(add_help=False, parents=[fields])
     training.add_argument("--trees", type=int, default=FULL_MODEL.n_trees, help="default: %(default)s")
+    training.add_argument(
+        "--hold-out", type=int, default=0, metavar="PERCENT", help="stop adding trees when these pairs stop improving"
+    )
     training.add_argument("--as-of-year", type=int, default=AS_OF_YEAR, help="for tenure; default: %(default)s")
 
     parser = argparse.ArgumentParser(prog="starcast", description=__doc__)
@@ -110,14 +149,18 @@ def _parser() -> argparse.ArgumentParser:
         for name in names:
             subparser.add_argument(name)
 
-    blend = command("blend", _blend, training)
-    blend.add_argument("--alpha", type=float, default=CF_SHARE, help="the neighbourhood's share; default: %(default)s")
-    paths(blend, "data_folder", "test_file", "output")
+    whole = command("blend", _blend, training)
+    whole.add_argument("--alpha", type=float, default=CF_SHARE, help="the neighbourhood's share; default: %(default)s")
+    paths(whole, "data_folder", "test_file", "output")
     paths(command("neighbourhood", _neighbourhood), "train_file", "test_file", "output")
     paths(command("trees", _trees, training), "data_folder", "test_file", "output")
     paths(command("train", _train, training), "data_folder", "model")
     paths(command("score", _score, fields), "model", "data_folder", "test_file", "output")
     paths(command("score-delivery", _score_delivery), "train_file", "rating_files", "pair_files", "output")
+    retraining = command("retrain", _retrain, training)
+    paths(retraining, "data_folder", "test_file", "delivery_folder", "pair_files", "store", "output")
+    paths(command("cross-validate", _cross_validate, training), "data_folder")
+    paths(command("fields", _fields), "data_folder")
 
     loading = command("ingest", _ingest)
     loading.add_argument("kind", choices=["rating", "review", *FEEDS])
@@ -136,4 +179,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if args.handler is _query and args.store and not takes_store(named_queries()[args.name]):
         parser.error(f"{args.name} stores nothing, so it takes no --store")
-    args.handler(SparkSession.getActiveSession() or build_session(), args)
+    spark = SparkSession.getActiveSession() or build_session()
+    with scratch_scope(spark):
+        args.handler(spark, args)

@@ -8,7 +8,7 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-MAX_CONCURRENT = 4
+MAX_CONCURRENT = 6
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:

@@ -5,12 +5,14 @@ from itertools import groupby
 import pandas as pd
 import pytest
 
-from starcast.operators.boosting import BoostedModel, TreeSettings
+from starcast.operators.blend import summarize_folds
+from starcast.operators.boosting import BoostedModel, Examples, TreeSettings
+from starcast.operators.features import FeatureStore
 from starcast.plans import blending, boosting, cf_quality, recommendations
 from starcast.plans.ingestion import DELIVERED_PAIRS_SQL
-from starcast.plans.neighbourhood import CF_PREDICT_SQL
+from starcast.plans.neighbourhood import CF_PREDICT_SQL, cf_cross_validation
 from starcast.sources.tables import Tables
-from tests.support import assert_same_rows, records, rms, run_sql, table
+from tests.support import assert_same_rows, records, rms, run_sql, table, triples
 
 ONE_TREE = TreeSettings(n_trees=1, max_depth=4)
 
@@ -100,7 +102,7 @@ def test_exactly_the_important_features_contribute_to_predictions(spark, odd_dir
     assert list(totals) == pytest.approx(list(scores.trees))
 
 
-def test_a_saved_model_scores_as_before(spark, odd_dir, predict):
+def test_a_saved_model_scores_as_before_and_can_be_explained(spark, odd_dir, predict, scores, tmp_path):
     _, lines = run_sql(odd_dir, f"SELECT line_no, user_id, business_id FROM ({DELIVERED_PAIRS_SQL})")
     users = {row["user_id"] for row in records(odd_dir, "user_profiles")}
     businesses = {row["business_id"] for row in records(odd_dir, "businesses")}
@@ -108,7 +110,35 @@ def test_a_saved_model_scores_as_before(spark, odd_dir, predict):
         (line_no, user, business, user in users, business in businesses, score, score)
         for (line_no, user, business), score in zip(lines, predict([line[1:] for line in lines]), strict=True)
     ]
-    assert_same_rows(boosting.saved_model_scoring(spark, odd_dir, ONE_TREE), expected)
+    assert_same_rows(boosting.saved_model_scoring(spark, odd_dir, ONE_TREE, str(tmp_path)), expected)
+
+    explained = boosting.prediction_attributions(spark, odd_dir, model_path=f"{tmp_path}/model")
+    expected = [(row.line_no, row.trees, 1) for row in scores.itertuples()]
+    assert_same_rows(explained.select("line_no", "prediction", "n_trees").distinct(), expected)
+
+
+def test_cross_validation_keeps_each_fold_out_of_both_models(spark, odd_dir):
+    report = blending.blended_cross_validation(spark, odd_dir, ONE_TREE)
+    rows = report.toArrow().to_pandas().assign(loss=lambda rows: rows.n_pairs * rows.rmse**2)
+    cf_errors = cf_cross_validation(spark, odd_dir).select("fold", "n_pairs", "rmse", "rmse")
+    assert_same_rows(report.where("alpha_percent = 100").select("fold", "n_pairs", "cf_rmse", "rmse"), cf_errors)
+
+    latest = {(row["user_id"], row["business_id"]): row for row in records(odd_dir, "ratings")}
+    reviews = [row for row in triples(odd_dir, "reviews") if row[2]]
+    for fold, own in rows.groupby("fold"):
+        outside = [row for row in reviews if row[:2] not in latest or latest[row[:2]]["line_no"] % 5 != fold]
+        assert set(own.n_labels) == {len(outside)}
+        others = rows[rows.fold != fold].groupby("alpha_percent").loss.sum()
+        assert list(own[own.is_chosen].alpha_percent) == [others.idxmin()]
+
+    store, columns = FeatureStore.build(Tables(spark, odd_dir)), "user_id string, business_id string, stars double"
+    model = BoostedModel(Examples.build(store, table(spark, columns, outside)).fit(ONE_TREE), store)
+    inside = model.predict(table(spark, columns, [row for row in latest.values() if row["line_no"] % 5 == fold]))
+    assert own.set_index("alpha_percent").rmse[0] == pytest.approx(rms(r.prediction - r.stars for r in inside.collect()))
+
+    chosen = rows[rows.is_chosen]
+    expected = rows.groupby("alpha_percent").loss.sum().idxmin(), (chosen.loss.sum() / chosen.n_pairs.sum()) ** 0.5
+    assert tuple(summarize_folds(report)) == pytest.approx(expected)
 
 
 def test_retrieve_and_rank(spark, odd_dir, predict):
