@@ -83,19 +83,22 @@ def train_tagger(
 ) -> Tagger:
     """Fit a tagger on a bounded sample of rows of ``text`` and ``spans``. It learns only the kinds that occur there.
 
-    For each kind, and for texts without spans, the sample has up to ``examples_per_kind`` excerpts of
-    ``excerpt_chars``, each around a text's first span of that kind. They are chosen by hash, so that the model does
-    not depend on the order or partitioning of the rows. Null texts teach nothing, and null spans are none.
+    For each kind, the sample has up to ``examples_per_kind`` excerpts of ``excerpt_chars``, each around a text's first
+    span of that kind. It has as many around the first digit of texts without spans, which show harmless numbers,
+    and as many of texts with neither. They are chosen by hash, so that the model does not depend on the order or
+    partitioning of the rows. Null texts teach nothing, and null spans are none.
     """
     rows = labelled.where(F.length("text") > 0).select("text", F.coalesce("spans", F.array()).alias("spans"))
     rows = rows.withColumn("kind", F.explode_outer(F.array_distinct("spans.kind")))
     first_start = F.array_min(F.filter("spans", lambda span: span.kind == F.col("kind"))["start"])
-    rows = rows.withColumn("at", F.greatest(first_start - excerpt_chars // 3, F.lit(0)))
+    rows = rows.withColumn("focus", F.coalesce(first_start + 1, F.regexp_instr("text", F.lit("[0-9]"))))
+    rows = rows.withColumn("at", F.greatest(F.col("focus") - excerpt_chars // 3, F.lit(0)))
     at = F.col("at")
     shown = F.filter("spans", lambda span: (span.end > at) & (span.start < at + excerpt_chars))
     moved = F.transform(shown, lambda span: F.struct(span.kind, span.start - at, span.end - at))
-    excerpts = rows.select("kind", F.substring("text", at + 1, excerpt_chars).alias("text"), moved.alias("spans"))
-    sample = top_per_group(excerpts, ["kind"], [F.xxhash64("text", "spans")], examples_per_kind).collect()
+    stratum = F.struct("kind", F.col("focus") > 0).alias("stratum")
+    excerpts = rows.select(stratum, F.substring("text", at + 1, excerpt_chars).alias("text"), moved.alias("spans"))
+    sample = top_per_group(excerpts, ["stratum"], [F.xxhash64("text", "spans")], examples_per_kind).collect()
     examples = sorted((row.text, [Span(*span) for span in row.spans]) for row in sample)
     return Tagger.fit([text for text, _ in examples], [spans for _, spans in examples])
 
