@@ -15,7 +15,7 @@ from starcast.llm.documents import WORD_PATTERN, matches
 from starcast.operators.joins import lookup
 
 N_BUCKETS = 1 << 15
-SMOOTHING = 1.0
+SMOOTHING = 8.0
 MIN_LOG_RATIO = -0.25
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20

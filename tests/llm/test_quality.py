@@ -32,7 +32,8 @@ def test_rules_equal_brute_force_and_alone_decide_without_trusted_text(spark, do
 
 def test_ratio_of_a_hand_counted_corpus(spark):
     documents = table(spark, [Document(1, "a b"), Document(2, "a !")])
-    judged = judge_quality(documents, LikelihoodRatio.fit(documents, ids(spark, [1, 1]))).sort("doc_id").collect()
+    model = LikelihoodRatio.fit(documents, ids(spark, [1, 1]), smoothing=1.0)
+    judged = judge_quality(documents, model).sort("doc_id").collect()
     # Half of all n-grams are trusted. "a" is as common there as anywhere; the others occur on one side only.
     expected = [2 / 3 * math.log(2 / 1.5), 2 / 3 * math.log(1 / 1.5)]
     assert [row.log_ratio for row in judged] == pytest.approx(expected, abs=1e-6)
