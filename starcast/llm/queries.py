@@ -30,6 +30,8 @@ URL_RULES = (
     ListedRule(BLOCK, "net", "/es/"),
     ListedRule(BLOCK, "net", "/fr/"),
 )
+# Words that mark a host as one for gambling, adult content, drugs, piracy or spam.
+UNWANTED_HOST_WORDS = ("casino", "poker", "bets", "adult", "porn", "xxx", "pills", "viagra", "warez", "spam", "ads")
 
 
 def _held_out(n_folds: int) -> Column:
@@ -39,8 +41,8 @@ def _held_out(n_folds: int) -> Column:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word windows of the benchmark, and from which items."""
-    found = decontamination.find_contamination(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
-    return found.select(
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return decontamination.find_contamination(read_documents(spark, data_dir), benchmark).select(
         "doc_id",
         "n_words",
         "n_hit",
@@ -116,14 +118,16 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether to fetch each page, by ``URL_RULES`` and else by rules mined from the pages of labelled documents.
+    """Whether to fetch each page, by ``URL_RULES`` and else by rules mined from the pages that have a label.
 
-    A page shows the document whose number ends its path. It is an example to block if that is toxic or of low quality.
+    A page shows the document whose number ends its path, and is an example to block if that is labelled as toxic or
+    of low quality. So is a page whose host has one of the ``UNWANTED_HOST_WORDS``.
     """
     pages = read_table(spark, data_dir, "pages")
     shown = F.regexp_extract(url_filter.url_part("url", "path"), r"/([0-9]+)(/|\.html)?$", 1).try_cast("long")
-    labels = read_table(spark, data_dir, "labels").selectExpr("doc_id", "quality = 0 OR toxic = 1 AS blocked")
-    examples = salted_lookup(pages.select("page_id", "url", shown.alias("doc_id")), labels, "doc_id", ["page_id"], "inner")
+    labels = read_table(spark, data_dir, "labels").selectExpr("doc_id", "quality = 0 OR toxic = 1 AS is_bad")
+    labelled = salted_lookup(pages.select("page_id", "url", shown.alias("doc_id")), labels, "doc_id", ["page_id"])
+    examples = labelled.withColumn("blocked", F.col("is_bad") | url_filter.host_has_word("url", UNWANTED_HOST_WORDS))
     return url_filter.judge_urls(pages, URL_RULES, url_filter.mine_rules(examples))
 
 

@@ -51,6 +51,11 @@ def url_tokens(url: Column | str) -> Column:
     return F.array_distinct(F.concat(*map(of_part, URL_PARTS)))
 
 
+def host_has_word(url: Column | str, words: Sequence[str]) -> Column:
+    """Whether one of the lower-case ``words`` is a token of the host: a label for URLs that nobody has judged."""
+    return F.arrays_overlap(url_tokens(url), F.lit([f"host:{word}" for word in words]))
+
+
 def _satisfied(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Pair each row of ``urls`` with the rules whose ``tokens`` it has all of.
 
@@ -91,7 +96,7 @@ def mine_rules(
     min_confidence: float = MIN_CONFIDENCE,
     basket_tokens: int = BASKET_TOKENS,
 ) -> DataFrame:
-    """Rules from rows of ``url`` and ``blocked``: ``tokens``, index ``token``, ``verdict``, ``support``, ``confidence``.
+    """From ``url`` and ``blocked``, rules of ``tokens``, index ``token``, ``verdict``, ``support``, ``confidence``.
 
     A rule must be right for ``min_count`` examples, for ``min_support`` of all, and for ``min_confidence`` of those
     it fits. It must also be more confident than each rule with one token less.
@@ -142,8 +147,8 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame)
     precedence = [F.desc("confidence"), F.desc("support"), F.size("tokens"), "tokens"]
     best = top_per_group(_satisfied(urls.select("url").distinct(), mined), ["url"], precedence, 1)
     parts = {part: url_part("url", part) for part in ("host", "path")}
-    judged = salted_lookup(urls, best, "url", ["page_id"]).withColumns(parts).withColumn("listed", _listed_verdict(listed))
-    return judged.select(
+    judged = salted_lookup(urls, best, "url", ["page_id"]).withColumns(parts)
+    return judged.withColumn("listed", _listed_verdict(listed)).select(
         "page_id",
         *parts,
         "listed.rule",

@@ -87,6 +87,16 @@ def test_every_page_gets_a_verdict(spark, tiny_dir):
     assert {row.verdict for row in rows} == {"allow", "block"}
 
 
+def test_mined_rules_reach_beyond_the_labelled_pages(spark, tmp_path):
+    hosts = ["lucky-casino"] * 20 + ["junk"] * 20 + ["news"] * 20 + ["lucky", "junk", "news"]
+    pages = [(number, f"https://{host}.example.org/{number}.html") for number, host in enumerate(hosts)]
+    labels = [(number, int(hosts[number] == "news"), 0) for number in range(20, 60)]
+    pq.write_table(table(spark, pages, "page_id long, url string").toArrow(), tmp_path / "pages.parquet")
+    pq.write_table(table(spark, labels, "doc_id long, quality int, toxic int").toArrow(), tmp_path / "labels.parquet")
+    unlabelled = queries.url_verdicts(spark, str(tmp_path)).sort("page_id").tail(3)
+    assert [row.verdict for row in unlabelled] == ["block", "block", "allow"]
+
+
 def test_personal_data_digests(beside_documents):
     for row, document in beside_documents(queries.personal_data):
         spans = formal_spans(document["text"])
