@@ -83,10 +83,10 @@ def _repeats(texts: DataFrame, window: int, anchor: int, bucket_pieces: int) ->
         yield from _repeats(kinds.drop("copies"), window, window + 1 - max(1, n_offsets // 4), bucket_pieces)
 
 
-def _outside(data: str, spans: str) -> Column:
-    """The bytes between sorted spans. They pass through a string, unchecked, since only strings can be joined."""
-    starts = F.array_prepend(F.col(spans)["end"], F.lit(0).cast("long"))
-    ends = F.array_append(F.col(spans)["start"], F.length(data).cast("long"))
+def _outside(data: Column) -> Column:
+    """The bytes between a row's ``spans``. They pass through a string, unchecked, since only strings can be joined."""
+    starts = F.array_prepend("spans.end", F.lit(0).cast("long"))
+    ends = F.array_append("spans.start", F.length(data).cast("long"))
     gaps = F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
     return F.array_join(gaps, "").cast("binary")
 
@@ -112,5 +112,6 @@ def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES, bucket_piec
     ends = listed.select(*ROW_KEY, F.sort_array("found.start").alias("starts"), F.sort_array("found.end").alias("ends"))
     runs = ends.select(*ROW_KEY, merged_spans("starts", "ends").alias("spans"))
     marked = rows.join(runs, list(ROW_KEY), "left").withColumn("spans", F.coalesce("spans", F.array()))
-    kept = _outside("data", "spans").alias("kept")
+    # The one-element array has the text copied out of its row once, rather than once per gap.
+    kept = F.transform(F.array("data"), _outside)[0].alias("kept")
     return marked.select("doc_id", F.length("data").cast("long").alias("n_bytes"), "spans", kept)

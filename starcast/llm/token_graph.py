@@ -70,7 +70,8 @@ class TokenGraph:
 
         word = _hash_tokens(map_characters(codes, _spelling, np.uint32), edges)
         shape = np.bitwise_or.reduceat(classes, edges)[::2].astype(np.uint32)
-        form = shape << 8 | np.minimum(end - start, LONGEST_TOLD_APART).astype(np.uint32)
+        length = np.minimum(end - start, LONGEST_TOLD_APART).astype(np.uint32)
+        form = shape << 8 | length
         neighbours = cls._link(text, word, (shape != LOWER) & (end - start >= MIN_LINKED_LENGTH))
 
         def beside(values: np.ndarray, direction: int) -> np.ndarray:
@@ -81,6 +82,7 @@ class TokenGraph:
             (word,),
             (shape,),
             (form,),
+            (shape | DIGIT, length),
             (word_before, shape),
             (beside(word_before, PREVIOUS), word_before),
             (beside(form, PREVIOUS), form),
