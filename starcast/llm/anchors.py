@@ -22,7 +22,7 @@ CHUNK_BYTES = 1 << 17
 MULTIPLIER = np.uint32(0x9E3779B1)
 
 
-def _sliding(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray, int], np.ndarray]) -> np.ndarray:
+def _sliding(values: np.ndarray, width: int, combine: Callable[..., np.ndarray]) -> np.ndarray:
     """Combine every ``width`` consecutive values, doubling the reach in each step."""
     reach = 1
     while reach < width:
@@ -55,7 +55,8 @@ class Anchoring:
         A piece also has its anchor's offset, ``lead``, and its anchor's ``bucket``.
         """
         data = as_bytes(texts["data"])
-        places = [(row, at) for row, text in enumerate(data) for at in range(0, len(text) - self.window + 1, SEGMENT_WINDOWS)]
+        n_windows = [len(text) - self.window + 1 for text in data]
+        places = [(row, at) for row, n in enumerate(n_windows) for at in range(0, n, SEGMENT_WINDOWS)]
         segments = [memoryview(data[row])[at : at + SEGMENT_WINDOWS + self.window - 1] for row, at in places]
         rows, starts = np.array(places, np.int64).reshape(-1, 2).T
         starts = starts + texts["start"].to_numpy()[rows]

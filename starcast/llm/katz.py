@@ -86,10 +86,11 @@ class Backoff:
     def context_sums(self, n_shards: int, _: int, grams: pa.Table, *replies: pa.Table | None) -> pa.Table:
         """Per context of a shard of the highest order: its total, freed mass, and its words' lower-order mass."""
         counts, context = grams["count"].to_numpy(), gram_columns(self.order)[:-1]
+        shorter = dict(zip(_table_keys(self.order - 1), replies, strict=True))
         sums = {
             "total": counts,
             "freed": counts - self.discounted(counts, self.order),
-            "lower": self.probability(grams, dict(zip(_table_keys(self.order - 1), replies, strict=True)), self.order - 1),
+            "lower": self.probability(grams, shorter, self.order - 1),
         }
         return partial_sums(pa.table({name: grams[name] for name in context} | sums), context, n_shards)
 
@@ -134,8 +135,8 @@ def _tally_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _with_order(backoff: Backoff, grams: Shards) -> Backoff:
     """Add the discounts for the next order's table of counts, and for the unigrams their totals."""
     tallies = grams.rows.mapInArrow(_tally_counts, "count long, n long")
-    classes = tallies.groupBy(F.least("count", F.lit(MAX_DISCOUNTED + 2)).alias("times"))
-    classes = classes.agg(F.sum("n").alias("n"), F.sum(F.col("count") * F.col("n")).alias("mass")).sort("times").collect()
+    by_count = tallies.groupBy(F.least("count", F.lit(MAX_DISCOUNTED + 2)).alias("times"))
+    classes = sorted(by_count.agg(F.sum("n").alias("n"), F.sum(F.col("count") * F.col("n")).alias("mass")).collect())
     factors = good_turing_discounts({row.times: row.n for row in classes})
     if backoff.order:
         return replace(backoff, discounts=[*backoff.discounts, factors])

@@ -22,7 +22,7 @@ PENALTY = 0.1
 
 @dataclass(frozen=True)
 class SkipChainCrf:
-    """Log potentials: ``weights`` of a label with a feature, and those of two labels on a ``chain`` or ``skip`` edge."""
+    """Log potentials: ``weights`` of a label with a feature, and of two labels on a ``chain`` or ``skip`` edge."""
 
     weights: np.ndarray
     chain: np.ndarray

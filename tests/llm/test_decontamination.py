@@ -45,7 +45,8 @@ def brute_force(text):
 @given(st.integers(1, 7), st.integers(0, 700), st.integers(0, 2**32))
 def test_search_finds_every_occurrence(length, n_symbols, seed):
     generator = np.random.default_rng(seed)
-    patterns, symbols = np.unique(generator.integers(3, size=(20, length)), axis=0), generator.integers(3, size=n_symbols)
+    patterns = np.unique(generator.integers(3, size=(20, length)), axis=0)
+    symbols = generator.integers(3, size=n_symbols)
     numbers = {tuple(pattern): number for number, pattern in enumerate(patterns)}
     expected = [(i, numbers[w]) for i in range(n_symbols) if (w := tuple(symbols[i : i + length])) in numbers]
     assert sorted(zip(*WuManber(patterns).find(symbols), strict=True)) == expected

@@ -69,7 +69,8 @@ def test_values_beyond_the_named_ones_share_a_target(cells):
 
 def test_odd_rows_are_planned_and_drawn_alike_on_any_partitioning(documents, capsys):
     plan = mixing_plan(documents, keep_share=0.02, topic="topic").collect()
-    assert bag((r.doc_id, r.n_tokens) for r in plan) == bag((d.doc_id, len((d.text or "").encode().split())) for d in DOCUMENTS)
+    expected = [(d.doc_id, len((d.text or "").encode().split())) for d in DOCUMENTS]
+    assert bag((row.doc_id, row.n_tokens) for row in plan) == bag(expected)
     sample = mix(documents.repartition(5), keep_share=0.02, topic="topic")
     assert sample.columns == documents.columns
     assert Counter(row.doc_id for row in sample.collect()) == Counter(row.doc_id for row in plan if row.selected)

@@ -85,8 +85,8 @@ def test_skip_edges_carry_a_label_to_mentions_without_a_cue():
     unseen = [story(seed) for seed in range(1000, 1050)]
 
     def n_right(tagger):
-        found = tagger.model_spans([text for text, _ in unseen])
-        return sum([text[s.start : s.end] for s in own] == [name] * 2 for (text, name), own in zip(unseen, found, strict=True))
+        found = zip(unseen, tagger.model_spans([text for text, _ in unseen]), strict=True)
+        return sum([text[s.start : s.end] for s in own] == [name] * 2 for (text, name), own in found)
 
     assert n_right(tagger) >= 45
     assert n_right(replace(tagger, model=replace(tagger.model, skip=0 * tagger.model.skip))) <= 25
@@ -117,5 +117,6 @@ def test_clean_and_odd_rows_are_left_alone(documents, tagger):
 def test_empty_table_gives_a_tagger_that_adds_nothing(spark, no_documents):
     untaught = train_tagger(label_weakly(no_documents))
     assert find_personal_data(no_documents, untaught).collect() == []
-    assert [span.kind for span in find_personal_data(table(spark, [Document(1, leak(1))]), untaught).first().spans] == ["email"]
+    found = find_personal_data(table(spark, [Document(1, leak(1))]), untaught).first()
+    assert [span.kind for span in found.spans] == ["email"]
     assert untaught.model_spans(["", "?"]) == [[], []]

@@ -55,7 +55,8 @@ def test_fingerprints_are_sixteen_hex_digits(beside_documents):
 
 
 def test_repeat_digests(beside_documents):
-    rows, texts = zip(*[(row, d["text"].encode()) for row, d in beside_documents(queries.repeated_substrings)], strict=True)
+    rows, documents = zip(*beside_documents(queries.repeated_substrings), strict=True)
+    texts = [document["text"].encode() for document in documents]
     for row, text, gone in zip(rows, texts, removed_positions(texts, 200), strict=True):
         kept = bytes(byte for i, byte in enumerate(text) if i not in gone)
         assert row[1:] == (len(text), len(gone), len(runs(gone)), sha256(kept))
@@ -101,14 +102,16 @@ def test_personal_data_digests(beside_documents):
     for row, document in beside_documents(queries.personal_data):
         spans = formal_spans(document["text"])
         listed = [":".join(map(str, span)) for span in spans]
-        assert row[1:6] == (*(sum(span.kind == kind for span in spans) for kind in FORMS), sha256(",".join(listed).encode()))
+        assert row[1:5] == tuple(sum(span.kind == kind for span in spans) for kind in FORMS)
+        assert row.base_sha256 == sha256(",".join(listed).encode())
         assert set(listed) <= set(row.spans.split(","))
         assert bool(row.spans) == bool(weak_spans(document["text"]))
 
 
 def corpus_folder(spark, folder, documents):
     pq.write_table(with_clashing_columns(table(spark, documents)).toArrow(), folder / "documents.parquet")
-    pq.write_table(table(spark, [(1, prose("item", 30))], "item_id long, text string").toArrow(), folder / "benchmark.parquet")
+    benchmark = table(spark, [(1, prose("item", 30))], "item_id long, text string")
+    pq.write_table(benchmark.toArrow(), folder / "benchmark.parquet")
     return str(folder)
 
 
@@ -130,8 +133,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, monkeypatch):
         return run
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES])
-    store = str(tmp_path / "ids")
-    manifest = corpus_pipeline.run(spark, corpus_folder(spark, tmp_path, clean + unwanted), store).sort("start").collect()
+    data_dir, store = corpus_folder(spark, tmp_path, clean + unwanted), str(tmp_path / "ids")
+    manifest = corpus_pipeline.run(spark, data_dir, store).sort("start").collect()
 
     assert [ids[200:] for ids in inputs[:4]] == [[300, 301, 302, 303], [302, 303], [303], []]
     assert inputs[3] == list(range(200)) and 70 < len(inputs[4]) < 130

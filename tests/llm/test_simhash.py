@@ -38,7 +38,8 @@ def wandering(generator, n_values):
     """Fingerprints in chains and clumps, with steps on both sides of the distance that links."""
     values = [generator.getrandbits(64)]
     while len(values) < n_values:
-        values.append(generator.choice(values) ^ sum(1 << b for b in generator.sample(range(64), generator.randint(1, 4))))
+        flipped = generator.sample(range(64), generator.randint(1, 4))
+        values.append(generator.choice(values) ^ sum(1 << bit for bit in flipped))
     return values
 
 

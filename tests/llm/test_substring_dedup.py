@@ -16,7 +16,8 @@ from tests.llm.corpus import DOCUMENTS, Document, bag, prose, runs, table
 
 def removed_positions(texts, length):
     counts = Counter(text[i : i + length] for text in texts for i in range(len(text) - length + 1))
-    return [{i + k for i in range(len(text)) if counts[text[i : i + length]] > 1 for k in range(length)} for text in texts]
+    repeats = [[i for i in range(len(text)) if counts[text[i : i + length]] > 1] for text in texts]
+    return [{start + k for start in starts for k in range(length)} for starts in repeats]
 
 
 def assert_equals_brute_force(result, documents, length):
@@ -25,7 +26,8 @@ def assert_equals_brute_force(result, documents, length):
         (d.doc_id, len(text), runs(gone), bytes(byte for i, byte in enumerate(text) if i not in gone))
         for d, text, gone in zip(documents, texts, removed_positions(texts, length), strict=True)
     ]
-    assert bag((r.doc_id, r.n_bytes, tuple(map(tuple, r.spans)), bytes(r.kept)) for r in result.collect()) == bag(expected)
+    actual = [(row.doc_id, row.n_bytes, tuple(map(tuple, row.spans)), bytes(row.kept)) for row in result.collect()]
+    assert bag(actual) == bag(expected)
 
 
 @settings(deadline=None, database=None)
