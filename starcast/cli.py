@@ -85,7 +85,9 @@ def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
     registry.delivered(data).take_in(delivered("ratings"), delivered("reviews"), reduce(DataFrame.union, feeds))
     decision = registry.retrain(data, read_pairs(spark, args.test_file), _settings(args))
     registry.score(read_lines(spark, args.pair_files), args.output)
-    print(f"serving the {decision.served} version; rmse was {decision.old_rmse}, and {decision.new_rmse} after training")
+    print(f"served       {decision.served}")
+    print(f"old rmse     {decision.old_rmse}")
+    print(f"new rmse     {decision.new_rmse}")
 
 
 def _cross_validate(spark: SparkSession, args: argparse.Namespace) -> None:

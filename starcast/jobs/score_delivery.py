@@ -41,7 +41,8 @@ def score_delivery(
             pairs = salted_lookup(parse_pairs(pair_lines), files, "file_name", ["line_no"], "inner")
             pairs = materialize(pairs.select("file_id", "line_no", "file_name", *PAIR))
             model = NeighbourhoodModel.fit(RatingMatrix.from_logs(log, parse_ratings(rating_lines)), pairs)
-            _finish(files, materialize(model.predict(pairs).sortWithinPartitions("file_id")), finished, files_per_commit)
+            scores = materialize(model.predict(pairs).sortWithinPartitions("file_id"))
+            _finish(files, scores, finished, files_per_commit)
     return salted_lookup(finished.read_all("scores"), given, "file_id", ["line_no"], "left_semi").drop("file_id")
 
 

@@ -9,6 +9,8 @@ from starcast.operators.ordering import running_totals
 from starcast.sources.schemas import PAIR
 from starcast.sources.scratch import materialize
 
+_COUNT_AND_MEAN = {"user_id": ("user_review_count", "user_avg_stars"), "business_id": ("biz_review_count", "biz_stars")}
+
 
 def _history(reviews: DataFrame, key: str, count: str, mean: str) -> DataFrame:
     """Per id and moment, the ``count`` and ``mean`` of its strictly earlier reviews. A hot id spans many tasks."""
@@ -23,7 +25,7 @@ def features_before_each_review(reviews: DataFrame) -> DataFrame:
     """One row per review that has stars and a time. Reviews of the same moment do not see each other."""
     usable = reviews.select("review_id", *PAIR, "stars", "reviewed_at").dropna(subset=["stars", "reviewed_at"])
     rows = usable = materialize(usable.distinct())
-    for key, *names in (("user_id", "user_review_count", "user_avg_stars"), ("business_id", "biz_review_count", "biz_stars")):
+    for key, names in _COUNT_AND_MEAN.items():
         rows = materialize(salted_lookup(rows, _history(usable, key, *names), [key, "reviewed_at"], ["review_id"]))
     return rows.selectExpr(
         "review_id",

@@ -153,8 +153,9 @@ class VectorIndex:
 
         def visit(visitors: DataFrame) -> DataFrame:
             probes = visitors.withColumn("cell", F.explode("cells")).join(n_excluded, ["query_id", "cell"], "left")
-            probes = probes.select("cell", "query_id", "vector", "floor", (k + F.nvl("count", F.lit(0))).alias("wanted"))
-            probes, businesses = tile(materialize(probes), self.businesses, "cell", BLOCK_ROWS, per_task=SCORES_PER_TASK)
+            wanted = k + F.coalesce("count", F.lit(0))
+            probes = materialize(probes.select("cell", "query_id", "vector", "floor", wanted.alias("wanted")))
+            probes, businesses = tile(probes, self.businesses, "cell", BLOCK_ROWS, per_task=SCORES_PER_TASK)
             tiles = probes.groupBy("cell", "_tile").cogroup(businesses.groupBy("cell", "_tile"))
             found = tiles.applyInArrow(_search_tile, "query_id string, business_id string, score double")
             return found.join(excluded, ["query_id", "business_id"], "left_anti")

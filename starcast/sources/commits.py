@@ -140,7 +140,7 @@ class KeyedTable:
         return self._current(near=None)
 
     def rows_of(self, batch: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-        """The rows that agree with one of ``batch`` in the key, or in its leading ``keys``. Reads only their buckets."""
+        """The rows that agree with one of ``batch`` in the key or its leading ``keys``, from their buckets only."""
         return having_key(self._current(batch), batch, keys or self.keys)
 
     def load(self, rows: DataFrame, label: str) -> None:

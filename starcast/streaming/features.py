@@ -44,11 +44,13 @@ def track_features(lines: DataFrame, tables: FeatureTables, path: str) -> Stream
 def _entities(tables: FeatureTables, latest_lines: DataFrame) -> DataFrame:
     store = tables.feature_store()
     flags = {name: F.expr(sql) for name, sql in store.flag_lists().items()}
-    businesses = with_defaults(store.businesses, store.businesses.drop("business_id", *flags).columns).withColumns(flags)
+    scalars = store.businesses.drop("business_id", *flags).columns
+    businesses = with_defaults(store.businesses, scalars).withColumns(flags)
     users, businesses = (
         rows.withColumnRenamed(f"{kind}_id", "entity_id").withColumn("entity_type", F.lit(kind))
         for kind, rows in (("user", store.users), ("business", businesses))
     )
     entity_type = F.when(F.col("feed") == "user", "user").otherwise("business").alias("entity_type")
     last_lines = latest_lines.groupBy(entity_type, "entity_id").agg(F.max("line_no").alias("last_line_no"))
-    return last_lines.join(users.unionByName(businesses, allowMissingColumns=True), ["entity_type", "entity_id"], "right")
+    entities = users.unionByName(businesses, allowMissingColumns=True)
+    return last_lines.join(entities, ["entity_type", "entity_id"], "right")

@@ -134,7 +134,8 @@ def test_cross_validation_keeps_each_fold_out_of_both_models(spark, odd_dir):
     store, columns = FeatureStore.build(Tables(spark, odd_dir)), "user_id string, business_id string, stars double"
     model = BoostedModel(Examples.build(store, table(spark, columns, outside)).fit(ONE_TREE), store)
     inside = model.predict(table(spark, columns, [row for row in latest.values() if row["line_no"] % 5 == fold]))
-    assert own.set_index("alpha_percent").rmse[0] == pytest.approx(rms(r.prediction - r.stars for r in inside.collect()))
+    trees_error = rms(row.prediction - row.stars for row in inside.collect())
+    assert own.set_index("alpha_percent").rmse[0] == pytest.approx(trees_error)
 
     chosen = rows[rows.is_chosen]
     expected = rows.groupby("alpha_percent").loss.sum().idxmin(), (chosen.loss.sum() / chosen.n_pairs.sum()) ** 0.5
