@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.once import computed_once
 from starcast.functions.scoring import pearson, significance_weight
-from starcast.operators.joins import JoinSize, fan_out, having_key, lookup, tiled_join
+from starcast.operators.joins import JOINED_ROWS_PER_TASK, JoinSize, fan_out, having_key, lookup, task_count, tiled_join
 from starcast.operators.ordering import top_per_group
 from starcast.operators.ratings import RatingMatrix
 from starcast.sources.schemas import PAIR
@@ -40,14 +40,15 @@ def similarities(matrix: RatingMatrix, for_pairs: DataFrame | None = None) -> Da
     """
     if for_pairs is None:
         return correlate(table_sums(matrix))
-    sums = _sum_by_pair(_needed_co_ratings(matrix, _needed_pairs(matrix, for_pairs)))
+    sums = _sum_by_pair(_needed_co_ratings(matrix, for_pairs, _needed_pairs(matrix, for_pairs)))
     return correlate(sums.where(F.col("n_common") >= MIN_COMMON_RATERS))
 
 
 def needed_similarities(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
     """The similarity of each pair's business to each business its user rated, however few raters they share."""
     needed = _needed_pairs(matrix, pairs)
-    return correlate(_sum_by_pair(_needed_co_ratings(matrix, needed).unionByName(needed, allowMissingColumns=True)))
+    co_ratings = _needed_co_ratings(matrix, pairs, needed)
+    return correlate(_sum_by_pair(co_ratings.unionByName(needed, allowMissingColumns=True)))
 
 
 def table_sums(matrix: RatingMatrix) -> DataFrame:
@@ -137,17 +138,19 @@ def _active_users(matrix: RatingMatrix) -> DataFrame:
 
 
 def _needed_pairs(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
-    known = having_key(pairs.select(*PAIR).distinct(), matrix.current, "business_id")
+    """Tasks follow the join's output, which adaptive execution cannot foresee."""
+    tasks = task_count(pairs.sparkSession, matrix.totals.squared_histories, JOINED_ROWS_PER_TASK)
+    known = having_key(pairs.select(*PAIR).distinct(), matrix.current, "business_id").repartition(tasks, *PAIR)
     rated = matrix.current.selectExpr("user_id", "business_id AS neighbour_id")
     ends = "business_id", "neighbour_id"
     needed = fan_out(known, rated, "user_id", matrix.totals.max_history).select(F.least(*ends), F.greatest(*ends))
     return materialize(needed.toDF(*BUSINESS_PAIR).distinct())
 
 
-def _needed_co_ratings(matrix: RatingMatrix, needed: DataFrame) -> DataFrame:
+def _needed_co_ratings(matrix: RatingMatrix, pairs: DataFrame, needed: DataFrame) -> DataFrame:
     """Like ``common_ratings``. Short histories are cheaper to pair up and filter, at a bounded cost per rating."""
-    involved = needed.select(F.explode(F.array(*BUSINESS_PAIR)).alias("business_id"))
     ratings, totals = matrix.current.select(*PAIR, "stars"), matrix.totals
+    involved = having_key(ratings, pairs, "user_id").select("business_id").union(pairs.select("business_id"))
     longest = min(totals.max_history, matrix.history_limit)
     size = JoinSize(min(totals.squared_histories, totals.n_pairs * longest), longest)
 
