@@ -56,26 +56,38 @@ def host_has_word(url: Column | str, words: Sequence[str]) -> Column:
     return F.arrays_overlap(url_tokens(url), F.lit([f"host:{word}" for word in words]))
 
 
-def _satisfied(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Pair each row of ``urls`` with the rules whose ``tokens`` it has all of.
+def _known_tokens(urls: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Add to distinct rows the sorted tokens of their ``url`` that are ``known`` to a vocabulary, if there are any.
+
+    Many URLs agree in those, so each such set is matched once.
+    """
+    uses = salted_lookup(urls.withColumn("token", F.explode(url_tokens("url"))), vocabulary, "token", ["url"], "semi")
+    return materialize(uses.groupBy(*urls.columns).agg(F.sort_array(F.collect_list("token")).alias("known")))
+
+
+def _satisfied(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
+    """Pair each row with the rules whose ``tokens`` are all among its ``known`` ones.
 
     The inverted index lists a rule under its rarest ``token`` only, which keeps the lists of common tokens short.
     """
-    probes = urls.withColumn("token", F.explode(url_tokens("url")))
-    candidates = salted_lookup(probes, rules, "token", ["url"], "inner")
-    return candidates.where(F.size(F.array_except("tokens", url_tokens("url"))) == 0)
+    probes = token_sets.withColumn("token", F.explode("known"))
+    candidates = salted_lookup(probes, rules, "token", ["known"], "inner")
+    return candidates.where(F.size(F.array_except("tokens", "known")) == 0)
 
 
-def _proposals(examples: DataFrame, min_count: int, basket_tokens: int) -> DataFrame:
-    """The combinations of ``tokens`` that are frequent together with a label, each with its rarest ``token``."""
+def _frequent_tokens(examples: DataFrame, min_count: int) -> DataFrame:
+    """Each ``token`` of ``n >= min_count`` examples, with the ``surprise`` of its share of blocked ones."""
     block_share = examples.agg(F.avg(F.col("blocked").cast("int"))).first()[0] or 0.0
-    uses = examples.withColumn("token", F.explode(url_tokens("url")))
     surprise = F.abs(F.count_if("blocked") - F.count("*") * block_share) / F.sqrt(F.count("*"))
-    frequent = uses.groupBy("token").agg(F.count("*").alias("n"), surprise.alias("surprise"))
-    frequent = materialize(frequent.where(F.col("n") >= min_count))
+    uses = examples.withColumn("token", F.explode(url_tokens("url"))).groupBy("token")
+    return materialize(uses.agg(F.count("*").alias("n"), surprise.alias("surprise")).where(F.col("n") >= min_count))
+
 
+def _proposals(examples: DataFrame, frequent: DataFrame, min_count: int, basket_tokens: int) -> DataFrame:
+    """The combinations of ``tokens`` that are frequent together with a label, each with its rarest ``token``."""
     telling = F.slice(F.sort_array(F.collect_list(F.struct("surprise", "token")), asc=False), 1, basket_tokens)
     basket = F.array_append(telling["token"], F.when(F.col("blocked"), BLOCK).otherwise(ALLOW))
+    uses = examples.select("url", "blocked", F.explode("known").alias("token"))
     baskets = salted_lookup(uses, frequent, "token", ["url"], "inner").groupBy("url", "blocked")
     baskets = materialize(baskets.agg(basket.alias("items")).select("items"))
     # FP-growth rounds its threshold up, so half an example less stays clear of rounding errors.
@@ -107,12 +119,17 @@ def mine_rules(
     """
     examples = materialize(labelled.select("url", "blocked").dropna().distinct())
     min_count = max(min_count, math.ceil(min_support * examples.count()))
-    fitting = _satisfied(examples, _proposals(examples, min_count, basket_tokens))
-    n_blocked, n_allowed = F.count_if("blocked"), F.count_if(~F.col("blocked"))
+    frequent = _frequent_tokens(examples, min_count)
+    examples = _known_tokens(examples, frequent)
+    proposals = _proposals(examples, frequent, min_count, basket_tokens)
+
+    fitting = _satisfied(examples.groupBy("known", "blocked").count(), proposals)
+    n_fitting, n_blocked = F.sum("count"), F.sum(F.col("count") * F.col("blocked").cast("int"))
+    n_right = F.greatest(n_blocked, n_fitting - n_blocked)
     counted = fitting.groupBy("tokens", "token").agg(
-        F.when(n_blocked > n_allowed, BLOCK).otherwise(ALLOW).alias("verdict"),
-        F.greatest(n_blocked, n_allowed).alias("support"),
-        (F.greatest(n_blocked, n_allowed) / F.count("*")).alias("confidence"),
+        F.when(2 * n_blocked > n_fitting, BLOCK).otherwise(ALLOW).alias("verdict"),
+        n_right.alias("support"),
+        (n_right / n_fitting).alias("confidence"),
     )
     rules = materialize(counted.where((F.col("support") >= min_count) & (F.col("confidence") >= min_confidence)))
 
@@ -145,7 +162,9 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame)
     """
     urls = pages.select("page_id", "url")
     precedence = [F.desc("confidence"), F.desc("support"), F.size("tokens"), "tokens"]
-    best = top_per_group(_satisfied(urls.select("url").distinct(), mined), ["url"], precedence, 1)
+    known = _known_tokens(urls.select("url").distinct(), mined.select(F.explode("tokens").alias("token")).distinct())
+    best = top_per_group(_satisfied(known.select("known").distinct(), mined), ["known"], precedence, 1)
+    best = salted_lookup(known, materialize(best), "known", ["url"], "inner")
     parts = {part: url_part("url", part) for part in ("host", "path")}
     judged = salted_lookup(urls, best, "url", ["page_id"]).withColumns(parts)
     return judged.withColumn("listed", _listed_verdict(listed)).select(
