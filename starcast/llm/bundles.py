@@ -6,12 +6,13 @@ Spark row, in Parquet's columnar form, at a fraction of the bytes and time of a
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial, reduce
-from itertools import chain, pairwise
+from itertools import chain, count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,17 +57,21 @@ def bundle_table(buckets: Sequence[int], bundles: Sequence[bytes]) -> pa.Table:
     return pa.table({"bucket": pa.array(buckets, pa.int64()), "bundle": pa.array(bundles, pa.binary())})
 
 
-def _bundled(table: pa.Table | None, stride: int) -> pa.Table:
-    """One bundle for each run of ``stride`` buckets that has rows, addressed to the first bucket of the run."""
+def _bundled(table: pa.Table | None, stride: int, sender: int) -> pa.Table:
+    """One bundle for each run of ``stride`` buckets that has rows.
+
+    Senders take turns among a run's buckets, which spreads its bundles evenly. A row's way does not depend on the
+    order of rows, so a task that is run again sends everything where it went before.
+    """
     if not table:
         return bundle_table([], [])
-    runs = (table["bucket"].to_numpy() // stride).astype(np.uint16)
-    order = np.argsort(runs, kind="stable")
-    sizes = np.bincount(runs)
+    runs = table["bucket"].to_numpy() // stride
+    near_runs = (runs - runs.min()).astype(np.uint16)
+    order, sizes = np.argsort(near_runs, kind="stable"), np.bincount(near_runs)
     present = np.flatnonzero(sizes)
     rows = (table.drop_columns("bucket") if stride == 1 else table).combine_chunks()
     bundles = [pack(rows.take(order[start:end])) for start, end in pairwise([0, *np.cumsum(sizes[present])])]
-    return bundle_table(present * stride, bundles)
+    return bundle_table((runs.min() + present) * stride + sender % stride, bundles)
 
 
 def _buffered(tables: Iterable[pa.Table]) -> Iterator[pa.Table]:
@@ -83,21 +88,19 @@ def _buffered(tables: Iterable[pa.Table]) -> Iterator[pa.Table]:
 
 def _strides(n_buckets: int) -> list[int]:
     """Buckets per bundle in each hop. A task addresses at most ``FAN_OUT`` runs, so bundles never become tiny."""
-    strides = [1]
-    while strides[0] * FAN_OUT < n_buckets:
-        strides.insert(0, strides[0] * FAN_OUT)
-    return strides
+    n_hops = next(n for n in count(1) if FAN_OUT**n >= n_buckets)
+    branching = next(n for n in count(1) if n**n_hops >= n_buckets)
+    return [branching**hop for hop in reversed(range(n_hops))]
 
 
 def _rebundle(stride: int) -> Callable[[pa.Table], pa.Table]:
-    return lambda lane: _bundled(unpack(lane["bundle"]), stride)
+    return lambda group: _bundled(unpack(group["bundle"]), stride, group["bucket"][0].as_py())
 
 
 def _forward(bundles: DataFrame, strides: list[int]) -> DataFrame:
-    """The hops after the first. A run's bundles are spread over as many groups as it has buckets."""
-    for stride, finer in pairwise(strides):
-        lanes = bundles.withColumn("bucket", F.col("bucket") + F.pmod(F.xxhash64("bundle"), stride))
-        bundles = lanes.groupBy("bucket").applyInArrow(_rebundle(finer), BUNDLES)
+    """The hops after the first."""
+    for stride in strides[1:]:
+        bundles = bundles.groupBy("bucket").applyInArrow(_rebundle(stride), BUNDLES)
     return bundles
 
 
@@ -105,7 +108,7 @@ def _produce_bundles(
     batches: Iterator[pa.RecordBatch], produce: Callable[[pa.RecordBatch], Iterable[pa.Table]], stride: int
 ) -> Iterator[pa.RecordBatch]:
     for table in _buffered(chain.from_iterable(map(produce, batches))):
-        yield from _bundled(table, stride).to_batches()
+        yield from _bundled(table, stride, TaskContext.get().partitionId()).to_batches()
 
 
 def deal(source: DataFrame, produce: Callable[[pa.RecordBatch], Iterable[pa.Table]], n_buckets: int) -> DataFrame:
@@ -129,7 +132,8 @@ def per_bucket(sides: Sequence[DataFrame], work: Callable[..., pa.Table], schema
 def redeal(sides: Sequence[DataFrame], work: Callable[..., pa.Table | None], n_buckets: int) -> DataFrame:
     """Like ``per_bucket``, for ``work`` whose rows go on to other buckets as ``BUNDLES``."""
     strides = _strides(n_buckets)
-    return _forward(per_bucket(sides, lambda *inputs: _bundled(work(*inputs), strides[0]), BUNDLES), strides)
+    sent = per_bucket(sides, lambda bucket, *tables: _bundled(work(bucket, *tables), strides[0], bucket), BUNDLES)
+    return _forward(sent, strides)
 
 
 def store(rows: DataFrame, path: str | None = None) -> DataFrame:

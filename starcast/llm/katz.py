@@ -192,6 +192,11 @@ class KatzModel:
         ]
 
 
+def _shard_count(spark: SparkSession, most_rows: int) -> int:
+    """Unlike tasks, shards have no upper limit in number, so that they have one in size."""
+    return max(task_count(spark, most_rows, SHARD_ROWS), most_rows // max(SHARD_ROWS))
+
+
 def fit_and_score(
     documents: DataFrame, learn: Column, order: int = ORDER, path: str | None = None, block_bytes: int = BLOCK_BYTES
 ) -> tuple[KatzModel, DataFrame]:
@@ -211,7 +216,7 @@ def fit_and_score(
     path, corpus_path = path or scratch_path(spark, "katz"), scratch_path(spark, "tokens")
     with scratch_scope(spark):
         blocks = WordBlocks.split(documents, learn, block_bytes)
-        word_shards, gram_shards = (task_count(spark, rows, SHARD_ROWS) for rows in (blocks.n_words, blocks.n_tokens))
+        word_shards, gram_shards = _shard_count(spark, blocks.n_words), _shard_count(spark, blocks.n_tokens)
         vocabulary = blocks.learn_vocabulary(word_shards, f"{path}/vocabulary")
         corpus = blocks.encode(vocabulary, corpus_path)
 
