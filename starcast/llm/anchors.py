@@ -49,7 +49,7 @@ class Anchoring:
     n_buckets: int
 
     def cut(self, texts: pa.RecordBatch) -> Iterator[tuple[pa.Table, pa.Table]]:
-        """For each chunk of ``texts``: its distinct pieces, and the spans of the pieces that repeat within it.
+        """For each chunk of ``texts``: its pieces, and the spans of those that repeat within a segment of a text.
 
         Texts and pieces have a ``row_id`` and a ``text_hash``, their ``start`` in that document, and their ``data``.
         A piece also has its anchor's offset, ``lead``, and its anchor's ``bucket``.
@@ -120,10 +120,13 @@ class Anchoring:
         return segment, starts - bounds[segment], (least[starts] & 0xFFFFFFFF) - starts, pieces
 
     def _collapse(self, columns: dict, segment: np.ndarray, pieces: list[bytes]) -> tuple[pa.Table, pa.Table]:
-        """Keep one of each set of equal pieces as a witness, so that periodic text does not flood the shuffle."""
-        encoded = pa.array(pieces, pa.binary()).dictionary_encode()
-        kind = encoded.indices.to_numpy()
-        _, first, copies = np.unique(kind, return_index=True, return_counts=True)
+        """Keep one of a segment's equal pieces as a witness, so that periodic text does not flood the shuffle.
+
+        Segments are not compared with each other, so every scan gives the same result in any order of the texts.
+        """
+        data = pa.array(pieces, pa.binary())
+        keys = segment * len(pieces) + data.dictionary_encode().indices.to_numpy()
+        _, first, kind, copies = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
         leads = zip(first.tolist(), columns["lead"][first].tolist(), strict=True)
         buckets = [xxhash.xxh3_64_intdigest(pieces[i][at : at + self.anchor]) % self.n_buckets for i, at in leads]
         distinct = {name: values[first] for name, values in columns.items()}
@@ -131,6 +134,6 @@ class Anchoring:
         repeats = np.flatnonzero(copies[kind] > 1)
         opens = (np.diff(repeats, prepend=-2) > 1) | (np.diff(segment[repeats], prepend=-1) > 0)
         firsts, lasts = repeats[opens], repeats[np.roll(opens, -1)]
-        ends = columns["start"][lasts] + pc.binary_length(encoded.dictionary).to_numpy()[kind[lasts]]
+        ends = columns["start"][lasts] + pc.binary_length(data).to_numpy()[lasts]
         spans = _spans(pa.table(columns), firsts, columns["start"][firsts], ends)
-        return pa.table(distinct | {"data": encoded.dictionary, "bucket": np.array(buckets)}), spans
+        return pa.table(distinct | {"data": data.take(first), "bucket": np.array(buckets)}), spans

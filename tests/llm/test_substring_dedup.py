@@ -56,6 +56,17 @@ def test_anchors_lose_no_repeated_window(strings, anchor, slack):
     assert found == removed_positions(texts, anchoring.window)
 
 
+def test_the_pieces_of_a_text_do_not_depend_on_the_texts_beside_it():
+    def cut(*ids):
+        zeros, data = [0] * len(ids), [(prose("copy", 50) + "spam " * 30).encode()] * len(ids)
+        ((pieces, spans),) = Anchoring(20, 8, 3).cut(
+            pa.record_batch({"row_id": ids, "text_hash": zeros, "start": zeros, "data": data})
+        )
+        return bag(row.values() for row in pieces.to_pylist() + spans.to_pylist())
+
+    assert cut(1, 2) == cut(1) + cut(2)
+
+
 def test_removal_equals_brute_force(documents):
     assert_equals_brute_force(remove_repeats(documents), DOCUMENTS, 200)
 
