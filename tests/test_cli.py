@@ -106,6 +106,13 @@ def test_scoring_delivered_files(spark, folder, pairs, tmp_path, capsys):
     assert list(tmp_path.glob("out/scored/*/predictions/file_id=*/*.csv"))
 
 
+def test_retraining_on_a_delivery_folder(folder, pairs, tmp_path, capsys):
+    validation = folder / "validation.csv"
+    run("retrain", folder, validation, folder, validation, tmp_path / "store", tmp_path / "out", "--trees", 1)
+    assert written(tmp_path / "out")[0] == pairs
+    assert capsys.readouterr().out.startswith("served")
+
+
 def test_ingesting_raw_files(folder, odd_dir, tmp_path, capsys):
     run("ingest", "rating", folder / "train.csv", tmp_path)
     assert f"|ok|{len(triples(odd_dir, 'ratings'))}|" in capsys.readouterr().out.replace(" ", "")
