@@ -22,9 +22,9 @@ from starcast.llm.wavelet_matrix import WaveletMatrix
 from starcast.operators.joins import task_count
 from starcast.operators.ordering import running_totals
 
-SHARD_TOKENS = 1 << 22
+SHARD_TOKENS = 1 << 21
 SLICE_BYTES = 2 << 20
-TASK_BYTES = (2 << 20, 160 << 20)
+TASK_BYTES = (2 << 20, 32 << 20)
 MAX_BROADCAST_SHARDS = 4_000_000
 SHARDS = "shard long, n_tokens long, doc_ids array<long>, lengths array<long>, planes binary, ranks binary"
 INDEX = "shard long, shard_start long, shard_end long"
@@ -149,7 +149,8 @@ class TokenStore:
 
     def occurrences(self, token_id: int) -> DataFrame:
         """Each occurrence of a token: its ``position``, its document's ``doc_id``, and its ``offset`` there."""
-        return self._each_shard(partial(_Shard.occurrences, token_id=token_id), "position long, doc_id long, offset long")
+        locate = partial(_Shard.occurrences, token_id=token_id)
+        return self._each_shard(locate, "position long, doc_id long, offset long")
 
     def _shards(self) -> DataFrame:
         return self.spark.read.schema(SHARDS).parquet(f"{self.path}/shards")

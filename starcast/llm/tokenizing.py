@@ -1,6 +1,8 @@
 """Encoding texts with a published tokenizer, once per distinct word where the tokenizer allows it."""
 
 import re
+import string
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -9,18 +11,21 @@ from tokenizers import Tokenizer
 
 from starcast.llm.texts import Words, as_bytes, as_strings, binary_array, offsets_of, split_words
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 WORDS_PER_CALL = 256
+# Punctuation that is cut from the end of a word, which leaves far fewer distinct words.
+STOPS = ".,:;!?)\"#$%&*"
 # Set between the words of one call, to tell their ids apart.
 MARKER = "^"
-ID_TYPE = np.dtype("<u4")
+ID_TYPE = np.dtype("I")
 
 
 def _detach_stops(words: Words) -> Words:
-    """Cut before each comma or full stop that follows an ASCII letter, which leaves far fewer distinct words."""
+    """Cut before each of the ``STOPS`` that follows an ASCII letter."""
     _, offsets, data = words.values.buffers()
+    is_stop = np.frombuffer(data.to_pybytes().translate(bytes(chr(code) in STOPS for code in range(256))), bool)
     offsets, data = np.frombuffer(offsets, np.int64), np.frombuffer(data, np.uint8)
-    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    stops = np.flatnonzero(is_stop[1:]) + 1
     before = data[stops - 1] | 0x20
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[offsets] = is_cut[stops[(before >= ord("a")) & (before <= ord("z"))]] = True
@@ -31,8 +36,9 @@ def _detach_stops(words: Words) -> Words:
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding.
 
-    A tokenizer that drops white space and splits words from punctuation encodes a word alike in every context. Its
-    ids are then remembered for up to ``CACHED_WORDS`` words, which is many times faster than encoding each text.
+    A tokenizer that drops white space and splits words from punctuation encodes a word alike in every context. The
+    ids of the first ``CACHED_WORDS`` words, among which are all frequent ones, are then remembered. That is many
+    times faster than encoding each text.
     """
 
     def __init__(self, definition: str):
@@ -40,43 +46,51 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.marker = self._ids(MARKER)
-        self.word_wise = len(self.marker) == 1 and self._splits_words()
+        self.word_wise = len(self.marker) == ID_TYPE.itemsize and self._splits_words()
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in a row, and the bounds of each text's."""
-        if not self.word_wise:
-            ids = [self._ids(text) for text in as_strings(texts)]
-            return np.concatenate(ids), offsets_of([len(part) for part in ids])
-        words = _detach_stops(split_words(texts, lower=False))
-        distinct = words.values.dictionary_encode()
-        encoded = self._encode_words(as_bytes(distinct.dictionary)).take(distinct.indices)
+        if self.word_wise:
+            words, bounds = _detach_stops(split_words(texts, lower=False))
+            distinct = words.dictionary_encode()
+            encoded = self._encode_words(as_bytes(distinct.dictionary).tolist()).take(distinct.indices)
+        else:
+            encoded, bounds = pa.array(map(self._ids, as_strings(texts)), pa.large_binary()), np.arange(len(texts) + 1)
         ends = offsets_of(pc.binary_length(encoded).to_numpy()) // ID_TYPE.itemsize
-        return np.frombuffer(encoded.buffers()[2], ID_TYPE, ends[-1]), ends[words.bounds]
+        return np.frombuffer(encoded.buffers()[2], ID_TYPE, ends[-1]), ends[bounds]
 
     def _splits_words(self) -> bool:
-        splitter, added = self.tokenizer.pre_tokenizer, self.tokenizer.get_added_tokens_decoder().values()
-        if splitter is None or any(re.search(r"[\s.,]", token.content) for token in added):
+        """Whether lower-case words and stops reach the model as they are, and no added token interferes."""
+        splitter, normalizer = self.tokenizer.pre_tokenizer, self.tokenizer.normalizer
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        if splitter is None or any(token.isalpha() or re.search(rf"[\s{STOPS}]", token) for token in added):
             return False
-        probe, normalizer = "ab, cd.\n\tef  gh", self.tokenizer.normalizer
+        probe = " \n\t".join(string.ascii_lowercase + stop for stop in STOPS)
         pieces = splitter.pre_tokenize_str(probe if normalizer is None else normalizer.normalize_str(probe))
-        return [piece for piece, _ in pieces] == ["ab", ",", "cd", ".", "ef", "gh"]
+        return [piece for piece, _ in pieces] == [part for stop in STOPS for part in (string.ascii_lowercase, stop)]
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
+    def _ids(self, text: str) -> bytes:
+        return array(ID_TYPE.char, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _encode_words(self, words: np.ndarray) -> pa.Array:
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = [word for word in words if word not in self.known]
-        for start in range(0, len(new), WORDS_PER_CALL):
-            some = new[start : start + WORDS_PER_CALL]
-            self.known.update(zip(some, self._encode_new([word.decode(errors="replace") for word in some]), strict=True))
-        return pa.array([self.known[word] for word in words], pa.large_binary())
+    def _encode_words(self, words: list[bytes]) -> pa.Array:
+        encoded, tokenize = list(map(self.known.get, words)), self.tokenizer.model.tokenize
+        new, unusual = [i for i, ids in enumerate(encoded) if ids is None], []
+        for i in new:
+            if words[i].isalpha() and words[i].islower():
+                encoded[i] = array(ID_TYPE.char, [token.id for token in tokenize(words[i].decode())]).tobytes()
+            else:
+                unusual.append(i)
+        for start in range(0, len(unusual), WORDS_PER_CALL):
+            some = unusual[start : start + WORDS_PER_CALL]
+            for i, ids in zip(some, self._encode_apart([words[i].decode(errors="replace") for i in some]), strict=True):
+                encoded[i] = ids
+        self.known.update((words[i], encoded[i]) for i in new[: CACHED_WORDS - len(self.known)])
+        return pa.array(encoded, pa.large_binary())
 
-    def _encode_new(self, words: list[str]) -> list[bytes]:
-        """The ids of each word as bytes, from one call unless a word's own ids look like the marker's."""
-        parts = self._ids(f" {MARKER} ".join(words)).tobytes().split(self.marker.tobytes())
+    def _encode_apart(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, from one call unless a word's own ids look like the marker's."""
+        parts = self._ids(f" {MARKER} ".join(words)).split(self.marker)
         if len(parts) == len(words) and not any(len(part) % ID_TYPE.itemsize for part in parts):
             return parts
-        return [self._ids(word).tobytes() for word in words]
+        return [self._ids(word) for word in words]

@@ -13,7 +13,7 @@ from starcast.llm.tokenizing import TextEncoder
 from starcast.llm.wavelet_matrix import WaveletMatrix
 from tests.llm.corpus import DOCUMENTS, bag
 
-FRAGMENTS = [*"aZé9.,'^ \t\n\x0b\x1c\x85 ́Σ😀", "the", "'s", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*"aZé9.,!#'^ \t\n\x0b\x1c\x85 ́Σ😀", "the", "'s", "'ll", "<|endoftext|>"]
 
 
 def tokenizer_file(name="word_bpe_49k.json"):
