@@ -6,7 +6,8 @@ combinations of URL tokens, and the most confident rule that a URL satisfies dec
 
 import math
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.documents import matches
-from starcast.operators.joins import salted_lookup
+from starcast.operators.joins import lookup, salted_lookup
 from starcast.operators.ordering import top_per_group
 from starcast.sources.scratch import materialize
 
@@ -84,7 +85,7 @@ def _frequent_tokens(examples: DataFrame, min_count: int) -> DataFrame:
 
 
 def _proposals(examples: DataFrame, frequent: DataFrame, min_count: int, basket_tokens: int) -> DataFrame:
-    """The combinations of ``tokens`` that are frequent together with a label, each with its rarest ``token``."""
+    """The combinations of ``tokens`` that are frequent together with a label among the URLs' most telling tokens."""
     telling = F.slice(F.sort_array(F.collect_list(F.struct("surprise", "token")), asc=False), 1, basket_tokens)
     basket = F.array_append(telling["token"], F.when(F.col("blocked"), BLOCK).otherwise(ALLOW))
     uses = examples.select("url", "blocked", F.explode("known").alias("token"))
@@ -96,9 +97,54 @@ def _proposals(examples: DataFrame, frequent: DataFrame, min_count: int, basket_
     itemsets = miner.fit(baskets).freqItemsets
 
     tokens = F.sort_array(F.array_except("items", F.lit([ALLOW, BLOCK])))
-    with_label = itemsets.where(F.size(tokens) < F.size("items")).select(tokens.alias("tokens")).distinct()
-    members = with_label.withColumn("token", F.explode("tokens")).join(frequent, "token")
-    return materialize(members.groupBy("tokens").agg(F.min(F.struct("n", "token"))["token"].alias("token")))
+    return itemsets.where(F.size(tokens) < F.size("items")).select(tokens.alias("tokens")).distinct()
+
+
+def _measured(combinations: DataFrame, token_sets: DataFrame, frequent: DataFrame, min_count: int) -> DataFrame:
+    """Those ``combinations`` that have enough ``support`` in all examples, as rules with their ``n_fitting``."""
+    members = combinations.withColumn("token", F.explode("tokens"))
+    ranked = lookup(members, frequent, "token", "inner").groupBy("tokens")
+    indexed = materialize(ranked.agg(F.min(F.struct("n", "token"))["token"].alias("token")))
+    n_fitting, n_blocked = F.sum("count"), F.sum(F.col("count") * F.col("blocked").cast("int"))
+    n_right = F.greatest(n_blocked, n_fitting - n_blocked)
+    fitting = _satisfied(token_sets, indexed)
+    counted = fitting.groupBy("tokens", "token").agg(
+        F.when(2 * n_blocked > n_fitting, BLOCK).otherwise(ALLOW).alias("verdict"),
+        n_right.alias("support"),
+        (n_right / n_fitting).alias("confidence"),
+        n_fitting.alias("n_fitting"),
+    )
+    return counted.where(F.col("support") >= min_count)
+
+
+def _beside_shorter(rules: DataFrame, others: DataFrame) -> DataFrame:
+    """Pair each rule with those of ``others`` that lack just one of its tokens, as the struct ``shorter``."""
+    shortened = F.explode(F.transform("tokens", lambda token: F.array_except("tokens", F.array(token))))
+    general = others.select(F.col("tokens").alias("fewer"), F.struct("*").alias("shorter"))
+    return lookup(rules.withColumn("fewer", shortened), general, "fewer", "inner")
+
+
+def _rules_of_long_urls(
+    token_sets: DataFrame, frequent: DataFrame, min_count: int, basket_tokens: int
+) -> Iterator[DataFrame]:
+    """By length, every combination that may be a rule and fits a URL with more tokens than a basket holds.
+
+    Combinations grow by one token at a time. One that is always right, or has a token that rules out no example,
+    grows no further: no rule that contains it can be more confident than all its shorter forms.
+    """
+    long_sets = token_sets.where(F.size("known") > basket_tokens).select("known").distinct()
+    if long_sets.isEmpty():
+        return
+    level = materialize(_measured(frequent.select(F.array("token").alias("tokens")), token_sets, frequent, min_count))
+    while not level.isEmpty():
+        yield level
+        improvable = level.where("confidence < 1")
+        later = F.explode(F.filter("known", lambda token: token > F.element_at("tokens", -1)))
+        grown = _satisfied(long_sets, improvable).withColumn("added", later)
+        grown = grown.select(F.array_append("tokens", F.col("added")).alias("tokens")).distinct()
+        compared = _beside_shorter(_measured(grown, token_sets, frequent, min_count), improvable)
+        narrower = compared.where("n_fitting < shorter.n_fitting").groupBy(*level.columns).count()
+        level = materialize(narrower.where(F.col("count") == F.size("tokens")).drop("count"))
 
 
 def mine_rules(
@@ -113,30 +159,22 @@ def mine_rules(
     A rule must be right for ``min_count`` examples, for ``min_support`` of all, and for ``min_confidence`` of those
     it fits. It must also be more confident than each rule with one token less.
 
-    FP-growth takes time exponential in the length of a basket, so each URL proposes combinations of its
-    ``basket_tokens`` most telling frequent tokens. Support and confidence are then counted on all tokens of all
-    examples. Rows with a null teach nothing, repeated rows count once, and no examples give no rules.
+    FP-growth takes time exponential in the length of a basket, so it sees each URL's ``basket_tokens`` most telling
+    frequent tokens, and the combinations of longer URLs are searched apart. Every rule is found whatever that
+    setting, and is counted on all tokens of all examples. Rows with a null teach nothing, repeated rows count once,
+    and no examples give no rules.
     """
     examples = materialize(labelled.select("url", "blocked").dropna().distinct())
     min_count = max(min_count, math.ceil(min_support * examples.count()))
     frequent = _frequent_tokens(examples, min_count)
     examples = _known_tokens(examples, frequent)
-    proposals = _proposals(examples, frequent, min_count, basket_tokens)
-
-    fitting = _satisfied(examples.groupBy("known", "blocked").count(), proposals)
-    n_fitting, n_blocked = F.sum("count"), F.sum(F.col("count") * F.col("blocked").cast("int"))
-    n_right = F.greatest(n_blocked, n_fitting - n_blocked)
-    counted = fitting.groupBy("tokens", "token").agg(
-        F.when(2 * n_blocked > n_fitting, BLOCK).otherwise(ALLOW).alias("verdict"),
-        n_right.alias("support"),
-        (n_right / n_fitting).alias("confidence"),
-    )
-    rules = materialize(counted.where((F.col("support") >= min_count) & (F.col("confidence") >= min_confidence)))
+    token_sets = examples.groupBy("known", "blocked").count()
+    proposed = _measured(_proposals(examples, frequent, min_count, basket_tokens), token_sets, frequent, min_count)
+    found = reduce(DataFrame.union, _rules_of_long_urls(token_sets, frequent, min_count, basket_tokens), proposed)
 
-    shortened = F.explode(F.transform("tokens", lambda token: F.array_except("tokens", F.array(token))))
-    general = rules.select(F.col("tokens").alias("shorter"), "verdict", F.col("confidence").alias("to_beat"))
-    compared = rules.withColumn("shorter", shortened).join(general, ["shorter", "verdict"])
-    return materialize(rules.join(compared.where("confidence <= to_beat"), "tokens", "left_anti"))
+    rules = materialize(found.where(F.col("confidence") >= min_confidence).drop("n_fitting").distinct())
+    beaten = _beside_shorter(rules, rules).where("verdict = shorter.verdict AND confidence <= shorter.confidence")
+    return materialize(rules.join(beaten, "tokens", "left_anti"))
 
 
 def _listed_verdict(rules: Sequence[ListedRule]) -> Column:
