@@ -4,17 +4,19 @@ The corpus is scanned where it lies, without a shuffle. Tasks hold the benchmark
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.documents import merged_spans, text_function
 from starcast.llm.texts import list_per_row, split_words
 from starcast.llm.wu_manber import WuManber
+from starcast.operators.joins import lookup
 from starcast.operators.ordering import running_totals
 from starcast.sources.scratch import materialize
 
@@ -94,19 +96,33 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[DataFrame]:
         yield placed.where(F.col("end").between(start + 1, start + block_bytes)).drop("end")
 
 
+def _hits(block: DataFrame, window: int) -> Column:
+    search = text_function(BenchmarkIndex(block.toArrow(), window).search, HITS, slice_bytes=4 << 20)
+    return search("text").alias("hits")
+
+
+def _stored_hits(documents: DataFrame, block: DataFrame, window: int) -> DataFrame:
+    """The ``hits`` of each distinct text that has any, under the text's ``digest``."""
+    scanned = documents.select("text", _hits(block, window)).where(F.size("hits.words") > 0)
+    return materialize(scanned.select(F.sha2("text", 256).alias("digest"), "hits").distinct())
+
+
 def _scan(documents: DataFrame, benchmark: DataFrame, window: int, block_bytes: int) -> DataFrame:
     """Each document as ``row``, with its ``HITS`` in all blocks of the benchmark."""
     if window < 1:
         raise ValueError("A window has at least one word.")
-    scanned = None
-    for block in _blocks(benchmark, block_bytes):
-        search = text_function(BenchmarkIndex(block.toArrow(), window).search, HITS, slice_bytes=4 << 20)
-        if scanned is None:
-            scanned = documents.select(F.struct("*").alias("row"), search("text").alias("new")).select("row", "new.*")
-        else:
-            united = [F.sort_array(F.array_union(name, f"new.{name}")).alias(name) for name in ("words", "item_ids")]
-            scanned = materialize(scanned).withColumn("new", search("row.text")).select("row", "n_words", *united)
-    return scanned
+    first, *further = _blocks(benchmark, block_bytes)
+    scanned = documents.select(F.struct("*").alias("row"), _hits(first, window)).select("row", "hits.*")
+    if not further:
+        return scanned
+    found = reduce(DataFrame.union, [_stored_hits(documents, block, window) for block in further])
+    by_text = materialize(found.groupBy("digest").agg(F.collect_list("hits").alias("further")))
+    united = [
+        F.sort_array(F.array_union(name, F.coalesce(F.flatten(f"further.{name}"), F.array()))).alias(name)
+        for name in ("words", "item_ids")
+    ]
+    joined = lookup(scanned.withColumn("digest", F.sha2("row.text", 256)), by_text, "digest")
+    return joined.select("row", "n_words", *united)
 
 
 def find_contamination(
@@ -120,7 +136,7 @@ def find_contamination(
     exclusive ends) and ``item_ids`` (the distinct items found, as sorted strings).
 
     At most ``block_bytes`` of the benchmark, and one item, are sent to tasks at a time. A larger benchmark takes
-    one scan of the corpus per block and gives the same result.
+    one scan of the corpus per block, of which only the hits are stored, and gives the same result.
 
     A null or empty text has no words, and an item without words matches nothing. A null ``item_id`` is the empty
     string. Rows are judged one by one, whatever their ``doc_id`` and however often they repeat. Long texts are

@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from starcast.llm import decontamination
 from starcast.llm.decontamination import drop_contaminated, find_contamination
 from starcast.llm.wu_manber import WuManber
 from tests.llm.corpus import DOCUMENTS, bag, prose, runs, table
@@ -66,8 +67,12 @@ def test_hits_equal_brute_force_however_the_benchmark_is_divided(spark, document
     assert ("10", "9") in [row[-1] for row in actual]
 
 
-def test_only_contaminated_rows_are_dropped(spark, documents):
-    kept = drop_contaminated(documents, table(spark, BENCHMARK, ITEMS))
+@pytest.mark.parametrize("block_bytes", [1 << 20, 400])
+def test_only_contaminated_rows_are_dropped_and_no_text_is_stored(spark, documents, monkeypatch, block_bytes):
+    stored, store = [], decontamination.materialize
+    monkeypatch.setattr(decontamination, "materialize", lambda rows: stored.append(store(rows)) or stored[-1])
+    kept = drop_contaminated(documents, table(spark, BENCHMARK, ITEMS), block_bytes=block_bytes)
+    assert all(rows.count() <= len(BENCHMARK) < len(DOCUMENTS) for rows in stored)
     assert kept.columns == documents.columns
     assert bag(row[:4] for row in kept.collect()) == bag(d for d in DOCUMENTS if not brute_force(d.text)[1])
 
