@@ -19,7 +19,7 @@ from starcast.llm.documents import ROW_KEY, keyed, row_key, text_function
 from starcast.llm.hamming_trie import HammingTrie
 from starcast.llm.texts import as_bytes, even_slices, offsets_of
 from starcast.operators.graphs import connected_components
-from starcast.operators.joins import salted_lookup
+from starcast.operators.joins import lookup, salted_lookup
 from starcast.sources.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -127,6 +127,14 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The rows, with all their columns, that name a component. Of rows equal in ``doc_id`` and ``text``, one stays."""
-    leaders = _components(documents, shingle_words, max_distance).where("doc_id <=> component_id")
-    return keyed(documents).join(leaders, list(ROW_KEY), "left_semi").dropDuplicates(ROW_KEY).select("row.*")
+    """The rows, with all their columns, that name a component. Of rows equal in ``doc_id`` and ``text``, one stays.
+
+    The texts are joined to a stored list of the rows that go or repeat, and only repeated rows are ever grouped.
+    """
+    leads = F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("leads")
+    rows = _components(documents, shingle_words, max_distance).groupBy(*ROW_KEY).agg(leads, F.count("*").alias("n"))
+    listed = materialize(rows.where("NOT leads OR n > 1"))
+    kept, repeated = lookup(keyed(documents), listed, ROW_KEY, "left_anti"), listed.where("leads")
+    if not repeated.isEmpty():
+        kept = kept.union(lookup(keyed(documents), repeated, ROW_KEY, "left_semi").dropDuplicates(ROW_KEY))
+    return kept.select("row.*")

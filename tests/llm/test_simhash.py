@@ -81,5 +81,12 @@ def test_one_row_of_each_group_stays(documents, expected):
     assert bag(row[:4] for row in kept.collect()) == bag(leaders)
 
 
+def test_dropping_a_few_copies_shuffles_no_text(spark):
+    kept = drop_near_duplicates(materialize(table(spark, [*DOCUMENTS[:5], DOCUMENTS[2]._replace(doc_id=9)])))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(5))
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_empty_table(no_documents):
     assert near_duplicate_groups(no_documents).collect() == []
+    assert drop_near_duplicates(no_documents).collect() == []
