@@ -118,8 +118,10 @@ class TokenStore:
         with open(tokenizer_file, encoding="utf-8") as file:
             encode = partial(_encode_shards, tokenizer=file.read(), end_id=end_id, shard_tokens=shard_tokens)
         texts = documents.select(F.col("doc_id").cast("long"), "text")
-        order = ["doc_id", F.xxhash64("text")]
-        ranges = texts.repartitionByRange(task_count(spark, text_bytes(texts), TASK_BYTES), *order)
+        n_ranges = task_count(spark, text_bytes(texts), TASK_BYTES)
+        # Copies of one row differ only in where they come from, which lets a range end among them.
+        order = ["doc_id", F.xxhash64("text"), "origin"]
+        ranges = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange(n_ranges, *order)
         shards = ranges.sortWithinPartitions(*order).mapInArrow(encode, SHARDS)
         shards.write.option("maxRecordsPerFile", 1).parquet(f"{path}/shards", compression="zstd")
 

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from starcast.llm import token_store
 from starcast.llm.token_store import TokenStore
 from starcast.llm.tokenizing import TextEncoder
 from starcast.llm.wavelet_matrix import WaveletMatrix
@@ -76,6 +77,14 @@ def test_search_without_decoding(store, stored):
     assert store.tokens(len(sequence), len(sequence) + 5).collect() == []
 
 
+def test_copies_of_one_row_are_spread_over_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_store, "TASK_BYTES", (400, 400))
+    copies = spark.range(0, 400, 1, 4).selectExpr("7 AS doc_id", "'word' AS text")
+    store = TokenStore.write(copies, str(tmp_path / "store"), tokenizer_file(), 1)
+    assert sorted(row.start for row in store.documents().collect()) == list(range(0, 800, 2))
+    assert len(list(Path(store.path, "shards").glob("*.zstd.parquet"))) > 2
+
+
 def test_empty_table(no_documents, tmp_path):
     store = TokenStore.write(no_documents, str(tmp_path / "store"), tokenizer_file(), 1)
     assert store.documents().collect() == []
