@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starcast.llm.anchors import Anchoring
 from starcast.llm.bundles import deal, per_bucket, store
 from starcast.llm.documents import ROW_KEY, merged_spans, row_key, text_bytes
+from starcast.operators.joins import lookup
 
 MIN_BYTES = 200
 FIRST_ANCHOR_BYTES = 32
@@ -111,7 +112,7 @@ def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES, bucket_piec
     listed = spans.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "end")).alias("found"))
     ends = listed.select(*ROW_KEY, F.sort_array("found.start").alias("starts"), F.sort_array("found.end").alias("ends"))
     runs = ends.select(*ROW_KEY, merged_spans("starts", "ends").alias("spans"))
-    marked = rows.join(runs, list(ROW_KEY), "left").withColumn("spans", F.coalesce("spans", F.array()))
+    marked = lookup(rows, runs, ROW_KEY).withColumn("spans", F.coalesce("spans", F.array()))
     # The one-element array has the text copied out of its row once, rather than once per gap.
     kept = F.transform(F.array("data"), _outside)[0].alias("kept")
     return marked.select("doc_id", F.length("data").cast("long").alias("n_bytes"), "spans", kept)
