@@ -16,7 +16,9 @@ from starcast.operators.boosting import FULL_MODEL, BoostedModel, TreeSettings
 from starcast.operators.entities import AS_OF_YEAR
 from starcast.plans.catalogue import named_queries, takes_store
 from starcast.session import build_session
+from starcast.sources.commits import KeyedTable
 from starcast.sources.data_folder import FILE_NAMES, DataFolder, read_pairs, read_training_ratings
+from starcast.sources.filesystem import folder_size
 from starcast.sources.json_fields import warn_of_missing_fields
 from starcast.sources.json_lines import FEED_OF_TABLE, FEEDS
 from starcast.sources.lines import read_lines
@@ -115,6 +117,12 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
         print(f"{ingest.ingest_metadata(lines, args.kind, args.store).count()} records under {args.store}")
 
 
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the bytes and paths of the folders that a stored table no longer reads. Nothing is removed."""
+    for folder in KeyedTable(spark, args.table, keys=[]).superseded_folders():
+        print(f"{folder_size(spark, folder)}\t{folder}")
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of Parquet tables, and write its result to a new Parquet folder."""
     options = {"store": args.store} if args.store else {}
@@ -163,6 +171,7 @@ def _parser() -> argparse.ArgumentParser:
     paths(retraining, "data_folder", "test_file", "delivery_folder", "pair_files", "store", "output")
     paths(command("cross-validate", _cross_validate, training), "data_folder")
     paths(command("fields", _fields), "data_folder")
+    paths(command("superseded", _superseded), "table")
 
     loading = command("ingest", _ingest)
     loading.add_argument("kind", choices=["rating", "review", *FEEDS])

@@ -163,6 +163,15 @@ class KeyedTable:
         else:
             self._write("full", label, overlay(self.read(), rows, self.keys))
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of rows that later commits replace, which may be removed once earlier readers have ended.
+
+        The markers beside them must stay, since their labels tell a resent delivery from a new one.
+        """
+        live, with_rows = set(self._live_commits()), set(folders_containing(self.log.spark, self.log.path, "rows"))
+        replaced = [commit.path for commit in self.log.commits if commit not in live]
+        return [f"{path}/rows" for path in replaced if path.rpartition("/")[2] in with_rows]
+
     def _write(self, kind: str, label: str, rows: DataFrame) -> None:
         with self.log.commit(f"{kind}.{label}") as commit:
             BucketedTable.write(rows, f"{commit.path}/rows", self.keys[0])
