@@ -5,7 +5,7 @@ blocks of bits, so the subtrees under each value of each block are joined on the
 return a spanning forest of what they find, never all pairs.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from itertools import repeat
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starcast.llm.documents import ROW_KEY, keyed, row_key, text_function
 from starcast.llm.hamming_trie import HammingTrie
-from starcast.llm.texts import as_bytes, even_slices, offsets_of
+from starcast.llm.texts import as_bytes, even_slices, offsets_of, word_pieces
 from starcast.operators.graphs import connected_components
 from starcast.operators.joins import lookup, salted_lookup
 from starcast.sources.scratch import materialize
@@ -26,14 +26,29 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 BUCKET_LIMIT = 1 << 16
 HASH_SEED = 42
+PIECE_BYTES = 1 << 18
 
 
-def _simhash(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))), strict=False))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), ">u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-    return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), signed=True)
+def _shingles(text: bytes, shingle_words: int, piece_bytes: int) -> Iterator[Iterable[bytes]]:
+    """A text's shingles, a piece at a time. A piece's last words carry over, for the shingles that cross the cut."""
+    words, is_short = [], True
+    for piece in word_pieces(text, piece_bytes):
+        words = words[max(0, len(words) - shingle_words + 1) :] + piece.lower().split()
+        if len(words) >= shingle_words:
+            is_short = False
+            yield map(b" ".join, zip(*(words[skip:] for skip in range(shingle_words)), strict=False))
+    if words and is_short:
+        yield [b" ".join(words)]
+
+
+def simhash_of(text: bytes, shingle_words: int = SHINGLE_WORDS, piece_bytes: int = PIECE_BYTES) -> int:
+    """The ``fingerprint`` of one text. Only the words of ``piece_bytes`` of it are in memory at a time."""
+    votes, n_shingles = np.zeros(64, np.uint32), 0
+    for shingles in _shingles(text, shingle_words, piece_bytes):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), ">u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+        n_shingles += len(hashes)
+    return int.from_bytes(np.packbits(votes > n_shingles // 2).tobytes(), signed=True)
 
 
 def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -44,7 +59,7 @@ def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Colum
     """
 
     def compute(texts: pa.Array) -> pa.Array:
-        return pa.array([_simhash(text, shingle_words) for text in as_bytes(texts)], pa.int64())
+        return pa.array([simhash_of(text, shingle_words) for text in as_bytes(texts)], pa.int64())
 
     return text_function(compute, "long")(text)
 

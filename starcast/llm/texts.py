@@ -1,5 +1,6 @@
 """Arrow columns of texts, as tasks see them: cut into slices of bounded size and split into words."""
 
+import re
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -9,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
+_GAP = re.compile(b"[%s]" % WHITE_SPACE)
 
 
 class Words(NamedTuple):
@@ -36,6 +38,15 @@ def text_slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     return even_slices(pc.binary_length(texts).fill_null(0).to_numpy() + 1, max_bytes)
 
 
+def word_pieces(text: bytes, piece_bytes: int) -> Iterator[bytes]:
+    """One text in parts that are cut at white space, none above ``piece_bytes`` by more than one word."""
+    start = 0
+    while gap := _GAP.search(text, start + piece_bytes):
+        yield text[start : gap.start()]
+        start = gap.end()
+    yield text[start:]
+
+
 def as_bytes(texts: pa.Array) -> np.ndarray:
     """Each text as UTF-8 ``bytes``. Null is empty."""
     return texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -8,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starcast.llm.hamming_trie import HammingTrie
-from starcast.llm.simhash import drop_near_duplicates, fingerprint_components, near_duplicate_groups
+from starcast.llm.simhash import drop_near_duplicates, fingerprint_components, near_duplicate_groups, simhash_of
 from starcast.sources.scratch import materialize
 from tests.llm.corpus import DOCUMENTS, bag, table
 
@@ -54,6 +55,22 @@ def test_trie_walk_finds_each_near_pair_once_and_stays_within_buckets(seed, n_va
     assert sorted(found) == near + [(i + n, j + n) for i, j in near]
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.text("aB\u00e9 \t\n\x0b\x0c\r\x1c", max_size=60), st.integers(1, 20))
+def test_cutting_a_text_into_pieces_keeps_its_fingerprint(text, piece_bytes):
+    assert simhash_of(text.encode(), piece_bytes=piece_bytes) == signed(simhash(text))
+
+
+def test_a_very_long_text_takes_less_memory_than_its_own_size():
+    text = b"some words " * 100_000
+    tracemalloc.start()
+    try:
+        simhash_of(text, piece_bytes=1 << 12)
+        assert tracemalloc.get_traced_memory()[1] < len(text)
+    finally:
+        tracemalloc.stop()
+
+
 def test_dividing_crowded_buckets_loses_no_link(spark):
     rows = list(enumerate(wandering(random.Random(1), 300)))
     prints = materialize(table(spark, [(i, signed(value)) for i, value in rows], "doc_id long, fingerprint long"))
