@@ -5,6 +5,7 @@ characters in a lower-cased word with a space on either side. Each is held as on
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -22,25 +23,42 @@ PROFILE_SIZE = 1000
 MAX_PROFILE_ROWS = 2_000_000
 MIN_SCORE = 0.2
 SLICE_BYTES = 1 << 18
+PIECE_LETTERS = 1 << 19
 CODE_POINT_BITS = 21
 SPACE = ord(" ")
 
+# Distinct n-grams in ascending order, shorter ones first, and how often each occurs.
+GramCounts = tuple[np.ndarray, np.ndarray]
+
 
 def _letters(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The code points of the padded texts, with letters lower-cased and all else a space, and each text's bounds."""
     codes, bounds = code_points(texts)
-    return map_characters(codes, lambda c: ord(c.lower()[0]) if c.isalpha() else SPACE, np.int64), bounds
+    return map_characters(codes, lambda c: ord(c.lower()[0]) if c.isalpha() else SPACE, np.int32), bounds
 
 
-def _count_grams(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams in ascending order, shorter ones first, and how often each occurs."""
-    in_word = letters != SPACE
-    pairs = letters[:-1] << CODE_POINT_BITS | letters[1:]
-    triples = pairs[:-1] << CODE_POINT_BITS | letters[2:]
-    grams = [letters.compress(in_word), pairs.compress(in_word[:-1] | in_word[1:]), triples.compress(in_word[1:-1])]
+def _count_piece(letters: np.ndarray, start: int) -> GramCounts:
+    """The n-grams that begin in the ``PIECE_LETTERS`` places from ``start``."""
+    singles = letters[start : start + PIECE_LETTERS + 2].astype(np.int64)
+    in_word = singles != SPACE
+    pairs = singles[:-1] << CODE_POINT_BITS | singles[1:]
+    triples = pairs[:-1] << CODE_POINT_BITS | singles[2:]
+    by_length = (singles, in_word), (pairs, in_word[:-1] | in_word[1:]), (triples, in_word[1:-1])
+    grams = [runs[:PIECE_LETTERS].compress(of_word[:PIECE_LETTERS]) for runs, of_word in by_length]
     return np.unique(np.concatenate(grams), return_counts=True)
 
 
+def _add_counts(first: GramCounts, second: GramCounts) -> GramCounts:
+    grams, counts = map(np.concatenate, zip(first, second, strict=True))
+    distinct, slots = np.unique(grams, return_inverse=True)
+    return distinct, np.bincount(slots, counts).astype(np.int64)
+
+
+def _count_grams(letters: np.ndarray) -> GramCounts:
+    """Count piece by piece, so that the n-grams of a very long text are never all spelled out at once."""
+    return reduce(_add_counts, (_count_piece(letters, start) for start in range(0, len(letters), PIECE_LETTERS)))
+
+
 def _counts_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in batch["lang"].unique():

@@ -1,5 +1,6 @@
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from starcast.llm import language_id
@@ -42,6 +43,14 @@ def test_distances_equal_brute_force(documents):
     )
 
 
+@pytest.mark.parametrize("piece_letters", [1, 2, 3, 50])
+def test_counting_a_text_in_pieces_keeps_its_verdict(profiles, monkeypatch, piece_letters):
+    texts = pa.array([None, "", "1 2 3 4", "a", "unbroken" * 40, *(prose(lang, 80, lang) for lang in SYLLABLES)])
+    whole = profiles.identify(texts)
+    monkeypatch.setattr(language_id, "PIECE_LETTERS", piece_letters)
+    assert profiles.identify(texts) == whole
+
+
 def test_unseen_short_texts_are_identified_whatever_their_labels(spark, profiles):
     languages = list(SYLLABLES) * 20
     unseen = table(spark, [Document(i, prose(f"new {i}", 6, lang), "xx") for i, lang in enumerate(languages)])
