@@ -1,32 +1,33 @@
 """Mixing a corpus to target shares of tokens by source, language and topic, with built-in functions only.
 
 Iterative proportional fitting (Deming and Stephan, 1940) rakes the table of tokens per combination of values until
-its margins meet all targets at once. A document's sampling probability is the product of one factor per dimension,
-so sampling is a filter on the scan, and a hot source costs nothing extra.
+its margins meet all targets at once. A document's sampling probability is the product of one factor per dimension.
+Weights, goals and factors all stay in Spark, so every value has a margin of its own however many there are.
 """
 
-import json
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import cycle, islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.once import computed_once
 from starcast.llm.documents import matches
-from starcast.sources.scratch import materialize
+from starcast.operators.joins import lookup
+from starcast.sources.scratch import generations, materialize
 
 DIMENSIONS = ("source", "lang", "topic")
 N_TOPICS = 8
 TOPIC_WORD_BYTES = 7
 TEMPERING = 0.7
 KEEP_SHARE = 0.5
-NAMED_VALUES = 1000
 CELLS_PER_TASK = 1_000_000
 
-# For each dimension, the weight of each named value. The key None stands for null and all other values together.
-Targets = Mapping[str, Mapping[str | None, float]]
+# The weight of each named value, as a mapping or as a table with one ``weight`` per ``value``. None stands for null and
+# all other values together.
+Weights = Mapping[str | None, float] | DataFrame
+Targets = Mapping[str, Weights]
 
 
 def lexical_topic(words: str, n_topics: int = N_TOPICS) -> Column:
@@ -53,69 +54,94 @@ def describe(documents: DataFrame, topic: str | None = None) -> DataFrame:
 
 
 def token_cells(described: DataFrame) -> DataFrame:
-    """The ``n_tokens`` of every combination of the ``DIMENSIONS`` that has any, stored for repeated reading."""
-    cells = materialize(described.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("n_tokens")).where("n_tokens > 0"))
-    return cells.coalesce(cells.count() // CELLS_PER_TASK + 1)
+    """The ``n_tokens`` of every combination of the ``DIMENSIONS`` that has a document, stored for repeated reading."""
+    cells = materialize(described.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("n_tokens")))
+    return cells.coalesce(_task_count(cells))
 
 
-def tempered_targets(cells: DataFrame, exponent: float = TEMPERING, named_values: int = NAMED_VALUES) -> Targets:
-    """Weights of tokens to the power ``exponent``, which lift small sources, languages and topics.
+def _task_count(cells: DataFrame) -> int:
+    return cells.count() // CELLS_PER_TASK + 1
 
-    The ``named_values`` largest values of a dimension get a target each. The rest share the sum of their weights.
-    """
-    targets = {}
-    for dimension in DIMENSIONS:
-        weights = cells.groupBy(F.col(dimension).alias("value")).agg((F.sum("n_tokens") ** exponent).alias("weight"))
-        named = dict(weights.dropna().orderBy(F.desc("weight"), "value").take(named_values))
-        rest = weights.where(_margin_number("value", list(named)) == 0).agg(F.sum("weight")).first()[0]
-        targets[dimension] = named | {None: rest or 0.0}
-    return targets
+
+def tempered_targets(cells: DataFrame, exponent: float = TEMPERING) -> Targets:
+    """For every value, its tokens to the power ``exponent``, which lifts small sources, languages and topics."""
+    weight = (F.sum("n_tokens") ** exponent).alias("weight")
+    return {dimension: cells.groupBy(F.col(dimension).alias("value")).agg(weight) for dimension in DIMENSIONS}
+
+
+def _key(*columns: Column | str) -> Column:
+    """A join key under which nulls match each other."""
+    return F.array(*columns)
+
+
+def _probability() -> Column:
+    """The chance that a token of a cell is sampled. No document is taken twice."""
+    return F.least("factor", F.lit(1.0))
+
+
+def _expected() -> Column:
+    return F.sum(_probability() * F.col("n_tokens"))
 
 
-def _constant(values: Sequence, element_type: str) -> Column:
-    """An array that the optimizer folds to a constant, sent as one string."""
-    return F.parse_json(F.lit(json.dumps(values))).cast(f"array<{element_type}>")
+def _attainable(margins: DataFrame, keep_share: float) -> Column:
+    """Share out the budget by ``weight``. What a margin has not ``available`` goes to the others, again by weight."""
+    available, weight = F.col("available"), F.col("weight")
+    per_weight = 0.0
+    while True:
+        is_open = available > per_weight * weight
+        left = keep_share * F.sum(available) - F.sum(F.when(~is_open, available).otherwise(0))
+        raised = margins.agg(F.try_divide(left, F.sum(F.when(is_open, weight)))).first()[0]
+        if raised is None or raised <= per_weight:
+            return F.least(available, per_weight * weight)
+        per_weight = raised
 
 
-def _margin_number(column: str, names: Sequence[str]) -> Column:
-    """A value's position among ``names`` from 1, and 0 for null and all others."""
-    return F.coalesce(F.array_position(_constant(names, "string"), F.col(column)), F.lit(0)).cast("int")
+def _with_goals(cells: DataFrame, dimension: str, weights: Weights, keep_share: float, n_tasks: int) -> DataFrame:
+    """Add the margin of ``dimension`` that each cell counts towards, and that margin's goal in tokens."""
+    if not isinstance(weights, DataFrame):
+        rows = [(value, float(weight)) for value, weight in weights.items()]
+        weights = cells.sparkSession.createDataFrame(rows, "value string, weight double")
+    margin = f"{dimension}_margin"
+    named = weights.select(F.col("value").alias(dimension), "value")
+    placed = lookup(cells, named, dimension).withColumn(margin, _key("value")).drop("value")
+    supplies = placed.groupBy(margin).agg(F.sum("n_tokens").alias("available"))
+    margins = supplies.join(weights.select(_key("value").alias(margin), "weight"), margin, "left")
+    margins = materialize(margins.withColumn("weight", F.greatest("weight", F.lit(0.0)))).coalesce(n_tasks)
+    goals = margins.select(margin, _attainable(margins, keep_share).alias(f"{dimension}_goal"))
+    return materialize(lookup(placed, goals, margin)).coalesce(n_tasks)
 
 
-def _attainable(weights: Sequence[float], available: Sequence[float], budget: float) -> list[float]:
-    """Share out ``budget`` by weight. What a margin cannot supply goes to the others, again by weight."""
-    goals = [0.0] * len(weights)
-    wanted = sorted((i for i, weight in enumerate(weights) if weight > 0), key=lambda i: available[i] / weights[i])
-    for done, i in enumerate(wanted):
-        goals[i] = min(available[i], budget * weights[i] / sum(weights[j] for j in wanted[done:]))
-        budget -= goals[i]
-    return goals
+def _scaled(cells: DataFrame, dimension: str) -> DataFrame:
+    """Multiply each cell's ``factor`` by its margin's goal over the tokens expected there."""
+    margin = f"{dimension}_margin"
+    ratio = F.coalesce(F.try_divide(F.max(f"{dimension}_goal"), _expected()), F.lit(0.0))
+    compared = lookup(cells, cells.groupBy(margin).agg(ratio.alias("ratio")), margin)
+    return compared.withColumn("factor", F.col("factor") * F.col("ratio")).drop("ratio")
 
 
-@dataclass
+def _deviation(cells: DataFrame, dimensions: Sequence[str]) -> float:
+    own = [f"named_struct('dimension', '{name}', 'margin', {name}_margin, 'goal', {name}_goal)" for name in dimensions]
+    shares = cells.select("factor", "n_tokens", F.inline(F.array(*map(F.expr, own))))
+    margins = shares.groupBy("dimension", "margin").agg(F.max("goal").alias("goal"), _expected().alias("expected"))
+    gap = F.greatest(F.sum("goal"), F.sum("expected")) - F.sum(F.least("goal", "expected"))
+    gaps = margins.groupBy("dimension").agg((gap / F.greatest(F.sum("goal"), F.lit(1.0))).alias("share"))
+    return max((row.share for row in gaps.collect()), default=0.0)
+
+
+@dataclass(frozen=True)
 class Mixture:
-    """Raking factors by dimension: first that of all other values, then one for each of the dimension's ``names``.
+    """The raked ``cells``, each with the product of its margins' factors as ``factor``.
 
-    ``deviation`` is the largest gap between a margin and its goal in the last sweep, as a share of the budget.
+    ``deviation`` is what the margins of one dimension together lack or have in excess at most, as a share of the
+    budget. So many small margins that miss their goals count as much as a large one.
     """
 
-    names: dict[str, list[str]]
-    factors: dict[str, list[float]]
-    deviation: float = math.inf
+    cells: DataFrame
+    deviation: float
 
-    def probability(self) -> Column:
-        """The chance that a document, or a token of a cell, is sampled. No document is taken twice."""
-        factors = [
-            F.get(_constant(self.factors[dimension], "double"), _margin_number(dimension, names))
-            for dimension, names in self.names.items()
-        ]
-        return F.least(math.prod(factors, start=F.lit(1.0)), F.lit(1.0))
-
-    def margins(self, cells: DataFrame, dimension: str) -> list[float]:
-        """The tokens expected in the sample, in the order of the dimension's factors."""
-        margin = _margin_number(dimension, self.names[dimension])
-        expected = dict(cells.groupBy(margin).agg(F.sum(self.probability() * F.col("n_tokens"))).collect())
-        return [expected.get(number, 0.0) for number in range(len(self.factors[dimension]))]
+    def margins(self, dimension: str) -> DataFrame:
+        """The tokens ``expected`` in the sample for each ``value`` with a target, and under null for all others."""
+        return self.cells.groupBy(F.col(f"{dimension}_margin")[0].alias("value")).agg(_expected().alias("expected"))
 
 
 def rake(
@@ -123,32 +149,31 @@ def rake(
 ) -> Mixture:
     """Fit factors under which the expected sample has ``keep_share`` of all tokens, divided as ``targets`` ask.
 
-    Cells stay in Spark; only margins, one per target, are collected. A value without a positive weight is left out.
-    Targets that cannot hold together end after ``max_sweeps``, with the gap in ``Mixture.deviation``.
+    Cells and margins stay in Spark; only totals per dimension are collected. A value without a positive weight is left
+    out. Targets that cannot hold together end after ``max_sweeps``, with the gap in ``Mixture.deviation``.
     """
-    names = {dimension: [name for name in weights if name is not None] for dimension, weights in targets.items()}
-    mixture = Mixture(names, {dimension: [1.0] * (len(values) + 1) for dimension, values in names.items()})
-    goals = {}
+    n_tasks, dimensions = _task_count(cells), list(targets)
     for dimension, weights in targets.items():
-        available = mixture.margins(cells, dimension)
-        ordered = [weights.get(name, 0.0) for name in (None, *names[dimension])]
-        goals[dimension] = _attainable(ordered, available, keep_share * sum(available))
-
-    for _ in range(max_sweeps):
-        mixture.deviation = 0.0
-        for dimension, wanted in goals.items():
-            for number, (goal, expected) in enumerate(zip(wanted, mixture.margins(cells, dimension), strict=True)):
-                mixture.deviation = max(mixture.deviation, abs(expected - goal) / max(sum(wanted), 1.0))
-                mixture.factors[dimension][number] *= goal / expected if expected else 0.0
-        if mixture.deviation <= tolerance:
+        cells = _with_goals(cells, dimension, weights, keep_share, n_tasks)
+
+    turns = cycle(dimensions)
+    steps = generations(cells.withColumn("factor", F.lit(1.0)), lambda old: _scaled(old.coalesce(n_tasks), next(turns)))
+    for sweep, raked in enumerate(islice(steps, len(dimensions), None, len(dimensions)), 1):
+        deviation = _deviation(raked.coalesce(n_tasks), dimensions)
+        if deviation <= tolerance or sweep >= max_sweeps:
             break
-    return mixture
+    return Mixture(raked, deviation)
 
 
 def draw(described: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
-    """Add ``probability`` and ``selected``. The draw is a hash of the document, so a retried task repeats it."""
+    """Add ``probability`` and ``selected``. The draw is a hash of the document, so a retried task repeats it.
+
+    ``mixture`` must have been raked from the cells of these documents.
+    """
+    chances = mixture.cells.select(_key(*DIMENSIONS).alias("cell"), _probability().alias("probability"))
+    planned = lookup(described.withColumn("cell", _key(*DIMENSIONS)), chances, "cell").drop("cell")
     uniform = F.shiftrightunsigned(F.xxhash64("draw_key", F.lit(seed)), 11) / float(1 << 53)
-    return described.withColumns({"probability": mixture.probability(), "selected": uniform < mixture.probability()})
+    return planned.withColumn("selected", uniform < F.col("probability"))
 
 
 def _fit(described: DataFrame, targets: Targets | None, keep_share: float) -> Mixture:
@@ -181,6 +206,9 @@ def mix(
     topic: str | None = None,
     seed: int = 0,
 ) -> DataFrame:
-    """The rows, with all their columns, that ``mixing_plan`` selects. Texts are scanned twice and never shuffled."""
+    """The rows, with all their columns, that ``mixing_plan`` selects.
+
+    Texts are scanned twice, and shuffled only if the cells are too many to broadcast.
+    """
     described = describe(documents, topic)
     return draw(described, _fit(described, targets, keep_share), seed).where("selected").select("row.*")

@@ -51,8 +51,8 @@ def test_all_margins_meet_their_targets_at_once(labelled):
 def test_a_source_that_runs_short_is_taken_whole_and_the_others_fill_up(cells):
     tokens = {row.source: row[1] for row in cells.groupBy("source").sum("n_tokens").collect()}
     mixture = rake(cells, {"source": {"wiki": 0.9, "web": 0.1}}, keep_share=0.5)
-    expected = [0, tokens["wiki"], sum(tokens.values()) / 2 - tokens["wiki"]]
-    assert mixture.margins(cells, "source") == pytest.approx(expected)
+    expected = {None: 0, "wiki": tokens["wiki"], "web": sum(tokens.values()) / 2 - tokens["wiki"]}
+    assert dict(mixture.margins("source").collect()) == pytest.approx(expected)
 
 
 def test_targets_that_contradict_each_other_report_their_gap(cells):
@@ -61,10 +61,25 @@ def test_targets_that_contradict_each_other_report_their_gap(cells):
     assert rake(tied, targets, keep_share=0.05, max_sweeps=3).deviation == pytest.approx(0.8)
 
 
-def test_values_beyond_the_named_ones_share_a_target(cells):
-    tokens = {row.source: row[1] for row in cells.groupBy("source").sum("n_tokens").collect()}
-    expected = {"web": tokens.pop("web") ** 0.5, None: sum(n**0.5 for n in tokens.values())}
-    assert tempered_targets(cells, exponent=0.5, named_values=1)["source"] == pytest.approx(expected)
+def test_every_value_has_a_target_of_its_own(cells):
+    expected = {row.source: row[1] ** 0.5 for row in cells.groupBy("source").sum("n_tokens").collect()}
+    assert dict(tempered_targets(cells, exponent=0.5)["source"].collect()) == pytest.approx(expected)
+
+
+def test_every_source_of_a_long_tail_is_lifted_by_its_own_size(spark):
+    sizes = [200] * 1000 + [100, 10, 1] * 100
+    rows = [(number, "word " * size, "en", f"site{number}", "news") for number, size in enumerate(sizes)]
+    plan = mixing_plan(table(spark, rows, f"{SCHEMA}, subject string"), keep_share=0.1, topic="subject")
+    per_weight = 0.1 * sum(sizes) / sum(size**0.7 for size in sizes)
+    expected = [per_weight * size**0.7 / size for size in sizes]
+    assert [row.probability for row in plan.sort("doc_id").collect()] == pytest.approx(expected)
+
+
+def test_gaps_of_many_small_sources_add_up(spark):
+    rows = [(f"site{number}", "en" if number % 2 else "de", "news", 100) for number in range(2000)]
+    cells = table(spark, rows, "source string, lang string, topic string, n_tokens long")
+    targets = {"source": {row[0]: 1 for row in rows}, "lang": {"en": 0.9, "de": 0.1}}
+    assert rake(cells, targets, keep_share=0.1, max_sweeps=2).deviation == pytest.approx(0.4)
 
 
 def test_odd_rows_are_planned_and_drawn_alike_on_any_partitioning(documents, capsys):
