@@ -4,7 +4,6 @@ Mining follows Liu, Hsu and Ma, "Integrating Classification and Association Rule
 combinations of URL tokens, and the most confident rule that a URL satisfies decides.
 """
 
-import math
 import string
 from collections.abc import Iterator, Sequence
 from functools import reduce
@@ -22,10 +21,10 @@ from starcast.sources.scratch import materialize
 ALLOW, BLOCK = "allow", "block"
 URL_PARTS = ("host", "path", "query")
 URL_PATTERN = r"://([^/?#]*)([^?#]*)([^#]*)"
-MIN_SUPPORT = 0.002
 MIN_COUNT = 10
 MIN_CONFIDENCE = 0.8
 BASKET_TOKENS = 12
+BASKET_VOCABULARY = 20_000
 
 
 class ListedRule(NamedTuple):
@@ -124,23 +123,29 @@ def _beside_shorter(rules: DataFrame, others: DataFrame) -> DataFrame:
     return lookup(rules.withColumn("fewer", shortened), general, "fewer", "inner")
 
 
-def _rules_of_long_urls(
-    token_sets: DataFrame, frequent: DataFrame, min_count: int, basket_tokens: int
+def _beyond_baskets(token_sets: DataFrame, common: DataFrame, basket_tokens: int) -> DataFrame:
+    """The sets of ``known`` tokens that no basket holds whole: too long, or with a token that is not ``common``."""
+    uses = lookup(token_sets.select("known", F.explode("known").alias("token")), common, "token")
+    left_out = F.isnull("n") | (F.size("known") > basket_tokens)
+    return materialize(uses.where(left_out).select("known").distinct())
+
+
+def _rules_by_length(
+    searched: DataFrame, token_sets: DataFrame, frequent: DataFrame, min_count: int
 ) -> Iterator[DataFrame]:
-    """By length, every combination that may be a rule and fits a URL with more tokens than a basket holds.
+    """By length, every combination that may be a rule and fits one of the ``searched`` sets of tokens.
 
     Combinations grow by one token at a time. One that is always right, or has a token that rules out no example,
     grows no further: no rule that contains it can be more confident than all its shorter forms.
     """
-    long_sets = token_sets.where(F.size("known") > basket_tokens).select("known").distinct()
-    if long_sets.isEmpty():
+    if searched.isEmpty():
         return
     level = materialize(_measured(frequent.select(F.array("token").alias("tokens")), token_sets, frequent, min_count))
     while not level.isEmpty():
         yield level
         improvable = level.where("confidence < 1")
         later = F.explode(F.filter("known", lambda token: token > F.element_at("tokens", -1)))
-        grown = _satisfied(long_sets, improvable).withColumn("added", later)
+        grown = _satisfied(searched, improvable).withColumn("added", later)
         grown = grown.select(F.array_append("tokens", F.col("added")).alias("tokens")).distinct()
         compared = _beside_shorter(_measured(grown, token_sets, frequent, min_count), improvable)
         narrower = compared.where("n_fitting < shorter.n_fitting").groupBy(*level.columns).count()
@@ -149,28 +154,29 @@ def _rules_of_long_urls(
 
 def mine_rules(
     labelled: DataFrame,
-    min_support: float = MIN_SUPPORT,
     min_count: int = MIN_COUNT,
     min_confidence: float = MIN_CONFIDENCE,
     basket_tokens: int = BASKET_TOKENS,
+    basket_vocabulary: int = BASKET_VOCABULARY,
 ) -> DataFrame:
     """From ``url`` and ``blocked``, rules of ``tokens``, index ``token``, ``verdict``, ``support``, ``confidence``.
 
-    A rule must be right for ``min_count`` examples, for ``min_support`` of all, and for ``min_confidence`` of those
+    A rule must be right for ``min_count`` examples, however many others there are, and for ``min_confidence`` of those
     it fits. It must also be more confident than each rule with one token less.
 
-    FP-growth takes time exponential in the length of a basket, so it sees each URL's ``basket_tokens`` most telling
-    frequent tokens, and the combinations of longer URLs are searched apart. Every rule is found whatever that
-    setting, and is counted on all tokens of all examples. Rows with a null teach nothing, repeated rows count once,
-    and no examples give no rules.
+    FP-growth takes time exponential in the length of a basket, and holds its vocabulary in memory. So it sees each
+    URL's ``basket_tokens`` most telling of the ``basket_vocabulary`` commonest tokens, and the combinations of URLs
+    with further frequent tokens are searched apart. Every rule is found whatever those settings, and is counted on
+    all tokens of all examples. Rows with a null teach nothing, repeated rows count once, and no examples give no rules.
     """
     examples = materialize(labelled.select("url", "blocked").dropna().distinct())
-    min_count = max(min_count, math.ceil(min_support * examples.count()))
     frequent = _frequent_tokens(examples, min_count)
     examples = _known_tokens(examples, frequent)
     token_sets = examples.groupBy("known", "blocked").count()
-    proposed = _measured(_proposals(examples, frequent, min_count, basket_tokens), token_sets, frequent, min_count)
-    found = reduce(DataFrame.union, _rules_of_long_urls(token_sets, frequent, min_count, basket_tokens), proposed)
+    common = materialize(frequent.orderBy(F.desc("n"), "token").limit(basket_vocabulary))
+    proposed = _measured(_proposals(examples, common, min_count, basket_tokens), token_sets, frequent, min_count)
+    searched = _beyond_baskets(token_sets, common, basket_tokens)
+    found = reduce(DataFrame.union, _rules_by_length(searched, token_sets, frequent, min_count), proposed)
 
     rules = materialize(found.where(F.col("confidence") >= min_confidence).drop("n_fitting").distinct())
     beaten = _beside_shorter(rules, rules).where("verdict = shorter.verdict AND confidence <= shorter.confidence")
