@@ -1,7 +1,8 @@
 """Finding personal data: checked patterns, and a skip-chain model for what has no fixed form.
 
 The model carries a label from one mention of a token to the others in the document, so that a name or key which a
-cue gives away once is found everywhere. Tagging is a scan without a shuffle.
+cue gives away once can be found where it has none, whatever its case or length. How much that link counts against a
+mention's own looks is learned from the examples. Tagging is a scan without a shuffle.
 """
 
 from collections.abc import Sequence

@@ -45,6 +45,8 @@ CUES = (
     ("name", ".", re.compile(r"(?:Mr\.|Mrs\.|Ms\.|Dr\.|Prof\.) ([A-Z][a-z]+(?: [A-Z][a-z]+)?)\b")),
     ("name", " ", re.compile(r"y name is ([A-Z][a-z]+(?: [A-Z][a-z]+)?)\b")),
 )
+# The kinds that may recur without their cue, and the form of a word of each.
+MENTIONS = {"secret": re.compile(r"\w(?:[\w.+-]*\w)?"), "name": re.compile(r"\w+")}
 
 
 def _search(pattern: re.Pattern, needed: str, text: str) -> Iterator[re.Match]:
@@ -75,8 +77,11 @@ def add_spans(spans: list[Span], further: list[Span]) -> list[Span]:
 
 
 def weak_spans(text: str) -> list[Span]:
-    """Formal spans, spans with one of the ``CUES``, and the other mentions of a name that has one."""
+    """Formal spans, spans with one of the ``CUES``, and the mentions, in any case, of a name or secret with one."""
     cued = [Span(kind, *match.span(1)) for kind, needed, pattern in CUES for match in _search(pattern, needed, text)]
-    names = {word for span in cued if span.kind == "name" for word in text[span.start : span.end].split()}
-    mentions = [Span("name", *word.span()) for word in re.finditer(r"\w+", text if names else "") if word[0] in names]
+    mentions = []
+    for kind, form in MENTIONS.items():
+        known = {word for span in cued if span.kind == kind for word in text[span.start : span.end].lower().split()}
+        words = form.finditer(text if known else "")
+        mentions += [Span(kind, *word.span()) for word in words if word[0].lower() in known]
     return add_spans(formal_spans(text), cued + mentions)

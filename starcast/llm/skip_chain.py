@@ -32,7 +32,7 @@ class SkipChainCrf:
     def fit(cls, graph: TokenGraph, labels: np.ndarray, n_labels: int) -> "SkipChainCrf":
         """Maximize the penalized likelihood of ``labels`` by AdaGrad, with beliefs standing in for the marginals."""
         used, renumbered = np.unique(graph.features, return_inverse=True)
-        graph = replace(graph, features=list(renumbered))
+        graph = replace(graph.linking(labels > 0), features=list(renumbered))
         shapes = (n_labels, len(used)), (n_labels, n_labels)
         priors = [*(np.zeros(shape, np.float32) for shape in shapes), PRIOR_AGREEMENT * np.eye(n_labels, dtype="f")]
         values, squares = [prior.copy() for prior in priors], [np.full_like(prior, 1e-2) for prior in priors]
@@ -47,18 +47,32 @@ class SkipChainCrf:
         return cls(weights, *values[1:])
 
     def beliefs(self, graph: TokenGraph) -> np.ndarray:
-        """The approximate probability of every label of every token."""
-        return self._propagate(graph)[0]
+        """The approximate probability of every label of every token.
 
-    def _propagate(self, graph: TokenGraph) -> tuple[np.ndarray, np.ndarray]:
+        A token that comes out as an entity is linked to its other mentions, however plain, and its text is decoded
+        again. The entities found so far are then held, so that plain mentions cannot outvote the one with a cue.
+        """
+        held = np.zeros(len(graph.text), np.intp)
+        while True:
+            beliefs = self._propagate(graph, held)[0]
+            linked = graph.linking(beliefs[0] < beliefs.max(axis=0))
+            if linked is graph:
+                return beliefs
+            again = np.isin(graph.text, graph.text[(linked.neighbours != graph.neighbours).any(axis=0)])
+            graph, held[again] = linked, beliefs[:, again].argmax(axis=0)
+
+    def _propagate(self, graph: TokenGraph, held: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Beliefs, and for each direction the messages that tokens got from their neighbour there.
 
         Messages start as those of neighbours outside any entity. In the first round every token sends, and after
-        that each token whose inbox changed, so a text's result does not depend on the texts beside it.
+        that each token whose inbox changed, so a text's result does not depend on the texts beside it. A token
+        whose ``held`` label is not the first keeps it.
         """
         n_tokens = len(graph.text)
         scores = sum(self.weights.take(feature, axis=1) for feature in graph.features)
         local = np.exp(np.maximum(scores - scores.max(axis=0), -MAX_SCORE))
+        if held is not None:
+            local[:, held > 0] = np.eye(len(local))[:, held[held > 0]]
         carriers = np.exp([self.chain.T, self.chain, self.skip.T, self.skip])
         inbox = np.empty((4, *local.shape), np.float32)
         for direction, carrier in enumerate(carriers):

@@ -1,6 +1,6 @@
 """Texts as graphs of tokens with hashed features, for a skip-chain model."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -12,7 +12,6 @@ MULTIPLIER = np.uint32(0x9E3779B1)
 LOWER, UPPER, DIGIT = 1, 2, 4
 # Punctuation that belongs to a token when a letter or digit follows, with its bit in the token's shape.
 JOINERS = {"@": 8, ".": 16, "-": 32, "+": 64, "_": 128, "%": 128}
-MIN_LINKED_LENGTH = 3
 LONGEST_TOLD_APART = 24
 # The rows of `TokenGraph.neighbours`. Flipping the lowest bit of a direction gives its opposite.
 NEXT, PREVIOUS, LATER_MENTION, EARLIER_MENTION = range(4)
@@ -48,13 +47,15 @@ class TokenGraph:
     """The tokens of some texts: each one's ``text`` number, ``start`` and ``end`` there, and ``features``.
 
     ``neighbours`` has a row per direction, in which the number of tokens stands for none. Chain edges join adjacent
-    tokens. Skip edges join successive mentions, however far apart in one text, of similar tokens that are more than
-    plain lower-case letters. So a token has at most four edges however often it repeats.
+    tokens. Skip edges join successive mentions, however far apart, of a ``term``: the similar tokens of one text. So a
+    token has at most four edges however often it repeats. Mentions that are more than plain lower-case letters are
+    linked from the start, and ``linking`` adds the others.
     """
 
     text: np.ndarray
     start: np.ndarray
     end: np.ndarray
+    term: np.ndarray
     features: list[np.ndarray]
     neighbours: np.ndarray
 
@@ -72,7 +73,10 @@ class TokenGraph:
         shape = np.bitwise_or.reduceat(classes, edges)[::2].astype(np.uint32)
         length = np.minimum(end - start, LONGEST_TOLD_APART).astype(np.uint32)
         form = shape << 8 | length
-        neighbours = cls._link(text, word, (shape != LOWER) & (end - start >= MIN_LINKED_LENGTH))
+        term = np.unique(text << 32 | word, return_inverse=True)[1]
+        neighbours = np.full((4, len(text)), len(text))
+        left = np.flatnonzero(text[1:] == text[:-1])
+        neighbours[NEXT, left], neighbours[PREVIOUS, left + 1] = left + 1, left
 
         def beside(values: np.ndarray, direction: int) -> np.ndarray:
             return np.append(values, np.uint32(0)).take(neighbours[direction])
@@ -90,22 +94,28 @@ class TokenGraph:
             (codes[start - 1], codes[end], shape),
         ]
         features = [_feature(number, *parts) for number, parts in enumerate(templates, 1)]
-        return cls(text, start - bounds[text] - 1, end - bounds[text] - 1, features, neighbours)
+        chains = cls(text, start - bounds[text] - 1, end - bounds[text] - 1, term, features, neighbours)
+        return chains._joining(shape != LOWER)
 
     def edges(self, direction: int) -> tuple[np.ndarray, np.ndarray]:
         """The tokens that have a neighbour in ``direction``, and those neighbours."""
         tokens = np.flatnonzero(self.neighbours[direction] < len(self.text))
         return tokens, self.neighbours[direction, tokens]
 
-    @staticmethod
-    def _link(text: np.ndarray, word: np.ndarray, is_linked: np.ndarray) -> np.ndarray:
-        neighbours = np.full((4, len(text)), len(text))
-        left = np.flatnonzero(text[1:] == text[:-1])
-        neighbours[NEXT, left], neighbours[PREVIOUS, left + 1] = left + 1, left
+    def linking(self, is_marked: np.ndarray) -> "TokenGraph":
+        """The graph with all mentions of the marked tokens' terms linked; this very one if they are already."""
+        is_wanted = np.zeros(len(self.term), bool)
+        is_wanted[self.term[is_marked]] = True
+        return self._joining(is_wanted[self.term])
+
+    def _joining(self, is_linked: np.ndarray) -> "TokenGraph":
         mentions = np.flatnonzero(is_linked)
-        mentions = mentions[np.argsort(word[mentions], kind="stable")]
+        mentions = mentions[np.argsort(self.term[mentions], kind="stable")]
         earlier, later = mentions[:-1], mentions[1:]
-        alike = (word[earlier] == word[later]) & (text[earlier] == text[later])
+        alike = self.term[earlier] == self.term[later]
+        if np.array_equal(self.neighbours[LATER_MENTION, earlier[alike]], later[alike]):
+            return self
+        neighbours = self.neighbours.copy()
         neighbours[LATER_MENTION, earlier[alike]] = later[alike]
         neighbours[EARLIER_MENTION, later[alike]] = earlier[alike]
-        return neighbours
+        return replace(self, neighbours=neighbours)

@@ -92,6 +92,30 @@ def test_skip_edges_carry_a_label_to_mentions_without_a_cue():
     assert n_right(replace(tagger, model=replace(tagger.model, skip=0 * tagger.model.skip))) <= 25
 
 
+def test_skip_edges_reach_short_and_lower_case_mentions():
+    graph = TokenGraph.of(["Li met Kim and kim and Li", "kim kim"])
+    linked = graph.linking(np.arange(len(graph.text)) == 2)
+    assert list(zip(*linked.edges(LATER_MENTION), strict=True)) == [(0, 6), (2, 4)]
+
+
+@pytest.mark.parametrize(
+    ("cue", "length", "cued", "later"),
+    [("password=", 8, str.lower, str.lower), ("Dr. ", 7, str.title, str.lower), ("Dr. ", 2, str.title, str.title)],
+)
+def test_a_label_is_carried_to_short_and_lower_case_mentions(cue, length, cued, later):
+    def example(seed):
+        generator = random.Random(seed)
+        word, decoy = ("".join(generator.choices("bcfgkpqvxz", k=length)) for _ in range(2))
+        mentions = [cue + cued(word), *generator.sample([later(word), later(decoy), later(decoy)], 3)]
+        return " ".join(f"{prose(f'{seed} {i}', 8)} {mention}" for i, mention in enumerate(mentions)) + " end", word
+
+    texts = [example(seed)[0] for seed in range(150)]
+    tagger = Tagger.fit(texts, [weak_spans(text) for text in texts])
+    unseen = [example(seed) for seed in range(1000, 1050)]
+    found = zip(unseen, tagger.model_spans([text for text, _ in unseen]), strict=True)
+    assert sum([text[s.start : s.end] for s in own] == [cued(word), later(word)] for (text, word), own in found) >= 45
+
+
 @pytest.fixture(scope="module")
 def tagger(spark):
     rows = [*DOCUMENTS, *(Document(1000 + seed, leak(seed)) for seed in range(1, 40))]
