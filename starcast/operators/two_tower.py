@@ -35,6 +35,7 @@ from starcast.sources.scratch import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 N_CITIES = 128
+CITY_CODE_BITS = 64
 VECTOR_LENGTH = 64
 # Keeps an input that few visits have from being trusted as much as a common one.
 PRIOR_VISITS = 10.0
@@ -97,15 +98,35 @@ def _scalars(names: list[str]) -> Column:
     return F.array(*[F.expr(_RESCALED.get(name) or feature_sql(name)) for name in names])
 
 
-def _business_inputs(matrix: RatingMatrix, store: FeatureStore, records: DataFrame, cities: list[str]) -> DataFrame:
+def _plain_city(city: Column) -> Column:
+    """A city's name in lower case, with one space for each run of white space and punctuation within."""
+    return F.trim(F.regexp_replace(F.lower(city_name(city)), r"[\s\p{Z}\p{P}]+", " "))
+
+
+def city_input(records: DataFrame) -> tuple[Column, int]:
+    """The input that stands for a business's ``city``, and its width.
+
+    The ``N_CITIES`` commonest cities of the ``records`` have a flag each. Every other city has a code of unit length,
+    with a sign for each bit of its hash, so that all are told apart in a width that does not grow with their number.
+    """
+    name = _plain_city(F.col("city"))
+    common = sorted(row.city for row in top_cities(records.select(name.alias("city")), N_CITIES).collect())
+    cities = F.lit(common).cast("array<string>")
+    flags = F.zip_with(cities, F.array_repeat(name, len(common)), lambda city, own: city == own)
+    hashes = F.array_repeat(F.xxhash64(name), CITY_CODE_BITS)
+    signs = F.transform(hashes, lambda hashed, bit: (2 * F.getbit(hashed, bit) - 1) / CITY_CODE_BITS**0.5)
+    code = F.when(F.array_contains(cities, name), F.array_repeat(F.lit(0.0), CITY_CODE_BITS)).otherwise(signs)
+    return _floats(flags, code), len(common) + CITY_CODE_BITS
+
+
+def _business_inputs(matrix: RatingMatrix, store: FeatureStore, records: DataFrame, city: Column) -> DataFrame:
     """Every business with a record or a rating, and its ``visitors``.
 
     One that nobody has rated is credited with as many per review that its record states as the others have.
     """
     located = latest_per_key(records.select("business_id", "line_no", "city"), ["business_id"])
     rows = located.join(matrix.businesses, "business_id", "full").join(store.businesses, "business_id", "left")
-    city_flags = F.transform(F.lit(cities).cast("array<string>"), lambda city: city == city_name(F.col("city")))
-    inputs = _floats(_scalars(_BUSINESS_FEATURES), F.expr(store.flag_lists()["category_flags"]), city_flags)
+    inputs = _floats(_scalars(_BUSINESS_FEATURES), F.expr(store.flag_lists()["category_flags"]), city)
     stated = F.greatest("biz_review_count", F.lit(1)).alias("stated")
     rows = materialize(rows.select("business_id", "support", stated, inputs.alias("input")))
     per_review = rows.dropna(subset=["support"]).agg(F.sum("support") / F.sum("stated")).first()[0] or 1.0
@@ -136,9 +157,9 @@ def retrieve(matrix: RatingMatrix, store: FeatureStore, records: DataFrame, k: i
 
     ``new_business`` marks those that nobody has rated. ``records`` are the business records, for their cities.
     """
-    cities = sorted(row.city for row in top_cities(records, N_CITIES).collect())
-    business_width = len(_BUSINESS_FEATURES) + len(store.vocabulary.categories) + len(cities)
-    businesses, rated = _business_inputs(matrix, store, records, cities), matrix.current.select(*PAIR)
+    city, city_width = city_input(records)
+    business_width = len(_BUSINESS_FEATURES) + len(store.vocabulary.categories) + city_width
+    businesses, rated = _business_inputs(matrix, store, records, city), matrix.current.select(*PAIR)
     dealt = rated.repartition(task_count(rated.sparkSession, rated.count(), VISITS_PER_TASK), *PAIR)
     visits = lookup(dealt, businesses, "business_id")
     users = _user_states(visits, store, business_width)

@@ -7,7 +7,7 @@ import pytest
 from starcast.operators import vector_search
 from starcast.operators.als import Factors
 from starcast.operators.factorization import recommend_from_visits
-from starcast.operators.two_tower import fit_encoders
+from starcast.operators.two_tower import N_CITIES, city_input, fit_encoders
 from starcast.plans.factors import bias_baseline, business_embedding_neighbours, factor_model_predict
 from starcast.plans.neighbourhood import CF_PREDICT_SQL
 from starcast.plans.recommendations import implicit_recommend, two_tower_retrieval
@@ -166,6 +166,16 @@ def test_two_towers_beat_popularity_and_reach_unrated_businesses(spark, learnabl
     assert any(row.new_business for row in result)
 
 
+def test_every_city_has_an_input_of_its_own_however_it_is_spelled(spark):
+    n_cities = N_CITIES + 72
+    rows = [(number, name) for number in range(n_cities) for name in (f"St. Town {number}", f" st  TOWN {number} ")]
+    businesses = table(spark, "number int, city string", rows)
+    city, width = city_input(businesses)
+    inputs = {(number, tuple(values)) for number, values in businesses.select("number", city).collect()}
+    assert len(inputs) == len({values for _, values in inputs}) == n_cities
+    assert all(len(values) == width and np.linalg.norm(values) == pytest.approx(1) for _, values in inputs)
+
+
 def test_the_encoders_are_the_same_on_any_number_of_partitions(spark):
     chance = np.random.default_rng(0)
     users = chance.normal(size=(300, 3))
