@@ -25,6 +25,8 @@ from starcast.sources.schemas import PAIR
 from starcast.sources.scratch import materialize
 
 PAIRS_PER_BLOCK = (50_000, 10_000_000)
+# Each sweep sends a vector to every block that has one of its pairs. So blocks are filled before there are more.
+BLOCKS_TO_FILL = 8
 PAIRS_PER_SHARD = 1_000_000
 EMBEDDING_LENGTH = 16
 
@@ -51,7 +53,7 @@ class Factors:
             numbered = lookup(numbered, ids, key).withColumn(f"{key}_no", shard_no).drop("last_no", "n_shards")
 
         als = ALS(userCol="user_id_no", itemCol="business_id_no", ratingCol="value", seed=SEED, **settings)
-        model = als.setNumBlocks(fixed_task_count(n_pairs, PAIRS_PER_BLOCK)).fit(numbered)
+        model = als.setNumBlocks(fixed_task_count(n_pairs, PAIRS_PER_BLOCK, BLOCKS_TO_FILL)).fit(numbered)
         vectors = {
             key: materialize(shards[key].join(factors.toDF("last_no", "vector"), "last_no").select(key, "vector"))
             for key, factors in (("user_id", model.userFactors), ("business_id", model.itemFactors))

@@ -10,9 +10,10 @@ from starcast.functions.numeric import clip
 from starcast.operators import neighbourhood
 from starcast.operators.als import Factors
 from starcast.operators.joins import lookup
+from starcast.operators.numbering import PairNumbering
 from starcast.operators.ratings import RatingMatrix
 from starcast.operators.recommend import LIST_LENGTH
-from starcast.operators.vector_search import VectorIndex, with_unit_length
+from starcast.operators.vector_search import VectorIndex, dot, with_unit_length
 from starcast.sources.schemas import PAIR
 from starcast.sources.scratch import materialize
 
@@ -70,15 +71,24 @@ def predict_with_factors(
     matrix: RatingMatrix, rows: DataFrame, rank: int = 8, regularization: float = 0.3
 ) -> DataFrame:
     """Offsets plus vectors fitted to what the offsets leave. Unseen ids get the neighbourhood fallbacks."""
-    biases = BiasModel.fit(matrix, sweeps=3)
+    numbers, numbered = matrix.numbers, matrix.numbered
+    biases = BiasModel.fit(numbered, sweeps=3)
     residual = F.col("stars") - biases.baseline()
-    residuals = biases.with_offsets(matrix.current).select(*PAIR, residual.alias("value"))
+    residuals = biases.with_offsets(numbered.current).select(*PAIR, residual.alias("value"))
     factors = Factors.fit(residuals, rank=rank, regParam=regularization, maxIter=10)
 
-    scored = factors.with_affinity(biases.with_offsets(rows), "affinity")
-    scored = lookup(lookup(scored, matrix.users, "user_id"), matrix.businesses, "business_id")
+    scored = rows
+    for ids, vectors, offsets, stats in (
+        (numbers.users, factors.users, biases.users, numbered.users),
+        (numbers.businesses, factors.businesses, biases.businesses, numbered.businesses),
+    ):
+        key = ids.key
+        known = stats.join(offsets, key, "left").join(vectors.toDF(key, f"_{key}_vector"), key, "left")
+        scored = lookup(scored, ids.decode(known), key)
+    scored = scored.fillna(0.0, ["user_bias", "business_bias"])
+    scored = scored.withColumn("affinity", dot("_user_id_vector", "_business_id_vector"))
     affinity = F.col("affinity")
-    fallback = neighbourhood.prediction(matrix.global_mean, adjustment=F.lit(0.0))
+    fallback = neighbourhood.prediction(numbered.global_mean, adjustment=F.lit(0.0))
     return scored.select(
         *rows.columns,
         F.when(affinity.isNotNull(), "factors").otherwise(neighbourhood.strategy()).alias("strategy"),
@@ -88,7 +98,8 @@ def predict_with_factors(
 
 def embedding_neighbours(matrix: RatingMatrix, k: int = LIST_LENGTH) -> DataFrame:
     """Each business's learned ``embedding`` and the ``k`` others nearest to it by cosine, nearest first."""
-    embeddings = Factors.fit_preferences(matrix.current.select(*PAIR, F.col("stars").alias("value"))).businesses
+    factors = Factors.fit_preferences(matrix.numbered.current.select(*PAIR, F.col("stars").alias("value")))
+    embeddings = materialize(matrix.numbers.businesses.decode(factors.businesses))
     directions = with_unit_length(embeddings)
     itself = embeddings.select(F.col("business_id").alias("query_id"), "business_id")
     nearest = VectorIndex.build(directions).search(directions.toDF("query_id", "vector"), itself, k)
@@ -96,7 +107,8 @@ def embedding_neighbours(matrix: RatingMatrix, k: int = LIST_LENGTH) -> DataFram
         F.sort_array(F.collect_list(F.struct("rank_no", "business_id")))["business_id"].alias("neighbour_ids")
     )
     return (
-        matrix.businesses.join(embeddings, "business_id")
+        matrix.numbers.businesses.decode(matrix.numbered.businesses)
+        .join(embeddings, "business_id")
         .join(lists, "business_id", "left")
         .select(
             "business_id",
@@ -124,9 +136,11 @@ def _with_popularity(factors: Factors, visits: DataFrame) -> Factors:
 def recommend_from_visits(reviews: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """``k`` unvisited businesses per user, learned from who reviewed what, whatever the stars."""
     visits = materialize(reviews.groupBy(*PAIR).agg(F.count_distinct("review_id").alias("n_visits")))
+    numbers = PairNumbering.of_pairs(visits)
+    visits = materialize(numbers.encode(visits))
     factors = Factors.fit_preferences(visits.select(*PAIR, F.log2(F.col("n_visits") + 1).alias("value")))
     factors = _with_popularity(factors, visits)
     found = VectorIndex.build(factors.businesses).search(
         factors.users.toDF("query_id", "vector"), visits.select(*PAIR).toDF("query_id", "business_id"), k
     )
-    return found.select(F.col("query_id").alias("user_id"), "rank_no", "business_id", "score")
+    return numbers.decode(found.select(F.col("query_id").alias("user_id"), "rank_no", "business_id", "score"))

@@ -2,39 +2,46 @@
 
 Businesses are grouped into k-means cells. A cell's centre, radius and longest vector bound what any of its members
 can score. Each query first visits its most promising cells, and then every other cell whose bound beats the k-th
-score it found there. How much that skips depends on how well the vectors cluster; the result does not. Crowded or
-much-visited cells are tiled, so every task holds a bounded block.
+score it found there. How much that skips depends on how well the vectors cluster; the result does not.
+
+Spark deals queries and businesses into a grid of bounded tiles, and a query visits the cells within each of its
+tiles. It is therefore shuffled once per part of the catalogue, however many cells it has to visit.
 """
 
 import math
 import sys
 from dataclasses import dataclass
+from functools import partial, reduce
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starcast.functions.matrices import as_matrix
-from starcast.operators.joins import fixed_task_count, lookup, tile
+from starcast.operators.joins import MAX_TASKS, fixed_task_count, lookup, task_count
 from starcast.operators.ordering import top_per_group
 from starcast.sources.scratch import checkpoint, materialize
 from starcast.sources.tables import small_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Bounds the table of cells that tasks are sent. Beyond it, cells grow and are tiled.
+# Bounds the table of cells that tasks are sent. Beyond it, cells grow and are scored block by block.
 MAX_CELLS = 16_384
 MIN_MEAN_CELL_ROWS = 1024
 FIRST_CELLS = 4
 BLOCK_ROWS = 2048
 QUERIES_PER_BLOCK = 256
+BOUNDS_AT_ONCE = 1 << 21
+VALUES_PER_TILE_SIDE = 1 << 24
+EXCLUSIONS_PER_TILE = 2_000_000
 VECTORS_PER_TASK = (50_000, 2_000_000)
-SCORES_PER_TASK = (2_000_000, 500_000_000)
+SCORES_PER_TASK = (2_000_000, 50_000_000_000)
 SEED = 42
 
 
@@ -69,42 +76,95 @@ class Cells:
         np.put_along_axis(marks, best, True, axis=1)
         return marks
 
-    def visits(self, first_round: bool) -> Column:
-        """The cells that a row of ``vector`` and ``floor`` is to visit."""
-
-        @F.arrow_udf("array<int>")
-        def choose(vectors: pa.Array, floors: pa.Array) -> pa.Array:
-            chosen = []
-            for start in range(0, len(vectors), QUERIES_PER_BLOCK):
-                block = slice(start, start + QUERIES_PER_BLOCK)
-                visited = self.to_visit(as_matrix(vectors[block]).astype(float), floors[block].to_numpy(), first_round)
-                chosen += [self.numbers[row] for row in visited]
-            return pa.array(chosen, pa.list_(pa.int32()))
-
-        return choose("vector", "floor")
-
-
-def _search_tile(queries: pa.Table, businesses: pa.Table) -> pa.Table:
-    """Each query's ``wanted`` best businesses of the tile that reach its ``floor``. Ties go by id."""
-    rows = columns = np.empty(0, dtype=np.int64)
-    scores, businesses = np.empty((0, 0)), businesses.sort_by("business_id")
-    if queries.num_rows and businesses.num_rows:
-        wanted = queries["wanted"].to_numpy()
-        scores = as_matrix(queries["vector"]).astype(float) @ as_matrix(businesses["vector"]).astype(float).T
-        good = scores >= queries["floor"].to_numpy()[:, None]
-        if np.count_nonzero(good) > len(wanted) * wanted.max():
-            good &= scores >= np.partition(scores, -wanted.max(), axis=1)[:, [-wanted.max()]]
-        rows, columns = np.divmod(np.flatnonzero(good), businesses.num_rows)
-        columns = columns[np.lexsort((-scores[rows, columns], rows))]
-        within = np.arange(len(rows)) - np.searchsorted(rows, rows) < wanted[rows]
-        rows, columns = rows[within], columns[within]
-    return pa.table(
-        {
-            "query_id": queries["query_id"].take(rows),
-            "business_id": businesses["business_id"].take(columns),
-            "score": scores[rows, columns],
-        }
-    )
+
+class _Leaders:
+    """The ``k`` best ``columns`` so far and their ``scores``, for each of some queries. Ties go to the lower column."""
+
+    def __init__(self, n_queries: int, k: int):
+        self.k, self.scores, self.columns = k, np.full((n_queries, k), -np.inf), np.zeros((n_queries, k), np.int64)
+
+    def offer(self, queries: np.ndarray, columns: np.ndarray, scores: np.ndarray) -> None:
+        """Take in a block of ``scores``, with a row for each of ``queries``."""
+        floors = np.maximum(self.scores[queries, -1], np.finfo(float).min)
+        hit = scores.max(axis=1) >= floors
+        if not hit.any():
+            return
+        queries, scores, k = queries[hit], scores[hit], self.k
+        good = scores >= floors[hit, None]
+        if np.count_nonzero(good) > k * len(queries):
+            good &= scores >= np.partition(scores, -k, axis=1)[:, [-k]]
+        rows, places = np.divmod(np.flatnonzero(good), len(columns))
+        slots = k + np.arange(len(rows)) - np.searchsorted(rows, rows)
+        pooled = np.full((len(queries), slots.max() + 1), -np.inf)
+        owners = np.zeros(pooled.shape, np.int64)
+        pooled[:, :k], owners[:, :k] = self.scores[queries], self.columns[queries]
+        pooled[rows, slots], owners[rows, slots] = scores[rows, places], columns[places]
+        best = np.arange(len(queries))[:, None], np.lexsort((owners, -pooled))[:, :k]
+        self.scores[queries], self.columns[queries] = pooled[best], owners[best]
+
+
+class _Catalogue:
+    """The businesses of one tile in the order of their ids, as blocks that each lie in one cell."""
+
+    def __init__(self, businesses: pa.Table, cells: Cells):
+        order = pc.sort_indices(businesses["business_id"]).to_numpy()
+        self.ids, self.cells = businesses["business_id"].take(order).combine_chunks(), cells
+        vectors = as_matrix(businesses["vector"])
+        homes = np.searchsorted(cells.numbers, businesses["cell"].to_numpy()[order])
+        self.blocks, self.block_of = [], np.zeros(len(order), np.int64)
+        for cell, members in enumerate(np.split(np.argsort(homes, kind="stable"), np.cumsum(np.bincount(homes)))):
+            for start in range(0, len(members), BLOCK_ROWS):
+                columns = members[start : start + BLOCK_ROWS]
+                self.block_of[columns] = len(self.blocks)
+                self.blocks.append((cell, columns, vectors[order[columns]].astype(float).T))
+
+    def search(self, vectors: np.ndarray, barred: np.ndarray, k: int) -> _Leaders:
+        """The best for each query vector. ``barred`` has a row of query and column for each exclusion."""
+        leaders, visited = _Leaders(len(vectors), k), np.False_
+        barred = barred[np.argsort(self.block_of[barred[:, 1]])]
+        by_block = np.split(barred, np.searchsorted(self.block_of[barred[:, 1]], np.arange(1, len(self.blocks))))
+        for first_round in (True, False):
+            visited = self.cells.to_visit(vectors, leaders.scores[:, -1], first_round) & ~visited
+            for (cell, columns, members), bars in zip(self.blocks, by_block, strict=True):
+                visitors, bars = np.flatnonzero(visited[:, cell]), bars[visited[bars[:, 0], cell]]
+                turns, rows = np.divmod(np.searchsorted(visitors, bars[:, 0]), QUERIES_PER_BLOCK)
+                places = np.searchsorted(columns, bars[:, 1])
+                for turn, start in enumerate(range(0, len(visitors), QUERIES_PER_BLOCK)):
+                    some = visitors[start : start + QUERIES_PER_BLOCK]
+                    scores = vectors[some] @ members
+                    scores[rows[turns == turn], places[turns == turn]] = -np.inf
+                    leaders.offer(some, columns, scores)
+        return leaders
+
+
+def _search_tile(asked: pa.Table, businesses: pa.Table, cells: Cells, k: int) -> pa.Table:
+    """Each query's ``k`` best businesses of the tile. The rows of ``asked`` that have no vector are exclusions."""
+    queries, excluded = asked.filter(asked["vector"].is_valid()), asked.filter(asked["vector"].is_null())
+    found = [asked.select(["query_id", "business_id"]).slice(0, 0).append_column("score", pa.array([], pa.float64()))]
+    if not (queries.num_rows and businesses.num_rows):
+        return found[0]
+    catalogue, query_ids = _Catalogue(businesses, cells), queries["query_id"].combine_chunks()
+    ends = pc.index_in(excluded["query_id"], query_ids), pc.index_in(excluded["business_id"], catalogue.ids)
+    barred = np.column_stack([end.fill_null(-1).to_numpy() for end in ends])
+    barred = barred[(barred >= 0).all(axis=1)]
+    vectors, step = as_matrix(queries["vector"]), max(1, BOUNDS_AT_ONCE // max(k, len(cells.numbers)))
+    for start in range(0, len(vectors), step):
+        own = barred[barred[:, 0] // step == start // step] - [start, 0]
+        leaders = catalogue.search(vectors[start : start + step].astype(float), own, k)
+        filled = np.nonzero(leaders.scores > -np.inf)
+        best = query_ids.take(start + filled[0]), catalogue.ids.take(leaders.columns[filled]), leaders.scores[filled]
+        found.append(pa.table(list(best), schema=found[0].schema))
+    return pa.concat_tables(found)
+
+
+def _dealt(rows: DataFrame, **counts: int) -> DataFrame:
+    """Deal rows into the given count of parts by each id. A row that lacks one of the ids goes to all its parts."""
+    for key, count in counts.items():
+        part = F.pmod(F.xxhash64(key), F.lit(count)).cast("int")
+        every = F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+        rows = rows.withColumn(f"{key}_part", part if key in rows.columns else every)
+    tile = F.col("query_id_part") * counts["business_id"] + F.col("business_id_part")
+    return rows.withColumn("tile", tile).drop("query_id_part", "business_id_part")
 
 
 def _cluster(vectors: DataFrame, n_vectors: int) -> tuple[DataFrame, np.ndarray]:
@@ -144,29 +204,25 @@ class VectorIndex:
         """Each query's ``k`` best businesses, or all if there are fewer, with ``score`` and ``rank_no``.
 
         ``queries`` has ``query_id`` and ``vector``; ``excluded`` has distinct rows of ``query_id`` and
-        ``business_id``. A query asks each cell for as many more businesses as it excludes there.
+        ``business_id``. An exclusion goes to the one tile in which its query and its business meet.
         """
         if self.cells is None:
             return excluded.limit(0).selectExpr("query_id", "business_id", "0D AS score", "0 AS rank_no")
-        placed = lookup(excluded, self.businesses.select("business_id", "cell"), "business_id", "inner")
-        n_excluded = materialize(placed.groupBy("query_id", "cell").count())
-
-        def visit(visitors: DataFrame) -> DataFrame:
-            probes = visitors.withColumn("cell", F.explode("cells")).join(n_excluded, ["query_id", "cell"], "left")
-            wanted = k + F.coalesce("count", F.lit(0))
-            probes = materialize(probes.select("cell", "query_id", "vector", "floor", wanted.alias("wanted")))
-            probes, businesses = tile(probes, self.businesses, "cell", BLOCK_ROWS, per_task=SCORES_PER_TASK)
-            tiles = probes.groupBy("cell", "_tile").cogroup(businesses.groupBy("cell", "_tile"))
-            found = tiles.applyInArrow(_search_tile, "query_id string, business_id string, score double")
-            return found.join(excluded, ["query_id", "business_id"], "left_anti")
-
-        def best(found: DataFrame) -> DataFrame:
-            return top_per_group(found, ["query_id"], [F.desc("score"), "business_id"], k)
-
-        starting = queries.select("query_id", "vector", F.lit(-math.inf).alias("floor"))
-        starting = materialize(starting.withColumn("cells", self.cells.visits(first_round=True)))
-        first = materialize(best(visit(starting)))
-        again = starting.join(first.where(F.col("rank_no") == k), "query_id", "left")
-        again = again.withColumn("floor", F.coalesce("score", "floor"))
-        again = again.withColumn("cells", F.array_except(self.cells.visits(first_round=False), "cells"))
-        return best(first.drop("rank_no").unionByName(visit(again)))
+        queries = materialize(queries.select("query_id", "vector"))
+        n_queries, n_businesses = queries.count(), self.businesses.count()
+        side = max(1, VALUES_PER_TILE_SIDE // self.cells.centres.shape[1])
+        n_tiles = task_count(queries.sparkSession, n_queries * n_businesses, SCORES_PER_TASK)
+        n_tiles = max(n_tiles, math.ceil(excluded.count() / EXCLUSIONS_PER_TILE))
+        across = math.ceil(n_businesses / side)
+        down = max(math.ceil(n_queries / side), math.ceil(n_tiles / across))
+
+        def tiles(*tables: DataFrame) -> GroupedData:
+            parts = [_dealt(rows, query_id=down, business_id=across) for rows in tables]
+            rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+            return rows.repartitionById(min(MAX_TASKS, down * across), "tile").groupBy("tile")
+
+        columns = excluded.selectExpr("query_id", "business_id", "0D AS score").schema.toNullable()
+        met = tiles(queries, excluded.select("query_id", "business_id")).cogroup(tiles(self.businesses))
+        cells = self.cells
+        found = met.applyInArrow(lambda asked, businesses: _search_tile(asked, businesses, cells, k), columns)
+        return top_per_group(found, ["query_id"], [F.desc("score"), "business_id"], k)

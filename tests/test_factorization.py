@@ -4,7 +4,7 @@ from statistics import fmean
 import numpy as np
 import pytest
 
-from starcast.operators import vector_search
+from starcast.operators import als, vector_search
 from starcast.operators.als import Factors
 from starcast.operators.factorization import recommend_from_visits
 from starcast.operators.two_tower import N_CITIES, city_input, fit_encoders
@@ -111,6 +111,32 @@ def test_search_is_exact_on_vectors_that_do_not_cluster(spark, small_cells, monk
     assert_same_rows(found, expected)
 
 
+@pytest.mark.parametrize(("tile_side", "copies"), [(1000, 1), (20, 3)])
+def test_a_query_is_shuffled_once_per_part_of_the_catalogue(spark, small_cells, monkeypatch, tile_side, copies):
+    monkeypatch.setattr(vector_search, "VALUES_PER_TILE_SIDE", 4 * tile_side)
+    monkeypatch.setattr(vector_search, "BOUNDS_AT_ONCE", 64)
+    dealt, deal = [], vector_search._dealt
+    monkeypatch.setattr(vector_search, "_dealt", lambda *args, **kw: dealt.append(deal(*args, **kw)) or dealt[-1])
+    points = np.random.default_rng(0).normal(size=(60, 4))
+    vectors = table(spark, "business_id long, vector array<double>", enumerate(points.tolist()))
+    itself = vectors.selectExpr("business_id AS query_id", "business_id")
+    found = vector_search.VectorIndex.build(vectors).search(vectors.toDF("query_id", "vector"), itself, k=3)
+
+    scores = np.where(np.eye(60), -np.inf, points @ points.T)
+    expected = [(q, int(b), scores[q, b], n) for q in range(60) for n, b in enumerate(np.argsort(-scores[q])[:3], 1)]
+    assert_same_rows(found, expected)
+    assert dealt[0].count() == 60 * copies
+
+
+def test_factors_fill_their_blocks_before_using_more(spark, monkeypatch):
+    monkeypatch.setattr(als, "PAIRS_PER_BLOCK", (1, 1000))
+    blocks, set_blocks = [], als.ALS.setNumBlocks
+    monkeypatch.setattr(als.ALS, "setNumBlocks", lambda self, n: blocks.append(n) or set_blocks(self, n))
+    pairs = [(f"u{n}", f"b{n % 7}", 1.0) for n in range(40)]
+    Factors.fit(table(spark, "user_id string, business_id string, value double", pairs), rank=2, maxIter=1)
+    assert blocks == [8]
+
+
 def test_a_cell_that_cannot_beat_the_floor_is_skipped():
     cells = vector_search.Cells(np.arange(2), np.array([[1.0, 0], [0, 1.0]]), np.full(2, 0.1), np.full(2, 1.1))
     visited = cells.to_visit(np.array([[1.0, 0]] * 2), np.array([0.5, 0.05]), first_round=False)
