@@ -84,6 +84,18 @@ def test_one_new_rating_meets_only_the_history_of_its_user(spark, tmp_path, monk
     assert [rows.count() for rows in joined] == [3, 1]
 
 
+def test_a_large_delivery_does_not_walk_the_raters_of_every_new_pair(spark, tmp_path, monkeypatch):
+    log = [(f"u{n}", f"b{n % 20}", 1 + n % 3) for n in range(400)] + [("u0", "b1", 5)]
+    changes = [("newcomer", f"b{n}", 1 + n % 5) for n in range(20)]
+    store = RatingStore(spark, str(tmp_path))
+    store.load(numbered(spark, "ratings", log))
+    joined = watch_joins(monkeypatch, similarity)
+    store.merge_delivery(numbered(spark, "rating_lines", [("a", ",".join(map(str, row))) for row in changes]))
+    assert_same_rows(store.similarities(), Ratings(log + changes).similarity_table())
+    # The newcomer's ratings meet each other, and each stored history is paired up once.
+    assert [rows.count() for rows in joined] == [20 * 20, 399 + 2 * 2]
+
+
 @pytest.mark.parametrize("n_businesses", [200, 400])
 def test_one_user_who_rated_everything_adds_no_candidate_audiences(spark, monkeypatch, n_businesses):
     joined = watch_joins(monkeypatch, audiences)
