@@ -1,6 +1,7 @@
 import inspect
 import json
 import math
+import threading
 from itertools import combinations
 from statistics import fmean, pstdev
 
@@ -21,6 +22,7 @@ from starcast.operators.boosting import (
     tree_nodes,
 )
 from starcast.operators.features import FeatureStore
+from starcast.operators.numbering import PairNumbering
 from starcast.plans import blending, boosting
 from starcast.sources.tables import Tables
 from tests.support import assert_same_rows, records, rms, table
@@ -104,6 +106,11 @@ def test_examples_are_partitioned_alike_on_any_number_of_cores(store, tables, mo
     assert layouts[0] == layouts[1] and layouts[0][-1][0] > 4
 
 
+def test_examples_fill_their_tasks_before_using_more(store, tables, monkeypatch):
+    monkeypatch.setattr("starcast.operators.boosting.EXAMPLES_PER_TASK", (100, 1_000_000))
+    assert Examples.build(store, tables.read("reviews")).rows.rdd.getNumPartitions() == 12
+
+
 def test_early_stopping_keeps_the_trees_that_help_held_out_reviews(store, tables, labels):
     rated = tables.rated_test_pairs()
     rows = tree_studies.predict_with_early_stopping(store, tables.read("reviews"), rated, EARLY_STOPPING).collect()
@@ -148,6 +155,14 @@ def test_grid_search_marks_the_least_validation_error(training, validation, labe
     assert [key for key, row in grid.items() if row.is_best] == [min(grid, key=lambda key: grid[key].validation_rmse)]
 
 
+def test_fits_that_would_crowd_the_cache_take_turns(training, validation, few_trees, monkeypatch):
+    monkeypatch.setattr("starcast.operators.boosting.CACHED_EXAMPLES_PER_CORE", 1000)
+    threads = set()
+    monkeypatch.setattr(Examples, "fit", lambda *_: threads.add(threading.get_ident()) or few_trees.trees)
+    assert tree_studies.grid_search(training, validation, FEW_TREES).count() == 4
+    assert len(threads) == 1
+
+
 def test_ablation_leaves_out_each_group_once(few_trees, training, validation, store):
     ablation = tree_studies.group_ablation(training, validation, store.names, FEW_TREES)
     report = {row.left_out: row for row in ablation.collect()}
@@ -224,3 +239,10 @@ def test_reranking_scores_every_candidate(spark, model, learnable_dir):
     scored = [(business, rank, cf, trees, 0.1 * cf + 0.9 * trees) for _, rank, business, cf, trees in predicted]
     best = sorted(scored, key=lambda row: -row[-1])[:10]
     assert_same_rows(recommend.rerank(retrieved, model), [(user, rank, *row) for rank, row in enumerate(best, 1)])
+
+
+def test_numbered_pairs_score_like_those_with_ids(few_trees, tables):
+    pairs = tables.read("test_pairs").drop("stars")
+    numbers = PairNumbering.of_pairs(pairs)
+    scored = few_trees.by_number(numbers).predict(numbers.encode(pairs))
+    assert_same_rows(numbers.decode(scored), few_trees.predict(pairs))
