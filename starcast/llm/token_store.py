@@ -11,19 +11,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.llm.documents import text_bytes
-from starcast.llm.texts import offsets_of, text_slices
+from starcast.llm.texts import even_slices, offsets_of, text_slices
 from starcast.llm.tokenizing import TextEncoder
 from starcast.llm.wavelet_matrix import WaveletMatrix
 from starcast.operators.joins import task_count
 from starcast.operators.ordering import running_totals
 
 SHARD_TOKENS = 1 << 21
-SLICE_BYTES = 2 << 20
+PARTS_PER_SHARD = 4
+SLICE_BYTES = 8 << 20
 TASK_BYTES = (2 << 20, 32 << 20)
 MAX_BROADCAST_SHARDS = 4_000_000
 SHARDS = "shard long, n_tokens long, doc_ids array<long>, lengths array<long>, planes binary, ranks binary"
@@ -46,18 +47,29 @@ def _shard_row(shard: int, parts: list[tuple[pa.Array, np.ndarray, np.ndarray]])
     )
 
 
+def _worker_encoder(tokenizer: Broadcast) -> TextEncoder:
+    """A worker keeps a broadcast value from task to task, so an encoder left in it keeps the words it knows."""
+    kept = tokenizer.value
+    if "encoder" not in kept:
+        kept["encoder"] = TextEncoder(kept["definition"])
+    return kept["encoder"]
+
+
 def _encode_shards(
-    batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, shard_tokens: int
+    batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, end_id: int, shard_tokens: int
 ) -> Iterator[pa.RecordBatch]:
     """The shards of one sorted range of documents. Their numbers ascend with the range and within it."""
-    encoder, shard, parts = TextEncoder(tokenizer), TaskContext.get().partitionId() << 32, []
+    encoder, shard, parts = _worker_encoder(tokenizer), TaskContext.get().partitionId() << 32, []
     for batch in batches:
-        for rows in text_slices(batch["text"], min(SLICE_BYTES, shard_tokens)):
+        for rows in text_slices(batch["text"], SLICE_BYTES):
             ids, bounds = encoder.encode(batch["text"][rows])
-            parts.append((batch["doc_id"][rows], np.diff(bounds) + 1, np.insert(ids, bounds[1:], end_id)))
-            if sum(len(part[2]) for part in parts) >= shard_tokens:
-                yield _shard_row(shard, parts)
-                shard, parts = shard + 1, []
+            lengths, ids = np.diff(bounds) + 1, np.insert(ids, bounds[1:], end_id)
+            starts = offsets_of(lengths)
+            for some in even_slices(lengths, shard_tokens // PARTS_PER_SHARD + 1):
+                parts.append((batch["doc_id"][rows][some], lengths[some], ids[starts[some.start] : starts[some.stop]]))
+                if sum(len(part[2]) for part in parts) >= shard_tokens:
+                    yield _shard_row(shard, parts)
+                    shard, parts = shard + 1, []
     if parts:
         yield _shard_row(shard, parts)
 
@@ -116,7 +128,8 @@ class TokenStore:
         """
         spark = documents.sparkSession
         with open(tokenizer_file, encoding="utf-8") as file:
-            encode = partial(_encode_shards, tokenizer=file.read(), end_id=end_id, shard_tokens=shard_tokens)
+            tokenizer = spark.sparkContext.broadcast({"definition": file.read()})
+        encode = partial(_encode_shards, tokenizer=tokenizer, end_id=end_id, shard_tokens=shard_tokens)
         texts = documents.select(F.col("doc_id").cast("long"), "text")
         n_ranges = task_count(spark, text_bytes(texts), TASK_BYTES)
         # Copies of one row differ only in where they come from, which lets a range end among them.

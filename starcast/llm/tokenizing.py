@@ -47,14 +47,13 @@ class TextEncoder:
         self.tokenizer.no_padding()
         self.marker = self._ids(MARKER)
         self.word_wise = len(self.marker) == ID_TYPE.itemsize and self._splits_words()
-        self.known: dict[bytes, bytes] = {}
+        self.known_words = self.known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in a row, and the bounds of each text's."""
         if self.word_wise:
             words, bounds = _detach_stops(split_words(texts, lower=False))
-            distinct = words.dictionary_encode()
-            encoded = self._encode_words(as_bytes(distinct.dictionary).tolist()).take(distinct.indices)
+            encoded = self._look_up(words)
         else:
             encoded, bounds = pa.array(map(self._ids, as_strings(texts)), pa.large_binary()), np.arange(len(texts) + 1)
         ends = offsets_of(pc.binary_length(encoded).to_numpy()) // ID_TYPE.itemsize
@@ -71,21 +70,29 @@ class TextEncoder:
         return [piece for piece, _ in pieces] == [part for stop in STOPS for part in (string.ascii_lowercase, stop)]
 
     def _ids(self, text: str) -> bytes:
-        return array(ID_TYPE.char, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        (encoding,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return array(ID_TYPE.char, encoding.ids).tobytes()
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. Distinct words are numbered as they first occur, so known ones keep their places."""
+        n_known = len(self.known_words)
+        distinct = pa.concat_arrays([self.known_words, words]).dictionary_encode()
+        new_ids = self._encode_words(as_bytes(distinct.dictionary[n_known:]).tolist())
+        ids = pa.concat_arrays([self.known_ids, new_ids])
+        self.known_words, self.known_ids = distinct.dictionary[:CACHED_WORDS], ids[:CACHED_WORDS]
+        return ids.take(distinct.indices[n_known:])
 
     def _encode_words(self, words: list[bytes]) -> pa.Array:
-        encoded, tokenize = list(map(self.known.get, words)), self.tokenizer.model.tokenize
-        new, unusual = [i for i, ids in enumerate(encoded) if ids is None], []
-        for i in new:
-            if words[i].isalpha() and words[i].islower():
-                encoded[i] = array(ID_TYPE.char, [token.id for token in tokenize(words[i].decode())]).tobytes()
+        encoded, unusual, tokenize = [b""] * len(words), [], self.tokenizer.model.tokenize
+        for i, word in enumerate(words):
+            if word.isalpha() and word.islower():
+                encoded[i] = array(ID_TYPE.char, [token.id for token in tokenize(word.decode())]).tobytes()
             else:
                 unusual.append(i)
         for start in range(0, len(unusual), WORDS_PER_CALL):
             some = unusual[start : start + WORDS_PER_CALL]
             for i, ids in zip(some, self._encode_apart([words[i].decode(errors="replace") for i in some]), strict=True):
                 encoded[i] = ids
-        self.known.update((words[i], encoded[i]) for i in new[: CACHED_WORDS - len(self.known)])
         return pa.array(encoded, pa.large_binary())
 
     def _encode_apart(self, words: list[str]) -> list[bytes]:

@@ -48,6 +48,16 @@ def test_encoder_gives_the_ids_of_the_tokenizer(name, word_wise):
     check()
 
 
+def test_a_later_task_of_a_worker_encodes_only_the_words_that_are_new(spark, monkeypatch):
+    tokenizer = spark.sparkContext.broadcast({"definition": Path(tokenizer_file()).read_text()})
+    token_store._worker_encoder(tokenizer).encode(pa.array(["one two"]))
+    asked, encode = [], TextEncoder._encode_words
+    monkeypatch.setattr(TextEncoder, "_encode_words", lambda self, words: asked.extend(words) or encode(self, words))
+    ids, _ = token_store._worker_encoder(tokenizer).encode(pa.array(["two three one"]))
+    assert asked == [b"three"]
+    assert ids.tolist() == Tokenizer.from_file(tokenizer_file()).encode("two three one", add_special_tokens=False).ids
+
+
 @pytest.fixture(scope="module")
 def store(documents, tmp_path_factory):
     return TokenStore.write(documents, str(tmp_path_factory.mktemp("ids") / "store"), tokenizer_file(), 1, 5000)
