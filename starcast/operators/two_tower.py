@@ -6,17 +6,18 @@ sides agree most (canonical correlation analysis; Hotelling, 1936). Their dot pr
 estimate of how much likelier this user is to visit the business than the average one.
 
 Training is one pass in which Spark sums the inputs' products over all visits, so it does not depend on partitioning.
+The sums follow from one summary per user and one per business, so no visit carries both sides' inputs. Most of an
+input is zeros, so it travels as its ``places`` and ``values`` that are not.
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,11 +25,11 @@ from starcast.functions.matrices import as_arrays, as_matrix
 from starcast.functions.profile_fields import city_name
 from starcast.operators.entities import top_cities
 from starcast.operators.features import SCALAR_FEATURES, FeatureStore, feature_side, feature_sql
-from starcast.operators.joins import lookup, task_count
+from starcast.operators.joins import lean_lookup, task_count
 from starcast.operators.ordering import latest_per_key
 from starcast.operators.ratings import RatingMatrix
 from starcast.operators.recommend import LIST_LENGTH
-from starcast.operators.vector_search import VectorIndex
+from starcast.operators.vector_search import search_longest_first
 from starcast.sources.schemas import PAIR
 from starcast.sources.scratch import materialize
 
@@ -39,7 +40,8 @@ CITY_CODE_BITS = 64
 VECTOR_LENGTH = 64
 # Keeps an input that few visits have from being trusted as much as a common one.
 PRIOR_VISITS = 10.0
-VISITS_PER_TASK = (20_000, 500_000)
+VISITS_PER_TASK = (20_000, 100_000)
+ROWS_AT_ONCE = 2048
 
 _USER_FEATURES = [name for name in SCALAR_FEATURES if feature_side(name) == "user"]
 _BUSINESS_FEATURES = [name for name in SCALAR_FEATURES if feature_side(name) == "business"]
@@ -55,26 +57,87 @@ class Encoder:
     mean: np.ndarray
     weights: np.ndarray
 
+    def vectors(self, inputs: np.ndarray) -> pa.Array:
+        """The vector for each row of ``inputs``."""
+        return as_arrays(np.insert((inputs - self.mean) @ self.weights, 0, 1, axis=1).astype(np.float32))
+
     def column(self, inputs: Column | str) -> Column:
         """The vector for a column of input arrays."""
 
         @F.arrow_udf("array<float>")
         def encode(rows: pa.Array) -> pa.Array:
-            return as_arrays(np.insert((as_matrix(rows) - self.mean) @ self.weights, 0, 1, axis=1).astype(np.float32))
+            return self.vectors(as_matrix(rows))
 
         return encode(inputs)
 
 
-def _products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = as_matrix(batch["inputs"]).astype(float)
-        yield pa.record_batch({"position": np.arange(rows.shape[1] ** 2), "total": (rows.T @ rows).ravel()})
+def _dense(rows: pa.RecordBatch, width: int) -> np.ndarray:
+    """The matrix that the rows' ``places`` and ``values`` stand for."""
+    matrix, places = np.zeros((len(rows), width)), rows["places"]
+    owners = np.repeat(np.arange(len(rows)), places.value_lengths().fill_null(0).to_numpy())
+    matrix[owners, places.flatten().to_numpy()] = rows["values"].flatten().to_numpy()
+    return matrix
+
+
+def _user_inputs(profiles: np.ndarray, visited: np.ndarray, history: np.ndarray) -> np.ndarray:
+    """From each user's profile, the sum of the inputs they rated, and a column of how many those are."""
+    return np.hstack([profiles.astype(np.float32), visited / np.maximum(history, 1), np.log1p(history), history > 0])
+
+
+def _visit_products(visits: pa.RecordBatch) -> np.ndarray:
+    rows = np.hstack([np.ones((len(visits), 1)), as_matrix(visits["user_input"]), as_matrix(visits["input"])])
+    return rows.T @ rows
+
+
+def _summary_products(summaries: pa.RecordBatch, width: int) -> np.ndarray:
+    """What some rows of ``_summaries`` add to the ``_visit_products`` of all visits.
+
+    The visited business is taken out of the user's history, or it would give itself away. So a visit is its user's
+    mean visit, plus a difference d on the business's side and -d times the ``share`` of one other visit on the user's.
+    The products of the differences are those of the businesses' inputs less those of the users' mean inputs.
+    """
+    history = summaries["history"].fill_null(0).to_numpy()[:, None]
+    inputs, moments = _dense(summaries, width) / np.maximum(history, 1), as_matrix(summaries["moments"])
+    plain, once, twice = ((inputs.T * weights) @ inputs for weights in moments.T)
+    others, own = slice(-2 * width - 2, -width - 2), slice(-width, None)
+    sums = np.zeros((1 + len(_USER_FEATURES) + 2 * width + 2,) * 2)
+    sums[own, own], sums[own, others], sums[others, own], sums[others, others] = plain, -once, -once, twice
+    if (is_user := history[:, 0] > 0).any():
+        profiles, inputs, history = as_matrix(summaries["profile"].filter(is_user)), inputs[is_user], history[is_user]
+        mean_user = _user_inputs(profiles, inputs * (history - 1), history - 1)
+        mean_visits = np.sqrt(history) * np.hstack([np.ones_like(history), mean_user, inputs])
+        sums += mean_visits.T @ mean_visits
+    return sums
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, ROWS_AT_ONCE) for batch in batches for start in range(0, len(batch), ROWS_AT_ONCE))
 
 
-def fit_encoders(visits: DataFrame, user_width: int, business_width: int) -> tuple[Encoder, Encoder]:
-    """From rows of ``user_input`` and the business's ``input``. Only one sum per pair of inputs is collected."""
-    inputs = visits.select(F.concat(F.array(F.lit(1).cast("float")), "user_input", "input").alias("inputs"))
-    totals = inputs.mapInArrow(_products, "position long, total double").groupBy("position").sum("total").toArrow()
+def _summed(batches: Iterator[pa.RecordBatch], products: Callable) -> Iterator[pa.RecordBatch]:
+    totals = np.ravel(sum(map(products, _pieces(batches)), 0.0))
+    positions = np.flatnonzero(totals)
+    yield pa.record_batch({"position": positions, "total": totals[positions]})
+
+
+def _user_vectors(batches: Iterator[pa.RecordBatch], encoder: Encoder, width: int) -> Iterator[pa.RecordBatch]:
+    for users in _pieces(batches):
+        inputs = _user_inputs(as_matrix(users["profile"]), _dense(users, width), users["history"].to_numpy()[:, None])
+        yield pa.record_batch({"query_id": users["user_id"], "vector": encoder.vectors(inputs.astype(np.float32))})
+
+
+def fit_encoders(
+    visits: DataFrame,
+    user_width: int,
+    business_width: int,
+    products: Callable[[pa.RecordBatch], np.ndarray] = _visit_products,
+) -> tuple[Encoder, Encoder]:
+    """From rows of ``user_input`` and the business's ``input``, or any others whose ``products`` add up alike.
+
+    Only one sum per pair of inputs is collected.
+    """
+    parts = visits.mapInArrow(partial(_summed, products=products), "position long, total double")
+    totals = parts.groupBy("position").sum("total").toArrow()
     sums = np.zeros((1 + user_width + business_width,) * 2)
     sums.flat[totals[0].to_numpy()] = totals[1].to_numpy()
 
@@ -133,23 +196,52 @@ def _business_inputs(matrix: RatingMatrix, store: FeatureStore, records: DataFra
     return rows.withColumn("visitors", F.coalesce("support", per_review * F.col("stated")))
 
 
-def _user_states(visits: DataFrame, store: FeatureStore, width: int) -> DataFrame:
-    """Every user with a record or a rating: their ``profile``, and the count and sum of the inputs they rated."""
-    visited = vector_to_array(Summarizer.sum(array_to_vector("input")))
-    histories = visits.groupBy("user_id").agg(F.count("*").alias("history"), visited.alias("visited"))
-    return materialize(
-        store.users.join(histories, "user_id", "full").select(
-            "user_id",
-            _scalars(_USER_FEATURES).alias("profile"),
-            F.coalesce("history", F.lit(0)).alias("history"),
-            F.coalesce("visited", F.array_repeat(F.lit(0.0), width)).alias("visited"),
-        )
-    )
+def _sparse_inputs(businesses: DataFrame) -> DataFrame:
+    places = "array_compact(transform(input, (value, place) -> if(value != 0, smallint(place), NULL))) AS places"
+    return materialize(businesses.selectExpr("business_id", places, "filter(input, value -> value != 0) AS values"))
+
 
+def _user_states(matrix: RatingMatrix, rated: DataFrame, inputs: DataFrame, store: FeatureStore) -> DataFrame:
+    """Every user with a record or a rating: their ``profile``, and the count and sum of the inputs they rated.
 
-def _user_input(visited: Column, history: Column) -> Column:
-    mean = F.transform(visited, lambda total: total / F.greatest(history, F.lit(1)))
-    return _floats(F.col("profile"), mean, F.array(F.log1p(history), F.signum(history)))
+    Short histories are summed in their user's task. Long ones are summed before they are shuffled.
+    """
+
+    def summed(visits: DataFrame) -> DataFrame:
+        entries = visits.select("user_id", "history", F.inline(F.arrays_zip("places", "values")))
+        sums = entries.groupBy("user_id", "history", "places").agg(F.sum("values").alias("values"))
+        lists = sums.groupBy("user_id", "history").agg(F.collect_list(F.struct("places", "values")).alias("sums"))
+        return lists.select("user_id", "history", "sums.places", "sums.values")
+
+    is_long = F.col("history") > matrix.history_limit
+    short, long = (lean_lookup(rated.where(part), inputs, "business_id") for part in (~is_long, is_long))
+    tasks = task_count(rated.sparkSession, matrix.totals.n_pairs, VISITS_PER_TASK)
+    histories = materialize(summed(short.repartition(tasks, "user_id")))
+    if matrix.totals.max_history > matrix.history_limit:
+        histories = histories.unionByName(summed(long))
+    users = store.users.join(histories, "user_id", "full").fillna(0, "history")
+    return materialize(users.select(*histories.columns, _scalars(_USER_FEATURES).alias("profile")))
+
+
+def _summaries(rated: DataFrame, inputs: DataFrame, users: DataFrame) -> DataFrame:
+    """A row per business and user with visits. ``moments`` sums 1, ``share`` and its square, negated for users."""
+    share = 1 / F.greatest(F.col("history") - 1, F.lit(1))
+    powers = F.lit(1.0), share, share * share
+    businesses = rated.groupBy("business_id").agg(F.array(*map(F.sum, powers)).alias("moments"))
+    visitors = users.where("history > 0").withColumn("moments", F.array(*[-F.col("history") * x for x in powers]))
+    visited = businesses.join(inputs, "business_id").drop("business_id")
+    return visitors.drop("user_id").unionByName(visited, allowMissingColumns=True)
+
+
+def _train(
+    matrix: RatingMatrix, store: FeatureStore, businesses: DataFrame, width: int
+) -> tuple[DataFrame, Encoder, Encoder]:
+    """The users' states and both encoders, given each business's ``input``."""
+    histories, inputs = matrix.users.select("user_id", "history"), _sparse_inputs(businesses)
+    rated = materialize(lean_lookup(matrix.current.select(*PAIR), histories, "user_id"))
+    users = _user_states(matrix, rated, inputs, store)
+    products = partial(_summary_products, width=width)
+    return users, *fit_encoders(_summaries(rated, inputs, users), len(_USER_FEATURES) + width + 2, width, products)
 
 
 def retrieve(matrix: RatingMatrix, store: FeatureStore, records: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
@@ -160,22 +252,15 @@ def retrieve(matrix: RatingMatrix, store: FeatureStore, records: DataFrame, k: i
     city, city_width = city_input(records)
     business_width = len(_BUSINESS_FEATURES) + len(store.vocabulary.categories) + city_width
     businesses, rated = _business_inputs(matrix, store, records, city), matrix.current.select(*PAIR)
-    dealt = rated.repartition(task_count(rated.sparkSession, rated.count(), VISITS_PER_TASK), *PAIR)
-    visits = lookup(dealt, businesses, "business_id")
-    users = _user_states(visits, store, business_width)
-
-    # The visited business is taken out of the user's history, or it would give itself away.
-    others = _user_input(F.zip_with("visited", "input", lambda total, own: total - own), F.col("history") - 1)
-    examples = lookup(visits, users, "user_id").withColumn("user_input", others)
-    user_encoder, business_encoder = fit_encoders(examples, len(_USER_FEATURES) + business_width + 2, business_width)
+    users, user_encoder, business_encoder = _train(matrix, store, businesses, business_width)
 
     # Times a business's visitors, the relative likelihood becomes an absolute one.
     encoded = businesses.select("business_id", "visitors", business_encoder.column("input").alias("vector"))
     weighted = F.transform("vector", lambda x: x * F.col("visitors"))
-    index = VectorIndex.build(materialize(encoded.select("business_id", weighted.alias("vector"))))
-    user_vector = user_encoder.column(_user_input(F.col("visited"), F.col("history")))
-    queries = users.select(F.col("user_id").alias("query_id"), user_vector.alias("vector"))
-    found = index.search(queries, rated.toDF("query_id", "business_id"), k)
-    return lookup(found, businesses.select("business_id", "support"), "business_id").selectExpr(
+    catalogue = materialize(encoded.select("business_id", weighted.alias("vector")))
+    columns = users.selectExpr("user_id AS query_id", "CAST(NULL AS array<float>) AS vector").schema
+    queries = users.mapInArrow(partial(_user_vectors, encoder=user_encoder, width=business_width), columns)
+    found = search_longest_first(catalogue, queries, rated.toDF("query_id", "business_id"), k)
+    return lean_lookup(found, businesses.select("business_id", "support"), "business_id").selectExpr(
         "query_id AS user_id", "rank_no", "business_id", "score", "support IS NULL AS new_business"
     )

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starcast.functions.matrices import as_matrix
-from starcast.operators.joins import MAX_TASKS, fixed_task_count, lookup, task_count
+from starcast.operators.joins import MAX_TASKS, fixed_task_count, having_key, lookup, task_count
 from starcast.operators.ordering import top_per_group
 from starcast.sources.scratch import checkpoint, materialize
 from starcast.sources.tables import small_table
@@ -43,6 +43,7 @@ EXCLUSIONS_PER_TILE = 2_000_000
 VECTORS_PER_TASK = (50_000, 2_000_000)
 SCORES_PER_TASK = (2_000_000, 50_000_000_000)
 SEED = 42
+ROUNDING_MARGIN = 1 + 1e-9
 
 
 def dot(a: Column | str, b: Column | str) -> Column:
@@ -200,15 +201,17 @@ class VectorIndex:
         numbers, radii, lengths = map(np.array, zip(*sorted(extents.collect()), strict=True))
         return cls(businesses, Cells(numbers, centres[numbers], radii, lengths))
 
-    def search(self, queries: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
+    def search(self, queries: DataFrame, excluded: DataFrame, k: int, stored: bool = False) -> DataFrame:
         """Each query's ``k`` best businesses, or all if there are fewer, with ``score`` and ``rank_no``.
 
         ``queries`` has ``query_id`` and ``vector``; ``excluded`` has distinct rows of ``query_id`` and
-        ``business_id``. An exclusion goes to the one tile in which its query and its business meet.
+        ``business_id``. An exclusion goes to the one tile in which its query and its business meet. The queries
+        are written first, unless they are ``stored`` already.
         """
         if self.cells is None:
             return excluded.limit(0).selectExpr("query_id", "business_id", "0D AS score", "0 AS rank_no")
-        queries = materialize(queries.select("query_id", "vector"))
+        queries = queries.select("query_id", "vector")
+        queries = queries if stored else materialize(queries)
         n_queries, n_businesses = queries.count(), self.businesses.count()
         side = max(1, VALUES_PER_TILE_SIDE // self.cells.centres.shape[1])
         n_tiles = task_count(queries.sparkSession, n_queries * n_businesses, SCORES_PER_TASK)
@@ -226,3 +229,30 @@ class VectorIndex:
         cells = self.cells
         found = met.applyInArrow(lambda asked, businesses: _search_tile(asked, businesses, cells, k), columns)
         return top_per_group(found, ["query_id"], [F.desc("score"), "business_id"], k)
+
+
+def search_longest_first(vectors: DataFrame, queries: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
+    """The result of ``VectorIndex.search`` over stored ``vectors``, cheaper where their lengths differ widely.
+
+    One part of the catalogue, its longest vectors, is searched first. A query is shuffled to the other parts only
+    if a shorter vector could reach the k-th score it found there.
+    """
+    length = F.sqrt(dot("vector", "vector"))
+    n_vectors, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
+    if not n_vectors or n_vectors * width <= VALUES_PER_TILE_SIDE:
+        return VectorIndex.build(vectors).search(queries, excluded, k)
+    share = VALUES_PER_TILE_SIDE / (2 * n_vectors * width)
+    cut = vectors.agg(F.percentile_approx(length, 1 - share)).first()[0]
+    longer, shorter = (materialize(vectors.where(part)) for part in (length > cut, length <= cut))
+
+    queries = materialize(queries)
+    first = materialize(VectorIndex.build(longer).search(queries, excluded, k, stored=True))
+    reach = queries.select("query_id", (length * cut * ROUNDING_MARGIN).alias("reach"))
+    floors = reach.join(first.where(F.col("rank_no") == k), "query_id", "left")
+    unsettled = materialize(floors.where("score IS NULL OR score <= reach").select("query_id"))
+    if unsettled.isEmpty():
+        return first
+    asked, barred, so_far = (having_key(rows, unsettled, "query_id") for rows in (queries, excluded, first))
+    both = so_far.unionByName(VectorIndex.build(shorter).search(asked, materialize(barred), k))
+    best = top_per_group(materialize(both), ["query_id"], [F.desc("score"), "business_id"], k)
+    return first.join(unsettled, "query_id", "left_anti").unionByName(materialize(best))

@@ -4,15 +4,19 @@ from statistics import fmean
 import numpy as np
 import pytest
 
-from starcast.operators import als, vector_search
+from starcast.operators import als, two_tower, vector_search
 from starcast.operators.als import Factors
 from starcast.operators.factorization import recommend_from_visits
+from starcast.operators.features import FeatureStore
 from starcast.operators.two_tower import N_CITIES, city_input, fit_encoders
+from starcast.operators.vector_search import VectorIndex
 from starcast.plans.factors import bias_baseline, business_embedding_neighbours, factor_model_predict
 from starcast.plans.neighbourhood import CF_PREDICT_SQL
 from starcast.plans.recommendations import implicit_recommend, two_tower_retrieval
-from tests.brute_force import Ratings, within_stars
+from starcast.sources.tables import Tables
+from tests.brute_force import Ratings, random_log, within_stars
 from tests.support import assert_same_rows, records, rms, run_sql, table, triples
+from tests.test_similarity import matrix_of
 
 
 @pytest.fixture
@@ -216,3 +220,48 @@ def test_the_encoders_are_the_same_on_any_number_of_partitions(spark):
 @pytest.mark.parametrize("query", [business_embedding_neighbours, two_tower_retrieval])
 def test_vector_models_give_no_rows_for_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()
+
+
+def test_encoders_from_summaries_equal_those_from_every_visit(spark, tiny_dir):
+    log = [*random_log(3), ("loner", "b1", 4)]
+    rng, width = np.random.default_rng(0), 6
+    pairs = sorted({row[:2] for row in log})
+    inputs = {b: rng.integers(0, 3, width) + np.eye(width)[0] for b in sorted({b for _, b in pairs})}
+    businesses = table(spark, "business_id string, input array<float>", [(b, x.tolist()) for b, x in inputs.items()])
+    store = FeatureStore.build(Tables(spark, tiny_dir))
+    users, *encoders = two_tower._train(matrix_of(spark, log, 6), store, businesses, width)
+
+    profiles, visits = {row.user_id: np.float32(row.profile).tolist() for row in users.collect()}, []
+    for user, business in pairs:
+        others = [inputs[b] for u, b in pairs if u == user and b != business]
+        mean = np.mean(others or [np.zeros(width)], axis=0)
+        visits.append(([*profiles[user], *mean, np.log1p(len(others)), float(bool(others))], inputs[business].tolist()))
+    one_by_one = table(spark, "user_input array<double>, input array<double>", visits)
+    expected = fit_encoders(one_by_one, len(visits[0][0]), width)
+
+    def scores(both):
+        left, right = ((np.array(side) - e.mean) @ e.weights for side, e in zip(zip(*visits), both))
+        return left @ right.T
+
+    assert np.allclose(scores(encoders), scores(expected), rtol=0, atol=1e-9)
+
+
+@pytest.mark.parametrize(("stretch", "all_settled"), [(1, False), (1000, True)])
+def test_short_vectors_are_searched_only_for_queries_they_could_win(spark, monkeypatch, stretch, all_settled):
+    monkeypatch.setattr(vector_search, "VALUES_PER_TILE_SIDE", 240)
+    searches, search = [], VectorIndex.search
+    monkeypatch.setattr(VectorIndex, "search", lambda *args, **kw: searches.append(args) or search(*args, **kw))
+    rng = np.random.default_rng(1)
+    vectors, asked = rng.normal(size=(200, 4)), rng.normal(size=(20, 4))
+    vectors[:28] *= stretch
+    scores = asked @ vectors.T
+    order = np.argsort(-scores).tolist()
+    found = vector_search.search_longest_first(
+        table(spark, "business_id long, vector array<double>", enumerate(vectors.tolist())),
+        table(spark, "query_id long, vector array<double>", enumerate(asked.tolist())),
+        table(spark, "query_id long, business_id long", [(query, best[0]) for query, best in enumerate(order)]),
+        3,
+    )
+    expected = [(q, best[n], float(scores[q, best[n]]), n) for q, best in enumerate(order) for n in (1, 2, 3)]
+    assert_same_rows(found, expected)
+    assert (len(searches) == 1) == all_settled
