@@ -82,6 +82,20 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def collect_counting_shuffled_rows(result: DataFrame) -> tuple[list, int]:
+    """The rows of ``result``, and how many rows all shuffles of its plan wrote."""
+
+    def shuffled(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return shuffled(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return shuffled(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(shuffled(node.children().apply(n)) for n in range(node.children().size()))
+
+    return result.collect(), shuffled(result._jdf.queryExecution().executedPlan())
+
+
 def rms(errors: Iterable[float]) -> float:
     squares = [error**2 for error in errors]
     return math.sqrt(sum(squares) / len(squares))

@@ -7,7 +7,7 @@ from starcast.operators import audiences, graphs, similarity
 from starcast.operators.ratings import RatingMatrix
 from starcast.plans.ratings import dense_rating_core, rating_matrix
 from tests.brute_force import Ratings, random_log
-from tests.support import assert_same_rows, numbered, table, triples
+from tests.support import assert_same_rows, collect_counting_shuffled_rows, numbered, table, triples
 
 
 def matrix_of(spark, log, long_history=None):
@@ -37,6 +37,22 @@ def test_similarities_do_not_depend_on_whose_history_counts_as_long(spark, long_
     assert_same_rows(similarity.similarities(matrix_of(spark, log, long_history)), Ratings(log).similarity_table())
 
 
+def test_pairs_that_fill_several_tasks_are_not_shuffled_one_by_one(spark):
+    log = [(f"u{n}", f"b{130 * n + k}", 1 + n * k % 9 / 2) for n in range(10) for k in range(140)]
+    matrix = matrix_of(spark, log, 140)
+    found, n_shuffled = collect_counting_shuffled_rows(similarity.similarities(matrix))
+    raters = Counter(business for _, business, _ in log)
+    assert_same_rows(found, Ratings([row for row in log if raters[row[1]] > 1]).similarity_table())
+    assert n_shuffled < 5 * len(log)
+
+
+@pytest.mark.parametrize("n_crowd", [0, 300])
+def test_sums_from_lists_equal_the_definition(spark, monkeypatch, n_crowd):
+    monkeypatch.setattr(similarity, "PAIRS_PER_TASK", (100, 100))
+    log = random_log(1, n_businesses=40) + [(f"u{n}", "b17", 1.1 + n % 4) for n in range(n_crowd)]
+    assert_same_rows(similarity.similarities(matrix_of(spark, log)), Ratings(log).similarity_table())
+
+
 def test_the_most_active_user_is_never_paired_up(spark, monkeypatch):
     paired = watch_joins(monkeypatch, similarity)
     log = [("omnivore", f"b{n}", 1 + n % 5) for n in range(500)] + [("other", "b0", 2), ("other", "b1", 5)]
@@ -55,6 +71,16 @@ def test_needed_similarities_include_those_without_common_raters(spark, n_pairs)
     assert_same_rows(found, [(a, b, *ratings.similarity(a, b)) for a, b in needed])
 
 
+@pytest.mark.parametrize("long_history", [None, 6])
+def test_needed_sums_from_lists_equal_the_definition(spark, monkeypatch, long_history):
+    monkeypatch.setattr(similarity, "PAIRS_PER_TASK", (100, 100))
+    log = random_log(2, n_users=40, n_businesses=60) + [(f"u{n}", "b17", 1.1 + n % 4) for n in range(300)]
+    pairs, ratings = random_log(3, n_businesses=70)[:60], Ratings(log)
+    needed = {(min(b, o), max(b, o)) for user, b, _ in pairs if b in ratings.mean for o in ratings.history(user)}
+    found = similarity.needed_similarities(matrix_of(spark, log, long_history), numbered(spark, "test_pairs", pairs))
+    assert_same_rows(found, [(a, b, *ratings.similarity(a, b)) for a, b in needed])
+
+
 def test_two_users_who_rated_everything_cost_only_the_needed_pairs(spark, monkeypatch):
     joined = watch_joins(monkeypatch, similarity)
     heavy = [(user, f"b{n}", 1 + n * step % 5) for user, step in (("ann", 1), ("bob", 2)) for n in range(1000)]
