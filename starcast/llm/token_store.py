@@ -15,7 +15,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.llm.documents import text_bytes
+from starcast.llm.documents import batches_of, text_bytes
 from starcast.llm.texts import even_slices, offsets_of, text_slices
 from starcast.llm.tokenizing import TextEncoder
 from starcast.llm.wavelet_matrix import WaveletMatrix
@@ -24,7 +24,9 @@ from starcast.operators.ordering import running_totals
 
 SHARD_TOKENS = 1 << 21
 PARTS_PER_SHARD = 4
-SLICE_BYTES = 8 << 20
+# Splitting a slice into words takes many times its size, and a worker holds on to the most memory it has used.
+SLICE_BYTES = 1 << 20
+SLICES_PER_BATCH = 4
 TASK_BYTES = (2 << 20, 32 << 20)
 MAX_BROADCAST_SHARDS = 4_000_000
 SHARDS = "shard long, n_tokens long, doc_ids array<long>, lengths array<long>, planes binary, ranks binary"
@@ -61,15 +63,18 @@ def _encode_shards(
     """The shards of one sorted range of documents. Their numbers ascend with the range and within it."""
     encoder, shard, parts = _worker_encoder(tokenizer), TaskContext.get().partitionId() << 32, []
     for batch in batches:
+        # A copy, since a view would keep the batch's texts in memory until the shard is full.
+        doc_ids = pa.concat_arrays([batch["doc_id"]])
         for rows in text_slices(batch["text"], SLICE_BYTES):
             ids, bounds = encoder.encode(batch["text"][rows])
             lengths, ids = np.diff(bounds) + 1, np.insert(ids, bounds[1:], end_id)
             starts = offsets_of(lengths)
             for some in even_slices(lengths, shard_tokens // PARTS_PER_SHARD + 1):
-                parts.append((batch["doc_id"][rows][some], lengths[some], ids[starts[some.start] : starts[some.stop]]))
+                parts.append((doc_ids[rows][some], lengths[some], ids[starts[some.start] : starts[some.stop]]))
                 if sum(len(part[2]) for part in parts) >= shard_tokens:
                     yield _shard_row(shard, parts)
                     shard, parts = shard + 1, []
+        pa.default_memory_pool().release_unused()
     if parts:
         yield _shard_row(shard, parts)
 
@@ -136,7 +141,8 @@ class TokenStore:
         order = ["doc_id", F.xxhash64("text"), "origin"]
         ranges = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange(n_ranges, *order)
         shards = ranges.sortWithinPartitions(*order).mapInArrow(encode, SHARDS)
-        shards.write.option("maxRecordsPerFile", 1).parquet(f"{path}/shards", compression="zstd")
+        with batches_of(spark, SLICE_BYTES * SLICES_PER_BATCH):
+            shards.write.option("maxRecordsPerFile", 1).parquet(f"{path}/shards", compression="zstd")
 
         sizes = spark.read.schema(SHARDS).parquet(f"{path}/shards").select("shard", "n_tokens")
         ends = running_totals(sizes, ["shard"], {"shard_end": F.col("n_tokens")})

@@ -47,7 +47,9 @@ class TextEncoder:
         self.tokenizer.no_padding()
         self.marker = self._ids(MARKER)
         self.word_wise = len(self.marker) == ID_TYPE.itemsize and self._splits_words()
-        self.known_words = self.known_ids = pa.array([], pa.large_binary())
+        # In the order of their hashes. The last entry, an empty word, is where every search ends at the latest.
+        self.known_words = self.known_ids = pa.array([b""], pa.large_binary())
+        self.known_hashes = np.array([np.iinfo(np.int64).max])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in a row, and the bounds of each text's."""
@@ -74,13 +76,28 @@ class TextEncoder:
         return array(ID_TYPE.char, encoding.ids).tobytes()
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        """The ids of each word. Distinct words are numbered as they first occur, so known ones keep their places."""
-        n_known = len(self.known_words)
-        distinct = pa.concat_arrays([self.known_words, words]).dictionary_encode()
-        new_ids = self._encode_words(as_bytes(distinct.dictionary[n_known:]).tolist())
-        ids = pa.concat_arrays([self.known_ids, new_ids])
-        self.known_words, self.known_ids = distinct.dictionary[:CACHED_WORDS], ids[:CACHED_WORDS]
-        return ids.take(distinct.indices[n_known:])
+        """The ids of each word, in time and memory that follow these words and not the known ones."""
+        numbered = words.dictionary_encode()
+        distinct = as_bytes(numbered.dictionary)
+        hashes = np.fromiter(map(hash, distinct), np.int64, len(distinct))
+        order, places = np.argsort(hashes), np.empty(len(distinct), np.int64)
+        places[order] = np.searchsorted(self.known_hashes, hashes[order])
+        new = np.flatnonzero(pc.not_equal(self.known_words.take(places), numbered.dictionary))
+        new_ids, sources = self._encode_words(distinct[new].tolist()), np.arange(len(distinct))
+        sources[new] = len(distinct) + np.arange(len(new))
+        ids = pa.concat_arrays([self.known_ids.take(places), new_ids]).take(sources)
+        self._remember(hashes[new], numbered.dictionary.take(new), new_ids)
+        return ids.take(numbered.indices)
+
+    def _remember(self, hashes: np.ndarray, words: pa.Array, ids: pa.Array) -> None:
+        if (room := CACHED_WORDS - len(self.known_hashes)) > 0 and len(hashes):
+            hashes = np.concatenate([hashes[:room], self.known_hashes])
+            order = np.argsort(hashes, kind="stable")
+            self.known_hashes, self.known_words, self.known_ids = (
+                hashes[order],
+                pa.concat_arrays([words[:room], self.known_words]).take(order),
+                pa.concat_arrays([ids[:room], self.known_ids]).take(order),
+            )
 
     def _encode_words(self, words: list[bytes]) -> pa.Array:
         encoded, unusual, tokenize = [b""] * len(words), [], self.tokenizer.model.tokenize

@@ -1,5 +1,7 @@
 import os
+import tracemalloc
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from starcast.llm import token_store
+from starcast.llm.documents import BATCH_BYTES_SETTING, batches_of
 from starcast.llm.token_store import TokenStore
 from starcast.llm.tokenizing import TextEncoder
 from starcast.llm.wavelet_matrix import WaveletMatrix
@@ -58,6 +61,29 @@ def test_a_later_task_of_a_worker_encodes_only_the_words_that_are_new(spark, mon
     assert ids.tolist() == Tokenizer.from_file(tokenizer_file()).encode("two three one", add_special_tokens=False).ids
 
 
+def test_a_large_batch_is_encoded_in_little_memory(monkeypatch):
+    monkeypatch.setattr(token_store.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    tokenizer = SimpleNamespace(value={"definition": Path(tokenizer_file()).read_text()})
+    batch = pa.record_batch({"doc_id": np.arange(4000), "text": ["one two " * 250] * 4000})
+    tracemalloc.start()
+    try:
+        shards = token_store._encode_shards(iter([batch]), tokenizer, 1, 100_000)
+        n_tokens = sum(shard["n_tokens"][0].as_py() for shard in shards)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert n_tokens == 4000 * 501 and peak < 3 * batch.nbytes
+
+
+def test_batches_are_bounded_only_inside_the_block(spark):
+    before, texts = spark.conf.get(BATCH_BYTES_SETTING), spark.range(0, 100, 1, 1).selectExpr("repeat('a', 1000 + id)")
+    sizes = texts.mapInArrow(lambda batches: (pa.record_batch({"n": [len(batch)]}) for batch in batches), "n long")
+    with batches_of(spark, 10_000):
+        lengths = [row.n for row in sizes.collect()]
+    assert sum(lengths) == 100 and max(lengths) <= 10
+    assert spark.conf.get(BATCH_BYTES_SETTING) == before
+
+
 @pytest.fixture(scope="module")
 def store(documents, tmp_path_factory):
     return TokenStore.write(documents, str(tmp_path_factory.mktemp("ids") / "store"), tokenizer_file(), 1, 5000)
