@@ -84,13 +84,21 @@ def final_plan(result: DataFrame) -> str:
 
 def collect_counting_shuffled_rows(result: DataFrame) -> tuple[list, int]:
     """The rows of ``result``, and how many rows all shuffles of its plan wrote."""
+    return _collect_with_shuffle_total(result, "shuffleRecordsWritten")
 
+
+def shuffled_bytes(result: DataFrame) -> int:
+    """How many compressed bytes all shuffles in the plan of ``result`` write."""
+    return _collect_with_shuffle_total(result, "shuffleBytesWritten")[1]
+
+
+def _collect_with_shuffle_total(result: DataFrame, metric: str) -> tuple[list, int]:
     def shuffled(node) -> int:
         if node.nodeName() == "AdaptiveSparkPlan":
             return shuffled(node.executedPlan())
         if node.nodeName().endswith("QueryStage"):
             return shuffled(node.plan())
-        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        own = node.metrics().apply(metric).value() if node.nodeName() == "Exchange" else 0
         return own + sum(shuffled(node.children().apply(n)) for n in range(node.children().size()))
 
     return result.collect(), shuffled(result._jdf.queryExecution().executedPlan())
