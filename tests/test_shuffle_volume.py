@@ -1,11 +1,12 @@
 """Rows take no more through a shuffle than the next step needs."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from starcast.operators import recommend, similarity
+from starcast.operators import numbering, recommend, similarity
 from starcast.operators.ratings import RatingMatrix
 from starcast.sources.scratch import materialize
-from tests.support import final_plan, shuffled_bytes
+from tests.support import assert_same_rows, final_plan, shuffled_bytes
 
 N_USERS, HISTORY = 30, 100
 
@@ -38,3 +39,14 @@ def test_the_stars_of_a_history_add_little_to_its_lists(matrix):
 def test_recommendations_are_joined_without_a_long_hash(matrix):
     assert "_key_hash" not in final_plan(recommend.from_neighbours(matrix.numbered))
     assert "_key_hash" not in final_plan(recommend.most_popular(matrix.numbered.current))
+
+
+def test_ratings_are_numbered_without_shuffling_their_ids(log, matrix):
+    by_id = matrix.numbers.encode(log)
+    assert shuffled_bytes(matrix.numbered.rows) < 0.7 * shuffled_bytes(by_id)
+    assert_same_rows(matrix.numbered.rows, by_id)
+
+
+def test_ids_that_share_a_hash_keep_their_own_numbers(log, matrix, monkeypatch):
+    monkeypatch.setattr(numbering, "_short_form", lambda key: F.xxhash64(key) % 7)
+    assert_same_rows(matrix.numbers.encode_own(log), matrix.numbers.encode(log))
