@@ -25,7 +25,7 @@ from starcast.operators.features import FeatureStore
 from starcast.operators.numbering import PairNumbering
 from starcast.plans import blending, boosting
 from starcast.sources.tables import Tables
-from tests.support import assert_same_rows, records, rms, table
+from tests.support import assert_same_rows, final_plan, records, rms, table
 
 FEW_TREES = TreeSettings(n_trees=2, max_depth=3)
 
@@ -111,6 +111,10 @@ def test_examples_fill_their_tasks_before_using_more(store, tables, monkeypatch)
     assert Examples.build(store, tables.read("reviews")).rows.rdd.getNumPartitions() == 12
 
 
+def test_features_are_joined_without_a_long_hash(store, tables):
+    assert "_key_hash" not in final_plan(store.attach_array(tables.read("test_pairs")))
+
+
 def test_early_stopping_keeps_the_trees_that_help_held_out_reviews(store, tables, labels):
     rated = tables.rated_test_pairs()
     rows = tree_studies.predict_with_early_stopping(store, tables.read("reviews"), rated, EARLY_STOPPING).collect()
