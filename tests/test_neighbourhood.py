@@ -49,6 +49,15 @@ def test_predictions_match_the_definition(spark, long_history, n_pairs):
     assert_same_rows(model.predict(rows), [(*pair, *ratings.score(*pair)) for pair in pairs])
 
 
+@pytest.mark.parametrize("n_crowd", [0, 300])
+def test_predictions_from_history_lists_match_the_definition(spark, monkeypatch, n_crowd):
+    monkeypatch.setattr("starcast.operators.neighbourhood.PROBES_PER_TASK", (200, 200))
+    log = random_log(5, n_users=50, n_businesses=30) + [(f"u{n}", "b17", 1.1 + n % 4) for n in range(n_crowd)]
+    pairs = [row[:2] for row in random_log(6, n_users=54, n_businesses=33)] + [(f"u{n}", "b3") for n in range(n_crowd)]
+    scored, ratings = predict_ratings(numbered(spark, "ratings", log), table(spark, PAIRS, pairs)), Ratings(log)
+    assert_same_rows(scored, [(*pair, *ratings.score(*pair)) for pair in pairs])
+
+
 def test_cross_validation_trains_each_fold_on_the_others(spark):
     log = random_log(7)
     fold = {row[:2]: line_no % 5 for line_no, row in enumerate(log, 1)}

@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starcast.operators import numbering, recommend, similarity
+from starcast.operators import neighbourhood, numbering, recommend, similarity
+from starcast.operators.neighbourhood import NeighbourhoodModel
 from starcast.operators.ratings import RatingMatrix
 from starcast.sources.scratch import materialize
-from tests.support import assert_same_rows, final_plan, shuffled_bytes
+from tests.support import assert_same_rows, collect_counting_shuffled_rows, final_plan, shuffled_bytes
 
 N_USERS, HISTORY = 30, 100
 
@@ -30,6 +31,11 @@ def matrix(log):
     return RatingMatrix.from_log(log)
 
 
+@pytest.fixture(scope="module")
+def model(matrix):
+    return NeighbourhoodModel.fit(matrix)
+
+
 def test_the_stars_of_a_history_add_little_to_its_lists(matrix):
     lists = similarity._later_ratings(matrix.numbered, matrix.numbered.current)
     whole, bare = (shuffled_bytes(rows.repartition(200, "business_a")) for rows in (lists, lists.drop("partner_stars")))
@@ -50,3 +56,10 @@ def test_ratings_are_numbered_without_shuffling_their_ids(log, matrix):
 def test_ids_that_share_a_hash_keep_their_own_numbers(log, matrix, monkeypatch):
     monkeypatch.setattr(numbering, "_short_form", lambda key: F.xxhash64(key) % 7)
     assert_same_rows(matrix.numbers.encode_own(log), matrix.numbers.encode(log))
+
+
+def test_a_history_meets_the_links_as_one_row(log, model, monkeypatch):
+    found, n_shuffled = collect_counting_shuffled_rows(model.neighbours(log))
+    assert found and n_shuffled < 4 * N_USERS * HISTORY + model.links.count()
+    monkeypatch.setattr(neighbourhood, "PROBES_PER_TASK", (10**9, 10**9))
+    assert_same_rows(found, model.neighbours(log))
