@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starcast.operators import neighbourhood, numbering, recommend, similarity
+from starcast.operators import cf_studies, neighbourhood, numbering, recommend, similarity
 from starcast.operators.neighbourhood import NeighbourhoodModel
 from starcast.operators.ratings import RatingMatrix
 from starcast.sources.scratch import materialize
@@ -63,3 +63,10 @@ def test_a_history_meets_the_links_as_one_row(log, model, monkeypatch):
     assert found and n_shuffled < 4 * N_USERS * HISTORY + model.links.count()
     monkeypatch.setattr(neighbourhood, "PROBES_PER_TASK", (10**9, 10**9))
     assert_same_rows(found, model.neighbours(log))
+
+
+def test_a_sweep_looks_up_the_ids_of_its_rows_once(log, model, monkeypatch):
+    calls, with_baselines = [], NeighbourhoodModel.with_baselines
+    monkeypatch.setattr(NeighbourhoodModel, "with_baselines", lambda *args: calls.append(1) or with_baselines(*args))
+    report = cf_studies.sweep_parameters(model, log).collect()
+    assert [row.n_rows for row in report] == [N_USERS * HISTORY] * 9 and len(calls) == 1
