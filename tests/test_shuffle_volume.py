@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starcast.operators import cf_studies, neighbourhood, numbering, recommend, similarity
+from starcast.operators import blend, cf_studies, neighbourhood, numbering, recommend, similarity
 from starcast.operators.neighbourhood import NeighbourhoodModel
 from starcast.operators.ratings import RatingMatrix
 from starcast.sources.scratch import materialize
@@ -70,3 +70,8 @@ def test_a_sweep_looks_up_the_ids_of_its_rows_once(log, model, monkeypatch):
     monkeypatch.setattr(NeighbourhoodModel, "with_baselines", lambda *args: calls.append(1) or with_baselines(*args))
     report = cf_studies.sweep_parameters(model, log).collect()
     assert [row.n_rows for row in report] == [N_USERS * HISTORY] * 9 and len(calls) == 1
+
+
+def test_score_lists_are_joined_without_a_long_hash(log):
+    lists = (log.withColumnRenamed("stars", name) for name in ("model_score", "cf_score"))
+    assert "_key_hash" not in final_plan(blend.blend_lists(*lists))
