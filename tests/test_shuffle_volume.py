@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starcast.operators import blend, cf_studies, neighbourhood, numbering, recommend, similarity
+from starcast.operators import blend, cf_studies, evaluation, neighbourhood, numbering, recommend, similarity
 from starcast.operators.neighbourhood import NeighbourhoodModel
 from starcast.operators.ratings import RatingMatrix
 from starcast.sources.scratch import materialize
@@ -75,3 +75,7 @@ def test_a_sweep_looks_up_the_ids_of_its_rows_once(log, model, monkeypatch):
 def test_score_lists_are_joined_without_a_long_hash(log):
     lists = (log.withColumnRenamed("stars", name) for name in ("model_score", "cf_score"))
     assert "_key_hash" not in final_plan(blend.blend_lists(*lists))
+
+
+def test_truths_are_joined_without_a_long_hash(log):
+    assert "_key_hash" not in final_plan(evaluation.with_truth(log, log))
