@@ -6,6 +6,7 @@ from starcast.operators import evaluation
 from starcast.operators.neighbourhood import NeighbourhoodModel, predict_ratings, prediction, strategy
 from starcast.plans.neighbourhood import CF_PREDICT_SQL, CF_RATED_ROWS_SQL, cf_predict
 from starcast.plans.ratings import rating_matrix
+from starcast.sources.schemas import PAIR
 from starcast.sources.tables import Tables
 
 
@@ -36,7 +37,8 @@ def cf_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, how well the predictions order the user's test businesses (NDCG at 10)."""
     tables = Tables(spark, data_dir)
     model = NeighbourhoodModel.fit(rating_matrix(spark, data_dir), tables.rated_test_pairs())
-    return evaluation.ranking_quality(model.predict(evaluation.truth_table(tables.read("test_pairs"))))
+    truths = evaluation.truth_table(tables.read("test_pairs"))
+    return evaluation.ranking_quality(model.predict(truths, keep=[*PAIR, "stars"]))
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

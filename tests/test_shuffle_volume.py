@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starcast.operators import blend, cf_studies, evaluation, neighbourhood, numbering, recommend, similarity
 from starcast.operators.neighbourhood import NeighbourhoodModel
 from starcast.operators.ratings import RatingMatrix
+from starcast.plans import cf_quality
 from starcast.sources.scratch import materialize
 from tests.support import assert_same_rows, collect_counting_shuffled_rows, final_plan, shuffled_bytes
 
@@ -79,3 +80,17 @@ def test_score_lists_are_joined_without_a_long_hash(log):
 
 def test_truths_are_joined_without_a_long_hash(log):
     assert "_key_hash" not in final_plan(evaluation.with_truth(log, log))
+
+
+@pytest.mark.parametrize(
+    ("report", "needed"),
+    [
+        (cf_quality.cf_ranking_quality, {"user_id", "business_id", "stars"}),
+    ],
+)
+def test_a_report_stores_only_the_test_columns_that_it_reads(spark, tiny_dir, model, monkeypatch, report, needed):
+    stored = []
+    monkeypatch.setattr(NeighbourhoodModel, "fit", lambda *_: model)
+    monkeypatch.setattr(neighbourhood, "materialize", lambda rows: stored.append(rows.columns) or materialize(rows))
+    assert report(spark, tiny_dir).collect()
+    assert {"line_no", "user_id", "business_id", "stars"}.intersection(stored[0]) == needed
