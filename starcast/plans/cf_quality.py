@@ -50,7 +50,7 @@ def rmse_confidence_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """95% intervals for the RMSE and for its gain over the global mean, to tell improvement from noise."""
     rated = Tables(spark, data_dir).rated_test_pairs()
     model = NeighbourhoodModel.fit(rating_matrix(spark, data_dir), rated)
-    return evaluation.rmse_intervals(model.predict(rated), model.global_mean)
+    return evaluation.rmse_intervals(model.predict(rated, keep=["user_id", "stars"]), model.global_mean)
 
 
 TRUTH_SQL = """
