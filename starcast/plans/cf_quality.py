@@ -24,7 +24,8 @@ def cf_error_by_sparsity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the error depends on the length of the user's history and the number of the business's raters."""
     rated = Tables(spark, data_dir).rated_test_pairs()
     model = NeighbourhoodModel.fit(rating_matrix(spark, data_dir), rated)
-    scored = model.evidence(rated).withColumns({"strategy": strategy(), "prediction": prediction(model.global_mean)})
+    evidence = model.evidence(rated, keep=["stars"])
+    scored = evidence.withColumns({"strategy": strategy(), "prediction": prediction(model.global_mean)})
     return evaluation.error_by_sparsity(scored)
 
 
