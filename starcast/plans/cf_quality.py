@@ -12,7 +12,7 @@ from starcast.sources.tables import Tables
 
 def _scored_rated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
-    return predict_ratings(tables.read("ratings"), tables.rated_test_pairs())
+    return predict_ratings(tables.read("ratings"), tables.rated_test_pairs(), keep=["stars"])
 
 
 def cf_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
