@@ -89,6 +89,7 @@ def test_truths_are_joined_without_a_long_hash(log):
         (cf_quality.rmse_confidence_interval, {"user_id", "stars"}),
         (cf_quality.cf_error_by_sparsity, {"stars"}),
         (cf_quality.cf_calibration, {"stars"}),
+        (cf_quality.approx_error_quantiles, {"stars"}),
     ],
 )
 def test_a_report_stores_only_the_test_columns_that_it_reads(spark, tiny_dir, model, monkeypatch, report, needed):
