@@ -98,3 +98,12 @@ def test_a_report_stores_only_the_test_columns_that_it_reads(spark, tiny_dir, mo
     monkeypatch.setattr(neighbourhood, "materialize", lambda rows: stored.append(rows.columns) or materialize(rows))
     assert report(spark, tiny_dir).collect()
     assert {"line_no", "user_id", "business_id", "stars"}.intersection(stored[0]) == needed
+
+
+def test_a_backtest_numbers_its_reviews_without_shuffling_their_ids(log, matrix, monkeypatch):
+    stored = []
+    monkeypatch.setattr(cf_studies, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    moment = F.expr("timestamp(make_date(2020 + int(line_no) % 2, 6, 1))")
+    assert cf_studies.backtest_by_year(log.withColumns({"review_id": log.line_no, "reviewed_at": moment})).count() == 1
+    dated, by_number = stored[:2]
+    assert shuffled_bytes(by_number) < 0.8 * shuffled_bytes(matrix.numbers.encode(materialize(dated)))
