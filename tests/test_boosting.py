@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark import SparkContext
 from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from starcast.jobs.predict import run_blended
 from starcast.operators import attributions, recommend, tree_studies
@@ -159,6 +160,16 @@ def test_grid_search_marks_the_least_validation_error(training, validation, labe
     assert [key for key, row in grid.items() if row.is_best] == [min(grid, key=lambda key: grid[key].validation_rmse)]
 
 
+def test_grid_search_scores_all_models_in_one_pass(spark, training, validation, few_trees, monkeypatch):
+    monkeypatch.setattr(Examples, "fit", lambda *_: few_trees.trees)
+    reads = spark.sparkContext.accumulator(0)
+    counting = F.udf(lambda weight: reads.add(weight) or weight, "long").asNondeterministic()
+    watched = Examples(validation.rows.withColumn("weight", counting("weight")), validation.n_rows)
+    report = tree_studies.grid_search(training, watched, FEW_TREES).select("train_rmse", "validation_rmse")
+    assert_same_rows(report, [[rows.rmse_by_tree(few_trees.trees)[-1] for rows in (training, validation)]] * 4)
+    assert reads.value == validation.n_rows
+
+
 def test_fits_that_would_crowd_the_cache_take_turns(training, validation, few_trees, monkeypatch):
     monkeypatch.setattr("starcast.operators.boosting.CACHED_EXAMPLES_PER_CORE", 1000)
     threads = set()
