@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.matrices import as_arrays, as_matrix
 from starcast.operators.graphs import degrees
-from starcast.operators.joins import fixed_task_count, having_key, lookup
+from starcast.operators.joins import fixed_task_count, having_key, lean_lookup, lookup
 from starcast.operators.ordering import overlay, running_totals
 from starcast.operators.vector_search import SEED, dot
 from starcast.sources.schemas import PAIR
@@ -60,7 +60,8 @@ class Factors:
         }
 
         def solve_again(key: str, partner_key: str, ids: DataFrame) -> None:
-            solved = _solve(having_key(observed, ids, key), key, vectors[partner_key], als)
+            sized = having_key(shards[key], ids, key).select(key, "n_shards")
+            solved = _solve(materialize(lean_lookup(observed, sized, key, "inner")), key, vectors[partner_key], als)
             vectors[key] = materialize(overlay(vectors[key], materialize(solved), [key]))
 
         for key, partner_key in (PAIR, PAIR[::-1]):
@@ -103,7 +104,11 @@ def _normal_equations(weight: Column | float, target: Column | float) -> Column:
 
 
 def _solve(pairs: DataFrame, key: str, partners: DataFrame, als: ALS) -> DataFrame:
-    """The ``vector`` per ``key`` that minimizes the loss of ``als``, given the vectors of the other side."""
+    """The ``vector`` per ``key`` that minimizes the loss of ``als``, given the vectors of the other side.
+
+    An id's sums are many times the size of a vector, so only ids with ``n_shards`` above 1 are summed before the
+    shuffle. The others gather their partners' vectors.
+    """
     rank, penalty, value = als.getRank(), als.getRegParam(), F.col("value")
     if als.getImplicitPrefs():
         of_observed = _normal_equations(als.getAlpha() * value, 1 + als.getAlpha() * value)
@@ -117,6 +122,9 @@ def _solve(pairs: DataFrame, key: str, partners: DataFrame, als: ALS) -> DataFra
         ridge = penalty * n_pairs.to_numpy()[:, None, None] * np.eye(rank)
         return as_arrays(np.linalg.solve(left + ridge, right)[:, :, 0].astype(np.float32))
 
-    per_id = lookup(pairs, partners, partners.columns[0]).groupBy(key)
-    sums = per_id.agg(of_observed.alias("sums"), F.count("*").alias("n_pairs"))
-    return sums.select(key, solution("sums", "n_pairs").alias("vector"))
+    met, is_sharded = lean_lookup(pairs, partners, partners.columns[0]), F.col("n_shards") > 1
+    whole, sharded = (
+        rows.groupBy(key).agg(of_observed.alias("sums"), F.count("*").alias("n_pairs"))
+        for rows in (met.where(~is_sharded).repartition(key), met.where(is_sharded))
+    )
+    return whole.union(sharded).select(key, solution("sums", "n_pairs").alias("vector"))

@@ -214,9 +214,10 @@ class VectorIndex:
         queries = queries if stored else materialize(queries)
         n_queries, n_businesses = queries.count(), self.businesses.count()
         side = max(1, VALUES_PER_TILE_SIDE // self.cells.centres.shape[1])
-        n_tiles = task_count(queries.sparkSession, n_queries * n_businesses, SCORES_PER_TASK)
+        across, cores = math.ceil(n_businesses / side), queries.sparkSession.sparkContext.defaultParallelism
+        # Each row of tiles gets a copy of the catalogue, so only memory calls for more rows than there are cores.
+        n_tiles = min(task_count(queries.sparkSession, n_queries * n_businesses, SCORES_PER_TASK), across * cores)
         n_tiles = max(n_tiles, math.ceil(excluded.count() / EXCLUSIONS_PER_TILE))
-        across = math.ceil(n_businesses / side)
         down = max(math.ceil(n_queries / side), math.ceil(n_tiles / across))
 
         def tiles(*tables: DataFrame) -> GroupedData:

@@ -15,7 +15,7 @@ from starcast.plans.neighbourhood import CF_PREDICT_SQL
 from starcast.plans.recommendations import implicit_recommend, two_tower_retrieval
 from starcast.sources.tables import Tables
 from tests.brute_force import Ratings, random_log, within_stars
-from tests.support import assert_same_rows, records, rms, run_sql, table, triples
+from tests.support import assert_same_rows, records, rms, run_sql, shuffled_bytes, table, triples
 from tests.test_similarity import matrix_of
 
 
@@ -132,6 +132,26 @@ def test_a_query_is_shuffled_once_per_part_of_the_catalogue(spark, small_cells,
     assert dealt[0].count() == 60 * copies
 
 
+def test_the_catalogue_is_copied_no_more_often_than_there_are_cores(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "SCORES_PER_TASK", (100, 100))
+    dealt, deal = [], vector_search._dealt
+    monkeypatch.setattr(vector_search, "_dealt", lambda *args, **kw: dealt.append(deal(*args, **kw)) or dealt[-1])
+    points = np.random.default_rng(0).normal(size=(60, 4))
+    vectors = table(spark, "business_id long, vector array<double>", enumerate(points.tolist()))
+    itself = vectors.selectExpr("business_id AS query_id", "business_id")
+    assert VectorIndex.build(vectors).search(vectors.toDF("query_id", "vector"), itself, k=3).count() == 60 * 3
+    assert dealt[-1].count() == 60 * spark.sparkContext.defaultParallelism
+
+
+def test_the_raters_of_a_sharded_business_shuffle_vectors_instead_of_matrices(spark, monkeypatch):
+    solved, solve = [], als._solve
+    monkeypatch.setattr(als, "_solve", lambda *args: solved.append(solve(*args)) or solved[-1])
+    pairs = [(f"u{n}", business, 1.0 + n % 3) for n in range(120) for business in ("hot", f"b{n}")]
+    observed = table(spark, "user_id string, business_id string, value double", pairs)
+    assert Factors.fit(observed, 40, rank=16, maxIter=1).users.count() == 120
+    assert shuffled_bytes(solved[-1]) < len(pairs) * 2 * 16 * 4
+
+
 def test_factors_fill_their_blocks_before_using_more(spark, monkeypatch):
     monkeypatch.setattr(als, "PAIRS_PER_BLOCK", (1, 1000))
     blocks, set_blocks = [], als.ALS.setNumBlocks
