@@ -107,3 +107,16 @@ def test_a_backtest_numbers_its_reviews_without_shuffling_their_ids(log, matrix,
     assert cf_studies.backtest_by_year(log.withColumns({"review_id": log.line_no, "reviewed_at": moment})).count() == 1
     dated, by_number = stored[:2]
     assert shuffled_bytes(by_number) < 0.8 * shuffled_bytes(matrix.numbers.encode(materialize(dated)))
+
+
+def test_a_saved_model_is_narrowed_without_a_long_hash(log, model, tmp_path):
+    model.save(str(tmp_path))
+    narrowed = NeighbourhoodModel.load(log.sparkSession, str(tmp_path)).narrowed_to(log)
+    assert "_key_hash" not in final_plan(narrowed.links)
+    assert_same_rows(narrowed.predict(log), model.predict(log))
+
+
+def test_a_large_batch_does_not_shuffle_a_saved_model_to_narrow_it(log, model, tmp_path):
+    model.save(str(tmp_path))
+    batch = log.withColumn("copy", F.expr("explode(sequence(1, 40))"))
+    assert shuffled_bytes(NeighbourhoodModel.load(log.sparkSession, str(tmp_path)).narrowed_to(batch).links) == 0
