@@ -15,6 +15,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from starcast.functions.matrices import as_arrays, as_matrix
 from starcast.operators.graphs import degrees
@@ -49,8 +50,7 @@ class Factors:
         shards = _number_shards(observed, pairs_per_shard)
         numbered = observed
         for key, ids in shards.items():
-            shard_no = F.col("last_no") - F.pmod(F.xxhash64(F.lit(key), *PAIR), F.col("n_shards"))
-            numbered = lookup(numbered, ids, key).withColumn(f"{key}_no", shard_no).drop("last_no", "n_shards")
+            numbered = _with_shard_number(numbered, ids, key)
 
         als = ALS(userCol="user_id_no", itemCol="business_id_no", ratingCol="value", seed=SEED, **settings)
         model = als.setNumBlocks(fixed_task_count(n_pairs, PAIRS_PER_BLOCK, BLOCKS_TO_FILL)).fit(numbered)
@@ -96,6 +96,15 @@ def _number_shards(pairs: DataFrame, pairs_per_shard: int) -> dict[str, DataFram
     }
 
 
+def _with_shard_number(pairs: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """Add the number of each pair's shard. No join is needed where every id is the number of its only shard."""
+    is_number = isinstance(pairs.schema[key].dataType, IntegralType)
+    if is_number and ids.where(f"n_shards > 1 OR last_no IS DISTINCT FROM {key}").isEmpty():
+        return pairs.withColumn(f"{key}_no", F.col(key))
+    shard_no = F.col("last_no") - F.pmod(F.xxhash64(F.lit(key), *PAIR), F.col("n_shards"))
+    return lean_lookup(pairs, ids, key).withColumn(f"{key}_no", shard_no).drop("last_no", "n_shards")
+
+
 def _normal_equations(weight: Column | float, target: Column | float) -> Column:
     """Aggregate: the sum of ``weight * v vᵀ`` with the sum of ``target * v`` as a last column, row by row."""
     vector = F.col("vector").cast("array<double>")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starcast.functions.numeric import clip
 from starcast.operators import neighbourhood
 from starcast.operators.als import Factors
-from starcast.operators.joins import lookup
+from starcast.operators.joins import lean_lookup
 from starcast.operators.numbering import PairNumbering
 from starcast.operators.ratings import RatingMatrix
 from starcast.operators.recommend import LIST_LENGTH
@@ -40,7 +40,7 @@ class BiasModel:
             if other_side is None:
                 rows = centred.withColumn("bias", F.lit(0.0))
             else:
-                rows = lookup(centred, other_side, other_side.columns[0])
+                rows = lean_lookup(centred, other_side, other_side.columns[0])
             bias = F.sum(F.col("residual") - F.col("bias")) / (F.count("*") + damping)
             return rows.groupBy(key).agg(bias.alias("bias"))
 
@@ -49,12 +49,12 @@ class BiasModel:
             businesses = offsets("business_id", offsets("user_id", businesses))
             if remaining % SWEEPS_PER_CHECKPOINT == 0:
                 businesses = materialize(businesses)
-        users = offsets("user_id", businesses).toDF("user_id", "user_bias")
+        users = materialize(offsets("user_id", businesses).toDF("user_id", "user_bias"))
         return cls(users, businesses.toDF("business_id", "business_bias"), matrix.global_mean)
 
     def with_offsets(self, rows: DataFrame) -> DataFrame:
         """Add ``user_bias`` and ``business_bias``, 0 for unseen ids."""
-        joined = lookup(lookup(rows, self.users, "user_id"), self.businesses, "business_id")
+        joined = lean_lookup(lean_lookup(rows, self.users, "user_id"), self.businesses, "business_id")
         offsets = ["user_bias", "business_bias"]
         return joined.select(*rows.columns, *offsets).fillna(0.0, offsets)
 
@@ -84,7 +84,7 @@ def predict_with_factors(
     ):
         key = ids.key
         known = stats.join(offsets, key, "left").join(vectors.toDF(key, f"_{key}_vector"), key, "left")
-        scored = lookup(scored, ids.decode(known), key)
+        scored = lean_lookup(scored, ids.decode(known), key)
     scored = scored.fillna(0.0, ["user_bias", "business_bias"])
     scored = scored.withColumn("affinity", dot("_user_id_vector", "_business_id_vector"))
     affinity = F.col("affinity")

@@ -15,7 +15,7 @@ from starcast.plans.neighbourhood import CF_PREDICT_SQL
 from starcast.plans.recommendations import implicit_recommend, two_tower_retrieval
 from starcast.sources.tables import Tables
 from tests.brute_force import Ratings, random_log, within_stars
-from tests.support import assert_same_rows, records, rms, run_sql, shuffled_bytes, table, triples
+from tests.support import assert_same_rows, final_plan, records, rms, run_sql, shuffled_bytes, table, triples
 from tests.test_similarity import matrix_of
 
 
@@ -152,6 +152,20 @@ def test_the_raters_of_a_sharded_business_shuffle_vectors_instead_of_matrices(sp
     assert shuffled_bytes(solved[-1]) < len(pairs) * 2 * 16 * 4
 
 
+def test_ids_without_gaps_are_not_numbered_again(spark, monkeypatch):
+    fitted, fit = [], als.ALS.fit
+    monkeypatch.setattr(als.ALS, "fit", lambda self, rows: fitted.append(rows) or fit(self, rows))
+
+    def affinities(step):
+        pairs = [(step * (1 + n // 2), step * (1 + n % 7), 1.0 + n % 3) for n in range(40)]
+        observed = table(spark, "user_id long, business_id long, value double", pairs)
+        scored = Factors.fit(observed, rank=2, maxIter=1).with_affinity(observed, "affinity")
+        return [row.affinity for row in sorted(scored.collect())]
+
+    assert affinities(1) == pytest.approx(affinities(3))
+    assert ["Join" in final_plan(rows) for rows in fitted] == [False, True]
+
+
 def test_factors_fill_their_blocks_before_using_more(spark, monkeypatch):
     monkeypatch.setattr(als, "PAIRS_PER_BLOCK", (1, 1000))
     blocks, set_blocks = [], als.ALS.setNumBlocks
