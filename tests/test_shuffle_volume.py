@@ -43,6 +43,12 @@ def test_the_stars_of_a_history_add_little_to_its_lists(matrix):
     assert whole - bare < 1.5 * matrix.numbered.totals.squared_histories / 2
 
 
+def test_a_rating_is_not_repeated_in_its_own_list(matrix):
+    numbered = matrix.numbered
+    n_listed = similarity._later_ratings(numbered, numbered.current).agg(F.sum(F.size("partners"))).first()[0]
+    assert n_listed == (numbered.totals.squared_histories - numbered.totals.n_pairs) / 2
+
+
 def test_recommendations_are_joined_without_a_long_hash(matrix):
     assert "_key_hash" not in final_plan(recommend.from_neighbours(matrix.numbered))
     assert "_key_hash" not in final_plan(recommend.most_popular(matrix.numbered.current))
@@ -66,6 +72,10 @@ def test_a_history_meets_the_links_as_one_row(log, model, monkeypatch):
     assert_same_rows(found, model.neighbours(log))
 
 
+def test_scoring_does_not_read_the_rater_counts_of_links(log, model):
+    assert "n_common" not in final_plan(model.neighbours(log).select("weight", "deviation"))
+
+
 def test_a_sweep_looks_up_the_ids_of_its_rows_once(log, model, monkeypatch):
     calls, with_baselines = [], NeighbourhoodModel.with_baselines
     monkeypatch.setattr(NeighbourhoodModel, "with_baselines", lambda *args: calls.append(1) or with_baselines(*args))
