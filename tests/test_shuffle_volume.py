@@ -76,6 +76,15 @@ def test_scoring_does_not_read_the_rater_counts_of_links(log, model):
     assert "n_common" not in final_plan(model.neighbours(log).select("weight", "deviation"))
 
 
+def test_needed_similarities_are_listed_only_if_fewer_than_the_ratings(log, matrix, model, monkeypatch):
+    listings, needed_pairs = [], similarity._needed_pairs
+    monkeypatch.setattr(similarity, "_needed_pairs", lambda *args: listings.append(1) or needed_pairs(*args))
+    for step, n_listings in ((HISTORY // 4, 0), (4 * HISTORY, 1)):
+        pairs = log.where(F.col("line_no") % step == 0)
+        assert_same_rows(NeighbourhoodModel.fit(matrix, pairs).predict(pairs), model.predict(pairs))
+        assert len(listings) == n_listings
+
+
 def test_a_sweep_looks_up_the_ids_of_its_rows_once(log, model, monkeypatch):
     calls, with_baselines = [], NeighbourhoodModel.with_baselines
     monkeypatch.setattr(NeighbourhoodModel, "with_baselines", lambda *args: calls.append(1) or with_baselines(*args))
